@@ -52,6 +52,21 @@ def sale_spans(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(sales: DataFrame) -> DataFrame:
+    """Each product's sales apart from its returns, which the standard reports net against them."""
+    quantity, amount = F.col("quantity"), F.col("total_sale")
+    return (
+        sales.groupBy("product_id")
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+            (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
+            or_zero(revenue(F.when(quantity > 0, amount))).alias("gross_revenue"),
+            or_zero(revenue(F.when(quantity < 0, -amount))).alias("refunds"),
+        )
+        .withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
+    )
+
+
 def abc_classes(sales: DataFrame) -> DataFrame:
     """The products that earned money, from best to worst, classed by cumulative revenue."""
     earned = materialize(

@@ -26,6 +26,11 @@ def product_sale_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sale_spans(data.sales(), data.products())
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's gross sales, refunds and share of units returned."""
+    return products.return_rates(Dataset(spark, data_dir).sales())
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of revenue."""
     return products.abc_classes(Dataset(spark, data_dir).sales())

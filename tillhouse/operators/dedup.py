@@ -31,6 +31,8 @@ def within_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> Data
     Order ids rise over time, so the range reaches the Parquet scan as a filter that skips most of
     the history instead of shuffling all of it for every load.
     """
+    if stored.isEmpty():
+        return stored
     low, high = incoming.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
 

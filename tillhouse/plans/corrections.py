@@ -60,7 +60,7 @@ def restate_year(
     facts: YearlyTable, year: int, feed: DataFrame, products: DataFrame, customers: DataFrame
 ) -> None:
     """Rebuild one year from the feed at the master's prices. Keys held by other years stay there."""
-    facts.read_for_update()
+    facts.recover()
     others = facts.read_other_years([year])
     transactions = absent_from(in_year(first_arrivals(feed, facts.key), year), others, facts.key)
     facts.replace_years([year], enrich(transactions, products, customers))

@@ -1,4 +1,4 @@
-"""Handing the warehouse's data to other systems: CSV exports and a star schema."""
+"""Handing the warehouse's data to other systems: CSV exports, a view and a star schema."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from tillhouse.functions.money import total_sale
 from tillhouse.operators.enrich import is_usable
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.pairs import every_combination
+from tillhouse.reports.standard import QUARTERLY_SALES_VIEW
 from tillhouse.session import run_together
 from tillhouse.sources.csv_output import write_csv
 from tillhouse.sources.warehouse import Warehouse
@@ -32,6 +33,20 @@ def export_ledger(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return write_csv(numbered(entries, order, "place"), warehouse.path("exports/ledger"))
 
 
+def publish_catalog_view(warehouse: Warehouse, schema: str = "default") -> DataFrame:
+    """Put the quarterly sales view into the catalog, where it outlives the session."""
+    warehouse.spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {_quoted(schema)}.{QUARTERLY_SALES_VIEW} AS
+        SELECT store_id, store_name, quarter(order_date) AS quarter,
+               sum(total_sale) AS total_quarterly_sales
+        FROM parquet.{_quoted(warehouse.facts.path)}
+        GROUP BY ALL
+        """
+    )
+    return warehouse.spark.table(f"{_quoted(schema)}.{QUARTERLY_SALES_VIEW}")
+
+
 def publish_star(
     warehouse: Warehouse, transactions: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -73,3 +88,7 @@ def publish_star(
     days = facts.select(key).distinct().withColumn("calendar_date", day)
     warehouse.publish("star/dim_date", days.select("*", *calendar_attributes("calendar_date")))
     return facts
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

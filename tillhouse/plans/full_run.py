@@ -45,6 +45,6 @@ def load_staged(warehouse: Warehouse) -> None:
 
 def publish_reports(warehouse: Warehouse, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
     """Store all ten reports over the fact table, which also replaces the quarterly sales view."""
-    reports = run_all_reports(warehouse.facts.read_with_year(), year)
+    reports = run_all_reports(warehouse.sales(), year)
     writes = (partial(warehouse.publish, f"reports/{name}", rows) for name, rows in reports.items())
     return dict(zip(reports, run_together(warehouse.spark, *writes), strict=True))

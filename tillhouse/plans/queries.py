@@ -14,7 +14,7 @@ from tillhouse.operators.changes import with_outcome
 from tillhouse.operators.enrich import first_arrivals, unmatched
 from tillhouse.plans import corrections, exports, master_data
 from tillhouse.plans.corrections import CORRECTED_COLUMNS, CUSTOMER_COLUMNS
-from tillhouse.plans.database_load import DatabaseWarehouse
+from tillhouse.plans.database_load import copy_to_database, load_from_database
 from tillhouse.plans.fact_load import load_feed, retry_unmatched
 from tillhouse.plans.full_run import run_warehouse
 from tillhouse.plans.ingest import ingest, quarantine
@@ -25,7 +25,7 @@ from tillhouse.sources.csv_input import CUSTOMERS, LAYOUTS, PRODUCTS, TRANSACTIO
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.jdbc import Database, database_or_embedded
 from tillhouse.sources.tables import YearlyTable
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import DatabaseWarehouse, Warehouse
 
 _SALE_COLUMNS = (*LINE_KEY, "order_date", "quantity", "product_price", "total_sale")
 
@@ -131,7 +131,7 @@ def database_staging_load(
     with database_or_embedded(spark, database) as target:
         warehouse = DatabaseWarehouse(spark, target)
         warehouse.customers.insert_absent(data.customers())
-        warehouse.add_customers(data.customer_updates())
+        master_data.add_new_customers(warehouse, data.customer_updates())
         return materialize(warehouse.customers.read())
 
 
@@ -142,8 +142,8 @@ def database_warehouse_load(
     data = Dataset(spark, data_dir)
     with database_or_embedded(spark, database) as target:
         warehouse = DatabaseWarehouse(spark, target)
-        warehouse.stage(data.feed(), data.products(), data.customers())
-        warehouse.load_facts()
+        copy_to_database(warehouse, data.feed(), data.products(), data.customers())
+        load_from_database(warehouse)
         return materialize(warehouse.facts.read())
 
 

@@ -1,7 +1,3 @@
 SELECT * FROM stored_facts
 UNION ALL
-SELECT order_id, order_date, product_id, customer_id, customer_name, gender, quantity,
-       product_name, product_price, supplier_id, supplier_name, store_id, store_name, total_sale
-FROM facts
-ANTI JOIN stored_facts USING (order_id, product_id)
-LEFT JOIN customer_master USING (customer_id)
+SELECT * FROM wide_facts ANTI JOIN stored_facts USING (order_id, product_id)

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import csv_files, feed, masters
+from tillhouse.quality import csv_files, facts, feed, masters
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources.csv_input import LAYOUTS
 from tillhouse.sources.dataset import Dataset
@@ -53,6 +53,12 @@ def plain_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
+def stored_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of stored facts, those whose customer or price differs from the masters."""
+    data = Dataset(spark, data_dir)
+    return facts.audit_against_masters(data.stored_facts(), data.products(), data.customers())
+
+
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids with sales but no master row, and the revenue at stake."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import top
@@ -20,8 +20,10 @@ class Report:
     order: tuple[str, ...]
     for_one_year: bool = False
 
-    def sort_keys(self) -> list[Column]:
-        return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order]
+    def first_rows(self, rows: DataFrame, limit: int) -> DataFrame:
+        """The first of this report's ``rows``, led by their ``place``."""
+        order = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order]
+        return top(rows, order, limit)
 
 
 REPORTS = {
@@ -70,7 +72,7 @@ def run_report(
         raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
     report = REPORTS[name]
     rows = report.build(sales, year) if report.for_one_year else report.build(sales)
-    return rows if limit is None else top(rows, report.sort_keys(), limit)
+    return rows if limit is None else report.first_rows(rows, limit)
 
 
 def run_all_reports(

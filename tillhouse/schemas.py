@@ -80,6 +80,9 @@ PRODUCT_UPDATE = joined(columns(update_no=LONG, received_at=INSTANT), PRODUCT)
 CSV_LINE = columns(line_id=LONG, file_name=TEXT, line_no=INT, line=TEXT)
 REJECTED_LINE = joined(columns(source_table=TEXT), CSV_LINE, columns(reason=TEXT))
 
+# A staged transaction remembers the line that it came from.
+STAGED_TRANSACTION = joined(TRANSACTION, columns(line_id=LONG, file_name=TEXT))
+
 UNMATCHED = columns(
     order_id=LONG,
     product_id=LONG,

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A long-running stream would otherwise keep the checkpoints of every segment.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+T = TypeVar("T")
+
+
+def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session for the warehouse. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillhouse").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    split_skewed_joins(spark)
-    return spark
+    builder = SparkSession.builder.appName("tillhouse").config(map={**DEFAULTS, **settings})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
@@ -79,7 +85,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
 
     Waits for all of them, then returns their results or raises the first failure.

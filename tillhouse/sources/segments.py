@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.ordered import with_maxima_before
 from tillhouse.session import task_slots
 from tillhouse.sources.csv_input import with_origin
 from tillhouse.sources.files import Files
@@ -35,15 +34,18 @@ class Landing:
     def clock_slack(self) -> timedelta:
         """The most by which a landed row's ``received_at`` lags behind that of an earlier file."""
         stamp = F.unix_micros("received_at")
+        # One row per file, which is no more than the listing that Spark holds for any scan.
         files = (
             self.spark.read.schema(self.schema)
             .parquet(self.folder)
-            .groupBy(F.col("_metadata.file_modification_time").alias("landed_at"))
-            .agg(F.min(stamp).alias("earliest"), F.max(stamp).alias("latest"))
+            .groupBy("_metadata.file_modification_time")
+            .agg(F.min(stamp), F.max(stamp))
+            .collect()
         )
-        clocks = with_maxima_before(files, {"clock": F.col("latest")}, ["landed_at"])
-        (lag,) = clocks.agg(F.max(F.col("clock") - F.col("earliest"))).first()
-        return timedelta(microseconds=max(lag or 0, 0))
+        clock, lag = -math.inf, 0
+        for _, earliest, latest in sorted(files):
+            clock, lag = max(clock, latest), max(lag, clock - earliest)
+        return timedelta(microseconds=lag)
 
 
 def csv_stream(spark: SparkSession, folder: str, files_per_segment: int) -> DataFrame:

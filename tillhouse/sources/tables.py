@@ -1,6 +1,7 @@
-"""Plain Parquet folders that can be loaded again without harm. Each has one writer at a time."""
+"""Tables that can be loaded again without harm. Each has one writer at a time."""
 
 import secrets
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -19,21 +20,47 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Store a derived table in place of any earlier one, and return it as stored."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the schema's columns, in its order and types. A missing column is an error."""
+    return rows.selectExpr(*schema.names).to(schema)
+
+
+class KeyedTable(ABC):
+    """A table with a declared schema and key. It is empty until it is first written."""
+
+    spark: SparkSession
+    schema: StructType
+    key: Sequence[str]
+
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+
+    def read_for_update(self) -> DataFrame:
+        """Read as the table's writer."""
+        return self.read()
+
+    def insert_absent(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet. Stored rows never change."""
+        self.append(absent_from(rows, self.read_for_update(), self.key))
 
 
 @dataclass(frozen=True)
-class Table:
-    """A Parquet folder with a declared schema. It is empty until it is first written."""
+class Table(KeyedTable):
+    """A plain Parquet folder."""
 
     spark: SparkSession
     path: str
@@ -43,12 +70,15 @@ class Table:
     def exists(self) -> bool:
         return Files(self.spark, self.path).exists(self.path)
 
+    def recover(self) -> None:
+        """Complete a replacement that was cut short. Only the table's writer may do this."""
+        Swap(self.spark, self.path).finish()
+
     def read(self) -> DataFrame:
-        return self._scan(self.schema).select(*self.schema.names)
+        return self._scan(self.schema)
 
     def read_for_update(self) -> DataFrame:
-        """Read as the table's writer, first completing a replacement that was cut short."""
-        Swap(self.spark, self.path).finish()
+        self.recover()
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -57,10 +87,6 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. Stored rows never change."""
-        self.append(absent_from(rows, self.read_for_update(), self.key))
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         with Swap(self.spark, self.path).whole() as staged:
@@ -68,12 +94,12 @@ class Table:
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table as a copy of ``rows``, unless it exists already."""
-        Swap(self.spark, self.path).finish()
+        self.recover()
         if not self.exists():
             self.replace(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).write
+        return conformed(rows, self.schema).write
 
     def _scan(self, schema: StructType) -> DataFrame:
         if Swap(self.spark, self.path).is_unfinished():
@@ -84,7 +110,10 @@ class Table:
 
 
 class YearlyTable(Table):
-    """A table with a folder per year of ``order_date``, so that years are read and replaced apart."""
+    """A table with a folder per year of ``order_date``, so that years can be handled apart."""
+
+    def read(self) -> DataFrame:
+        return self.read_with_year().drop(YEAR_PARTITION)
 
     def read_with_year(self) -> DataFrame:
         """The rows with their partition column, on which a filter skips whole years."""
@@ -106,7 +135,7 @@ class YearlyTable(Table):
             self._writer(rows).parquet(staged)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = rows.to(self.schema).withColumn(YEAR_PARTITION, F.year("order_date"))
+        dated = conformed(rows, self.schema).withColumn(YEAR_PARTITION, F.year("order_date"))
         return dated.write.partitionBy(YEAR_PARTITION)
 
 

@@ -1,18 +1,17 @@
-"""The layout of a warehouse folder."""
+"""Where a warehouse keeps its tables: in a folder, or in a database with a folder beside it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.schemas import LINE_KEY, ORDER_KEY
 from tillhouse.session import split_skewed_joins, work_folder
 from tillhouse.sources.csv_input import CUSTOMERS, PRODUCTS, TRANSACTIONS, Layout
-from tillhouse.sources.tables import Table, YearlyTable, publish
-
-# A staged transaction remembers the line that it came from.
-STAGED_TRANSACTION = schemas.joined(
-    schemas.TRANSACTION, schemas.columns(line_id=schemas.LONG, file_name=schemas.TEXT)
-)
+from tillhouse.sources.jdbc import Database, JdbcTable
+from tillhouse.sources.tables import KeyedTable, Table, YearlyTable
 
 
 class Warehouse:
@@ -22,46 +21,77 @@ class Warehouse:
     life of a warehouse.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, key: Sequence[str] = schemas.LINE_KEY
-    ):
-        if tuple(key) not in (schemas.LINE_KEY, schemas.ORDER_KEY):
-            raise ValueError(f"the key must be {schemas.LINE_KEY} or {schemas.ORDER_KEY}")
+    def __init__(self, spark: SparkSession, folder: str | None = None, key: Sequence[str] = LINE_KEY):
+        if tuple(key) not in (LINE_KEY, ORDER_KEY):
+            raise ValueError(f"the key must be {LINE_KEY} or {ORDER_KEY}")
         split_skewed_joins(spark)
         self.spark = spark
         self.folder = work_folder(spark, folder)
         self.key = tuple(key)
 
-        self.customers = Table(spark, self.path("customers"), schemas.CUSTOMER, ["customer_id"])
-        self.products = Table(spark, self.path("products"), schemas.PRODUCT, ["product_id"])
-        self.transactions = Table(spark, self.path("transactions"), STAGED_TRANSACTION, key)
+        self.customers = self.table("customers", schemas.CUSTOMER, "customer_id")
+        self.products = self.table("products", schemas.PRODUCT, "product_id")
+        self.transactions = self.table("transactions", schemas.STAGED_TRANSACTION, *key)
         self.facts = YearlyTable(spark, self.path("facts"), schemas.FACT, key)
-        self.unmatched = Table(spark, self.path("unmatched"), schemas.UNMATCHED, key)
+        self.unmatched = self.table("unmatched", schemas.UNMATCHED, *key)
 
-        self.rejected_lines = Table(
-            spark,
-            self.path("quarantine/csv_lines"),
-            schemas.REJECTED_LINE,
-            ["source_table", "file_name", "line_no", "line"],
-        )
-        self.rejected_feed = Table(
-            spark, self.path("quarantine/feed"), schemas.FEED, ["arrival_no"]
+        origin = ("source_table", "file_name", "line_no", "line")
+        self.rejected_lines = self.table("quarantine/csv_lines", schemas.REJECTED_LINE, *origin)
+        self.rejected_feed = self.table("quarantine/feed", schemas.FEED, "arrival_no")
+        self.rejected_customers = self.table(
+            "quarantine/customers", schemas.CUSTOMER_UPDATE, "update_no"
         )
-        self.rejected_customers = Table(
-            spark, self.path("quarantine/customers"), schemas.CUSTOMER_UPDATE, ["update_no"]
-        )
-        self.rejected_products = Table(
-            spark, self.path("quarantine/products"), schemas.PRODUCT_UPDATE, ["update_no"]
+        self.rejected_products = self.table(
+            "quarantine/products", schemas.PRODUCT_UPDATE, "update_no"
         )
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def staging(self, layout: Layout) -> Table:
+    def table(self, name: str, schema: StructType, *key: str) -> Table:
+        return Table(self.spark, self.path(name), schema, key)
+
+    def staging(self, layout: Layout) -> KeyedTable:
         """The table into which files of this layout are loaded."""
-        tables = {CUSTOMERS: self.customers, PRODUCTS: self.products, TRANSACTIONS: self.transactions}
-        return tables[layout]
+        return {
+            CUSTOMERS: self.customers,
+            PRODUCTS: self.products,
+            TRANSACTIONS: self.transactions,
+        }[layout]
+
+    def sales(self) -> DataFrame:
+        """The stored facts, as the input of any report or analysis."""
+        return self.facts.read_with_year()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table in place of any earlier one, and return it as stored."""
-        return publish(rows, self.path(name))
+        table = self.table(name, rows.schema)
+        table.replace(rows)
+        return table.read()
+
+
+class DatabaseWarehouse(Warehouse):
+    """A warehouse whose staging, fact and unmatched tables are in a relational database.
+
+    Spark still does all joins and aggregations. The quarantine, exports and stored reports stay in
+    the folder. Jobs that rewrite stored rows need a warehouse that is all in a folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        folder: str | None = None,
+        key: Sequence[str] = LINE_KEY,
+    ):
+        super().__init__(spark, folder, key)
+        table = partial(JdbcTable, spark, database)
+        self.customers = table("customers", schemas.CUSTOMER, ["customer_id"])
+        self.products = table("products", schemas.PRODUCT, ["product_id"])
+        self.transactions = table("transactions", schemas.STAGED_TRANSACTION, key)
+        self.feed = table("transaction_feed", schemas.FEED, ["arrival_no"])
+        self.facts = table("facts", schemas.FACT, key)
+        self.unmatched = table("unmatched", schemas.UNMATCHED, key)
+
+    def sales(self) -> DataFrame:
+        return self.facts.read()

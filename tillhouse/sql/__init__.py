@@ -7,6 +7,7 @@ tables by name, and may use the definitions in this folder as if they were table
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # In order: a definition uses only those before it.
 _DEFINITIONS = (
@@ -15,6 +16,7 @@ _DEFINITIONS = (
     "usable_products",
     "usable_deliveries",
     "facts",
+    "wide_facts",
     "product_pairs",
     "csv_fields",
     "judged_lines",
@@ -24,12 +26,20 @@ _DEFINITIONS = (
 )
 
 
+def has_statement(package: str, name: str) -> bool:
+    return _file(package, name).is_file()
+
+
 def statement(package: str, name: str) -> str:
     """The statement ``<package>/sql/<name>.sql``, with the definitions that it needs."""
-    body = (files("tillhouse") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    body = _file(package, name).read_text(encoding="utf-8")
     needed: list[str] = []
     for definition in reversed(_DEFINITIONS):
         if re.search(rf"\b(FROM|JOIN) {definition}\b", "\n".join([body, *needed])):
             text = (files(__name__) / f"{definition}.sql").read_text(encoding="utf-8")
             needed.insert(0, f"{definition} AS MATERIALIZED (\n{text})")
     return f"WITH {', '.join(needed)}\nSELECT * FROM (\n{body})" if needed else body
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files("tillhouse") / package / "sql" / f"{name}.sql"

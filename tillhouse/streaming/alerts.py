@@ -12,7 +12,7 @@ from tillhouse.reports.standard import SPIKE_FACTOR
 from tillhouse.schemas import DATE, DOUBLE, LONG, REVENUE, columns
 from tillhouse.session import materialize
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.streaming.job import ClockedJob, micros
+from tillhouse.streaming.job import ClockedJob, Master, micros
 
 MIN_EARLIER_DAYS = 7
 
@@ -34,7 +34,7 @@ class SpikeAlerts(ClockedJob):
         self,
         spark: SparkSession,
         folder: str,
-        products: DataFrame,
+        products: Master,
         clock_slack: timedelta = timedelta(0),
         factor: float = SPIKE_FACTOR,
         min_earlier_days: int = MIN_EARLIER_DAYS,
@@ -46,7 +46,7 @@ class SpikeAlerts(ClockedJob):
         self.alerts = self.table("alerts", ALERT)
 
     def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
-        sales = with_products(new, self.products).select(
+        sales = with_products(new, self.products()).select(
             "product_id",
             utc_date("received_at").alias("received_date"),
             F.col("total_sale").alias("revenue"),

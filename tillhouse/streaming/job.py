@@ -6,6 +6,7 @@ work on each segment with the same batch operators as the rest of the warehouse.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -21,6 +22,9 @@ from tillhouse.session import run_together, split_skewed_joins
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.tables import no_rows
 
+# Reads a master table. It is called for each segment, so a running job sees changes to the master.
+Master = Callable[[], DataFrame]
+
 ADMITTED = StructType([field for field in FEED if field.name != "time_id"])
 
 # Horizons, in microseconds since 1970, that lie before and after every timestamp.

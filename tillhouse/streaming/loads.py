@@ -11,7 +11,7 @@ from tillhouse.schemas import LONG, TEXT, columns
 from tillhouse.session import run_together
 from tillhouse.sources.csv_input import HEADER_LINE_NO, TRANSACTIONS, number_lines
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import SegmentJob
+from tillhouse.streaming.job import Master, SegmentJob
 
 
 def enriched_stream(
@@ -31,14 +31,14 @@ def enriched_stream(
 class FactLoad(SegmentJob):
     """Keeps loading the warehouse's fact table, with no duplicates across segments or replays."""
 
-    def __init__(self, warehouse: Warehouse, products: DataFrame, customers: DataFrame):
+    def __init__(self, warehouse: Warehouse, products: Master, customers: Master):
         super().__init__(warehouse.spark, warehouse.path("streams/fact_load"))
         self.warehouse = warehouse
         self.products = products
         self.customers = customers
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        load_feed(self.warehouse, segment, self.products, self.customers)
+        load_feed(self.warehouse, segment, self.products(), self.customers())
 
     def result(self) -> DataFrame:
         return self.warehouse.facts.read()
@@ -71,13 +71,15 @@ class FileIngest(SegmentJob):
         def per_file(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("file_name").agg(F.count("*").alias(name))
 
+        rejected = per_file(self.warehouse.rejected_lines.read(), "rejected_lines")
+        staged = per_file(self.warehouse.transactions.read(), "staged_lines")
         repeated = F.col("data_lines") - F.col("rejected_lines") - F.col("staged_lines")
         return (
             self.received.read()
             .groupBy("file_name")
             .agg(F.sum("data_lines").alias("data_lines"))
-            .join(per_file(self.warehouse.rejected_lines.read(), "rejected_lines"), "file_name", "left")
-            .join(per_file(self.warehouse.transactions.read(), "staged_lines"), "file_name", "left")
+            .join(rejected, "file_name", "left")
+            .join(staged, "file_name", "left")
             .fillna(0)
             .withColumn("repeated_lines", repeated)
         )

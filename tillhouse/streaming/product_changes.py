@@ -27,7 +27,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.streaming.job import ADMITTED, ClockedJob, micros
+from tillhouse.streaming.job import ADMITTED, ClockedJob, Master, micros
 
 HOLD_TIME = timedelta(days=30)
 
@@ -60,7 +60,7 @@ class _DeliveryJob(ClockedJob):
         self,
         spark: SparkSession,
         folder: str,
-        products: DataFrame,
+        products: Master,
         clock_slack: timedelta = timedelta(0),
         max_delivery_lag: timedelta | None = None,
     ):
@@ -99,7 +99,7 @@ class MasterRefresh(_DeliveryJob):
     def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
         versions = (
             self.deliveries.read()
-            .unionByName(self.products, allowMissingColumns=True)
+            .unionByName(self.products(), allowMissingColumns=True)
             .where(is_usable())
             .select("product_id", "received_at", "update_no", "product_price", "store_id")
         )
@@ -138,7 +138,7 @@ class PendingMatch(_DeliveryJob):
         return self.table("expired", HELD_SALE)
 
     def admit(self, segment: DataFrame, batch: int) -> DataFrame:
-        return super().admit(absent_from(segment, self.products, ["product_id"]), batch)
+        return super().admit(absent_from(segment, self.products(), ["product_id"]), batch)
 
     def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
         first_deliveries = (

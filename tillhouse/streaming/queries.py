@@ -43,7 +43,7 @@ def stream_warehouse_load(
 ) -> DataFrame:
     """Load the fact table segment by segment, without duplicates."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    job = FactLoad(warehouse, data.products(), data.customers())
+    job = FactLoad(warehouse, data.products, data.customers)
     return _run_to_end(job, _land_feed(data, warehouse).stream())
 
 
@@ -52,7 +52,7 @@ def stream_store_quarter_totals(
 ) -> DataFrame:
     """Keep the sales per store and quarter current."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    job = QuarterTotals(spark, warehouse.path("streams/quarter_totals"), data.products())
+    job = QuarterTotals(spark, warehouse.path("streams/quarter_totals"), data.products)
     return _run_to_end(job, _land_feed(data, warehouse).stream())
 
 
@@ -61,7 +61,7 @@ def stream_sliding_store_revenue(
 ) -> DataFrame:
     """Keep each store's revenue over sliding seven-day windows, setting late sales aside."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    job = SlidingRevenue(spark, warehouse.path("streams/sliding_revenue"), data.products())
+    job = SlidingRevenue(spark, warehouse.path("streams/sliding_revenue"), data.products)
     return _run_to_end(job, _land_feed(data, warehouse).stream())
 
 
@@ -70,7 +70,7 @@ def stream_affinity_counts(
 ) -> DataFrame:
     """Keep bought-together counts current while the lines of an order trickle in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    job = AffinityCounts(spark, warehouse.path("streams/affinity_counts"), data.products())
+    job = AffinityCounts(spark, warehouse.path("streams/affinity_counts"), data.products)
     return _run_to_end(job, _land_feed(data, warehouse).stream())
 
 
@@ -90,7 +90,8 @@ def stream_spike_alerts(
     """Raise an alert when a product's intake of a day is above twice its average so far."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     feed, folder = _land_feed(data, warehouse), warehouse.path("streams/spike_alerts")
-    return _run_to_end(SpikeAlerts(spark, folder, data.products(), feed.clock_slack()), feed.stream())
+    job = SpikeAlerts(spark, folder, data.products, feed.clock_slack())
+    return _run_to_end(job, feed.stream())
 
 
 def stream_master_refresh(
@@ -100,7 +101,7 @@ def stream_master_refresh(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     feed, deliveries = _land_feed(data, warehouse), _land_deliveries(data, warehouse)
     folder = warehouse.path("streams/master_refresh")
-    job = MasterRefresh(spark, folder, data.products(), deliveries.clock_slack())
+    job = MasterRefresh(spark, folder, data.products, deliveries.clock_slack())
     return _run_to_end(job, feed_with_deliveries(feed.stream(), deliveries.stream()))
 
 
@@ -111,7 +112,7 @@ def stream_pending_product_match(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     feed, deliveries = _land_feed(data, warehouse), _land_deliveries(data, warehouse)
     folder = warehouse.path("streams/pending_match")
-    job = PendingMatch(spark, folder, data.products(), deliveries.clock_slack())
+    job = PendingMatch(spark, folder, data.products, deliveries.clock_slack())
     return _run_to_end(job, feed_with_deliveries(feed.stream(), deliveries.stream()))
 
 

@@ -10,7 +10,7 @@ from tillhouse.quality.feed import GRACE_DAYS, delay_in_days
 from tillhouse.schemas import DATE, INT, LONG, REVENUE, SALE, columns, joined
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import RunningTotals
-from tillhouse.streaming.job import ADMITTED, FeedJob
+from tillhouse.streaming.job import ADMITTED, FeedJob, Master
 
 WINDOW_DAYS = 7
 SEGMENTS_PER_PAIR_MERGE = 16
@@ -28,13 +28,13 @@ PAIR_COUNTS = columns(product1=LONG, product2=LONG, purchase_count=LONG, last_ar
 class QuarterTotals(FeedJob):
     """Sales per store and quarter. A sale counts in the quarter of its date, however late it is."""
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, products: Master):
         super().__init__(spark, folder)
         self.products = products
         self.totals = RunningTotals(spark, f"{folder}/quarters", QUARTER_TOTALS, self._merge)
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        increments = with_products(self.admit(segment, batch), self.products).select(
+        increments = with_products(self.admit(segment, batch), self.products()).select(
             "store_id",
             F.year("order_date").alias("year"),
             F.quarter("order_date").alias("quarter"),
@@ -67,7 +67,7 @@ class SlidingRevenue(FeedJob):
         self,
         spark: SparkSession,
         folder: str,
-        products: DataFrame,
+        products: Master,
         window_days: int = WINDOW_DAYS,
         grace_days: int = GRACE_DAYS,
     ):
@@ -79,7 +79,7 @@ class SlidingRevenue(FeedJob):
         self.late = self.table("late", LATE_SALE)
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        sales = with_products(self.admit(segment, batch), self.products)
+        sales = with_products(self.admit(segment, batch), self.products())
         is_late = delay_in_days() > self.grace_days
         run_together(
             self.spark,
@@ -120,7 +120,7 @@ class AffinityCounts(FeedJob):
         self,
         spark: SparkSession,
         folder: str,
-        products: DataFrame,
+        products: Master,
         merge_every: int = SEGMENTS_PER_PAIR_MERGE,
     ):
         super().__init__(spark, folder)
@@ -134,7 +134,7 @@ class AffinityCounts(FeedJob):
             earlier.withColumn("is_new", F.lit(False))
         )
         line = F.struct("product_id", "arrival_no", "is_new").alias("line")
-        sold = materialize(with_products(lines, self.products).select("order_id", line))
+        sold = materialize(with_products(lines, self.products()).select("order_id", line))
         increments = (
             pairs_within(sold, ["order_id"], "line")
             .where(F.col("first.is_new") | F.col("second.is_new"))
