@@ -77,7 +77,7 @@ def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     connection.execute(f"CREATE VIEW sales AS {statement('plans', 'fact_load')}")
     return connection
 
