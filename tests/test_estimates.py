@@ -10,7 +10,8 @@ import pytest
 
 from tests.support import frame, product_row, rows_of, sql_over
 from tillhouse.analytics import estimates, queries
-from tillhouse.analytics.baskets import frequent_sets
+from tillhouse.analytics.baskets import frequent_sets, product_centrality
+from tillhouse.operators import centrality
 from tillhouse.quality.masters import relisted_products
 from tillhouse.quality.queries import near_duplicate_product_names
 from tillhouse.schemas import PRODUCT
@@ -101,6 +102,17 @@ def test_centrality_matches_plain_power_iteration(spark, data_dir):
     assert {row[0]: row[2] for row in result} == pytest.approx(scores, rel=1e-9)
 
 
+def test_centrality_is_the_same_however_many_giant_orders_are_set_apart(spark, monkeypatch):
+    baskets = [range(300), range(200, 600), range(550, 850), [1, 2], [1, 700, 900], [901]]
+    lines = [(order_id, id_) for order_id, basket in enumerate(baskets) for id_ in basket]
+    sales, results = frame(spark, lines, "order_id long, product_id long"), []
+    for giants in (0, 2, 3):
+        monkeypatch.setattr(centrality, "MAX_GIANTS", giants)
+        results.append([value for row in rows_of(product_centrality(sales, 3)) for value in row])
+    assert results[1] == pytest.approx(results[0], rel=1e-9)
+    assert results[2] == pytest.approx(results[0], rel=1e-9)
+
+
 def test_near_duplicate_names_against_all_pairs(spark, data_dir):
     sets = {}
     for id_, name in sorted(fetch(data_dir, "SELECT product_id, product_name FROM product_master")):

@@ -9,8 +9,6 @@ def comparable_name(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
 
 
-def trigrams(text: Column) -> Column:
-    """The sorted, distinct substrings of three code points; null for a shorter text."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    pieces = F.transform(starts, lambda start: F.substring(text, start, 3))
-    return F.when(F.length(text) >= 3, F.sort_array(F.array_distinct(pieces)))
+def trigrams(text: Column | str) -> Column:
+    """The sorted, distinct substrings of three code points."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)))

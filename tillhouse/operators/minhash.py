@@ -25,7 +25,7 @@ def similar_sets(rows: DataFrame, owner: str, elements: str, min_similarity: flo
     always found. A pair right at the threshold is missed with probability ``MISS_RATE``, and a
     closer pair far more rarely. Equal sets are searched for once, however many owners they have.
     """
-    owned = materialize(spread(rows.select(F.col(owner).alias("owner"), elements), "owner"))
+    owned = materialize(rows.select(F.col(owner).alias("owner"), elements))
     sets = materialize(owned.groupBy(elements).agg(F.min("owner").alias("set_id")))
     owners = materialize(owned.join(sets, elements).select("set_id", "owner"))
 

@@ -23,7 +23,7 @@ def repair_customers(facts: YearlyTable, customers: DataFrame) -> None:
     loaded = F.struct(*CUSTOMER_COLUMNS)
     master = customers.select("customer_id", loaded.alias("new"))
     wrong = facts.read_for_update().join(master, "customer_id").where(F.col("new") != loaded)
-    years = _years_of(wrong)
+    years = _years_in(wrong, "order_date")
     stored = facts.read_years(years).join(master, "customer_id", "left")
     facts.replace_years(years, _take_new(stored, CUSTOMER_COLUMNS))
 
@@ -48,12 +48,12 @@ def merge_corrections(
         .select(*key, "old", values.alias("new"))
         .where(F.col("new") != F.col("old"))
     )
-    inserts = materialize(enrich(absent_from(latest, stored, key), products, customers))
-
-    dates = [corrections.select("old.order_date"), corrections.select("new.order_date"), inserts]
-    years = _years_of(*dates)
+    years = _years_in(corrections, "old.order_date", "new.order_date")
     current = facts.read_years(years).join(corrections.drop("old"), key, "left")
-    facts.replace_years(years, _take_new(current, CORRECTED_COLUMNS).unionByName(inserts))
+    facts.replace_years(years, _take_new(current, CORRECTED_COLUMNS))
+
+    stored = within_range_of(facts.read(), latest, "order_id")
+    facts.append(enrich(absent_from(latest, stored, key), products, customers))
 
 
 def restate_year(
@@ -73,9 +73,7 @@ def _take_new(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return rows.withColumns(chosen).drop("new")
 
 
-def _years_of(first: DataFrame, *more: DataFrame) -> list[int | None]:
-    """The different years of ``order_date``, of which the calendar allows only a few."""
-    dates = first.select("order_date")
-    for rows in more:
-        dates = dates.union(rows.select("order_date"))
-    return [year for (year,) in dates.select(F.year("order_date")).distinct().collect()]
+def _years_in(rows: DataFrame, *dates: str) -> list[int | None]:
+    """The different years in some date columns, of which the calendar allows only a few."""
+    years = rows.select(F.explode(F.array(*map(F.year, dates))))
+    return [year for (year,) in years.distinct().collect()]

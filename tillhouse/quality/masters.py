@@ -11,7 +11,7 @@ from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.graph import connected_groups
 from tillhouse.operators.minhash import similar_sets
 from tillhouse.operators.ordered import value_at_percentile, with_sums_before
-from tillhouse.session import materialize
+from tillhouse.session import materialize, spread
 
 PRICE_FACTOR = 20
 NAME_SIMILARITY = 0.8
@@ -93,6 +93,7 @@ def price_outliers(products: DataFrame, factor: float = PRICE_FACTOR) -> DataFra
 def relisted_products(products: DataFrame, min_similarity: float = NAME_SIMILARITY) -> DataFrame:
     """Pairs of products whose names share at least ``min_similarity`` of their trigrams."""
     names = products.select("product_id", comparable_name("product_name").alias("name"))
-    named = names.where(F.length("name") >= 3).withColumn("trigrams", trigrams(F.col("name")))
-    pairs = similar_sets(named, "product_id", "trigrams", min_similarity)
+    long_enough = spread(names.where(F.length("name") >= 3), "product_id")
+    sets = long_enough.withColumn("trigrams", trigrams("name"))
+    pairs = similar_sets(sets, "product_id", "trigrams", min_similarity)
     return pairs.withColumnsRenamed({"first": "product1", "second": "product2"})

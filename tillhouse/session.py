@@ -15,6 +15,8 @@ SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Each segment of a stream runs the same generated code, more of it than the default 100 hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A long-running stream would otherwise keep the checkpoints of every segment.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
