@@ -149,8 +149,8 @@ def _instant(rng, day):
 
 
 def _day(rng):
-    busy_spell = rng.random() < 0.5
-    return FIRST_DAY + timedelta(days=rng.randrange(400, 440) if busy_spell else rng.randrange(1096))
+    busy_spell, three_years = range(400, 440), range(1096)
+    return FIRST_DAY + timedelta(days=rng.choice(busy_spell if rng.random() < 0.5 else three_years))
 
 
 def _in_arrival_order(rng, rows):
@@ -171,7 +171,8 @@ def _feed(rng):
         if order_id in (100, 600):
             products, customer = PRODUCT_IDS, WALK_IN
         for product in products:
-            copies = 300 if (order_id, product) == (7, HOT_PRODUCT) else rng.choice([1] * 8 + [2, 3])
+            stuck_till = (order_id, product) == (7, HOT_PRODUCT)
+            copies = 300 if stuck_till else rng.choice([1] * 8 + [2, 3])
             for copy in range(copies):
                 sold = _day(rng) if copy and rng.random() < 0.3 else day
                 buyer = rng.choice(CUSTOMER_IDS) if rng.random() < 0.05 else customer
@@ -205,7 +206,7 @@ def _stored_facts(rng, feed):
 
 
 def _lines(kind, lines):
-    """Deal lines out over two interleaved files. One starts with data, and a third is all header."""
+    """Deal lines out over two interleaved files, one without a header. A third has no data."""
     headers = [
         (1, f"{kind} b.csv", 1, "﻿ID,NAME\r"),
         (2, f"{kind}_a.csv", 1, lines[-1]),

@@ -20,7 +20,8 @@ def test_load_then_stream_then_report(spark, warehouse, tmp_path, capsys):
 
     landing = tmp_path / "landing"
     landing.mkdir()
-    pq.write_table(arrow_table([feed_row(1, 1, 1), feed_row(2, 50, 3)], FEED), landing / "1.parquet")
+    resend, new_sale = feed_row(1, 1, 1), feed_row(2, 50, 3)
+    pq.write_table(arrow_table([resend, new_sale], FEED), landing / "1.parquet")
     main(["stream", "fact_load", *place, "--landing", str(landing), "--once"])
     main(["report", "yearly_revenue_rollup", *place, "--limit", "1"])
     assert "565.00" in capsys.readouterr().out

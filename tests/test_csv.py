@@ -22,6 +22,7 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
 FIELDS = st.lists(st.text(alphabet='a ,"\\#\t$é\U0001f600', max_size=6), min_size=1, max_size=5)
+QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 def parsed(spark, layout, lines):
@@ -30,7 +31,7 @@ def parsed(spark, layout, lines):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(FIELDS, min_size=40, max_size=40), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(FIELDS, min_size=40, max_size=40), QUOTING)
 def test_splitting_undoes_a_standard_csv_writer(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
@@ -60,7 +61,8 @@ def test_reason_is_the_first_that_applies(spark):
 def test_prices_are_plain_decimals(spark):
     prices = {"12.99$": "12.99", "$7": "7", "1.5 $": "1.5", "-0.10": "-0.10"}
     refused = ['"1,349.00$"', "1.005", "1e3", ".5", "5.", "10000000000"]
-    rows = parsed(spark, PRODUCTS, [f"1,Lamp,{text},1,Glow,1,North" for text in [*prices, *refused]])
+    lines = [f"1,Lamp,{text},1,Glow,1,North" for text in [*prices, *refused]]
+    rows = parsed(spark, PRODUCTS, lines)
     expected = [*map(Decimal, prices.values()), *[None] * len(refused)]
     assert [row.product_price for row in rows] == expected
 

@@ -104,7 +104,8 @@ def test_every_combination_comes_once(spark):
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "min_similarity", "min_size"), [(1, 0.3, 5), (5, 0, 1), (3, 0.05, 1), (1, 0.8, 1)]
+    ("min_shared", "min_similarity", "min_size"),
+    [(1, 0.3, 5), (5, 0, 1), (3, 0.05, 1), (1, 0.8, 1)],
 )
 def test_overlap_search_is_exact(spark, rng, min_shared, min_similarity, min_size):
     # Elements 0 to 3 are in nearly every set, and later ones ever rarer.

@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import feed_row, final_plan, frame, product_row
 from tillhouse import session
-from tillhouse.operators.dedup import within_range_of
+from tillhouse.operators.dedup import possible_matches
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pairs import every_combination
 from tillhouse.plans.queries import fact_load
 from tillhouse.registry import queries_of
@@ -40,7 +41,7 @@ def test_one_year_report_reads_one_year_and_few_columns(loaded):
 
 def test_duplicate_check_pushes_the_range_of_new_orders_to_the_scan(loaded):
     incoming = frame(loaded.spark, [(5,), (9,)], "order_id long")
-    plan = final_plan(within_range_of(loaded.facts.read(), incoming, "order_id"))
+    plan = final_plan(possible_matches(loaded.facts.read(), incoming, "order_id"))
     assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,9)" in plan
 
 
@@ -57,10 +58,22 @@ def test_hot_product_is_split_when_the_master_cannot_be_broadcast(scattered, tmp
     feed = [feed_row(n, n, n % 997 if n % 3 else 0, n) for n in range(30_000)]
     data = Dataset(scattered, str(tmp_path))
     frame(scattered, feed, FEED).write.parquet(data.path("transaction_feed"))
-    frame(scattered, map(product_row, range(997)), PRODUCT).write.parquet(data.path("product_master"))
+    products = map(product_row, range(997))
+    frame(scattered, products, PRODUCT).write.parquet(data.path("product_master"))
     assert "skew=true" in final_plan(standard.half_year_sales(data.sales()))
 
 
+def test_lookup_is_broadcast_only_within_the_limit(scattered):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+
+    def is_hinted(name_length):
+        names = frame(scattered, enumerate(["x" * name_length] * 20), "id long, name string")
+        return "broadcast" in lookup(names)._jdf.queryExecution().analyzed().toString()
+
+    assert is_hinted(10)
+    assert not is_hinted(1000)
+
+
 def test_work_folders_are_inside_the_shared_folder(spark):
     folder = session.work_folder(spark)
     assert folder.startswith(session.shared_folder(spark))

@@ -18,6 +18,7 @@ from tests.support import (
     frame,
     product_row,
     rows_of,
+    write_tables,
 )
 from tillhouse.schemas import CUSTOMER, FEED, PRODUCT, PRODUCT_UPDATE
 from tillhouse.sources.dataset import Dataset
@@ -106,7 +107,9 @@ def test_crash_between_writing_and_committing(spark, odd_dir, folder, monkeypatc
 def test_replay_delivers_every_row_in_order_and_in_several_segments(spark, odd_dir, folder):
     archive, segments = Dataset(spark, odd_dir).feed(), []
     stream = replay(archive, "arrival_no", f"{folder}/landing", min_segments=5).stream()
-    writer = stream.writeStream.foreachBatch(lambda rows, _: segments.append(rows_of(rows, "arrival_no")))
+    writer = stream.writeStream.foreachBatch(
+        lambda rows, _: segments.append(rows_of(rows, "arrival_no"))
+    )
     writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/state").awaitTermination()
     assert len(segments) == 5
     assert [row for segment in segments for row in segment] == rows_of(archive, "arrival_no")
@@ -141,7 +144,8 @@ def test_real_csv_files_are_accounted_for_as_they_land(spark, warehouse, tmp_pat
     (landing / "a.csv").write_text(shop.TRANSACTIONS)
     FileIngest(warehouse).catch_up(csv_stream(spark, str(landing), 1))
     # The second data line is corrupted on purpose.
-    (landing / "b.csv").write_text("header\n1,2019-01-05,1,9,1,1\nnonsense\n12,2019-01-05,1,1,1,1\n")
+    lines = ["header", "1,2019-01-05,1,9,1,1", "nonsense", "12,2019-01-05,1,1,1,1"]
+    (landing / "b.csv").write_text("\n".join(lines) + "\n")
     (landing / "c.csv").write_text("header\n")
     FileIngest(warehouse).catch_up(csv_stream(spark, str(landing), 1))
 
@@ -210,6 +214,17 @@ def test_sale_waits_for_deliveries_that_lag(spark, feed, deliveries, products, f
     assert rows_of(job.unmatched.read(), "order_id") == [(6,)]
 
 
+def test_backfill_allows_for_a_delivery_stamped_far_out_of_turn(spark, tmp_path):
+    in_turn = [delivery(number, 2, "1.00", minutes=number) for number in range(1, 400)]
+    data_dir = write_tables(
+        tmp_path,
+        transaction_feed=[feed_row(1, 1, 1)],
+        product_master=[product_row(1)],
+        product_updates=[*in_turn, delivery(400, 1, "7.00", minutes=-1)],
+    )
+    assert rows_of(queries.stream_master_refresh(spark, data_dir), "product_price") == [(7,)]
+
+
 def test_feed_moves_the_horizon_when_the_lag_is_known(spark, feed, deliveries, products, folder):
     job = MasterRefresh(spark, folder, products, max_delivery_lag=timedelta(minutes=10))
     feed.drop(feed_row(1, 1, 1), feed_row(2, 2, 1, minutes=11))

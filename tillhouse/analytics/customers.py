@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import revenue
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import with_sums_before
 from tillhouse.schemas import REVENUE
 from tillhouse.session import materialize
@@ -45,15 +46,18 @@ def value_scores(sales: DataFrame) -> DataFrame:
         .count()
     )
     level = F.call_function("div", F.col("worse") * SCORE_LEVELS, F.lit(profiles.count()))
-    scores = materialize(
+    scores = lookup(
         with_sums_before(histograms, {"worse": F.col("count")}, ["merit"], ["measure"]).select(
             "measure", "merit", (level + 1).cast("int").alias("score")
         )
     )
     scored = profiles
     for name, merit in merits.items():
-        of_measure = scores.where(F.col("measure") == name).select("merit", F.col("score").alias(name))
-        scored = scored.withColumn("merit", merit).join(of_measure, "merit").drop("merit")
+        scored = (
+            scored.withColumn("merit", merit)
+            .join(scores.where(F.col("measure") == name), "merit")
+            .select(*scored.columns, F.col("score").alias(name))
+        )
     return scored
 
 

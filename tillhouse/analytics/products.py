@@ -7,7 +7,8 @@ from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import or_zero, reaches_share, revenue
 from tillhouse.operators.ordered import top_per_group, value_at_percentile, with_sums_before
 from tillhouse.operators.overlap import overlapping_sets
-from tillhouse.reports.standard import SPIKE_FACTOR, products_by_day_type, revenue_spikes
+from tillhouse.operators.periods import with_spikes
+from tillhouse.reports.standard import SPIKE_FACTOR, products_by_day_type
 from tillhouse.schemas import REVENUE
 from tillhouse.session import materialize
 
@@ -92,10 +93,10 @@ def streaks_of_spikes(
 ) -> DataFrame:
     """Runs of consecutive spike days, which point to a promotion rather than one large order."""
     position = F.row_number().over(Window.partitionBy("product_id").orderBy("order_date"))
-    # Names play no part here, and are kept out of the shuffles.
-    days = revenue_spikes(sales.withColumn("product_name", F.lit("")), factor)
+    daily = sales.groupBy("product_id", "order_date").agg(revenue().alias("daily_revenue"))
     return (
-        days.where(F.col("revenue_spike_flag") == "Outlier")
+        with_spikes(daily, factor)
+        .where("is_spike")
         .withColumn("run", F.unix_date("order_date") - position)
         .groupBy("product_id", "run")
         .agg(

@@ -1,4 +1,5 @@
-SELECT grouping(store_id, year, gender, day_type)::INT AS left_out, store_id, year, gender, day_type,
+SELECT grouping(store_id, year, gender, day_type)::INT AS left_out,
+       store_id, year, gender, day_type,
        sum(total_sale)::DECIMAL(28, 2) AS revenue, sum(quantity)::BIGINT AS units,
        count(DISTINCT order_id) AS order_count
 FROM facts LEFT JOIN customer_master USING (customer_id)

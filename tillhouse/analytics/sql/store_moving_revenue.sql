@@ -2,7 +2,8 @@ WITH daily AS (
   SELECT store_id, order_date AS sales_date, sum(total_sale) AS taken FROM facts GROUP BY ALL
 ), calendar AS (
   SELECT store_id,
-         unnest(generate_series(min(sales_date), max(sales_date), INTERVAL 1 DAY))::DATE AS sales_date
+         unnest(generate_series(min(sales_date), max(sales_date), INTERVAL 1 DAY))::DATE
+           AS sales_date
   FROM daily GROUP BY store_id
 ), filled AS (
   SELECT store_id, sales_date, coalesce(taken, 0)::DECIMAL(28, 2) AS revenue

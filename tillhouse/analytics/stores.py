@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_type
 from tillhouse.functions.money import growth_rate, or_zero, revenue
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import with_sums_before
 from tillhouse.operators.periods import previous_period
 from tillhouse.schemas import REVENUE
@@ -13,13 +14,6 @@ from tillhouse.session import materialize
 CUBE_DIMENSIONS = ("store_id", "year", "gender", "day_type")
 
 
-def daily_revenue(sales: DataFrame) -> DataFrame:
-    """Each store's ``revenue`` on each ``sales_date`` on which it had sales."""
-    return sales.groupBy("store_id", F.col("order_date").alias("sales_date")).agg(
-        revenue().alias("revenue")
-    )
-
-
 def moving_revenue(sales: DataFrame) -> DataFrame:
     """Each store's revenue for every day from its first sale to its last, with trailing totals."""
     by_day = Window.partitionBy("store_id").orderBy("sales_date")
@@ -29,17 +23,16 @@ def moving_revenue(sales: DataFrame) -> DataFrame:
         return F.sum("revenue").over(by_day.rowsBetween(1 - days, 0)).cast(REVENUE)
 
     # Each day with sales brings along the idle days that follow it.
-    last_idle_day = F.coalesce(F.date_sub(F.lead("sales_date").over(by_day), 1), "sales_date")
+    days_to_next = F.coalesce(F.datediff(F.lead("sales_date").over(by_day), "sales_date"), F.lit(1))
     return (
-        daily_revenue(sales)
-        .withColumn("until", last_idle_day)
-        .withColumn("day", F.explode(F.sequence(F.unix_date("sales_date"), F.unix_date("until"))))
+        sales.groupBy("store_id", F.col("order_date").alias("sales_date"))
+        .agg(revenue().alias("revenue"))
+        .withColumn("days", days_to_next)
+        .withColumn("idle", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .select(
             "store_id",
-            F.date_from_unix_date("day").alias("sales_date"),
-            or_zero(F.when(F.col("day") == F.unix_date("sales_date"), F.col("revenue"))).alias(
-                "revenue"
-            ),
+            F.date_add("sales_date", "idle").alias("sales_date"),
+            or_zero(F.when(F.col("idle") == 0, F.col("revenue"))).alias("revenue"),
         )
         .withColumns(
             {
@@ -75,7 +68,7 @@ def supplier_shares(sales: DataFrame) -> DataFrame:
         .groupBy(*group, "supplier_id")
         .agg(revenue().alias("revenue"))
     )
-    totals = suppliers.groupBy(*group).agg(revenue("revenue").cast("double").alias("total"))
+    totals = lookup(suppliers.groupBy(*group).agg(revenue("revenue").alias("total")))
     ties = suppliers.groupBy(*group, "revenue").count()
     places = with_sums_before(ties, {"ahead": F.col("count")}, [F.desc("revenue")], group)
     return (

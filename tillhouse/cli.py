@@ -35,7 +35,7 @@ _TOTALS = {
     "affinity_counts": AffinityCounts,
 }
 _WITH_DELIVERIES = {"master_refresh": MasterRefresh, "pending_match": PendingMatch}
-_STREAMS = ("file_ingest", "fact_load", "order_assembly", "spike_alerts", *_TOTALS, *_WITH_DELIVERIES)
+_OTHER_STREAMS = ("file_ingest", "fact_load", "order_assembly", "spike_alerts")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -181,7 +181,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", nargs="?", choices=list(REPORTS))
 
     stream = command("stream", _stream, warehouse)
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=[*_OTHER_STREAMS, *_TOTALS, *_WITH_DELIVERIES])
     stream.add_argument("--landing", required=True, help="where transaction files arrive")
     stream.add_argument("--deliveries", help="where product deliveries arrive")
     stream.add_argument("--files-per-segment", type=int, default=1000)

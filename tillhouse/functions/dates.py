@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 WEEKEND_DAYS = (1, 7)
 SEASON_MONTHS = {"Spring": (3, 4, 5), "Summer": (6, 7, 8), "Fall": (9, 10, 11)}
 
+# A sale counts as late when it arrives more than this many days after its date.
+GRACE_DAYS = 7
+
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
@@ -53,3 +56,8 @@ def date_key(date: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def delay_in_days() -> Column:
+    """Days from a sale to the UTC day on which its row arrived; negative if it came early."""
+    return F.datediff(utc_date("received_at"), "order_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def comparable_name(name: Column | str) -> Column:
-    """The name in lower case, with runs of ASCII white space made one space and none at the ends."""
+    """The name in lower case, trimmed, and with each run of ASCII white space made one space."""
     return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
 
 

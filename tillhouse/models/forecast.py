@@ -57,7 +57,8 @@ def fit(days: DataFrame, cutoff: date) -> DataFrame:
     months = every_day.groupBy("store_id", month).agg(
         F.median("level").alias("own"), F.count("*").alias("days")
     )
-    evidence = F.col("own") * F.col("days") + F.col("overall") * pattern.of_month(month) * PRIOR_DAYS
+    by_pattern = F.col("overall") * pattern.of_month(month)
+    evidence = F.col("own") * F.col("days") + by_pattern * PRIOR_DAYS
     return (
         stores.withColumn("month", F.explode(F.lit(list(range(1, MONTHS_PER_YEAR + 1)))))
         .join(months, ["store_id", "month"], "left")
@@ -105,4 +106,4 @@ def errors(compared: DataFrame) -> DataFrame:
 
 def _each_day(first: Column, last: Column) -> Column:
     numbers = F.sequence(F.unix_date(first), F.unix_date(last))
-    return F.explode(F.transform(numbers, lambda day: F.date_from_unix_date(day))).alias("sales_date")
+    return F.explode(F.transform(numbers, F.date_from_unix_date)).alias("sales_date")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.graph import both_ways
+from tillhouse.operators.lookup import broadcast_if_small, lookup
 from tillhouse.operators.ordered import numbered, top_per_group
 from tillhouse.operators.overlap import overlapping_sets
 from tillhouse.session import materialize
@@ -40,14 +41,14 @@ class Recommender:
             self.owned.groupBy("customer_id").agg(F.count("*").alias("products_owned"))
         )
         buyers = self.owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-        self.chart = materialize(numbered(buyers, [F.desc("buyers"), "product_id"], "rank"))
+        self.chart = lookup(numbered(buyers, [F.desc("buyers"), "product_id"], "rank"))
         self.popular = materialize(self._most_popular_new())
 
     def suggestions(self) -> DataFrame:
         """Each customer's best new products, with ``place`` and ``score``."""
         evidence = (
             self.owned.withColumnRenamed("product_id", "given")
-            .join(self._rules(), "given")
+            .join(lookup(self._rules()), "given")
             .select(*_PURCHASE, "confidence")
             .unionByName(self.popular.withColumn("confidence", F.lit(0)))
             .groupBy(*_PURCHASE)
@@ -58,7 +59,7 @@ class Recommender:
         scored = (
             absent_from(evidence, self.owned, _PURCHASE)
             .join(self.chart, "product_id")
-            .join(self.customers, "customer_id")
+            .join(broadcast_if_small(self.customers), "customer_id")
             .select(*_PURCHASE, score.alias("score"))
         )
         best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], self.count)
@@ -87,7 +88,7 @@ class Recommender:
         """
         owned_ranks = (
             self.owned.join(self.chart, "product_id")
-            .join(self.customers, "customer_id")
+            .join(broadcast_if_small(self.customers), "customer_id")
             .where(F.col("rank") <= F.col("products_owned") + self.count)
             .select("customer_id", "rank")
         )

@@ -36,7 +36,7 @@ def visits(sales: DataFrame) -> DataFrame:
 
 
 def customers_at(visited: DataFrame, day: Column) -> DataFrame:
-    """Those who bought before ``day``: their ``features`` then, and whether they ``bought_again``."""
+    """The buyers before ``day``: their ``features`` then, and whether they ``bought_again``."""
     age = F.when(F.col("order_date") < day, F.datediff(day, "order_date"))
     recency, tenure, count = F.min(age), F.max(age), F.count(age)
     visits_missed = recency * count / (tenure - recency + PRIOR_DAYS)

@@ -1,5 +1,7 @@
 """The weekly and yearly rhythm of the whole business."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,9 @@ class Seasonality:
         return self.of_weekday(F.dayofweek(date)) * self.of_month(F.month(date))
 
     def _factors(self, unit: str, count: int) -> list[float]:
-        if not self._cells:
-            return [1.0] * count
-        average = sum(cell.facts for cell in self._cells) / sum(cell.days for cell in self._cells)
-        groups = ([cell for cell in self._cells if cell[unit] == n] for n in range(1, count + 1))
-        return repeatable(
-            (sum(cell.facts for cell in cells) / average + 1) / (sum(cell.days for cell in cells) + 1)
-            for cells in groups
-        )
+        facts, days = Counter(), Counter()
+        for cell in self._cells:
+            facts[cell[unit]] += cell.facts
+            days[cell[unit]] += cell.days
+        average = facts.total() / days.total() if days else 1
+        return repeatable((facts[n] / average + 1) / (days[n] + 1) for n in range(1, count + 1))

@@ -20,7 +20,8 @@ def repeatable(values: Iterable[float]) -> list[float]:
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A table of one row, with a column for each number, list or expression."""
-    return spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    literals = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*literals)
 
 
 def report_quality(warehouse: Warehouse, model: str, measures: DataFrame) -> None:

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import BYTES_PER_VALUE, fits_broadcast
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest ``order`` of each key. Rows equal in ``order`` must be copies."""
@@ -25,16 +27,20 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
-def within_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """The stored rows that could collide with ``incoming``, going by the range of one key column.
+def possible_matches(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """The stored rows that could collide with ``incoming``, going by one column of their key.
 
-    Order ids rise over time, so the range reaches the Parquet scan as a filter that skips most of
-    the history instead of shuffling all of it for every load.
+    This keeps the cost of a load from growing with the history. Order ids rise over time, so their
+    range lets the Parquet scan skip most of it. When the load is small enough to broadcast, what
+    remains is also cut down to the load's own orders before it is shuffled.
     """
     if stored.isEmpty():
         return stored
-    low, high = incoming.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+    low, high, count = incoming.agg(F.min(column), F.max(column), F.count("*")).first()
+    in_range = stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+    if not fits_broadcast(stored.sparkSession, count * BYTES_PER_VALUE):
+        return in_range
+    return in_range.join(F.broadcast(incoming.select(column)), column, "left_semi")
 
 
 def _one_per_key(

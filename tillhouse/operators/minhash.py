@@ -19,7 +19,7 @@ MAX_HASHES_PER_BAND = 16
 
 
 def similar_sets(rows: DataFrame, owner: str, elements: str, min_similarity: float) -> DataFrame:
-    """Pairs of owners, ``first`` < ``second``, whose sets have at least that Jaccard ``similarity``.
+    """Pairs of owners, ``first`` < ``second``, whose sets reach that Jaccard ``similarity``.
 
     ``elements`` is a sorted array without repeats. Similarities are exact, and equal sets are
     always found. A pair right at the threshold is missed with probability ``MISS_RATE``, and a

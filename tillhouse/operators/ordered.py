@@ -53,7 +53,7 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def with_sums_before(
     rows: DataFrame, values: Mapping[str, Column], order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of each named value over the earlier rows of the group; zero for its first row."""
+    """Add the sum of each named value over the earlier rows of the group, or zero."""
 
     def add(carried: Column, own: Column) -> Column:
         return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))
@@ -72,7 +72,7 @@ def with_maxima_before(
 
 
 def value_at_percentile(value: str, rows_up_to: Column, rows: Column, percentile: int) -> Column:
-    """Aggregate a cumulative histogram to the value at position ``ceil(rows * percentile / 100)``."""
+    """From a cumulative histogram, the value at position ``ceil(rows * percentile / 100)``."""
     return F.min(F.when(rows_up_to * 100 >= rows * percentile, F.col(value)))
 
 

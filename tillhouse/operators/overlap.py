@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import reaches_share
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pairs import pairs_within
 from tillhouse.session import materialize
 
@@ -37,26 +38,31 @@ def overlapping_sets(
     ``shared`` elements, and ``first_size`` and ``second_size``.
     """
     members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
-    common = members.groupBy("element").agg(F.count("*").alias("reach")).where(F.col("reach") > RARE)
-    members = materialize(members.join(common, "element", "left").fillna({"reach": 0}))
+    reaches = members.groupBy("element").agg(F.count("*").alias("reach"))
+    common = lookup(reaches.where(F.col("reach") > RARE))
+    members = members.join(common, "element", "left").fillna({"reach": 0})
 
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * Decimal(str(min_similarity))))
-    profiles = materialize(
-        _profiles(members, needed).where(F.col("size") >= max(min_size, min_shared))
+    profiles = lookup(_profiles(members, needed).where(F.col("size") >= max(min_size, min_shared)))
+    members = materialize(
+        members.join(profiles, "owner").select(
+            "owner",
+            "element",
+            (F.col("reach") > 0).alias("is_common"),
+            (F.col("reach") >= F.col("held_from")).alias("is_held"),
+        )
     )
-    members = members.join(profiles.select("owner", "held_from"), "owner")
-    is_held = F.col("reach") >= F.col("held_from")
 
     def qualifies(shared: Column) -> Column:
         either = F.col("first_size") + F.col("second_size") - shared
         return (shared >= min_shared) & reaches_share(shared, either, min_similarity)
 
-    met = pairs_within(members.where(~is_held), ["element"], "owner")
+    met = pairs_within(members.where(~F.col("is_held")), ["element"], "owner")
     candidates = _with_prospects(met.groupBy("first", "second").count(), profiles).where(
         qualifies(F.col("count") + F.col("possible"))
     )
-    held = members.where(is_held).select(F.col("owner").alias("holder"), "element")
-    found = members.where(F.col("reach") > 0).select(
+    held = members.where("is_held").select(F.col("owner").alias("holder"), "element")
+    found = members.where("is_common").select(
         F.col("owner").alias("partner"), "element", F.lit(1).alias("found")
     )
     return (

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import above_average
+
 YEAR_PARTITION = "order_year"
 
 
@@ -26,3 +28,15 @@ def previous_period(value: str, series: Sequence[str], period: str) -> Column:
     Unlike ``lag``, this never reaches across a gap. It expects one row per series and period.
     """
     return F.max(value).over(Window.partitionBy(*series).orderBy(period).rangeBetween(-1, -1))
+
+
+def with_spikes(daily: DataFrame, factor: float) -> DataFrame:
+    """Add to each product's ``daily_revenue`` its average, and whether the day ``is_spike``."""
+    product = Window.partitionBy("product_id")
+    total, days = F.col("_total"), F.col("_days")
+    sums = {"_total": F.sum("daily_revenue").over(product), "_days": F.count("*").over(product)}
+    return daily.withColumns(sums).select(
+        *daily.columns,
+        (total.cast("double") / days).alias("avg_daily_revenue"),
+        above_average(F.col("daily_revenue"), total, days, factor).alias("is_spike"),
+    )

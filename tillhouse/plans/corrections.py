@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_sale
-from tillhouse.operators.dedup import absent_from, last_per_key, within_range_of
+from tillhouse.operators.dedup import absent_from, last_per_key, possible_matches
 from tillhouse.operators.enrich import enrich, first_arrivals, is_complete
 from tillhouse.operators.periods import in_year
 from tillhouse.session import materialize
@@ -39,7 +39,7 @@ def merge_corrections(
     key = list(facts.key)
     complete = feed.where(is_complete()).drop("time_id", "received_at")
     latest = materialize(last_per_key(complete, key, "arrival_no"))
-    stored = within_range_of(facts.read_for_update(), latest, "order_id")
+    stored = possible_matches(facts.read_for_update(), latest, "order_id")
 
     values = F.struct(*CORRECTED_COLUMNS)
     corrections = materialize(
@@ -52,14 +52,14 @@ def merge_corrections(
     current = facts.read_years(years).join(corrections.drop("old"), key, "left")
     facts.replace_years(years, _take_new(current, CORRECTED_COLUMNS))
 
-    stored = within_range_of(facts.read(), latest, "order_id")
+    stored = possible_matches(facts.read(), latest, "order_id")
     facts.append(enrich(absent_from(latest, stored, key), products, customers))
 
 
 def restate_year(
     facts: YearlyTable, year: int, feed: DataFrame, products: DataFrame, customers: DataFrame
 ) -> None:
-    """Rebuild one year from the feed at the master's prices. Keys held by other years stay there."""
+    """Rebuild one year from the feed at the master's prices. Keys in other years stay there."""
     facts.recover()
     others = facts.read_other_years([year])
     transactions = absent_from(in_year(first_arrivals(feed, facts.key), year), others, facts.key)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.plans.exports import export_customer_products
 from tillhouse.plans.fact_load import load_facts
 from tillhouse.plans.ingest import ingest
-from tillhouse.reports.catalog import run_all_reports
+from tillhouse.reports.catalog import REPORTS, run_report
 from tillhouse.reports.standard import REPORT_YEAR
 from tillhouse.session import run_together
 from tillhouse.sources.csv_input import CUSTOMERS, PRODUCTS, TRANSACTIONS, read_lines
@@ -45,6 +45,10 @@ def load_staged(warehouse: Warehouse) -> None:
 
 def publish_reports(warehouse: Warehouse, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
     """Store all ten reports over the fact table, which also replaces the quarterly sales view."""
-    reports = run_all_reports(warehouse.sales(), year)
-    writes = (partial(warehouse.publish, f"reports/{name}", rows) for name, rows in reports.items())
-    return dict(zip(reports, run_together(warehouse.spark, *writes), strict=True))
+    sales = warehouse.sales()
+
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(f"reports/{name}", run_report(sales, name, year))
+
+    stored = run_together(warehouse.spark, *(partial(publish, name) for name in REPORTS))
+    return dict(zip(REPORTS, stored, strict=True))

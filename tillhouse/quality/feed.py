@@ -5,19 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_attributes, utc_date
+from tillhouse.functions.dates import GRACE_DAYS, calendar_attributes, delay_in_days, utc_date
 from tillhouse.functions.money import or_zero, revenue, total_sale
 from tillhouse.operators.enrich import first_arrivals, is_complete, is_usable
 from tillhouse.operators.ordered import value_at_percentile
 from tillhouse.schemas import LINE_KEY, TRANSACTION
 
 PREVIEW_ROWS = 100
-GRACE_DAYS = 7
-
-
-def delay_in_days() -> Column:
-    """Days from a sale to the UTC day on which its row arrived; negative if it came early."""
-    return F.datediff(utc_date("received_at"), "order_date")
 
 
 def preview(feed: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -104,7 +98,8 @@ def arrival_delays(feed: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     delay, count, up_to, total = map(F.col, ("delay", "count", "up_to", "total"))
     histogram = (
         feed.where(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "month").alias("order_month"), delay_in_days().alias("delay"))
+        .withColumns({"order_month": F.trunc("order_date", "month"), "delay": delay_in_days()})
+        .groupBy("order_month", delay)
         .count()
         .withColumn("up_to", F.sum(count).over(month.orderBy(delay)))
         .withColumn("total", F.sum(count).over(month))

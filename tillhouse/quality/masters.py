@@ -9,6 +9,7 @@ from tillhouse.functions.money import revenue
 from tillhouse.functions.names import comparable_name, trigrams
 from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.graph import connected_groups
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.minhash import similar_sets
 from tillhouse.operators.ordered import value_at_percentile, with_sums_before
 from tillhouse.session import materialize, spread
@@ -38,14 +39,14 @@ def supplier_conflicts(products: DataFrame) -> DataFrame:
     """Pairs of supplier id and name in which the id has other names or the name other ids."""
     key = ["supplier_id", "supplier_name"]
     pairs = products.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("product_count"))
-    names = pairs.groupBy("supplier_id").agg(F.count("*").alias("names_for_id"))
-    ids = pairs.groupBy("supplier_name").agg(F.count("*").alias("ids_for_name"))
-    return (
-        pairs.join(names, "supplier_id")
-        .join(ids, "supplier_name")
-        .where((F.col("names_for_id") > 1) | (F.col("ids_for_name") > 1))
-        .select(*key, "names_for_id", "ids_for_name", "product_count")
-    )
+    counts = {"supplier_id": "names_for_id", "supplier_name": "ids_for_name"}
+    counted = pairs
+    for column, name in counts.items():
+        shared = pairs.groupBy(column).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        counted = counted.join(lookup(shared), column, "left")
+    names = list(counts.values())
+    in_conflict = counted.dropna("all", subset=names)
+    return in_conflict.fillna(1, names).select(*key, *names, "product_count")
 
 
 def supplier_groups(products: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def supplier_groups(products: DataFrame) -> DataFrame:
         .distinct()
     )
     named = suppliers.where(F.col("name") != "")
-    lowest = named.groupBy("name").agg(F.min("supplier_id").alias("first"))
+    lowest = lookup(named.groupBy("name").agg(F.min("supplier_id").alias("first")))
     links = named.join(lowest, "name").select("first", F.col("supplier_id").alias("second"))
     return connected_groups(suppliers.select("supplier_id").distinct(), links)
 
@@ -75,9 +76,10 @@ def price_outliers(products: DataFrame, factor: float = PRICE_FACTOR) -> DataFra
     positive = priced.where(price > 0)
     histogram = positive.groupBy("store_id", price).count()
     up_to = F.col("cheaper") + F.col("count")
-    medians = (
+    totals = lookup(positive.groupBy("store_id").agg(F.count("*").alias("total")))
+    medians = lookup(
         with_sums_before(histogram, {"cheaper": F.col("count")}, [price], ["store_id"])
-        .join(positive.groupBy("store_id").agg(F.count("*").alias("total")), "store_id")
+        .join(totals, "store_id")
         .groupBy("store_id")
         .agg(value_at_percentile("product_price", up_to, F.col("total"), 50).alias("store_median"))
     )

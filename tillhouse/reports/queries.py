@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.reports import standard
 from tillhouse.reports.catalog import LISTED_ROWS, run_report
 from tillhouse.reports.standard import REPORT_YEAR
+from tillhouse.session import materialize
 from tillhouse.sources.dataset import Dataset
 
 
@@ -39,7 +40,8 @@ def monthly_revenue_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders hold each pair of products."""
-    return standard.bought_together(Dataset(spark, data_dir).sales())
+    lines = Dataset(spark, data_dir).sales().select("order_id", "product_id")
+    return standard.bought_together(materialize(lines))
 
 
 def yearly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@
 totals per period, so the calendar bounds its size however many sales a key has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_type, half_year, season
-from tillhouse.functions.money import above_average, growth_rate, or_zero, percent, revenue
+from tillhouse.functions.money import growth_rate, or_zero, percent, revenue
 from tillhouse.operators.pairs import pairs_within
-from tillhouse.operators.periods import in_year, previous_period
+from tillhouse.operators.periods import in_year, previous_period, with_spikes
 from tillhouse.schemas import REVENUE
 
 REPORT_YEAR = 2019
@@ -114,20 +114,12 @@ def half_year_sales(sales: DataFrame) -> DataFrame:
 
 
 def revenue_spikes(sales: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Each product's days, flagged ``Outlier`` above ``factor`` times its average day with sales."""
-    product = Window.partitionBy("product_id")
-    total, days = F.col("total"), F.col("days")
-    spike = above_average(F.col("daily_revenue"), total, days, factor)
-    return (
-        sales.groupBy("product_id", "product_name", "order_date")
-        .agg(revenue().alias("daily_revenue"))
-        .withColumns(
-            {"total": F.sum("daily_revenue").over(product), "days": F.count("*").over(product)}
-        )
-        .withColumn("avg_daily_revenue", total.cast("double") / days)
-        .withColumn("revenue_spike_flag", F.when(spike, "Outlier").otherwise("Normal"))
-        .drop("total", "days")
+    """Each product's days with sales, flagged ``Outlier`` above ``factor`` times their average."""
+    daily = sales.groupBy("product_id", "product_name", "order_date").agg(
+        revenue().alias("daily_revenue")
     )
+    flag = F.when(F.col("is_spike"), "Outlier").otherwise("Normal")
+    return with_spikes(daily, factor).withColumn("revenue_spike_flag", flag).drop("is_spike")
 
 
 def quarterly_sales_view(sales: DataFrame) -> DataFrame:

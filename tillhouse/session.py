@@ -31,7 +31,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split hot join keys even at the cost of a shuffle, unless the user chose otherwise.
+    """Have Spark split hot join keys even at the cost of a shuffle, unless set otherwise.
 
     By default a skewed join stays whole when the next step can reuse its partitioning. A join on
     the product followed by totals per product is just that case, and would send every sale of

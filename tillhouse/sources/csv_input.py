@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions import csv_fields
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import with_sums_before
 from tillhouse.session import materialize
 
@@ -65,7 +66,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = with_sums_before(splits, {"before_split": F.col("lines")}, delivery_order)
     files = splits.groupBy("file_name").agg(F.min("before_split").alias("before_file"))
     line_id = F.col("before_split") + F.col("position") - F.col("first_position") + 1
-    return lines.join(splits.join(files, "file_name"), delivery_order).select(
+    return lines.join(lookup(splits.join(files, "file_name")), delivery_order).select(
         line_id.alias("line_id"),
         "file_name",
         (line_id - F.col("before_file")).cast("int").alias("line_no"),
@@ -84,9 +85,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     The reason is the first that applies of ``field_count``, ``missing_value`` and ``bad_value``.
     Ids, prices, dates and quantities are required; text may be empty.
     """
-    fields = csv_fields.split_fields(csv_fields.without_line_end(F.col("line")))
+    line = csv_fields.without_line_end(F.col("line"))
+    split = {"fields": csv_fields.split_fields(line), "untidy": csv_fields.is_untidy(line)}
     texts = {
-        f"{name}_text": csv_fields.clean(csv_fields.unquote(F.get("fields", position)))
+        f"{name}_text": csv_fields.clean(F.get("fields", position), F.col("untidy"))
         for position, name in enumerate(layout.schema.names)
     }
     values = {
@@ -99,7 +101,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         .when(_any_null([f"{name}_text" for name in required]), "missing_value")
         .when(_any_null(required), "bad_value")
     )
-    cleaned = _computed_once(_computed_once(data_lines(lines), {"fields": fields}), texts)
+    cleaned = _computed_once(_computed_once(data_lines(lines), split), texts)
     return cleaned.withColumns(values).select(
         *schemas.CSV_LINE.names, *layout.schema.names, reason.alias("reason")
     )
@@ -110,6 +112,6 @@ def _any_null(names: list[str]) -> Column:
 
 
 def _computed_once(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters cannot inline and repeat them."""
+    """Add columns through a one-row generator, which later filters cannot inline and repeat."""
     row = F.struct(*(column.alias(name) for name, column in added.items()))
     return rows.select("*", F.inline(F.array(row)))

@@ -45,7 +45,7 @@ class Dataset:
         return self._read("stored_facts", schemas.FACT)
 
     def sales(self) -> DataFrame:
-        """The facts of the feed, without the customer's name and gender, which few analyses need."""
+        """The feed's facts, without the customer's name and gender, which few analyses need."""
         return with_products(first_arrivals(self.feed()), self.products())
 
     def _read(self, table: str, schema: StructType) -> DataFrame:

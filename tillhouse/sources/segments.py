@@ -1,4 +1,4 @@
-"""Landing folders read as streams of bounded segments, and archived tables replayed through them."""
+"""Landing folders read as streams of bounded segments, and archives replayed through them."""
 
 import math
 import time

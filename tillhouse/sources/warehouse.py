@@ -21,7 +21,9 @@ class Warehouse:
     life of a warehouse.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, key: Sequence[str] = LINE_KEY):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, key: Sequence[str] = LINE_KEY
+    ):
         if tuple(key) not in (LINE_KEY, ORDER_KEY):
             raise ValueError(f"the key must be {LINE_KEY} or {ORDER_KEY}")
         split_skewed_joins(spark)

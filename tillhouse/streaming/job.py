@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.dedup import absent_from, within_range_of
+from tillhouse.operators.dedup import absent_from, possible_matches
 from tillhouse.operators.enrich import first_arrivals
 from tillhouse.schemas import FEED, LINE_KEY
 from tillhouse.session import run_together, split_skewed_joins
@@ -88,7 +88,7 @@ class FeedJob(SegmentJob):
     def admitted_before(self, segment: DataFrame, batch: int) -> DataFrame:
         """The earlier transactions, narrowed to the range of the segment's orders."""
         earlier = self.admitted.read(before=batch)
-        return within_range_of(earlier, segment, "order_id") if batch else earlier
+        return possible_matches(earlier, segment, "order_id") if batch else earlier
 
 
 class ClockedJob(FeedJob):

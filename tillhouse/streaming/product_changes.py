@@ -14,6 +14,7 @@ from tillhouse.functions.money import total_sale
 from tillhouse.operators.as_of import with_version_in_force
 from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.enrich import is_usable
+from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import (
     DATE,
     FEED,
@@ -107,7 +108,12 @@ class MasterRefresh(_DeliveryJob):
         is_due = F.unix_micros("received_at") < horizon
         due = materialize(
             with_version_in_force(
-                sales.where(is_due), versions, "product_id", "received_at", "arrival_no", "update_no"
+                sales.where(is_due),
+                versions,
+                key="product_id",
+                time="received_at",
+                event_id="arrival_no",
+                version_id="update_no",
             )
         )
         has_version = F.col("in_force").isNotNull()
@@ -141,7 +147,7 @@ class PendingMatch(_DeliveryJob):
         return super().admit(absent_from(segment, self.products(), ["product_id"]), batch)
 
     def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
-        first_deliveries = (
+        first_deliveries = lookup(
             self.deliveries.read()
             .where(is_usable())
             .groupBy("product_id")
@@ -152,17 +158,14 @@ class PendingMatch(_DeliveryJob):
         in_time = F.coalesce(delivered_at <= deadline, F.lit(False))
         is_decided = F.least(delivered_at, deadline) < horizon
         wait = F.greatest(delivered_at - sold_at, F.lit(0))
+        status = F.when(~in_time, "expired").when(wait > 0, "released").otherwise("ready")
 
         sales = materialize(held.unionByName(new).join(first_deliveries, "product_id", "left"))
         decided = (
             sales.where(is_decided)
-            .withColumns(
-                {
-                    "status": F.when(~in_time, "expired").when(wait > 0, "released").otherwise("ready"),
-                    "wait_seconds": F.when(in_time, F.floor(wait / MICROS_PER_SECOND)),
-                    "product_price": F.when(in_time, F.col("match.product_price")),
-                }
-            )
+            .withColumn("status", status)
+            .withColumn("wait_seconds", F.when(in_time, F.floor(wait / MICROS_PER_SECOND)))
+            .withColumn("product_price", F.when(in_time, F.col("match.product_price")))
             .withColumn("total_sale", total_sale())
         )
         return {

@@ -3,7 +3,8 @@ WITH gaps AS (
               PARTITION BY order_id ORDER BY received_at)) > 1800000000 AS after_gap
   FROM first_transactions
 ), numbered AS (
-  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY order_id ORDER BY received_at) AS delivery
+  SELECT *,
+         count(*) FILTER (after_gap) OVER (PARTITION BY order_id ORDER BY received_at) AS delivery
   FROM gaps
 )
 SELECT order_id, min(received_at) AS first_received_at, max(received_at) AS last_received_at,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import GRACE_DAYS, delay_in_days
 from tillhouse.functions.money import revenue
 from tillhouse.operators.enrich import with_products
 from tillhouse.operators.pairs import pairs_within
-from tillhouse.quality.feed import GRACE_DAYS, delay_in_days
 from tillhouse.schemas import DATE, INT, LONG, REVENUE, SALE, columns, joined
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import RunningTotals
