@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import os
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -67,6 +68,12 @@ def test_prices_are_plain_decimals(spark):
     assert [row.product_price for row in rows] == expected
 
 
+def test_currency_sign_can_be_kept_in_chosen_fields(spark):
+    layout = replace(PRODUCTS, keep_currency_in=("product_name",))
+    (row,) = parsed(spark, layout, ["1, Lamp ($5 off) ,9$,1,Ca$h,1,North"])
+    assert (row.product_name, row.product_price, row.supplier_name) == ("Lamp ($5 off)", 9, "Cah")
+
+
 def test_lines_are_numbered_across_splits_and_files(scattered, tmp_path):
     scattered.conf.set("spark.sql.files.maxPartitionBytes", "700")
     early = [f"line {number}\r" if number % 7 else "" for number in range(1, 400)]

@@ -12,7 +12,7 @@ from tests.support import rows_of
 from tillhouse.plans import full_run
 from tillhouse.plans.exports import publish_catalog_view
 from tillhouse.plans.full_run import run_warehouse
-from tillhouse.reports.catalog import REPORTS, run_all_reports, run_report
+from tillhouse.reports.catalog import REPORTS, run_report, run_reports
 from tillhouse.schemas import ORDER_KEY
 from tillhouse.sources.warehouse import Warehouse
 
@@ -140,7 +140,7 @@ def test_session_view_and_catalog_view_show_the_report(stored, reports):
 
 
 def test_every_report_can_be_listed(stored, reports):
-    for name, listing in run_all_reports(stored.sales(), limit=2).items():
+    for name, listing in run_reports(stored.sales(), limit=2):
         whole, first = rows_of(reports[name]), rows_of(listing)
         assert sorted(row[0] for row in first) == [1, 2][: len(whole)]
         assert all(row[1:] in whole for row in first)

@@ -18,6 +18,7 @@ from tillhouse.operators.minhash import MISS_RATE, banding, similar_sets
 from tillhouse.operators.ordered import numbered, with_sums_before
 from tillhouse.operators.overlap import overlapping_sets
 from tillhouse.operators.pairs import every_combination, pairs_within
+from tillhouse.session import task_slots
 
 
 @pytest.fixture
@@ -97,10 +98,12 @@ def test_pairs_of_a_large_group_are_complete_and_spread_over_tasks(spark):
     assert largest_share_of_a_task(pairs) < 0.3
 
 
-def test_every_combination_comes_once(spark):
-    left, right = spark.range(37).toDF("a"), spark.range(23).toDF("b")
-    result = every_combination(left, "a", right, "b", block_size=4)
-    assert rows_of(result) == list(product(range(37), range(23)))
+@pytest.mark.parametrize(("lefts", "rights"), [(37, 23), (900, 1), (1, 900)])
+def test_every_combination_comes_once_and_is_spread_over_tasks(spark, lefts, rights):
+    left, right = spark.range(lefts).toDF("a"), spark.range(rights).toDF("b")
+    result = every_combination(left, "a", right, "b")
+    assert rows_of(result) == list(product(range(lefts), range(rights)))
+    assert largest_share_of_a_task(result) < max(0.3, 2 / task_slots(spark))
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from tillhouse import schemas
 from tillhouse.plans.exports import publish_catalog_view
 from tillhouse.plans.full_run import run_warehouse
 from tillhouse.registry import PACKAGES, all_queries, queries_of
-from tillhouse.reports.catalog import LISTED_ROWS, REPORTS, run_report
+from tillhouse.reports.catalog import LISTED_ROWS, REPORTS, run_reports
 from tillhouse.reports.standard import REPORT_YEAR
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import Database
@@ -63,8 +63,9 @@ def _report(args: Namespace) -> None:
     warehouse = _warehouse(args)
     if not warehouse.facts.exists():
         raise SystemExit("the warehouse has no fact table yet")
-    for name in [args.name] if args.name else REPORTS:
-        _show(name, run_report(warehouse.sales(), name, args.year, args.limit), args.limit)
+    names = [args.name] if args.name else REPORTS
+    for name, rows in run_reports(warehouse.sales(), names, args.year, args.limit):
+        _show(name, rows, args.limit)
 
 
 def _stream(args: Namespace) -> None:

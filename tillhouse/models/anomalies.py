@@ -3,7 +3,7 @@
 Each product gets its own ridge regression of log revenue on how busy the calendar makes a day and
 on time, so that a best seller can follow the calendar closely and a slow seller hardly at all. With
 two inputs the fit has a closed form, and all products are fitted in one aggregation. Only days with
-positive revenue are judged: for most products a day without any is the norm.
+positive revenue are scored: for most products a day without any is the norm.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,16 +1,20 @@
 """Customer segments by k-means on recency, frequency and spending."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.storage import one_row, repeatable
+from tillhouse.session import materialize, run_together
 
 SEGMENTS = 5
 MEASURES = ("recency_days", "order_count", "revenue")
 
-SEED = 1
+# One start can settle badly, for instance by giving a single outlier a segment of its own.
+SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 60
 TOLERANCE = 0.005
 
@@ -30,13 +34,12 @@ def fit(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     scales = [1 / value if value else 0.0 for value in repeatable(d or 0 for d in deviations)]
     centres = [[0.0] * len(MEASURES)]
     if count:
-        points = (
+        points = materialize(
             profiles.repartition(max(MIN_PARTITIONS, count // POINTS_PER_PARTITION), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
         )
-        fitted = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
-        centres = sorted(map(repeatable, fitted.clusterCenters()), key=lambda centre: centre[::-1])
+        centres = sorted(_best_centres(points, count, segments), key=lambda centre: centre[::-1])
     return one_row(profiles.sparkSession, means=means, scales=scales, centres=centres)
 
 
@@ -51,6 +54,15 @@ def assign(profiles: DataFrame, model: DataFrame) -> DataFrame:
     return profiles.withColumn("segment", nearest.cast("int"))
 
 
+def _best_centres(points: DataFrame, count: int, segments: int) -> list[list[float]]:
+    starts = [
+        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE) for seed in SEEDS
+    ]
+    fits = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda fitted: repeatable([fitted.summary.trainingCost / count]))
+    return [repeatable(centre) for centre in best.clusterCenters()]
+
+
 def _logarithms() -> list[Column]:
     return [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
 

@@ -20,8 +20,9 @@ Order = Sequence[Column | str]
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, led by their ``place``. Each task passes on only its own best."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    # Only these few rows meet in one partition, where their position is their place.
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

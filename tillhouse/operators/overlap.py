@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import reaches_share
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import broadcast_if_small, lookup
 from tillhouse.operators.pairs import pairs_within
 from tillhouse.session import materialize
 
@@ -58,22 +58,26 @@ def overlapping_sets(
         return (shared >= min_shared) & reaches_share(shared, either, min_similarity)
 
     met = pairs_within(members.where(~F.col("is_held")), ["element"], "owner")
-    candidates = _with_prospects(met.groupBy("first", "second").count(), profiles).where(
-        qualifies(F.col("count") + F.col("possible"))
-    )
-    held = members.where("is_held").select(F.col("owner").alias("holder"), "element")
-    found = members.where("is_common").select(
-        F.col("owner").alias("partner"), "element", F.lit(1).alias("found")
-    )
+    prospects = _with_prospects(met.groupBy("first", "second").count(), profiles)
+    candidates = materialize(prospects.where(qualifies(F.col("count") + F.col("possible"))))
+    pair = ["first", "second", "first_size", "second_size"]
     return (
-        candidates.join(held, "holder", "left")
-        .join(found, ["partner", "element"], "left")
-        .groupBy("first", "second", "first_size", "second_size")
-        .agg((F.max("count") + F.count("found")).alias("shared"))
+        candidates.select(*pair, "count")
+        .union(_shared_but_held_back(candidates, members).select(*pair, F.lit(1)))
+        .groupBy(*pair)
+        .agg(F.sum("count").alias("shared"))
         .where(qualifies(F.col("shared")))
     )
 
 
+def _shared_but_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each candidate pair once for every shared element that its holder held back."""
+    undecided = broadcast_if_small(candidates.where(F.col("possible") > 0))
+    held = members.where("is_held").select(F.col("owner").alias("holder"), "element")
+    common = members.where("is_common").select(F.col("owner").alias("partner"), "element")
+    return held.join(undecided, "holder").join(common, ["partner", "element"], "left_semi")
+
+
 def _profiles(members: DataFrame, needed: Column) -> DataFrame:
     """Per owner: its ``size``, its ``common`` and ``held`` elements, and the reach held from.
 

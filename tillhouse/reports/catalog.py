@@ -1,6 +1,6 @@
 """Running the standard reports by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,8 +75,12 @@ def run_report(
     return rows if limit is None else report.first_rows(rows, limit)
 
 
-def run_all_reports(
-    sales: DataFrame, year: int = standard.REPORT_YEAR, limit: int | None = None
-) -> dict[str, DataFrame]:
-    """Every report in turn, by name."""
-    return {name: run_report(sales, name, year, limit) for name in REPORTS}
+def run_reports(
+    sales: DataFrame,
+    names: Iterable[str] = tuple(REPORTS),
+    year: int = standard.REPORT_YEAR,
+    limit: int | None = None,
+) -> Iterator[tuple[str, DataFrame]]:
+    """Several reports in turn, by default all ten, each with its name."""
+    for name in names:
+        yield name, run_report(sales, name, year, limit)

@@ -19,10 +19,14 @@ HEADER_LINE_NO = 1
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of CSV input: its name, and its fields by position."""
+    """One kind of CSV input: its name, and its fields by position.
+
+    Currency signs are deleted from every field but those named in ``keep_currency_in``.
+    """
 
     source: str
     schema: StructType
+    keep_currency_in: tuple[str, ...] = ()
 
 
 CUSTOMERS = Layout("customer_csv", schemas.CUSTOMER)
@@ -88,7 +92,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     line = csv_fields.without_line_end(F.col("line"))
     split = {"fields": csv_fields.split_fields(line), "untidy": csv_fields.is_untidy(line)}
     texts = {
-        f"{name}_text": csv_fields.clean(F.get("fields", position), F.col("untidy"))
+        f"{name}_text": csv_fields.clean(
+            F.get("fields", position), F.col("untidy"), name in layout.keep_currency_in
+        )
         for position, name in enumerate(layout.schema.names)
     }
     values = {

@@ -15,6 +15,8 @@ from tillhouse.schemas import INT, columns, joined
 from tillhouse.sources.files import Files
 from tillhouse.sources.swap import Swap
 
+COMPRESSION = "zstd"
+
 # The folder name under which Spark stores a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -99,7 +101,7 @@ class Table(KeyedTable):
             self.replace(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conformed(rows, self.schema).write
+        return conformed(rows, self.schema).write.option("compression", COMPRESSION)
 
     def _scan(self, schema: StructType) -> DataFrame:
         if Swap(self.spark, self.path).is_unfinished():
@@ -136,7 +138,9 @@ class YearlyTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = conformed(rows, self.schema).withColumn(YEAR_PARTITION, F.year("order_date"))
-        return dated.write.partitionBy(YEAR_PARTITION)
+        # Sorted files let a filter on a range of orders, or of dates, skip most of their pages.
+        writer = dated.sortWithinPartitions(YEAR_PARTITION, "order_id").write
+        return writer.option("compression", COMPRESSION).partitionBy(YEAR_PARTITION)
 
 
 def _year_is_in(years: Collection[int | None]) -> Column:

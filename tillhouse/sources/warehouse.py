@@ -56,10 +56,10 @@ class Warehouse:
     def staging(self, layout: Layout) -> KeyedTable:
         """The table into which files of this layout are loaded."""
         return {
-            CUSTOMERS: self.customers,
-            PRODUCTS: self.products,
-            TRANSACTIONS: self.transactions,
-        }[layout]
+            CUSTOMERS.source: self.customers,
+            PRODUCTS.source: self.products,
+            TRANSACTIONS.source: self.transactions,
+        }[layout.source]
 
     def sales(self) -> DataFrame:
         """The stored facts, as the input of any report or analysis."""

@@ -19,7 +19,7 @@ _DEFINITIONS = (
     "wide_facts",
     "product_pairs",
     "csv_fields",
-    "judged_lines",
+    "checked_lines",
     "staged_customers",
     "staged_products",
     "staged_transactions",

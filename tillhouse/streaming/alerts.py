@@ -28,7 +28,7 @@ ALERT = columns(
 
 
 class SpikeAlerts(ClockedJob):
-    """Judges each UTC day of intake once it is over, against the product's earlier selling days."""
+    """Checks each UTC day of intake once it is over, against the product's earlier selling days."""
 
     def __init__(
         self,

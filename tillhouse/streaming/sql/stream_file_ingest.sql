@@ -1,6 +1,6 @@
 WITH outcomes AS (
   SELECT file_name, reason, s.line_id IS NOT NULL AS staged
-  FROM judged_lines j LEFT JOIN staged_transactions s ON s.line_id = j.line_id
+  FROM checked_lines c LEFT JOIN staged_transactions s ON s.line_id = c.line_id
   WHERE source_table = 'transaction_csv'
 )
 SELECT file_name, count(staged) AS data_lines, count(reason) AS rejected_lines,

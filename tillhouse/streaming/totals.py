@@ -60,7 +60,7 @@ class SlidingRevenue(FeedJob):
     """Each store's revenue over windows of days that start on every day.
 
     A sale that arrives more than ``grace_days`` after its date goes to the table ``late`` instead.
-    That is judged from the sale itself, so it does not depend on where a segment ends.
+    That follows from the sale itself, so it does not depend on where a segment ends.
     """
 
     def __init__(
