@@ -39,6 +39,11 @@ order_id,order_date,product_id,quantity,customer_id,time_id
 """
 
 
+def add_missing_product(products_file: str) -> None:
+    """Supply the product that order 10 is waiting for."""
+    Path(products_file).write_text(PRODUCTS + "99,Latecomer,35.00$,1,Glow,1,North\n")
+
+
 def write_files(folder: Path, line_end: str = "\n") -> list[str]:
     """Write the customer, product and transaction files, and return their paths."""
     texts = {"customers": CUSTOMERS, "products": PRODUCTS, "orders": TRANSACTIONS}

@@ -176,6 +176,15 @@ def test_restart_and_second_run_add_nothing(warehouse, stored, tmp_path, monkeyp
     assert warehouse.unmatched.read().count() == 1
 
 
+def test_later_run_loads_what_waited_for_its_product(warehouse, tmp_path):
+    inputs = shop.write_files(tmp_path)
+    run_warehouse(warehouse, *inputs, export=False)
+    shop.add_missing_product(inputs[1])
+    run_warehouse(warehouse, *inputs, export=False)
+    assert total(warehouse.facts.read(), "total_sale") == 500
+    assert warehouse.unmatched.read().isEmpty()
+
+
 def test_order_id_alone_as_key(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), ORDER_KEY)
     reports = run_warehouse(warehouse, *shop.write_files(tmp_path), export=False)

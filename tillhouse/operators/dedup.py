@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import BYTES_PER_VALUE, fits_broadcast
+from tillhouse.operators.lookup import bytes_of, fits_broadcast
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -36,9 +36,10 @@ def possible_matches(stored: DataFrame, incoming: DataFrame, column: str) -> Dat
     """
     if stored.isEmpty():
         return stored
-    low, high, count = incoming.agg(F.min(column), F.max(column), F.count("*")).first()
+    size_of_value = bytes_of(incoming.schema[column])
+    low, high, size = incoming.agg(F.min(column), F.max(column), F.sum(size_of_value)).first()
     in_range = stored.where(F.col(column).between(F.lit(low), F.lit(high)))
-    if not fits_broadcast(stored.sparkSession, count * BYTES_PER_VALUE):
+    if not fits_broadcast(stored.sparkSession, size or 0):
         return in_range
     return in_range.join(F.broadcast(incoming.select(column)), column, "left_semi")
 

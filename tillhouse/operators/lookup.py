@@ -32,7 +32,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Larger ones are left to a shuffled join, in which Spark splits hot keys. If there are none, the
     optimizer is told so and drops the join together with all that hangs on it.
     """
-    (total,) = rows.agg(F.sum(reduce(add, map(_bytes_of, rows.schema)))).first()
+    (total,) = rows.agg(F.sum(reduce(add, map(bytes_of, rows.schema)))).first()
     if total is None:
         return rows.limit(0)
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, total) else rows
@@ -43,7 +43,7 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _bytes_of(field: StructField) -> Column:
+def bytes_of(field: StructField) -> Column:
     """A generous figure for the bytes of a value. Nested values are gauged by their text."""
     if isinstance(field.dataType, _FIXED_WIDTH):
         return F.lit(BYTES_PER_VALUE)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.exports import export_customer_products
-from tillhouse.plans.fact_load import load_facts
+from tillhouse.plans.fact_load import load_facts, release_matched
 from tillhouse.plans.ingest import ingest
 from tillhouse.reports.catalog import REPORTS, run_report
 from tillhouse.reports.standard import REPORT_YEAR
@@ -38,9 +38,11 @@ def run_warehouse(
 
 
 def load_staged(warehouse: Warehouse) -> None:
-    """Enrich the staged transactions from the staged masters, and load the new ones."""
+    """Enrich the staged transactions from the staged masters, and load those not loaded yet."""
     staged = warehouse.transactions.read().withColumnRenamed("line_id", "arrival_no")
-    load_facts(warehouse, staged, warehouse.products.read(), warehouse.customers.read())
+    products = warehouse.products.read()
+    release_matched(warehouse, products)
+    load_facts(warehouse, staged, products, warehouse.customers.read())
 
 
 def publish_reports(warehouse: Warehouse, year: int = REPORT_YEAR) -> dict[str, DataFrame]:

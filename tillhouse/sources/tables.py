@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.dedup import absent_from
+from tillhouse.operators.dedup import absent_from, possible_matches
 from tillhouse.operators.periods import YEAR_PARTITION
 from tillhouse.schemas import INT, columns, joined
+from tillhouse.session import materialize
 from tillhouse.sources.files import Files
 from tillhouse.sources.swap import Swap
 
@@ -51,13 +52,21 @@ class KeyedTable(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
 
+    @abstractmethod
+    def remove(self, rows: DataFrame) -> None:
+        """Take out the stored rows with the keys of ``rows``, all of them or none."""
+
     def read_for_update(self) -> DataFrame:
         """Read as the table's writer."""
         return self.read()
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Stored rows never change."""
-        self.append(absent_from(rows, self.read_for_update(), self.key))
+        stored = self.read_for_update()
+        if self.exists():
+            offered = materialize(conformed(rows, self.schema))
+            rows = absent_from(offered, possible_matches(stored, offered, self.key[0]), self.key)
+        self.append(rows)
 
 
 @dataclass(frozen=True)
@@ -89,6 +98,9 @@ class Table(KeyedTable):
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
+    def remove(self, rows: DataFrame) -> None:
+        self.replace(absent_from(self.read_for_update(), rows, self.key))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         with Swap(self.spark, self.path).whole() as staged:

@@ -37,7 +37,7 @@ class Warehouse:
         self.facts = YearlyTable(spark, self.path("facts"), schemas.FACT, key)
         self.unmatched = self.table("unmatched", schemas.UNMATCHED, *key)
 
-        origin = ("source_table", "file_name", "line_no", "line")
+        origin = ("file_name", "line_no", "line", "source_table")
         self.rejected_lines = self.table("quarantine/csv_lines", schemas.REJECTED_LINE, *origin)
         self.rejected_feed = self.table("quarantine/feed", schemas.FEED, "arrival_no")
         self.rejected_customers = self.table(
