@@ -1,5 +1,7 @@
 """The command line, end to end."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,6 +40,11 @@ def test_list_names_every_query(capsys):
     assert all_queries().keys() <= set(capsys.readouterr().out.split())
 
 
+def test_readme_explains_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import feed_row, final_plan, frame, product_row
+from tests.support import feed_row, final_plan, frame, product_row, rows_of
 from tillhouse import session
 from tillhouse.operators.dedup import possible_matches
 from tillhouse.operators.lookup import lookup
@@ -39,10 +39,18 @@ def test_one_year_report_reads_one_year_and_few_columns(loaded):
     assert "ReadSchema: struct<order_date:date,store_id:bigint,total_sale:decimal(18,2)>" in plan
 
 
-def test_duplicate_check_pushes_the_range_of_new_orders_to_the_scan(loaded):
-    incoming = frame(loaded.spark, [(5,), (9,)], "order_id long")
-    plan = final_plan(possible_matches(loaded.facts.read(), incoming, "order_id"))
-    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,9)" in plan
+def test_duplicate_check_narrows_a_large_history_to_the_new_orders(loaded, scattered):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    scattered.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    history = Warehouse(scattered, loaded.folder).facts.read()
+    orders = rows_of(history.select("order_id").distinct())
+    (low,), (high,) = chosen = [orders[5], orders[50]]
+
+    narrowed = possible_matches(history, frame(scattered, chosen, "order_id long"), "order_id")
+
+    pushed = f"GreaterThanOrEqual(order_id,{low}), LessThanOrEqual(order_id,{high})"
+    assert pushed in final_plan(narrowed)
+    assert rows_of(narrowed) == [fact for fact in rows_of(history) if fact[0] in (low, high)]
 
 
 def test_combinations_are_an_equi_join(spark):

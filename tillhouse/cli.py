@@ -119,7 +119,7 @@ def _warehouse(args: Namespace) -> Warehouse:
     password = os.environ.get(PASSWORD_VARIABLE)
     if args.database_user and password is None:
         password = getpass(f"Password for {args.database_user}: ")
-    database = Database(args.database_url, args.database_user, password)
+    database = Database(args.database_url, args.database_user, password, args.database_class)
     return DatabaseWarehouse(spark, database, args.warehouse, key)
 
 
@@ -159,6 +159,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument(
         "--database-user", help=f"the password is taken from {PASSWORD_VARIABLE}, or asked for"
     )
+    warehouse.add_argument("--database-class", help="the JDBC class, if its jar came with --jars")
 
     listing = ArgumentParser(add_help=False)
     listing.add_argument("--year", type=int, default=REPORT_YEAR, help="for the one-year reports")

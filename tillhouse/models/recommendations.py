@@ -108,7 +108,8 @@ def hits(suggested: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFra
     offers = suggested.select(*_PURCHASE, F.lit(True).alias("by_model")).union(
         baseline.select(*_PURCHASE, F.lit(False))
     )
-    taken = offers.join(later, _PURCHASE, "left_semi").select("customer_id", "by_model").distinct()
+    bought = later.select(*_PURCHASE).distinct()
+    taken = offers.join(bought, _PURCHASE).select("customer_id", "by_model").distinct()
     return taken.agg(
         F.count_if("by_model").alias("model_hits"),
         F.count_if(~F.col("by_model")).alias("baseline_hits"),

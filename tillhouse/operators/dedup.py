@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import bytes_of, fits_broadcast
+from tillhouse.operators.lookup import bytes_of, fits_broadcast, is_known_small
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -34,7 +34,7 @@ def possible_matches(stored: DataFrame, incoming: DataFrame, column: str) -> Dat
     range lets the Parquet scan skip most of it. When the load is small enough to broadcast, what
     remains is also cut down to the load's own orders before it is shuffled.
     """
-    if stored.isEmpty():
+    if is_known_small(stored):
         return stored
     size_of_value = bytes_of(incoming.schema[column])
     low, high, size = incoming.agg(F.min(column), F.max(column), F.sum(size_of_value)).first()

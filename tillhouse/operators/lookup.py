@@ -17,6 +17,8 @@ from tillhouse.session import materialize
 
 BYTES_PER_VALUE = 16
 BYTES_PER_NESTED_CHARACTER = 8
+# How much more room rows take in memory than in compressed files.
+FILE_EXPANSION = 8
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
@@ -43,6 +45,12 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_known_small(stored: DataFrame) -> bool:
+    """Whether stored rows fit a broadcast by the size of their files alone. This runs no job."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size == 0 or fits_broadcast(stored.sparkSession, size * FILE_EXPANSION)
+
+
 def bytes_of(field: StructField) -> Column:
     """A generous figure for the bytes of a value. Nested values are gauged by their text."""
     if isinstance(field.dataType, _FIXED_WIDTH):

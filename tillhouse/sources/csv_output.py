@@ -20,7 +20,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Export to a folder in place of any earlier export, and return the export as read back.
 
-    Each file has a header, and the files' names follow the order of the partitions.
+    Each file has a header. The names sort in the order of the partitions, up to 100,000 of them.
     """
     with Swap(rows.sparkSession, path).whole() as staged:
         rows.write.options(**_DIALECT).csv(staged)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedup import absent_from, possible_matches
+from tillhouse.operators.lookup import is_known_small
 from tillhouse.operators.periods import YEAR_PARTITION
 from tillhouse.schemas import INT, columns, joined
 from tillhouse.session import materialize
@@ -62,11 +63,11 @@ class KeyedTable(ABC):
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Stored rows never change."""
-        stored = self.read_for_update()
-        if self.exists():
-            offered = materialize(conformed(rows, self.schema))
-            rows = absent_from(offered, possible_matches(stored, offered, self.key[0]), self.key)
-        self.append(rows)
+        stored = self.read_for_update().select(*self.key)
+        if not is_known_small(stored):
+            rows = materialize(conformed(rows, self.schema))
+            stored = possible_matches(stored, rows, self.key[0])
+        self.append(absent_from(rows, stored, self.key))
 
 
 @dataclass(frozen=True)

@@ -87,8 +87,7 @@ class FeedJob(SegmentJob):
 
     def admitted_before(self, segment: DataFrame, batch: int) -> DataFrame:
         """The earlier transactions, narrowed to the range of the segment's orders."""
-        earlier = self.admitted.read(before=batch)
-        return possible_matches(earlier, segment, "order_id") if batch else earlier
+        return possible_matches(self.admitted.read(before=batch), segment, "order_id")
 
 
 class ClockedJob(FeedJob):

@@ -5,9 +5,12 @@ the job stored. Everything is kept under ``output_dir``, by default a new folder
 shared one. Called again with the same ``output_dir``, a job resumes where it stopped.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import FACT, LONG, columns, joined
+from tillhouse.session import run_together
 from tillhouse.sources.csv_input import TRANSACTIONS
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.segments import Landing, replay
@@ -99,10 +102,9 @@ def stream_master_refresh(
 ) -> DataFrame:
     """Price each sale as its product stood when the sale arrived, while the master changes."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    feed, deliveries = _land_feed(data, warehouse), _land_deliveries(data, warehouse)
-    folder = warehouse.path("streams/master_refresh")
-    job = MasterRefresh(spark, folder, data.products, deliveries.clock_slack())
-    return _run_to_end(job, feed_with_deliveries(feed.stream(), deliveries.stream()))
+    stream, clock_slack = _land_with_deliveries(data, warehouse)
+    job = MasterRefresh(spark, warehouse.path("streams/master_refresh"), data.products, clock_slack)
+    return _run_to_end(job, stream)
 
 
 def stream_pending_product_match(
@@ -110,18 +112,24 @@ def stream_pending_product_match(
 ) -> DataFrame:
     """Hold sales of unknown products until the product is delivered, for 30 days at most."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    feed, deliveries = _land_feed(data, warehouse), _land_deliveries(data, warehouse)
-    folder = warehouse.path("streams/pending_match")
-    job = PendingMatch(spark, folder, data.products, deliveries.clock_slack())
-    return _run_to_end(job, feed_with_deliveries(feed.stream(), deliveries.stream()))
+    stream, clock_slack = _land_with_deliveries(data, warehouse)
+    job = PendingMatch(spark, warehouse.path("streams/pending_match"), data.products, clock_slack)
+    return _run_to_end(job, stream)
 
 
 def _land_feed(data: Dataset, warehouse: Warehouse) -> Landing:
     return replay(data.feed(), "arrival_no", warehouse.path("landing/transaction_feed"))
 
 
-def _land_deliveries(data: Dataset, warehouse: Warehouse) -> Landing:
-    return replay(data.product_updates(), "update_no", warehouse.path("landing/product_updates"))
+def _land_with_deliveries(data: Dataset, warehouse: Warehouse) -> tuple[DataFrame, timedelta]:
+    """The feed and the product deliveries as one stream, and the slack of the deliveries' clock."""
+    folder = warehouse.path("landing/product_updates")
+    feed, deliveries = run_together(
+        data.spark,
+        lambda: _land_feed(data, warehouse),
+        lambda: replay(data.product_updates(), "update_no", folder),
+    )
+    return feed_with_deliveries(feed.stream(), deliveries.stream()), deliveries.clock_slack()
 
 
 def _run_to_end(job: SegmentJob, stream: DataFrame) -> DataFrame:
