@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import shop
-from tests.support import arrow_table, feed_row, rows_of
+from tests.support import arrow_table, feed_row, frame, product_row, rows_of
 from tillhouse.cli import main
 from tillhouse.registry import all_queries
 from tillhouse.reports.catalog import REPORTS
-from tillhouse.schemas import FEED
+from tillhouse.schemas import FEED, PRODUCT
 
 
 def test_load_then_stream_then_report(spark, warehouse, tmp_path, capsys):
@@ -29,10 +29,32 @@ def test_load_then_stream_then_report(spark, warehouse, tmp_path, capsys):
     assert "565.00" in capsys.readouterr().out
 
 
-def test_query_saves_its_whole_result(spark, small_dir, tmp_path):
-    main(["query", "calendar_labels", "--data", small_dir, "--save", str(tmp_path / "result")])
-    expected = all_queries()["calendar_labels"](spark, small_dir)
-    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(expected)
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("order_assembly", "deliveries"),
+        ("spike_alerts", "open"),
+        ("quarter_totals", "quarters/totals"),
+        ("master_refresh", "facts"),
+    ],
+)
+def test_stream_jobs_store_their_tables(spark, warehouse, tmp_path, job, table):
+    warehouse.products.append(frame(spark, [product_row(1)], PRODUCT))
+    landing, deliveries = tmp_path / "landing", tmp_path / "deliveries"
+    frame(spark, [feed_row(1, 1, 1)], FEED).write.parquet(str(landing))
+    deliveries.mkdir()
+    inputs = ["--landing", str(landing)]
+    if job == "master_refresh":
+        inputs += ["--deliveries", str(deliveries)]
+    main(["stream", job, "--warehouse", warehouse.folder, *inputs, "--finish"])
+    assert spark.read.parquet(warehouse.path(f"streams/{job}/{table}")).count() == 1
+
+
+def test_query_takes_settings_and_saves_its_whole_result(spark, small_dir, tmp_path):
+    name, saved = "store_quarterly_growth", str(tmp_path / "result")
+    main(["query", name, "--data", small_dir, "--set", "year=2020", "--save", saved])
+    expected = all_queries()[name](spark, small_dir, year=2020)
+    assert rows_of(spark.read.parquet(saved)) == rows_of(expected)
 
 
 def test_list_names_every_query(capsys):
@@ -50,6 +72,7 @@ def test_readme_explains_every_query():
     [
         (["query", "nonsense", "--data"], "unknown query"),
         (["query", "feed_preview", "--output-dir", "out", "--data"], "stores no tables"),
+        (["query", "feed_preview", "--set", "year=1", "--data"], "no setting 'year'"),
         (["report", "--warehouse"], "no fact table"),
         (["stream", "pending_match", "--landing", "in", "--warehouse"], "--deliveries"),
     ],

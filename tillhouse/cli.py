@@ -4,8 +4,8 @@ import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from getpass import getpass
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,8 @@ from tillhouse.streaming.totals import AffinityCounts, QuarterTotals, SlidingRev
 
 PASSWORD_VARIABLE = "TILLHOUSE_DATABASE_PASSWORD"
 
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+
 _TOTALS = {
     "quarter_totals": QuarterTotals,
     "sliding_revenue": SlidingRevenue,
@@ -82,8 +84,10 @@ def _stream(args: Namespace) -> None:
         deliveries = Landing(spark, args.deliveries, schemas.PRODUCT_UPDATE, files)
         stream = feed_with_deliveries(stream, deliveries.stream())
     job = _stream_job(args.job, warehouse, timedelta(seconds=args.clock_slack))
-    if args.once:
+    if args.once or args.finish:
         job.catch_up(stream)
+        if args.finish:
+            job.finish()
     else:
         job.start(stream).awaitTermination()
 
@@ -93,9 +97,7 @@ def _query(args: Namespace) -> None:
     query = all_queries().get(args.name)
     if query is None:
         raise SystemExit(f"unknown query {args.name!r}; the command 'list' names them all")
-    options = {"output_dir": args.output_dir} if args.output_dir else {}
-    if not options.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{args.name} stores no tables; use --save to keep its result")
+    options = _query_options(query, args)
     result = query(build_session(args.master), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -111,6 +113,27 @@ def _list(_: Namespace) -> None:
             print(f"  {name:<30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _query_options(query: Callable[..., DataFrame], args: Namespace) -> dict[str, object]:
+    """The query's keyword arguments, each parsed as the type of its default."""
+    parameters = inspect.signature(query).parameters
+    options = {}
+    if args.output_dir:
+        if "output_dir" not in parameters:
+            raise SystemExit(f"{args.name} stores no tables; use --save to keep its result")
+        options["output_dir"] = args.output_dir
+    parsers = {
+        name: _PARSERS[type(parameter.default)]
+        for name, parameter in parameters.items()
+        if type(parameter.default) in _PARSERS
+    }
+    for setting in args.set:
+        name, _, text = setting.partition("=")
+        if name not in parsers:
+            raise SystemExit(f"{args.name} has no setting {name!r}; it has {sorted(parsers)}")
+        options[name] = parsers[name](text)
+    return options
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     spark = build_session(args.master)
     key = schemas.ORDER_KEY if args.one_per_order else schemas.LINE_KEY
@@ -168,7 +191,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, handler, *parents: ArgumentParser) -> ArgumentParser:
+    def command(name: str, handler: Callable, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=handler.__doc__)
         added.set_defaults(command=handler)
         return added
@@ -191,12 +214,18 @@ def _parser() -> ArgumentParser:
         "--clock-slack", type=float, default=0, help="seconds by which received_at may run back"
     )
     stream.add_argument("--once", action="store_true", help="catch up and stop")
+    stream.add_argument(
+        "--finish", action="store_true", help="catch up, then settle all that is still held open"
+    )
 
     query = command("query", _query, session)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder of input tables")
     query.add_argument("--output-dir", help="where a job that stores tables keeps them")
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="such as year=2020"
+    )
     query.add_argument("--limit", type=int, default=20, help="rows to show")
 
     command("list", _list)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``location``, with the session's credentials."""
+    """The Hadoop file system that holds ``location``, as the application configured it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
