@@ -34,7 +34,7 @@ def test_load_then_stream_then_report(spark, warehouse, tmp_path, capsys):
     [
         ("order_assembly", "deliveries"),
         ("spike_alerts", "open"),
-        ("quarter_totals", "quarters/totals"),
+        ("quarter_totals", "totals"),
         ("master_refresh", "facts"),
     ],
 )

@@ -3,7 +3,7 @@
 import os
 from datetime import timedelta
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +21,7 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.schemas import CUSTOMER, FEED, PRODUCT, PRODUCT_UPDATE
+from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.segments import Landing, csv_stream, replay
 from tillhouse.sql import statement
@@ -40,7 +41,8 @@ class Inbox:
     def __init__(self, spark, folder, schema):
         folder.mkdir()
         self.folder, self.schema, self.numbers = folder, schema, count(1)
-        self.stream = Landing(spark, str(folder), schema, files_per_segment=1).stream
+        self.landing = Landing(spark, str(folder), schema, files_per_segment=1)
+        self.stream = self.landing.stream
 
     def drop(self, *rows):
         number = next(self.numbers)
@@ -104,6 +106,27 @@ def test_crash_between_writing_and_committing(spark, odd_dir, folder, monkeypatc
     assert_matches_sql(resumed, odd_dir, statement("streaming", query.__name__))
 
 
+def test_uneven_segments_give_the_same_results(spark, odd_dir, feed, warehouse):
+    data = Dataset(spark, odd_dir)
+    rows = sorted(rows_of(data.feed()), key=lambda row: row[0])
+    for start, end in pairwise([0, 1, 1, 700, 703, 1900, len(rows) - 1, len(rows)]):
+        feed.drop(*rows[start:end])
+    slack = feed.landing.clock_slack()
+    jobs = {
+        "stream_warehouse_load": FactLoad(warehouse, data.products, data.customers),
+        "stream_affinity_counts": AffinityCounts(spark, warehouse.path("pairs"), data.products),
+        "stream_order_assembly": OrderAssembly(spark, warehouse.path("orders"), slack),
+        "stream_spike_alerts": SpikeAlerts(spark, warehouse.path("spikes"), data.products, slack),
+    }
+
+    def check(name, job):
+        job.catch_up(feed.stream())
+        job.finish()
+        assert_matches_sql(job.result(), odd_dir, statement("streaming", name))
+
+    run_together(spark, *(partial(check, name, job) for name, job in jobs.items()))
+
+
 def test_replay_delivers_every_row_in_order_and_in_several_segments(spark, odd_dir, folder):
     archive, segments = Dataset(spark, odd_dir).feed(), []
     stream = replay(archive, "arrival_no", f"{folder}/landing", min_segments=5).stream()

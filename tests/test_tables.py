@@ -103,3 +103,9 @@ def test_running_totals_count_each_batch_once(spark, tmp_path, merge_every):
     for batch in [0, 1, 1, 2, 2, 3]:
         totals.add(batch, frame(spark, [(1, 1)], NUMBERS))
         assert rows_of(totals.read()) == [(1, batch + 1)]
+
+    totals.merge_now()
+    assert rows_of(spark.read.parquet(str(tmp_path / "totals" / "batch=3"))) == [(1, 4)]
+    for batch in [4, 5]:
+        totals.add(batch, frame(spark, [(1, 1)], NUMBERS))
+    assert rows_of(totals.read()) == [(1, 6)]

@@ -86,6 +86,11 @@ class RunningTotals:
             parts = self._totals.latest(batch).unionByName(unmerged).unionByName(increments)
             self._totals.write(batch, self._merge(parts))
 
+    def merge_now(self) -> None:
+        """Fold the outstanding increments into the totals. No batch may be under way."""
+        if batches := self._unmerged_batches():
+            self._totals.write(batches[-1], self.read())
+
     def read(self) -> DataFrame:
         totals = self._totals.latest()
         if batches := self._unmerged_batches():

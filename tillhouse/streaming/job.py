@@ -67,7 +67,7 @@ class SegmentJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def finish(self) -> None:
-        """Called once the stream has ended for good. Most jobs hold nothing back."""
+        """Tidy up after catching up with a stream that has ended, if the job has any need to."""
 
     def table(self, name: str, schema: StructType) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)

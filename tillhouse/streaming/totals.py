@@ -1,7 +1,10 @@
 """Stored totals that each segment brings up to date."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import GRACE_DAYS, delay_in_days
 from tillhouse.functions.money import revenue
@@ -13,25 +16,42 @@ from tillhouse.sources.batch_log import RunningTotals
 from tillhouse.streaming.job import ADMITTED, FeedJob, Master
 
 WINDOW_DAYS = 7
-SEGMENTS_PER_PAIR_MERGE = 16
-
-QUARTER_TOTALS = columns(
-    store_id=LONG, year=INT, quarter=INT, revenue=REVENUE, units=LONG, fact_count=LONG
-)
-WINDOW_TOTALS = columns(
-    store_id=LONG, window_start=DATE, window_end=DATE, revenue=REVENUE, fact_count=LONG
-)
+
 LATE_SALE = joined(ADMITTED, columns(store_id=LONG, total_sale=SALE))
-PAIR_COUNTS = columns(product1=LONG, product2=LONG, purchase_count=LONG, last_arrival_no=LONG)
 
 
-class QuarterTotals(FeedJob):
-    """Sales per store and quarter. A sale counts in the quarter of its date, however late it is."""
+class _TotalsJob(FeedJob):
+    """Keeps totals of the shape ``schema``, and rewrites them every ``merge_every`` segments.
+
+    In between, a segment stores only its increments, so its cost does not grow with the totals.
+    """
+
+    schema: StructType
+    merge_every = 16
 
     def __init__(self, spark: SparkSession, folder: str, products: Master):
         super().__init__(spark, folder)
         self.products = products
-        self.totals = RunningTotals(spark, f"{folder}/quarters", QUARTER_TOTALS, self._merge)
+        self.totals = RunningTotals(spark, folder, self.schema, self.merge, self.merge_every)
+
+    @abstractmethod
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """Reduce partial totals to one row per key."""
+
+    def finish(self) -> None:
+        self.totals.merge_now()
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+
+class QuarterTotals(_TotalsJob):
+    """Sales per store and quarter. A sale counts in the quarter of its date, however late it is."""
+
+    schema = columns(
+        store_id=LONG, year=INT, quarter=INT, revenue=REVENUE, units=LONG, fact_count=LONG
+    )
+    merge_every = 1
 
     def process(self, segment: DataFrame, batch: int) -> None:
         increments = with_products(self.admit(segment, batch), self.products()).select(
@@ -44,11 +64,7 @@ class QuarterTotals(FeedJob):
         )
         self.totals.add(batch, increments)
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
-    @staticmethod
-    def _merge(parts: DataFrame) -> DataFrame:
+    def merge(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy("store_id", "year", "quarter").agg(
             revenue("revenue").alias("revenue"),
             F.sum("units").alias("units"),
@@ -56,13 +72,17 @@ class QuarterTotals(FeedJob):
         )
 
 
-class SlidingRevenue(FeedJob):
+class SlidingRevenue(_TotalsJob):
     """Each store's revenue over windows of days that start on every day.
 
     A sale that arrives more than ``grace_days`` after its date goes to the table ``late`` instead.
     That follows from the sale itself, so it does not depend on where a segment ends.
     """
 
+    schema = columns(
+        store_id=LONG, window_start=DATE, window_end=DATE, revenue=REVENUE, fact_count=LONG
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,11 +91,9 @@ class SlidingRevenue(FeedJob):
         window_days: int = WINDOW_DAYS,
         grace_days: int = GRACE_DAYS,
     ):
-        super().__init__(spark, folder)
-        self.products = products
+        super().__init__(spark, folder, products)
         self.window_days = window_days
         self.grace_days = grace_days
-        self.totals = RunningTotals(spark, f"{folder}/windows", WINDOW_TOTALS, self._merge)
         self.late = self.table("late", LATE_SALE)
 
     def process(self, segment: DataFrame, batch: int) -> None:
@@ -87,8 +105,10 @@ class SlidingRevenue(FeedJob):
             lambda: self.late.write(batch, sales.where(is_late)),
         )
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("store_id", "window_start", "window_end").agg(
+            revenue("revenue").alias("revenue"), F.sum("fact_count").alias("fact_count")
+        )
 
     def _in_windows(self, sales: DataFrame) -> DataFrame:
         """Sum by day first, so that daily totals and not sales are copied to their windows."""
@@ -106,26 +126,11 @@ class SlidingRevenue(FeedJob):
             )
         )
 
-    @staticmethod
-    def _merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("store_id", "window_start", "window_end").agg(
-            revenue("revenue").alias("revenue"), F.sum("fact_count").alias("fact_count")
-        )
 
-
-class AffinityCounts(FeedJob):
+class AffinityCounts(_TotalsJob):
     """How many orders hold each pair of products, however far apart their lines arrive."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        products: Master,
-        merge_every: int = SEGMENTS_PER_PAIR_MERGE,
-    ):
-        super().__init__(spark, folder)
-        self.products = products
-        self.counts = RunningTotals(spark, f"{folder}/pairs", PAIR_COUNTS, self._merge, merge_every)
+    schema = columns(product1=LONG, product2=LONG, purchase_count=LONG, last_arrival_no=LONG)
 
     def process(self, segment: DataFrame, batch: int) -> None:
         new = self.admit(segment, batch)
@@ -145,13 +150,9 @@ class AffinityCounts(FeedJob):
                 F.greatest("first.arrival_no", "second.arrival_no").alias("last_arrival_no"),
             )
         )
-        self.counts.add(batch, increments)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        self.totals.add(batch, increments)
 
-    @staticmethod
-    def _merge(parts: DataFrame) -> DataFrame:
+    def merge(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy("product1", "product2").agg(
             F.sum("purchase_count").alias("purchase_count"),
             F.max("last_arrival_no").alias("last_arrival_no"),
