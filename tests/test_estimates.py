@@ -102,11 +102,12 @@ def test_centrality_matches_plain_power_iteration(spark, data_dir):
     assert {row[0]: row[2] for row in result} == pytest.approx(scores, rel=1e-9)
 
 
-def test_centrality_is_the_same_however_many_giant_orders_are_set_apart(spark, monkeypatch):
+def test_centrality_is_the_same_however_giant_orders_and_hubs_are_split(spark, monkeypatch):
     baskets = [range(300), range(200, 600), range(550, 850), [1, 2], [1, 700, 900], [901]]
     lines = [(order_id, id_) for order_id, basket in enumerate(baskets) for id_ in basket]
     sales, results = frame(spark, lines, "order_id long, product_id long"), []
-    for giants in (0, 2, 3):
+    for giants, arcs_per_task in [(0, 10**6), (2, 10**6), (3, 2)]:
+        monkeypatch.setattr(centrality, "ARCS_PER_TASK", arcs_per_task)
         monkeypatch.setattr(centrality, "MAX_GIANTS", giants)
         results.append([value for row in rows_of(product_centrality(sales, 3)) for value in row])
     assert results[1] == pytest.approx(results[0], rel=1e-9)

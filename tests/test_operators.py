@@ -89,10 +89,11 @@ def test_as_of_join_with_a_hot_key_and_tied_times(scattered, rng):
     assert found == {id_: in_force(key, time) for id_, key, time in events}
 
 
-def test_pairs_of_a_large_group_are_complete_and_spread_over_tasks(spark):
+@pytest.mark.parametrize("block_size", [8, 1], ids=["full blocks", "some blocks empty"])
+def test_pairs_of_a_large_group_are_complete_and_spread_over_tasks(spark, block_size):
     groups = {0: range(-60, 60), 1: [5], 2: range(8), 3: range(9)}
     rows = [(key, member) for key, members in groups.items() for member in members]
-    pairs = pairs_within(frame(spark, rows, "key long, id long"), ["key"], "id", block_size=8)
+    pairs = pairs_within(frame(spark, rows, "key long, id long"), ["key"], "id", block_size)
     expected = [(key, *pair) for key, ids in groups.items() for pair in combinations(ids, 2)]
     assert rows_of(pairs) == expected
     assert largest_share_of_a_task(pairs) < 0.3

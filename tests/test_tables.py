@@ -84,6 +84,22 @@ def test_interrupted_swap_of_years_is_carried_through(spark, warehouse, monkeypa
     assert rows_of(facts.read_for_update()) == [kept, moved]
 
 
+def test_rows_of_another_year_cannot_displace_it(spark, warehouse):
+    stored = fact_row(1, 1, date(2017, 5, 1))
+    warehouse.facts.append(frame(spark, [stored], FACT))
+    with pytest.raises(ValueError, match="order_year=2017"):
+        warehouse.facts.replace_years([2018], frame(spark, [fact_row(2, 1, stored[1])], FACT))
+    assert rows_of(warehouse.facts.read()) == [stored]
+
+
+def test_batches_cannot_start_over(spark, tmp_path):
+    log, rows = BatchLog(spark, str(tmp_path), NUMBERS), frame(spark, [(1, 1)], NUMBERS)
+    log.write(0, rows)
+    log.write(1, rows)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        log.write(0, rows)
+
+
 def test_batch_written_again_replaces_its_first_attempt(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), NUMBERS)
     for batch, value in [(2, 1), (10, 2), (10, 3)]:

@@ -7,7 +7,7 @@ and still meet every qualifying partner through a rarer one. Pairs are made from
 only, and the held-back ones are then looked up for the few pairs that they could still tip.
 """
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def overlapping_sets(
     common = lookup(reaches.where(F.col("reach") > RARE))
     members = members.join(common, "element", "left").fillna({"reach": 0})
 
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * Decimal(str(min_similarity))))
+    needed = F.greatest(F.lit(min_shared), _fewest_shared(F.col("size"), min_similarity, min_size))
     profiles = lookup(_profiles(members, needed).where(F.col("size") >= max(min_size, min_shared)))
     members = materialize(
         members.join(profiles, "owner").select(
@@ -70,6 +70,14 @@ def overlapping_sets(
     )
 
 
+def _fewest_shared(size: Column, min_similarity: float, min_size: int) -> Column:
+    """What a set of ``size`` must share even with its smallest partner to be that similar."""
+    shared, either = Fraction(str(min_similarity)).as_integer_ratio()
+    with_a_subset = size * shared / either
+    with_the_smallest_set = (size + min_size) * shared / (shared + either)
+    return F.ceil(F.greatest(with_a_subset, with_the_smallest_set))
+
+
 def _shared_but_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Each candidate pair once for every shared element that its holder held back."""
     undecided = broadcast_if_small(candidates.where(F.col("possible") > 0))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total_sale
 from tillhouse.operators.dedup import absent_from, last_per_key, possible_matches
 from tillhouse.operators.enrich import enrich, first_arrivals, is_complete
+from tillhouse.operators.lookup import broadcast_if_small
 from tillhouse.operators.periods import in_year
 from tillhouse.session import materialize
 from tillhouse.sources.tables import YearlyTable
@@ -49,7 +50,7 @@ def merge_corrections(
         .where(F.col("new") != F.col("old"))
     )
     years = _years_in(corrections, "old.order_date", "new.order_date")
-    current = facts.read_years(years).join(corrections.drop("old"), key, "left")
+    current = facts.read_years(years).join(broadcast_if_small(corrections.drop("old")), key, "left")
     facts.replace_years(years, _take_new(current, CORRECTED_COLUMNS))
 
     stored = possible_matches(facts.read(), latest, "order_id")

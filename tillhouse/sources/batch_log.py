@@ -27,6 +27,11 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
+        if Files(self.spark, self.path).exists(self._folder(batch + 1)):
+            raise RuntimeError(
+                f"{self.path} is already past batch {batch}; a stream that has lost its "
+                "checkpoint must start again in a new folder"
+            )
         Table(self.spark, self._folder(batch), self.schema).replace(rows)
         return self.read_batches([batch])
 

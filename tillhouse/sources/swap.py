@@ -44,6 +44,8 @@ class Swap:
         self.finish()
         change = self._new_change()
         yield f"{change}/parts"
+        if others := set(self._files.names(f"{change}/parts")) - set(names):
+            raise ValueError(f"rows were written to {sorted(others)}, which are not being replaced")
         for name in names:
             self._files.make_folder(f"{change}/parts/{name}")
         self._commit(change)
