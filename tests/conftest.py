@@ -12,6 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",

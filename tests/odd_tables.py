@@ -26,6 +26,7 @@ ODD_TEXT = [
     "back\\slash\\",
     "two\nlines",
     "carriage\r\nreturn\r",
+    'nul\x00 and "quote"',
     "#hash",
     "null",
     "Ünï 小型",

@@ -8,6 +8,7 @@ from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from tests.odd_tables import ODD_TEXT
 from tests.support import frame, rows_of
 from tillhouse.functions.csv_fields import split_fields, unquote
 from tillhouse.plans.exports import export_ledger
+from tillhouse.plans.queries import ingest_transaction_files
 from tillhouse.schemas import CSV_LINE
 from tillhouse.sources.csv_input import PRODUCTS, TRANSACTIONS, parse_lines, read_lines
 from tillhouse.sources.csv_output import write_csv
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.queries import stream_file_ingest
 
 FIELDS = st.lists(st.text(alphabet='a ,"\\#\t$é\U0001f600', max_size=6), min_size=1, max_size=5)
 QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -88,6 +91,21 @@ def test_lines_are_numbered_across_splits_and_files(scattered, tmp_path):
     assert [line[2:] for line in lines] == [*enumerate(early, 1), *enumerate(late, 1)]
 
 
+@pytest.mark.parametrize("query", [ingest_transaction_files, stream_file_ingest])
+def test_folder_of_files_loads_like_its_archive(spark, small_dir, tmp_path, query):
+    archive = Dataset(spark, small_dir).lines(TRANSACTIONS)
+    folder = tmp_path / TRANSACTIONS.source
+    folder.mkdir()
+    for line_id, file_name, _, line in rows_of(archive):
+        with (folder / file_name).open("ab") as file:
+            file.write(f"{line}\n".encode())
+        os.utime(folder / file_name, (line_id, line_id))
+
+    from_files, from_archive = query(spark, str(tmp_path)), query(spark, small_dir)
+
+    assert rows_of(from_files.drop("file_name")) == rows_of(from_archive.drop("file_name"))
+
+
 def test_export_reads_back_exactly_and_replaces_the_last(spark, tmp_path):
     path, schema = str(tmp_path / "export"), "text string, id long"
     write_csv(frame(spark, [("stale", -1)], schema), path)

@@ -35,7 +35,7 @@ def warehouse_full_run(
 ) -> DataFrame:
     """Run the whole warehouse from the three CSV inputs; returns the fact table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    run_warehouse(warehouse, *(data.path(layout.source) for layout in LAYOUTS))
+    run_warehouse(warehouse, *(data.csv_input(layout) for layout in LAYOUTS))
     return warehouse.facts.read()
 
 

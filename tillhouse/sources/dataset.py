@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The inputs in a data folder: tables stored as ``<name>.parquet``, and folders of CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,6 +7,7 @@ from tillhouse import schemas
 from tillhouse.operators.enrich import first_arrivals, with_products
 from tillhouse.session import split_skewed_joins
 from tillhouse.sources.csv_input import Layout, read_lines
+from tillhouse.sources.files import Files
 
 
 class Dataset:
@@ -20,9 +21,14 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def csv_input(self, layout: Layout) -> str:
+        """The folder of this layout's CSV files if there is one, or else their archive."""
+        folder = f"{self.folder}/{layout.source}"
+        return folder if Files(self.spark, folder).exists(folder) else self.path(layout.source)
+
     def lines(self, layout: Layout) -> DataFrame:
-        """The archived lines of the CSV files of one layout."""
-        return read_lines(self.spark, self.path(layout.source))
+        """The numbered lines of the CSV files of one layout."""
+        return read_lines(self.spark, self.csv_input(layout))
 
     def feed(self) -> DataFrame:
         """Order lines as they arrived, with resends and incomplete rows."""
