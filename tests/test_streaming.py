@@ -46,9 +46,10 @@ class Inbox:
 
     def drop(self, *rows):
         number = next(self.numbers)
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(arrow_table(rows, self.schema), path)
-        os.utime(path, (number, number))
+        hidden = self.folder / f".{number}"
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        os.utime(hidden, (number, number))
+        hidden.rename(self.folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -151,11 +152,17 @@ def test_running_load_sees_new_prices_and_ignores_a_replayed_file(spark, feed, w
     job = FactLoad(warehouse, warehouse.products.read, warehouse.customers.read)
     first_file = [feed_row(1, 1, 1), feed_row(2, 1, 99), feed_row(3, None, 1)]
     feed.drop(*first_file)
-    job.catch_up(feed.stream())
-    warehouse.products.replace(frame(spark, [product_row(1, "12.00")], PRODUCT))
-    feed.drop(*first_file)
-    feed.drop(feed_row(4, 2, 1))
-    job.catch_up(feed.stream())
+    running = job.start(feed.stream())
+    try:
+        running.processAllAvailable()
+        warehouse.products.replace(frame(spark, [product_row(1, "12.00")], PRODUCT))
+        feed.drop(*first_file)
+        feed.drop(feed_row(4, 2, 1))
+        # The first wait can end on a look at the folder that began before the files landed.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
 
     assert rows_of(job.result(), "order_id", "total_sale") == [(1, 10), (2, 12)]
     assert warehouse.unmatched.read().count() == warehouse.rejected_feed.read().count() == 1
