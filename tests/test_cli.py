@@ -45,15 +45,19 @@ def test_stream_jobs_store_their_tables(spark, warehouse, tmp_path, job, table):
     deliveries.mkdir()
     inputs = ["--landing", str(landing)]
     if job == "master_refresh":
-        inputs += ["--deliveries", str(deliveries)]
+        inputs += ["--deliveries", str(deliveries), "--max-delivery-lag", "600"]
     main(["stream", job, "--warehouse", warehouse.folder, *inputs, "--finish"])
     assert spark.read.parquet(warehouse.path(f"streams/{job}/{table}")).count() == 1
 
 
-def test_query_takes_settings_and_saves_its_whole_result(spark, small_dir, tmp_path):
-    name, saved = "store_quarterly_growth", str(tmp_path / "result")
-    main(["query", name, "--data", small_dir, "--set", "year=2020", "--save", saved])
-    expected = all_queries()[name](spark, small_dir, year=2020)
+@pytest.mark.parametrize(
+    ("name", "setting", "value"),
+    [("store_quarterly_growth", "year", 2020), ("implausible_prices", "factor", 2.5)],
+)
+def test_query_takes_settings_and_is_saved(spark, small_dir, tmp_path, name, setting, value):
+    saved = str(tmp_path / "result")
+    main(["query", name, "--data", small_dir, "--set", f"{setting}={value}", "--save", saved])
+    expected = all_queries()[name](spark, small_dir, **{setting: value})
     assert rows_of(spark.read.parquet(saved)) == rows_of(expected)
 
 

@@ -12,6 +12,7 @@ from tillhouse.operators.enrich import first_arrivals, is_complete
 from tillhouse.plans import corrections, queries
 from tillhouse.plans.fact_load import load_feed, retry_unmatched
 from tillhouse.plans.summary import QuarterlySummary
+from tillhouse.quality.facts import audit_against_masters
 from tillhouse.schemas import CUSTOMER, FACT, FEED, LINE_KEY, ORDER_KEY, PRODUCT
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.dataset import Dataset
@@ -75,18 +76,26 @@ def test_later_row_cannot_overtake_an_unmatched_first_row(spark, tmp_path, maste
     assert warehouse.facts.read().isEmpty()
 
 
+def test_absurd_amount_does_not_block_the_load(spark, warehouse, masters):
+    products, customers = frame(spark, [product_row(1, "9999999.99")], PRODUCT), masters[1]
+    feed = frame(spark, [feed_row(1, 1, 1, 2_000_000_000), feed_row(2, 2, 1)], FEED)
+    load_feed(warehouse, feed, products, customers)
+    facts = warehouse.facts.read()
+    assert rows_of(facts, "order_id", "total_sale") == [(1, None), (2, Decimal("9999999.99"))]
+    assert audit_against_masters(facts, products, customers).first().miscalculated_facts == 1
+
+
 def test_unknown_key_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="key"):
         Warehouse(spark, str(tmp_path), ["customer_id"])
 
 
 def test_retry_moves_only_delivered_products_to_the_facts(spark, warehouse, masters):
-    warehouse.customers.append(masters[1])
     load_feed(warehouse, frame(spark, [feed_row(1, 1, 8, 2), feed_row(2, 1, 9)], FEED), *masters)
     prices = [None, "3.00", "4.00"]
     deliveries = [(number, NOON, *product_row(8, price)) for number, price in enumerate(prices)]
 
-    retry_unmatched(warehouse, frame(spark, deliveries, schemas.PRODUCT_UPDATE))
+    retry_unmatched(warehouse, frame(spark, deliveries, schemas.PRODUCT_UPDATE), masters[1])
 
     facts = rows_of(warehouse.facts.read(), "product_id", "customer_name", "total_sale")
     assert facts == [(8, "Ada", 6)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.functions.money import percent
+from tillhouse.functions.money import percent, reaches_share
 from tillhouse.operators.as_of import with_version_in_force
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.operators.graph import connected_groups
@@ -42,6 +42,12 @@ def test_percent_takes_halves_away_from_zero_and_nothing_less(spark):
     assert [value for (value,) in results] == [*expected, None, None]
 
 
+@pytest.mark.parametrize(("share", "reached"), [(2 / 3, True), (0.66666667, False)])
+def test_shares_with_many_digits_do_not_overflow(spark, share, reached):
+    test = reaches_share(F.lit(2_000_000), F.lit(3_000_000), share)
+    assert spark.range(1).select(test).first()[0] is reached
+
+
 def test_one_row_per_key_is_taken_whole_with_its_nulls(spark):
     rows = [(1, 5, "x", 1), (1, 2, None, 2), (1, 2, None, 2), (1, 9, "z", None)]
     rows = frame(spark, rows, "id long, position long, name string, size long").repartition(3)

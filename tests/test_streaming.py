@@ -139,6 +139,18 @@ def test_replay_delivers_every_row_in_order_and_in_several_segments(spark, odd_d
     assert [row for segment in segments for row in segment] == rows_of(archive, "arrival_no")
 
 
+def test_backfilled_job_goes_live_on_a_folder_of_old_files(spark, feed, warehouse, tmp_path):
+    tables = {"transaction_feed": [feed_row(1, 1, 1)], "product_master": [product_row(1)]}
+    data = Dataset(spark, write_tables(tmp_path / "archive", **tables))
+    queries.stream_store_quarter_totals(spark, data.folder, warehouse.folder)
+
+    # Dropped files are stamped in 1970, long before those of the backfill.
+    feed.drop(feed_row(2, 1, 1), feed_row(3, 2, 1))
+    job = QuarterTotals(spark, warehouse.path("streams/quarter_totals"), data.products)
+    job.catch_up(feed.stream())
+    assert rows_of(job.result(), "fact_count") == [(2,)]
+
+
 def test_enrichment_resumes_without_losing_or_repeating(spark, feed, products, folder):
     for arrival_no in (1, 2):
         feed.drop(feed_row(arrival_no, 1, 1), feed_row(arrival_no + 10, 1, 99))
@@ -262,6 +274,14 @@ def test_feed_moves_the_horizon_when_the_lag_is_known(spark, feed, deliveries, p
     assert rows_of(job.result(), "order_id") == [(1,)]
 
 
+def test_newest_delivery_releases_its_sales_at_once(spark, feed, deliveries, products, folder):
+    job = PendingMatch(spark, folder, products)
+    feed.drop(feed_row(1, 1, 7))
+    deliveries.drop(delivery(1, 7, "2.00", minutes=1))
+    job.catch_up(feed_with_deliveries(feed.stream(), deliveries.stream()))
+    assert rows_of(job.result()) == [(1, 7, "released", 60, 2)]
+
+
 def test_held_sale_expires_after_exactly_thirty_days(spark, feed, deliveries, products, folder):
     both = feed_with_deliveries(feed.stream(), deliveries.stream())
     feed.drop(*(feed_row(product, 1, product) for product in (1, 7, 8, 9)))

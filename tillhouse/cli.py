@@ -54,7 +54,7 @@ def _run(args: Namespace) -> None:
     warehouse = _warehouse(args)
     inputs = (args.customers, args.products, args.transactions)
     reports = run_warehouse(warehouse, *inputs, year=args.year, export=not args.no_export)
-    if args.view_schema:
+    if args.view_schema and not warehouse.facts.read().isEmpty():
         publish_catalog_view(warehouse, args.view_schema)
     for name, rows in reports.items():
         _show(name, REPORTS[name].first_rows(rows, args.limit), args.limit)
@@ -83,7 +83,7 @@ def _stream(args: Namespace) -> None:
     if args.deliveries:
         deliveries = Landing(spark, args.deliveries, schemas.PRODUCT_UPDATE, files)
         stream = feed_with_deliveries(stream, deliveries.stream())
-    job = _stream_job(args.job, warehouse, timedelta(seconds=args.clock_slack))
+    job = _stream_job(args, warehouse)
     if args.once or args.finish:
         job.catch_up(stream)
         if args.finish:
@@ -114,7 +114,7 @@ def _list(_: Namespace) -> None:
 
 
 def _query_options(query: Callable[..., DataFrame], args: Namespace) -> dict[str, object]:
-    """The query's keyword arguments, each parsed as the type of its default."""
+    """The query's keyword arguments, each parsed as its declared type."""
     parameters = inspect.signature(query).parameters
     options = {}
     if args.output_dir:
@@ -122,9 +122,9 @@ def _query_options(query: Callable[..., DataFrame], args: Namespace) -> dict[str
             raise SystemExit(f"{args.name} stores no tables; use --save to keep its result")
         options["output_dir"] = args.output_dir
     parsers = {
-        name: _PARSERS[type(parameter.default)]
+        name: _PARSERS[parameter.annotation]
         for name, parameter in parameters.items()
-        if type(parameter.default) in _PARSERS
+        if parameter.annotation in _PARSERS
     }
     for setting in args.set:
         name, _, text = setting.partition("=")
@@ -146,7 +146,8 @@ def _warehouse(args: Namespace) -> Warehouse:
     return DatabaseWarehouse(spark, database, args.warehouse, key)
 
 
-def _stream_job(name: str, warehouse: Warehouse, clock_slack: timedelta) -> SegmentJob:
+def _stream_job(args: Namespace, warehouse: Warehouse) -> SegmentJob:
+    name, clock_slack = args.job, args.clock_slack
     spark, folder = warehouse.spark, warehouse.path(f"streams/{name}")
     if name == "file_ingest":
         return FileIngest(warehouse)
@@ -161,7 +162,11 @@ def _stream_job(name: str, warehouse: Warehouse, clock_slack: timedelta) -> Segm
         return SpikeAlerts(spark, folder, products, clock_slack)
     if name in _TOTALS:
         return _TOTALS[name](spark, folder, products)
-    return _WITH_DELIVERIES[name](spark, folder, products, clock_slack)
+    return _WITH_DELIVERIES[name](spark, folder, products, clock_slack, args.max_delivery_lag)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
 def _show(title: str, rows: DataFrame, limit: int) -> None:
@@ -200,7 +205,7 @@ def _parser() -> ArgumentParser:
     for source in ("customers", "products", "transactions"):
         run.add_argument(f"--{source}", required=True, help="a CSV file, folder or glob")
     run.add_argument("--no-export", action="store_true", help="skip the customer by product CSV")
-    run.add_argument("--view-schema", help="catalog schema in which to keep the quarterly view")
+    run.add_argument("--view-schema", help="metastore schema in which to keep the quarterly view")
 
     report = command("report", _report, warehouse, listing)
     report.add_argument("name", nargs="?", choices=list(REPORTS))
@@ -211,7 +216,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--deliveries", help="where product deliveries arrive")
     stream.add_argument("--files-per-segment", type=int, default=1000)
     stream.add_argument(
-        "--clock-slack", type=float, default=0, help="seconds by which received_at may run back"
+        "--clock-slack", type=_seconds, default="0", help="seconds that received_at may run back"
+    )
+    stream.add_argument(
+        "--max-delivery-lag", type=_seconds, help="seconds that deliveries may land behind the feed"
     )
     stream.add_argument("--once", action="store_true", help="catch up and stop")
     stream.add_argument(

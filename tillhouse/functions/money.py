@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import REVENUE, SALE
 
+MAX_DENOMINATOR = 10**9
+
 
 def total_sale() -> Column:
-    """What an order line is worth: quantity times unit price, without tax or discount."""
-    return (F.col("quantity") * F.col("product_price")).cast(SALE)
+    """What an order line is worth: quantity times unit price, without tax or discount.
+
+    An amount of more than sixteen digits is null, so that one absurd line cannot block every load.
+    """
+    return (F.col("quantity") * F.col("product_price")).try_cast(SALE)
 
 
 def revenue(amount: Column | str = "total_sale") -> Column:
@@ -44,11 +49,17 @@ def growth_rate(current: Column, previous: Column) -> Column:
 
 def above_average(value: Column, total: Column, count: Column, factor: float) -> Column:
     """Whether ``value`` is strictly above ``factor`` times ``total / count``, without dividing."""
-    ratio = Fraction(str(factor))
-    return value * count * ratio.denominator > total * ratio.numerator
+    numerator, denominator = as_ratio(factor)
+    return value * count * denominator > total * numerator
 
 
 def reaches_share(part: Column, whole: Column, share: float) -> Column:
     """Whether ``part`` is at least ``share`` of ``whole``, without dividing."""
-    ratio = Fraction(str(share))
-    return part * ratio.denominator >= whole * ratio.numerator
+    numerator, denominator = as_ratio(share)
+    return part * denominator >= whole * numerator
+
+
+def as_ratio(number: float) -> tuple[Column, Column]:
+    """The simple fraction that a float stands for, such as 3/10 or 1/3, as two 64-bit integers."""
+    ratio = Fraction(number).limit_denominator(MAX_DENOMINATOR)
+    return F.lit(ratio.numerator).cast("long"), F.lit(ratio.denominator).cast("long")

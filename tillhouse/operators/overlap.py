@@ -7,12 +7,10 @@ and still meet every qualifying partner through a rarer one. Pairs are made from
 only, and the held-back ones are then looked up for the few pairs that they could still tip.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import reaches_share
+from tillhouse.functions.money import as_ratio, reaches_share
 from tillhouse.operators.lookup import broadcast_if_small, lookup
 from tillhouse.operators.pairs import pairs_within
 from tillhouse.session import materialize
@@ -72,7 +70,7 @@ def overlapping_sets(
 
 def _fewest_shared(size: Column, min_similarity: float, min_size: int) -> Column:
     """What a set of ``size`` must share even with its smallest partner to be that similar."""
-    shared, either = Fraction(str(min_similarity)).as_integer_ratio()
+    shared, either = as_ratio(min_similarity)
     with_a_subset = size * shared / either
     with_the_smallest_set = (size + min_size) * shared / (shared + either)
     return F.ceil(F.greatest(with_a_subset, with_the_smallest_set))

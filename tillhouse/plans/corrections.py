@@ -60,7 +60,11 @@ def merge_corrections(
 def restate_year(
     facts: YearlyTable, year: int, feed: DataFrame, products: DataFrame, customers: DataFrame
 ) -> None:
-    """Rebuild one year from the feed at the master's prices. Keys in other years stay there."""
+    """Rebuild one year from the feed at the master's prices. Keys in other years stay there.
+
+    The feed must cover the whole year. Stored facts that it lacks, or whose product is no longer
+    usable, leave the table and remain only in its history folder.
+    """
     facts.recover()
     others = facts.read_other_years([year])
     transactions = absent_from(in_year(first_arrivals(feed, facts.key), year), others, facts.key)

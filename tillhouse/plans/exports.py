@@ -1,5 +1,7 @@
 """Handing the warehouse's data to other systems: CSV exports, a view and a star schema."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tillhouse.session import run_together
 from tillhouse.sources.csv_output import write_csv
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 UNKNOWN_CUSTOMER_KEY = 0
 
 
@@ -34,7 +38,9 @@ def export_ledger(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
 
 def publish_catalog_view(warehouse: Warehouse, schema: str = "default") -> DataFrame:
-    """Put the quarterly sales view into the catalog, where it outlives the session."""
+    """Put the quarterly sales view into the catalog, for other sessions. It needs some facts."""
+    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("no metastore is configured, so the view lasts only as long as this process")
     warehouse.spark.sql(
         f"""
         CREATE OR REPLACE VIEW {_quoted(schema)}.{QUARTERLY_SALES_VIEW} AS

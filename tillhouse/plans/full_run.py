@@ -40,9 +40,9 @@ def run_warehouse(
 def load_staged(warehouse: Warehouse) -> None:
     """Enrich the staged transactions from the staged masters, and load those not loaded yet."""
     staged = warehouse.transactions.read().withColumnRenamed("line_id", "arrival_no")
-    products = warehouse.products.read()
-    release_matched(warehouse, products)
-    load_facts(warehouse, staged, products, warehouse.customers.read())
+    products, customers = warehouse.products.read(), warehouse.customers.read()
+    release_matched(warehouse, products, customers)
+    load_facts(warehouse, staged, products, customers)
 
 
 def publish_reports(warehouse: Warehouse, year: int = REPORT_YEAR) -> dict[str, DataFrame]:

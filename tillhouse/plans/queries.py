@@ -120,7 +120,7 @@ def unmatched_retry(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the unmatched transactions whose product a later delivery supplies."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.unmatched.start_from(unmatched(data.feed(), data.products()))
-    return retry_unmatched(warehouse, data.product_updates())
+    return retry_unmatched(warehouse, data.product_updates(), data.customers())
 
 
 def database_staging_load(

@@ -16,6 +16,7 @@ def audit_against_masters(facts: DataFrame, products: DataFrame, customers: Data
     prices = products.select("product_id", F.col("product_price").alias("master_price"))
     identities = customers.select("customer_id", identity.alias("master_identity"))
     price, known = F.col("master_price"), F.col("master_identity")
+    miscalculated = total_sale() != F.col("total_sale")
     return (
         facts.join(prices, "product_id", "left")
         .join(identities, "customer_id", "left")
@@ -26,7 +27,7 @@ def audit_against_masters(facts: DataFrame, products: DataFrame, customers: Data
             F.count_if(known != identity).alias("wrong_customer_facts"),
             F.count_if(price.isNull()).alias("unpriced_facts"),
             F.count_if(price != F.col("product_price")).alias("repriced_facts"),
-            F.count_if(total_sale() != F.col("total_sale")).alias("miscalculated_facts"),
+            F.count_if(F.isnull("total_sale") | miscalculated).alias("miscalculated_facts"),
             or_zero(revenue(price * F.col("quantity") - F.col("total_sale"))).alias(
                 "repricing_effect"
             ),

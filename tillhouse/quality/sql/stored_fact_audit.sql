@@ -6,7 +6,7 @@ SELECT order_date, count(*) AS fact_count,
        count(*) - count(p.product_price) AS unpriced_facts,
        count(*) FILTER (p.product_price <> f.product_price) AS repriced_facts,
        count(*) FILTER (
-         quantity * f.product_price::DECIMAL(28, 2) <> total_sale
+         quantity * f.product_price::DECIMAL(28, 2) IS DISTINCT FROM total_sale
        ) AS miscalculated_facts,
        coalesce(sum(quantity * p.product_price::DECIMAL(28, 2) - total_sale), 0)::DECIMAL(28, 2)
          AS repricing_effect

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillhouse.session import task_slots
@@ -28,8 +29,7 @@ class Landing:
     files_per_segment: int
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_segment).parquet(self.folder)
+        return _reader(self.spark, self.files_per_segment).schema(self.schema).parquet(self.folder)
 
     def clock_slack(self) -> timedelta:
         """The most by which a landed row's ``received_at`` lags behind that of an earlier file."""
@@ -37,7 +37,7 @@ class Landing:
         # One row per file, which is no more than the listing that Spark holds for any scan.
         files = (
             self.spark.read.schema(self.schema)
-            .parquet(self.folder)
+            .parquet(self.folder, recursiveFileLookup=True)
             .groupBy("_metadata.file_modification_time")
             .agg(F.min(stamp), F.max(stamp))
             .collect()
@@ -50,8 +50,7 @@ class Landing:
 
 def csv_stream(spark: SparkSession, folder: str, files_per_segment: int) -> DataFrame:
     """The lines of the CSV files that land in a folder, each with its origin."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_segment)
-    return with_origin(reader.text(folder, lineSep="\n"))
+    return with_origin(_reader(spark, files_per_segment).text(folder, lineSep="\n"))
 
 
 def replay(rows: DataFrame, order: str, folder: str, min_segments: int = MIN_SEGMENTS) -> Landing:
@@ -77,5 +76,15 @@ def replay(rows: DataFrame, order: str, folder: str, min_segments: int = MIN_SEG
     return landing
 
 
+def _reader(spark: SparkSession, files_per_segment: int) -> DataStreamReader:
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_segment,
+        # By default, a file stamped over a week before the newest one is silently skipped.
+        maxFileAge="36500d",
+        # Subfolders are not partitions, which also lets a job move on to another landing folder.
+        recursiveFileLookup=True,
+    )
+
+
 def _partition_number(file_name: str) -> int:
     return int(file_name.split("-")[1])

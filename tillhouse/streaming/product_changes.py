@@ -156,7 +156,8 @@ class PendingMatch(_DeliveryJob):
         sold_at, delivered_at = F.unix_micros("received_at"), F.unix_micros("match.received_at")
         deadline = sold_at + micros(HOLD_TIME)
         in_time = F.coalesce(delivered_at <= deadline, F.lit(False))
-        is_decided = F.least(delivered_at, deadline) < horizon
+        # A delivery right at the horizon is final, as any later one of that instant loses the tie.
+        is_decided = F.least(delivered_at, deadline + 1) <= horizon
         wait = F.greatest(delivered_at - sold_at, F.lit(0))
         status = F.when(~in_time, "expired").when(wait > 0, "released").otherwise("ready")
 

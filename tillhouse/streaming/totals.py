@@ -24,6 +24,7 @@ class _TotalsJob(FeedJob):
     """Keeps totals of the shape ``schema``, and rewrites them every ``merge_every`` segments.
 
     In between, a segment stores only its increments, so its cost does not grow with the totals.
+    A sale counts only if its product is usable when it arrives.
     """
 
     schema: StructType
