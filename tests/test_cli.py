@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import shop
-from tests.support import arrow_table, feed_row, frame, product_row, rows_of
+from tests.support import arrow_table, fact_row, feed_row, frame, product_row, rows_of
 from tillhouse.cli import main
 from tillhouse.registry import all_queries
 from tillhouse.reports.catalog import REPORTS
-from tillhouse.schemas import FEED, PRODUCT
+from tillhouse.schemas import FACT, FEED, PRODUCT
 
 
 def test_load_then_stream_then_report(spark, warehouse, tmp_path, capsys):
@@ -61,6 +61,18 @@ def test_query_takes_settings_and_is_saved(spark, small_dir, tmp_path, name, set
     assert rows_of(spark.read.parquet(saved)) == rows_of(expected)
 
 
+def test_compaction_keeps_every_fact_in_fewer_files(spark, warehouse):
+    facts = [fact_row(order_id, 1) for order_id in range(24)] + [fact_row(99, 1, None)]
+    warehouse.facts.append(frame(spark, facts, FACT))
+    year = Path(warehouse.facts.path, "order_year=2019")
+    assert len(list(year.glob("*.parquet"))) > 1
+
+    main(["compact", "--warehouse", warehouse.folder, "--year", "2019"])
+
+    assert len(list(year.glob("*.parquet"))) == 1
+    assert sorted(rows_of(warehouse.facts.read())) == facts
+
+
 def test_list_names_every_query(capsys):
     main(["list"])
     assert all_queries().keys() <= set(capsys.readouterr().out.split())

@@ -92,6 +92,14 @@ def _stream(args: Namespace) -> None:
         job.start(stream).awaitTermination()
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the small files that loads have left in one year of the fact table."""
+    facts = Warehouse(build_session(args.master), args.warehouse).facts
+    if not facts.exists():
+        raise SystemExit("the warehouse has no fact table yet")
+    facts.compact(args.year)
+
+
 def _query(args: Namespace) -> None:
     """Run a query on the tables of a data folder."""
     query = all_queries().get(args.name)
@@ -226,6 +234,10 @@ def _parser() -> ArgumentParser:
         "--finish", action="store_true", help="catch up, then settle all that is still held open"
     )
 
+    compact = command("compact", _compact, session)
+    compact.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    compact.add_argument("--year", type=int, required=True)
+
     query = command("query", _query, session)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder of input tables")

@@ -149,6 +149,11 @@ class YearlyTable(Table):
         with Swap(self.spark, self.path).subfolders(folders) as staged:
             self._writer(rows).parquet(staged)
 
+    def compact(self, year: int) -> None:
+        """Rewrite the many small files of a year as fewer, each holding its own range of orders."""
+        self.recover()
+        self.replace_years([year], self.read_years([year]).repartitionByRange(*self.key))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = conformed(rows, self.schema).withColumn(YEAR_PARTITION, F.year("order_date"))
         # Sorted files let a filter on a range of orders, or of dates, skip most of their pages.
