@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import flag_contaminated
 from tillhouse.llm.fragments import tokenizer_file
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.near_duplicates import near_duplicate_classes
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.quality import classify_quality
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import shard_manifest, shard_of
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.top_k import quantized, top_k
+from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, label_by_content
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -20,12 +23,24 @@ SHARDS = 40
 QUANTIZATION_LEVELS = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier trained on the corpus itself."""
+    return classify_quality(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -37,11 +52,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, edited or not."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contaminated(documents, read_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL: by rule, or else by what its template's pages hold."""
+    return filter_urls(label_by_content(read_table(spark, data_dir, "pages")), URL_RULES)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 1,024 tokens."""
     vocabulary = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)
