@@ -65,8 +65,9 @@ def drop_repeated_lines(
         )
     return (
         _rewritten(documents, threshold, shingle_characters, banding)
-        # A filter would be pushed below the rewrite, and so repeat it.
-        .select(F.inline(F.when(~changed | F.col("text").rlike(r"[^\x00- ]"), F.array(document))))
+        .select("n_removed", _once(document).alias("document"))
+        .where(~changed | F.col("document.text").rlike(r"[^\x00- ]"))
+        .select("document.*")
     )
 
 
@@ -104,6 +105,11 @@ def _rewritten(documents: DataFrame, threshold: float, size: int, banding: Bandi
     )
 
 
+def _once(value: Column) -> Column:
+    """The value through a one-row generator, which keeps Spark from inlining and repeating it."""
+    return F.explode(F.array(value))
+
+
 def _removals(texts: DataFrame, threshold: float, size: int, banding: Banding) -> DataFrame:
     """Each ``doc_id`` that loses lines, with their numbers as ``removed``."""
     bare = F.replace("text", F.lit("\n"))
