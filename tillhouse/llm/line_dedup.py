@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_numbers, mix, run_offsets, seeds, to_lists
@@ -125,7 +125,7 @@ def _removals(texts: DataFrame, threshold: float, size: int, banding: Banding) -
     )
     distinct = (
         texts.join(notes(suspects), "doc_id")
-        .select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
+        .select("doc_id", "numbers", _once(F.split("text", "\n")).alias("lines"))
         .select("doc_id", F.expr("inline(transform(numbers, n -> struct(n, lines[n] AS text)))"))
         .groupBy("text")
         .agg(F.min(F.struct("doc_id", "n")).alias("first"))
