@@ -38,10 +38,8 @@ def test_bit_parallel_distance_is_exact(pattern, text):
 
 
 def test_every_verbatim_item_in_the_sample_is_found(spark, medium_dir):
-    texts, items = (
-        {id_: words_of(text) for id_, text, *_ in rows_of(queries.read_table(spark, medium_dir, name))}
-        for name in ("documents", "benchmark")
-    )
+    tables = (queries.read_table(spark, medium_dir, name) for name in ("documents", "benchmark"))
+    texts, items = ({row[0]: words_of(row.text) for row in table.collect()} for table in tables)
     flags = rows_of(queries.benchmark_leaks(spark, medium_dir), "doc_id", "item_ids")
     assert len(flags) == len(texts) and any(found for _, found in flags)
     for doc_id, found in flags:
@@ -59,7 +57,7 @@ def test_recall_of_copies_with_the_most_edits_allowed(spark):
         for _ in range(allowed if len(texts) % 4 else allowed + 2):
             place = rng.randrange(len(copy))
             copy[place : place + 1] = rng.choice([[], ["other"], [copy[place], "extra"]])
-        words = [*made_up_words(rng, rng.choice([0, 9])), *copy, *made_up_words(rng, item_id % 2 * 9)]
+        words = made_up_words(rng, rng.choice([0, 9])) + copy + made_up_words(rng, item_id % 2 * 9)
         if (edits := plain_distance(item, words)) <= allowed:
             expected.add((len(texts), item_id, edits))
         texts.append(" ".join(words))

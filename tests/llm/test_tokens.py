@@ -100,7 +100,8 @@ def assert_whole_and_gapless(pieces, texts, capacity):
 
 def test_sample_documents_are_packed_with_little_padding(spark, medium_dir):
     texts = rows_of(queries.read_table(spark, medium_dir, "documents"), "doc_id", "text")
-    packed = assert_whole_and_gapless(queries.packed_pieces(spark, medium_dir).collect(), texts, 4096)
+    pieces = queries.packed_pieces(spark, medium_dir).collect()
+    packed = assert_whole_and_gapless(pieces, texts, 4096)
     assert sum(map(len, packed.values())) > 0.99 * 4096 * len(packed)
 
 

@@ -16,7 +16,8 @@ def test_sample_embeddings_match_the_sql(spark, large_dir):
     connection.execute(f"CREATE VIEW embeddings AS FROM '{large_dir}/embeddings.parquet'")
     expected = connection.sql(statement("llm", "nearest_embeddings")).to_arrow_table()
     result = queries.nearest_embeddings(spark, large_dir).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert rows_of(result) == rows_of(expected)
 
 

@@ -15,7 +15,8 @@ PAGE = "page_id long, url string, bad boolean"
 def by_rules(url):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    on_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule.verdict if rule else "allow"
 
@@ -34,7 +35,8 @@ def test_odd_urls_and_rows(at_scale):
     urls = [
         *(None, "", "example.com/en/", "://", "http://COM/", "http://com", "http://telecom/"),
         *("http://a.EXAMPLE.com/en/1", "x://m.www.example.com/en/?q", "http://badexample.com/en/"),
-        *("http://example.com/EN/", "http://example.com:80/en/", "http://a.net?/es/", "a://net/es/"),
+        "a://net/es/",
+        *("http://example.com/EN/", "http://example.com:80/en/", "http://a.net?/es/"),
         *("http://É.net/fr/#x", "a?b://x.net/es/\nc://d", "http://x.org" + "/deep" * 50_000),
     ]
     rows = [*((n, url, None) for n, url in enumerate(urls)), (4, urls[4], None), (None, None, None)]
@@ -69,7 +71,7 @@ def test_templates_are_generalised_merged_and_judged(spark):
 
 def test_labels_come_from_the_visible_text(spark):
     pages = ["<script>$$$ {{}} ###</script><p>A plain &amp; short page.</p>", "WIN!! " * 40, None]
-    rows = frame(spark, [(n, "", html) for n, html in enumerate(pages)], "page_id long, url string, html string")
+    rows = frame(spark, enumerate(pages), "page_id long, html string").withColumn("url", F.lit(""))
     assert dict(rows_of(label_by_content(rows), "page_id", "bad")) == {0: False, 1: True, 2: None}
 
 

@@ -117,15 +117,16 @@ class BenchmarkIndex:
         keys = walk_keys(self._hashes, self._offsets[items] + places, size, repetitions).ravel()
         order = np.argsort(keys)
         # Of an item's disjoint windows, one has at most an equal share of its edits.
-        edits = (self._edits[members] // (self._lengths[members] // size)).max()
+        edits = int((self._edits[members] // (self._lengths[members] // size)).max())
         windows = order % len(items)
-        return _SizeClass(size, int(edits), repetitions, keys[order], items[windows], places[windows])
+        return _SizeClass(size, edits, repetitions, keys[order], items[windows], places[windows])
 
     def _windows(self, members: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The item and place of windows that cover each item from its first word to its last."""
         counts = -(-self._lengths[members] // size)
         items = members.repeat(counts)
-        places = np.minimum(ranges(np.zeros_like(counts), counts) * size, self._lengths[items] - size)
+        numbers = ranges(np.zeros_like(counts), counts)
+        places = np.minimum(numbers * size, self._lengths[items] - size)
         return items.astype(np.int32), places.astype(np.int32)
 
     def _repetitions_for(self, members: np.ndarray, size: int, target_recall: float) -> int:
@@ -136,9 +137,10 @@ class BenchmarkIndex:
             return 1
         # A long item has many windows, and is found at least as surely as two of them are.
         spans = np.minimum(self._lengths[trials], 2 * size)
+        shares = self._edits[trials] * spans / self._lengths[trials]
         copies = [
-            _edited(self._words_of(item)[:span], self._edits[item] * span / self._lengths[item], random)
-            for item, span in zip(trials, spans, strict=True)
+            _edited(self._words_of(item)[:span], edits, random)
+            for item, span, edits in zip(trials, spans, shares, strict=True)
         ]
         offsets = offsets_of(np.array([len(copy) for copy in copies]))
         symbols = np.array([word for copy in copies for word in copy], np.uint64)
@@ -175,10 +177,11 @@ def benchmark_matches(
 
     It holds an item if inserting, deleting or replacing at most ``max_edit_share`` of the item's
     words gives a stretch of its own words, ignoring case and punctuation. Nothing else is reported.
-    Unedited items are always found. The repetitions are set by trial so that ``target_recall`` of the
-    copies with the most edits allowed, at random places, are found too.
+    Unedited items are always found. The repetitions are set by trial so that ``target_recall`` of
+    the copies with the most edits allowed, at random places, are found too.
 
-    Texts without words, null ones included, match nothing on either side. Long texts are used whole.
+    Texts without words, null ones included, match nothing on either side. Long texts are used
+    whole.
     """
     if not 0 <= max_edit_share < 0.5:
         raise ValueError("max_edit_share must be at least 0 and below 0.5")

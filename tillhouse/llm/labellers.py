@@ -49,7 +49,7 @@ LABELLERS = (
 
 
 class Profile(NamedTuple):
-    """What is measured of some texts. ``leanings`` is 0 at a labeller's ``good``, 1 at its ``bad``."""
+    """Measures of some texts. ``leanings`` is 0 at a labeller's ``good``, 1 at its ``bad``."""
 
     words: Words
     symbols: np.ndarray

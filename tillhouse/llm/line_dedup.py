@@ -33,14 +33,14 @@ def dedup_lines(
     shingle_characters: int = SHINGLE_CHARACTERS,
     banding: Banding = BANDING,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and the ``text`` left.
+    """Per document: ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and ``text``.
 
     Lines end at line feeds and are numbered from 0. Of lines connected by similarities of at least
-    ``threshold``, within or across documents, the first by ``doc_id`` and number stays. Lines of only
-    spaces and control characters always stay. A line shorter than a shingle matches only its equals,
-    and long lines are used whole. A null text stays null and has no lines. Rows that share an id are
-    one document, and rows without one are left out. Other columns are ignored, and an empty table
-    gives no rows.
+    ``threshold``, within or across documents, the first by ``doc_id`` and number stays. Lines of
+    only spaces and control characters always stay. A line shorter than a shingle matches only its
+    equals, and long lines are used whole. A null text stays null and has no lines. Rows that share
+    an id are one document, and rows without one are left out. Other columns are ignored, and an
+    empty table gives no rows.
     """
     chosen = documents.select("doc_id", "text")
     return _rewritten(chosen, threshold, shingle_characters, banding).drop("document")

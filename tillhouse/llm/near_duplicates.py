@@ -98,7 +98,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that :func:`near_duplicate_classes` keeps, with all their columns."""
     documents = one_row_per_id(documents)
-    return without(documents, _duplicates(id_and_text(documents), threshold, shingle_words, banding))
+    duplicates = _duplicates(id_and_text(documents), threshold, shingle_words, banding)
+    return without(documents, duplicates)
 
 
 def weighted_samples(

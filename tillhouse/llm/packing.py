@@ -68,8 +68,8 @@ def pack_documents(
     """Tokenize, cut and pack all documents into sequences of at most ``capacity`` tokens.
 
     One row per piece: ``doc_id``, ``start`` in its document, ``length``, ``ids_crc32`` (of the ids
-    as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
-    With ``with_ids`` the piece's ``ids`` come too, for :func:`sequences`.
+    as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the
+    sequence. With ``with_ids`` the piece's ``ids`` come too, for :func:`sequences`.
 
     Only a document longer than a sequence is cut. A null or empty text is just ``end_id``. Rows
     that share an id are one document, rows without one are left out, and pieces of equal length are

@@ -70,7 +70,8 @@ def fit_quality_model(
     lot = F.xxhash64("doc_id")
     lowest = texts.select(lot.alias("lot")).orderBy("lot").limit(training_documents)
     drawn = texts.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0]))
-    examples = map_batches(drawn, _examples, "doc_id long, votes array<byte>, features array<float>")
+    schema = "doc_id long, votes array<byte>, features array<float>"
+    examples = map_batches(drawn, _examples, schema)
     sample = examples.limit(training_documents).toArrow().sort_by("doc_id")
     inputs = from_lists(sample["features"])[0].reshape(-1, DIMENSIONS + 1)
     targets = labels.posterior(from_lists(sample["votes"])[0].reshape(-1, len(LABELLERS)))
@@ -87,7 +88,8 @@ def classify_quality(
     """Per row: ``doc_id``, the labellers' ``posterior``, the ``score``, ``abusive`` and ``keep``.
 
     Without a ``model``, one is fitted to these documents. A document is kept if its score reaches
-    ``threshold`` and it is not abusive; pass no ``insults`` and ``slights`` to judge by score alone.
+    ``threshold`` and it is not abusive; pass no ``insults`` and ``slights`` to judge by score
+    alone.
 
     A text without words, null or empty included, scores 0. Long texts are read whole. Repeated rows
     and null ids are passed through, other columns are ignored, and an empty table gives no rows.
@@ -100,14 +102,14 @@ def classify_quality(
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             measured = profile(chunk["text"])
-            offence = 2 * _uses(measured.words, insult_hashes) + _uses(measured.words, slight_hashes)
+            insulting = _uses(measured.words, insult_hashes) > 0
             has_words = np.diff(measured.words.offsets) > 0
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "posterior": labels.posterior(measured.votes),
                     "score": sigmoid(hashed_features(measured) @ weights) * has_words,
-                    "abusive": offence >= 2,
+                    "abusive": insulting | (_uses(measured.words, slight_hashes) > 1),
                 }
             )
 

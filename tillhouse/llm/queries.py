@@ -99,7 +99,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

@@ -103,8 +103,8 @@ def repeat_groups(
     """Every occurrence of the maximal repeats that :func:`remove_repeats` takes out.
 
     Each row has the group's ``repeat_id`` (a hash of its bytes) and number of ``occurrences``, and
-    one ``doc_id`` with the byte offsets ``start`` and ``end``. A repeat is maximal within the windows
-    that share an anchor, so a long passage comes as a chain of overlapping groups.
+    one ``doc_id`` with the byte offsets ``start`` and ``end``. A repeat is maximal within the
+    windows that share an anchor, so a long passage comes as a chain of overlapping groups.
     """
     pieces = _shared_pieces(id_and_text(one_row_per_id(documents)), min_length, bucket_suffixes)
     members = _scan(pieces, partial(_members, min_length=min_length), _MEMBER)
@@ -140,7 +140,7 @@ def _shared_pieces(texts: DataFrame, length: int, bucket_suffixes: int) -> DataF
 
 
 def _pieces(data: bytes, offsets: np.ndarray, length: int, width: int) -> _Pieces:
-    """Anchor each window of ``length`` bytes at the lowest hash among its first ``width`` places."""
+    """Anchor each window of ``length`` bytes at the lowest hash of its first ``width`` places."""
     windows = len(data) - length + 1
     if windows <= 0:
         return _Pieces(*np.empty((4, 0), np.int64))

@@ -44,7 +44,8 @@ class Postings(NamedTuple):
 
     @classmethod
     def of(cls, keys: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> "Postings":
-        return cls(keys.view(np.uint64), owners, tags.astype(np.int32), np.ones(len(keys), np.int64))
+        once = np.ones(len(keys), np.int64)
+        return cls(keys.view(np.uint64), owners, tags.astype(np.int32), once)
 
     def take(self, places: np.ndarray) -> "Postings":
         return Postings(*(column.take(places) for column in self))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 
 class Suffix(NamedTuple):
-    """The bytes from an anchor on, those before it in reverse, and how often both occur together."""
+    """The bytes from an anchor on, those before it in reverse, and how often the two occur."""
 
     after: bytes
     before: bytes
@@ -56,8 +56,9 @@ def prefix_intervals(
 ) -> Iterator[tuple[int, int, int]]:
     """The nodes of the common-prefix interval tree of sorted strings, children before parents.
 
-    Each is ``(depth, first, end)``: the strings from ``first`` up to ``end`` share exactly ``depth``
-    bytes. A string with several copies is a node of its own. Shallower nodes are left out.
+    Each is ``(depth, first, end)``: the strings from ``first`` up to ``end`` share exactly
+    ``depth`` bytes. A string with several copies is a node of its own. Shallower nodes are left
+    out.
     """
     if not strings:
         return

@@ -101,7 +101,8 @@ class VerticalBlock:
             if len(alive) > k:
                 # The full scores of any k candidates are a floor for the k-th best.
                 leaders = np.argpartition(scores, -k)[-k:]
-                rest = np.einsum("snd,sd->n", self._slabs[read + 1 :, alive[leaders]], parts[read + 1 :])
+                unread = self._slabs[read + 1 :, alive[leaders]]
+                rest = np.einsum("snd,sd->n", unread, parts[read + 1 :])
                 to_beat = max(to_beat, (scores[leaders] + rest).min())
                 ceiling = scores + self._remaining[read].take(alive) * remaining[read]
                 surviving = ceiling + slack >= to_beat

@@ -34,7 +34,8 @@ def union_find(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFr
     while parts > 1 and not _is_flat(forest):
         onward = forest.groupBy(F.col("id").alias("via")).agg(F.min("root").alias("further"))
         followed = forest.join(notes(settle(onward)), F.col("root") == F.col("via"), "left")
-        forest = contracted(followed.select("id", F.coalesce("further", "root").alias("root")), "id")
+        root = F.coalesce("further", "root").alias("root")
+        forest = contracted(followed.select("id", root), "id")
     return forest
 
 

@@ -3,7 +3,7 @@
 Pages made by one template tend to be alike, so the labels of some speak for the rest:
 
 1. Going down a host's tree, numbers, ids and rare segments are generalised into wildcards.
-2. Going up, branches are merged where their labels do not differ significantly from their siblings'.
+2. Going up, branches are merged unless their labels differ significantly from their siblings'.
 3. A template is blocked if its share of bad labels, smoothed towards its host's, is high.
 
 The tree exists only as aggregations and joins, so a host of any size is spread over the cluster.
@@ -64,13 +64,13 @@ def filter_urls(
     """Judge rows of ``page_id``, ``url`` and the label ``bad``, which is null where unknown.
 
     Per row: ``page_id``, ``host``, ``path``, the longest fitting ``rule`` or null, the ``verdict``,
-    and the page's ``template`` with its smoothed bad share as ``purity``. Of equally long rules, one
-    that blocks wins.
+    and the page's ``template`` with its smoothed bad share as ``purity``. Of equally long rules,
+    one that blocks wins.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
-    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Long URLs
-    are used whole. Repeated rows and null ids are passed through, other columns are ignored, and an
-    empty table gives no rows. Without any labels, only rules block.
+    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Long
+    URLs are used whole. Repeated rows and null ids are passed through, other columns are ignored,
+    and an empty table gives no rows. Without any labels, only rules block.
     """
     prepare(pages.sparkSession)
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
@@ -107,7 +107,8 @@ def label_by_content(pages: DataFrame) -> DataFrame:
             measured = profile(chunk["text"])
             against = (measured.votes == BAD).sum(axis=1)
             unsure = (against == 1) | (np.diff(measured.words.offsets) == 0)
-            yield chunk.drop_columns("text").append_column("bad", pa.array(against > 1, mask=unsure))
+            labels = pa.array(against > 1, mask=unsure)
+            yield chunk.drop_columns("text").append_column("bad", labels)
 
     text = F.regexp_replace(F.col("html").cast("string"), _MARKUP, " ").alias("text")
     texts = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text)
@@ -149,7 +150,8 @@ def _templates(located: DataFrame, settings: TreeSettings) -> DataFrame:
         leaves = _merged(leaves, level, settings.max_z_score)
 
     def smoothed(prior: Column) -> Column:
-        return (F.sum("bad") + settings.smoothing * prior) / (F.sum("labelled") + settings.smoothing)
+        strength = settings.smoothing
+        return (F.sum("bad") + strength * prior) / (F.sum("labelled") + strength)
 
     overall = F.lit(bad / labelled if labelled else 0.0)
     hosts = leaves.groupBy("host").agg(smoothed(overall).alias("host_share"))
