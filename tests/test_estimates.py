@@ -1,6 +1,7 @@
 """The queries that have no SQL statement, against brute force and their promised error bounds."""
 
 import math
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from tests.support import frame, product_row, rows_of, sql_over
 from tillhouse.analytics import estimates, queries
 from tillhouse.analytics.baskets import frequent_sets, product_centrality
 from tillhouse.operators import centrality
+from tillhouse.operators.pairs import pairs_within
 from tillhouse.quality.masters import relisted_products
 from tillhouse.quality.queries import near_duplicate_product_names
 from tillhouse.schemas import PRODUCT
@@ -85,33 +87,45 @@ def test_sample_does_not_depend_on_other_orders_or_their_layout(spark, odd_dir):
     assert rows_of(of_a_part) == rows_of(estimates.sample_orders(sales).where("order_id < 400"))
 
 
-def test_centrality_matches_plain_power_iteration(spark, data_dir):
+def assert_equals_power_iteration(result, baskets, iterations):
     weights = defaultdict(Counter)
-    for (basket,) in fetch(data_dir, "SELECT list(product_id) FROM sales GROUP BY order_id"):
+    for basket in baskets:
         for one, other in permutations(basket, 2):
             weights[one][other] += 1
     scores = dict.fromkeys(weights, 1 / len(weights))
-    for _ in range(20):
+    for _ in range(iterations):
         passed_on = {node: score / weights[node].total() for node, score in scores.items()}
         scores = {
             node: 0.15 / len(weights) + 0.85 * sum(passed_on[n] * w for n, w in links.items())
             for node, links in weights.items()
         }
-    result = rows_of(queries.product_affinity_rank(spark, data_dir))
-    assert [row[:2] for row in result] == sorted((node, len(of)) for node, of in weights.items())
-    assert {row[0]: row[2] for row in result} == pytest.approx(scores, rel=1e-9)
+    rows = rows_of(result)
+    assert [row[:2] for row in rows] == sorted((node, len(of)) for node, of in weights.items())
+    assert {row[0]: row[2] for row in rows} == pytest.approx(scores, rel=1e-9)
+
+
+def test_centrality_matches_plain_power_iteration(spark, data_dir):
+    baskets = fetch(data_dir, "SELECT list(product_id) FROM sales GROUP BY order_id")
+    result = queries.product_affinity_rank(spark, data_dir)
+    assert_equals_power_iteration(result, [basket for (basket,) in baskets], 20)
 
 
-def test_centrality_is_the_same_however_giant_orders_and_hubs_are_split(spark, monkeypatch):
-    baskets = [range(300), range(200, 600), range(550, 850), [1, 2], [1, 700, 900], [901]]
+@pytest.mark.parametrize("arcs_per_task", [10**6, 2])
+def test_centrality_pairs_up_none_of_fifty_large_orders(spark, monkeypatch, arcs_per_task):
+    rng, paired = random.Random(5), []
+    large = [rng.sample(range(20 * n, 20 * n + 400), 260) for n in range(50)]
+    baskets = [[1, 2], [1, 700, 2000], [2001], large[0][:3], *large]
     lines = [(order_id, id_) for order_id, basket in enumerate(baskets) for id_ in basket]
-    sales, results = frame(spark, lines, "order_id long, product_id long"), []
-    for giants, arcs_per_task in [(0, 10**6), (2, 10**6), (3, 2)]:
-        monkeypatch.setattr(centrality, "ARCS_PER_TASK", arcs_per_task)
-        monkeypatch.setattr(centrality, "MAX_GIANTS", giants)
-        results.append([value for row in rows_of(product_centrality(sales, 3)) for value in row])
-    assert results[1] == pytest.approx(results[0], rel=1e-9)
-    assert results[2] == pytest.approx(results[0], rel=1e-9)
+
+    def recorded(rows, *names):
+        paired.extend(rows_of(rows.select("group").distinct()))
+        return pairs_within(rows, *names)
+
+    monkeypatch.setattr(centrality, "pairs_within", recorded)
+    monkeypatch.setattr(centrality, "ARCS_PER_TASK", arcs_per_task)
+    result = product_centrality(frame(spark, lines, "order_id long, product_id long"), 3)
+    assert_equals_power_iteration(result, baskets, 3)
+    assert paired == [(0,), (1,), (2,), (3,)]
 
 
 def test_near_duplicate_names_against_all_pairs(spark, data_dir):

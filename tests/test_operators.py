@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from tillhouse.functions.money import percent, reaches_share
+from tillhouse.operators import overlap
 from tillhouse.operators.as_of import with_version_in_force
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.operators.graph import connected_groups
@@ -136,6 +137,34 @@ def test_overlap_search_is_exact(spark, rng, min_shared, min_similarity, min_siz
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize("block_size", [7, 256])
+def test_only_pairs_with_an_active_member_are_made(spark, block_size):
+    members = [(group, n, n % 9 < group) for group in (0, 1, 5, 9) for n in range(40)]
+    rows = frame(spark, members, "basket long, item long, is_new boolean")
+    expected = [
+        (one[0], one[1], other[1])
+        for one, other in combinations(members, 2)
+        if one[0] == other[0] and (one[2] or other[2])
+    ]
+    assert rows_of(pairs_within(rows, ["basket"], "item", block_size, F.col("is_new"))) == expected
+
+
+def test_accounts_that_buy_everything_do_not_pair_up_the_catalogue(spark, monkeypatch):
+    made = []
+
+    def counted(*arguments, **options):
+        made.append((pairs := pairs_within(*arguments, **options)).count())
+        return pairs
+
+    # Three accounts buy all products. The first has two more buyers, and each other one has five.
+    members = [(id_, buyer) for id_ in range(1500) for buyer in (-1, -2, -3)]
+    members += [(buyer // 5, buyer) for buyer in range(3, 7500)]
+    monkeypatch.setattr(overlap, "pairs_within", counted)
+    found = overlapping_sets(frame(spark, members, "id long, item long"), "id", "item", 1, 0.3, 5)
+    assert rows_of(found, "first", "second", "shared") == [(0, id_, 3) for id_ in range(1, 1500)]
+    assert made == [3 * 1499]
+
+
 def test_near_sets_right_at_the_threshold_are_found(spark):
     # Twins share 8 of 10 elements. The third set of each family shares only 7 of 11 with either.
     shapes = [range(9), range(1, 10), [*range(1, 8), 20, 21]]

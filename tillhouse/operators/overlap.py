@@ -5,6 +5,10 @@ each element is ruinous for a wholesale order or a walk-in account that holds ne
 But a set that needs ``n`` shared elements to qualify can hold back its ``n - 1`` most common ones
 and still meet every qualifying partner through a rarer one. Pairs are made from the rarer elements
 only, and the held-back ones are then looked up for the few pairs that they could still tip.
+
+The smaller set of a pair needs more shared elements still, so its first shared one is among its
+very rarest, its leading elements (Xiao et al. 2008). Two owners that do not lead with an element
+are never paired through it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,12 +45,15 @@ def overlapping_sets(
     members = members.join(common, "element", "left").fillna({"reach": 0})
 
     needed = F.greatest(F.lit(min_shared), _fewest_shared(F.col("size"), min_similarity, min_size))
-    profiles = lookup(_profiles(members, needed).where(F.col("size") >= max(min_size, min_shared)))
+    as_smaller = _fewest_shared(F.col("size"), min_similarity, F.col("size"))
+    profiles = _profiles(members, needed, F.greatest(needed, as_smaller))
+    profiles = lookup(profiles.where(F.col("size") >= max(min_size, min_shared)))
     members = materialize(
         members.join(profiles, "owner").select(
             "owner",
             "element",
-            (F.col("reach") > 0).alias("is_common"),
+            "reach",
+            (F.col("reach") < F.col("trailing_from")).alias("is_leading"),
             (F.col("reach") >= F.col("held_from")).alias("is_held"),
         )
     )
@@ -55,7 +62,8 @@ def overlapping_sets(
         either = F.col("first_size") + F.col("second_size") - shared
         return (shared >= min_shared) & reaches_share(shared, either, min_similarity)
 
-    met = pairs_within(members.where(~F.col("is_held")), ["element"], "owner")
+    offered = members.where(~F.col("is_held"))
+    met = pairs_within(offered, ["element"], "owner", active=F.col("is_leading"))
     prospects = _with_prospects(met.groupBy("first", "second").count(), profiles)
     candidates = materialize(prospects.where(qualifies(F.col("count") + F.col("possible"))))
     pair = ["first", "second", "first_size", "second_size"]
@@ -68,7 +76,7 @@ def overlapping_sets(
     )
 
 
-def _fewest_shared(size: Column, min_similarity: float, min_size: int) -> Column:
+def _fewest_shared(size: Column, min_similarity: float, min_size: Column | int) -> Column:
     """What a set of ``size`` must share even with its smallest partner to be that similar."""
     shared, either = as_ratio(min_similarity)
     with_a_subset = size * shared / either
@@ -77,21 +85,30 @@ def _fewest_shared(size: Column, min_similarity: float, min_size: int) -> Column
 
 
 def _shared_but_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Each candidate pair once for every shared element that its holder held back."""
+    """Each candidate pair once for every shared element through which it was not paired."""
     undecided = broadcast_if_small(candidates.where(F.col("possible") > 0))
-    held = members.where("is_held").select(F.col("owner").alias("holder"), "element")
-    common = members.where("is_common").select(F.col("owner").alias("partner"), "element")
-    return held.join(undecided, "holder").join(common, ["partner", "element"], "left_semi")
+    held = members.where("NOT is_leading").selectExpr("owner AS holder", "element", "reach")
+    common = members.where("reach > 0").select(F.col("owner").alias("partner"), "element")
+    uncounted = held.join(undecided, "holder").where("reach >= uncounted_from")
+    return uncounted.join(common, ["partner", "element"], "left_semi")
 
 
-def _profiles(members: DataFrame, needed: Column) -> DataFrame:
-    """Per owner: its ``size``, its ``common`` and ``held`` elements, and the reach held from.
+def _profiles(members: DataFrame, needed: Column, needed_as_smaller: Column) -> DataFrame:
+    """Per owner: its ``size``, its ``common``, ``trailing`` and ``held`` elements, and from which
+    reach on they trail and are held.
 
     The windows run over counts per reach, not over elements, so they stay short for any owner.
     """
     of_owner = Window.partitionBy("owner")
     count, reach = F.col("count"), F.col("reach")
-    is_held = (reach > 0) & (F.col("at_least_as_common") < needed)
+
+    def too_few_for(shared: Column, name: str) -> list[Column]:
+        chosen = (reach > 0) & (F.col("at_least_as_common") < shared)
+        return [
+            F.sum(F.when(chosen, count).otherwise(0)).alias(name),
+            F.min(F.when(chosen, reach).otherwise(_NOTHING_HELD)).alias(f"{name}_from"),
+        ]
+
     return (
         members.groupBy("owner", "reach")
         .count()
@@ -100,8 +117,8 @@ def _profiles(members: DataFrame, needed: Column) -> DataFrame:
         .groupBy("owner", "size")
         .agg(
             F.sum(F.when(reach > 0, count).otherwise(0)).alias("common"),
-            F.sum(F.when(is_held, count).otherwise(0)).alias("held"),
-            F.min(F.when(is_held, reach).otherwise(_NOTHING_HELD)).alias("held_from"),
+            *too_few_for(needed, "held"),
+            *too_few_for(needed_as_smaller, "trailing"),
         )
     )
 
@@ -109,30 +126,34 @@ def _profiles(members: DataFrame, needed: Column) -> DataFrame:
 def _with_prospects(met: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add how many more elements each pair could possibly share, and whose they would be.
 
-    Every shared element not counted yet was held back by the owner that holds from the lower
-    reach, the ``holder``, and is a common element of its ``partner``.
+    Counting stopped at the reach from which one owner holds back, or from which both trail. The
+    owner that sets this reach is the ``holder``, and the other its ``partner``.
     """
 
     def of(side: str) -> DataFrame:
-        profile = F.struct("owner", "size", "common", "held", "held_from")
-        return profiles.select(F.col("owner").alias(side), profile.alias(f"of_{side}"))
+        return profiles.select(F.col("owner").alias(side), F.struct("*").alias(f"of_{side}"))
+
+    def stop(kind: str, holder: Column, partner: Column) -> Column:
+        return F.struct(
+            holder[f"{kind}_from"].alias("uncounted_from"),
+            F.least(holder[kind], partner["common"]).alias("possible"),
+            holder["owner"].alias("holder"),
+            partner["owner"].alias("partner"),
+        )
 
     first, second = F.col("of_first"), F.col("of_second")
-    first_holds = first["held_from"] <= second["held_from"]
-    holder = F.when(first_holds, first).otherwise(second)
-    partner = F.when(first_holds, second).otherwise(first)
-    possible = F.least(holder["held"], partner["common"])
+    both_trail = F.greatest(stop("trailing", first, second), stop("trailing", second, first))
+    earliest = F.least(stop("held", first, second), stop("held", second, first), both_trail)
     return (
         met.join(of("first"), "first")
         .join(of("second"), "second")
+        .withColumn("stop", earliest)
         .select(
             "first",
             "second",
             "count",
             first["size"].alias("first_size"),
             second["size"].alias("second_size"),
-            possible.alias("possible"),
-            holder["owner"].alias("holder"),
-            partner["owner"].alias("partner"),
+            "stop.*",
         )
     )
