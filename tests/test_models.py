@@ -136,18 +136,28 @@ def test_later_sales_and_partitioning_change_nothing(
 
 def test_planted_anomalies_are_found_and_busy_weekends_are_not(spark, tmp_path):
     rng = random.Random(3)
-    planted = {date(2018, 2, 6): 5, date(2019, 12, 14): 0.15}
+    spike, empty, refund, dip = (date(2019, month, 14) for month in (2, 5, 8, 12))
+    planted = {spike: 5, refund: -0.1, dip: 0.15}
     feed = []
     for age in range(730):
         day = date(2018, 1, 1) + timedelta(days=age)
-        orders = 3 * (3 if day.weekday() >= 5 else 1) * (2 if day.month == 12 else 1)
-        for _ in range(orders):
+        orders = 8 * (3 if day.weekday() >= 5 else 1) * (2 if day.month == 12 else 1)
+        for _ in range(0 if day == empty else orders):
             units = round(20 * 2 ** (age / 365) * rng.uniform(0.8, 1.2) * planted.get(day, 1))
             feed.append(feed_row(len(feed), len(feed), 1, units, day=day))
-    feed += [feed_row(-1, -1, 2, 500), feed_row(-2, -2, 2, -4, day=date(2019, 5, 5))]
-    products = [product_row(1), product_row(2)]
+    # One product sells on ten days only, another on one day and for nothing.
+    for month, units in enumerate([1, 60, 2, 1, 3, 1, 2, 2, 1, 1], 1):
+        feed.append(feed_row(-month, -month, 2, units, day=date(2019, month, 14)))
+    feed.append(feed_row(-20, -20, 3))
+    products = [product_row(1), product_row(2), product_row(3, "0.00")]
     data_dir = write_tables(tmp_path, transaction_feed=feed, product_master=products)
 
-    flagged = rows_of(queries.learned_revenue_anomalies(spark, data_dir), "order_date", "direction")
+    flagged = queries.learned_revenue_anomalies(spark, data_dir)
 
-    assert flagged == list(zip(planted, ["high", "low"], strict=True))
+    assert rows_of(flagged, "product_id", "order_date", "direction") == [
+        (1, spike, "high"),
+        *((1, day, "low") for day in (empty, refund, dip)),
+        (2, spike, "high"),
+    ]
+    every_day = queries.learned_revenue_anomalies(spark, data_dir, threshold=0.0)
+    assert rows_of(every_day.groupBy("product_id").count()) == [(1, 730), (2, 274), (3, 1)]

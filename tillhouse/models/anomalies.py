@@ -1,9 +1,13 @@
 """Product days whose revenue is unusual once weekday, season and trend are allowed for.
 
-Each product gets its own ridge regression of log revenue on how busy the calendar makes a day and
-on time, so that a best seller can follow the calendar closely and a slow seller hardly at all. With
-two inputs the fit has a closed form, and all products are fitted in one aggregation. Only days with
-positive revenue are scored: for most products a day without any is the norm.
+A day's level is the inverse hyperbolic sine of its revenue over the product's price. That is like a
+logarithm for busy days, and is defined for zero and for refunds too. Each product gets its own
+ridge regression of the level on how busy the calendar makes a day and on time. With two inputs the
+fit has a closed form, so all products are fitted in one aggregation. A product with few days leans
+on the mean and spread of all products.
+
+A day without sales is normal for most products, so it is judged by how many sales were to be
+expected.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,77 +15,137 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
 from tillhouse.models.seasonality import Seasonality
-from tillhouse.models.storage import PARAMETER_PLACES
+from tillhouse.models.storage import PARAMETER_PLACES, repeatable
+from tillhouse.schemas import REVENUE
 from tillhouse.session import materialize
 
 THRESHOLD = 3.5
-MIN_DAYS = 20
+DAYS_PER_YEAR = 365.25
 
-# The penalty on both slopes, in days' worth of evidence.
+# The penalty on both slopes, and the most that all products count for in the mean and the spread
+# of one, in days' worth of evidence.
 RIDGE = 1.0
-# The least spread of log revenue. Without it, a product that always sells one unit would be
-# flagged for selling two.
+POOLED_DAYS = 5.0
+# The least spread of the level. Without it, a product that always sells one unit would be flagged
+# for selling two.
 MIN_SPREAD = 0.25
 
 
-def product_days(sales: DataFrame) -> DataFrame:
-    """Each product's days with positive revenue, with the ``calendar_factor`` learned for them."""
-    days = materialize(
-        sales.groupBy("product_id", F.col("order_date").alias("sales_date"))
-        .agg(revenue().alias("daily_revenue"), F.count("*").alias("fact_count"))
-        .where(F.col("daily_revenue") > 0)
-    )
-    return days.withColumn("calendar_factor", Seasonality(days).of_date("sales_date"))
-
-
-def fit(days: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """Per product with enough days: ``intercept``, ``calendar_slope``, ``trend`` and ``spread``."""
-    y, c, t = _log_revenue(), F.log("calendar_factor"), _years()
-    penalty = RIDGE / F.count("*")
-    cc, tt, ct = F.var_pop(c) + penalty, F.var_pop(t) + penalty, F.covar_pop(c, t)
-    cy, ty = F.covar_pop(c, y), F.covar_pop(t, y)
-    calendar_slope = (cy * tt - ty * ct) / (cc * tt - ct * ct)
-    trend = (ty * cc - cy * ct) / (cc * tt - ct * ct)
-    explained = calendar_slope * cy + trend * ty + penalty * (calendar_slope**2 + trend**2)
-    parameters = {
-        "intercept": F.avg(y) - calendar_slope * F.avg(c) - trend * F.avg(t),
-        "calendar_slope": calendar_slope,
-        "trend": trend,
-        "spread": F.sqrt(F.greatest(F.var_pop(y) - explained, F.lit(MIN_SPREAD**2))),
-    }
-    fitted = [F.round(value, PARAMETER_PLACES).alias(name) for name, value in parameters.items()]
-    return (
-        days.groupBy("product_id")
-        .agg(F.count("*").alias("days"), *fitted)
-        .where(F.col("days") >= min_days)
-    )
+class ProductDays:
+    """Each product's revenue per day with sales, and the calendar learned from them."""
 
+    def __init__(self, sales: DataFrame):
+        price = F.max(F.abs("product_price")).cast("double")
+        days = materialize(
+            sales.groupBy("product_id", F.col("order_date").alias("sales_date")).agg(
+                revenue().alias("daily_revenue"),
+                F.count("*").alias("fact_count"),
+                F.when(price > 0, price).otherwise(1).alias("price"),
+            )
+        )
+        self._calendar = Seasonality(days)
+        self._days = self._with_inputs(days).withColumn(
+            "level", F.asinh(F.col("daily_revenue").cast("double") / F.col("price"))
+        )
 
-def unusual_days(days: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The days that lie at least ``threshold`` spreads above or below what the model expects."""
-    expected = (
-        F.col("intercept")
-        + F.col("calendar_slope") * F.log("calendar_factor")
-        + F.col("trend") * _years()
-    )
-    score = F.col("anomaly_score")
-    return (
-        days.join(model, "product_id")
-        .select(
-            "product_id",
-            F.col("sales_date").alias("order_date"),
-            "daily_revenue",
-            F.exp(expected).alias("expected_revenue"),
-            ((_log_revenue() - expected) / F.col("spread")).alias("anomaly_score"),
+    def fit(self) -> DataFrame:
+        """One row of parameters for every product that has sales."""
+        y, c, t = map(F.col, ("level", "busyness", "years"))
+        days = F.count("*")
+        penalty = RIDGE / days
+        cc, tt, ct = F.var_pop(c) + penalty, F.var_pop(t) + penalty, F.covar_pop(c, t)
+        cy, ty = F.covar_pop(c, y), F.covar_pop(t, y)
+        calendar_slope = (cy * tt - ty * ct) / (cc * tt - ct * ct)
+        trend = (ty * cc - cy * ct) / (cc * tt - ct * ct)
+        explained = calendar_slope * cy + trend * ty + penalty * (calendar_slope**2 + trend**2)
+        first, last = F.min("sales_date"), F.max("sales_date")
+        parameters = {
+            "mean_level": F.avg(y),
+            "mean_busyness": F.avg(c),
+            "mean_years": F.avg(t),
+            "calendar_slope": calendar_slope,
+            "trend": trend,
+            "squared_error": days * (F.var_pop(y) - explained),
+            "unit": F.avg("price"),
+            "sales_per_day": F.sum("fact_count") / (F.datediff(last, first) + 1),
+        }
+        own = materialize(
+            self._days.groupBy("product_id").agg(
+                days.alias("days"),
+                first.alias("first_date"),
+                last.alias("last_date"),
+                *(F.round(parameters[name], PARAMETER_PLACES).alias(name) for name in parameters),
+            )
         )
-        .where(F.abs(score) >= threshold)
-        .withColumn("direction", F.when(score > 0, "high").otherwise("low"))
-    )
+        within = F.try_divide(F.sum("squared_error"), F.sum(F.col("days") - 1))
+        pooled = own.agg(F.avg("mean_level"), F.var_pop("mean_level"), within).first()
+        mean, between, within = repeatable(value or 0.0 for value in pooled)
+        # The more products differ, the less their common mean says about any one of them.
+        pull = min(POOLED_DAYS, max(within, MIN_SPREAD**2) / max(between, MIN_SPREAD**2))
+        shared = {"pooled_level": mean, "pooled_variance": within, "pooled_days": pull}
+        return own.withColumns({name: F.lit(value) for name, value in shared.items()})
 
+    def scored(self, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """The days whose ``anomaly_score`` is at least ``threshold`` away from zero.
 
-def _log_revenue() -> Column:
-    return F.log(F.col("daily_revenue").cast("double"))
+        With a threshold of 0, that is every day from each product's first sale to its last.
+        """
+        score = F.col("anomaly_score")
+        return (
+            self._selling_days(model)
+            .unionByName(self._idle_days(model, threshold), allowMissingColumns=True)
+            .where(F.abs(score) >= threshold)
+            .select(
+                "product_id",
+                F.col("sales_date").alias("order_date"),
+                "daily_revenue",
+                (F.sinh("expected") * F.col("unit")).alias("expected_revenue"),
+                score,
+                F.when(score > 0, "high").otherwise("low").alias("direction"),
+            )
+        )
 
+    def _selling_days(self, model: DataFrame) -> DataFrame:
+        """Scores in spreads. The day itself is left out of the mean and spread that judge it."""
+        days, pull = F.col("days"), F.col("pooled_days")
+        error = F.col("level") - _fitted_level()
+        evidence = days - 1 + pull
+        shift = (pull * (F.col("pooled_level") - F.col("mean_level")) - error) / evidence
+        own_part = error**2 * days / F.greatest(days - 1, F.lit(1))
+        other_errors = F.greatest(F.col("squared_error") - own_part, F.lit(0))
+        pooled_errors = POOLED_DAYS * F.col("pooled_variance")
+        variance = (other_errors + pooled_errors) / (days - 1 + POOLED_DAYS)
+        spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)) * (1 + 1 / evidence))
+        return self._days.join(model, "product_id").withColumns(
+            {"expected": _fitted_level() + shift, "anomaly_score": (error - shift) / spread}
+        )
+
+    def _idle_days(self, model: DataFrame, threshold: float) -> DataFrame:
+        """Scores as the Poisson deviance of no sales. Products that cannot reach it are skipped."""
+        years = F.datediff("last_date", "first_date") / DAYS_PER_YEAR
+        peak = max(self._calendar.weekdays) * max(self._calendar.months)
+        most = F.col("sales_per_day") * peak * F.exp(F.abs("trend") * years)
+        every_day = model.where(2 * most >= threshold**2).withColumn(
+            "sales_date", F.explode(F.sequence("first_date", "last_date"))
+        )
+        idle = every_day.join(self._days, ["product_id", "sales_date"], "left_anti")
+        drift = F.col("trend") * (F.col("years") - F.col("mean_years"))
+        expected_sales = F.col("sales_per_day") * F.exp(F.col("busyness") + drift)
+        return self._with_inputs(idle).withColumns(
+            {
+                "daily_revenue": F.lit(0).cast(REVENUE),
+                "expected": _fitted_level(),
+                "anomaly_score": -F.sqrt(2 * expected_sales),
+            }
+        )
 
-def _years() -> Column:
-    return F.unix_date("sales_date") / 365.25
+    def _with_inputs(self, days: DataFrame) -> DataFrame:
+        busyness = F.log(self._calendar.of_date("sales_date"))
+        years = F.unix_date("sales_date") / DAYS_PER_YEAR
+        return days.withColumns({"busyness": busyness, "years": years})
+
+
+def _fitted_level() -> Column:
+    return F.expr(
+        "mean_level + calendar_slope * (busyness - mean_busyness) + trend * (years - mean_years)"
+    )

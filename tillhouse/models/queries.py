@@ -83,7 +83,7 @@ def learned_revenue_anomalies(
     threshold: float = anomalies.THRESHOLD,
 ) -> DataFrame:
     """Flag product days that are unusual after allowing for weekday, season and trend."""
-    days = anomalies.product_days(Dataset(spark, data_dir).sales())
+    days = anomalies.ProductDays(Dataset(spark, data_dir).sales())
     warehouse = Warehouse(spark, output_dir)
-    model = warehouse.publish("models/revenue_anomalies/model", anomalies.fit(days))
-    return anomalies.unusual_days(days, model, threshold)
+    model = warehouse.publish("models/revenue_anomalies/model", days.fit())
+    return days.scored(model, threshold)
