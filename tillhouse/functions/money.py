@@ -14,9 +14,31 @@ MAX_DENOMINATOR = 10**9
 def total_sale() -> Column:
     """What an order line is worth: quantity times unit price, without tax or discount.
 
-    An amount of more than sixteen digits is null, so that one absurd line cannot block every load.
+    This is exact for any quantity and price, and so has more digits than a stored amount.
     """
-    return (F.col("quantity") * F.col("product_price")).try_cast(SALE)
+    return F.col("quantity") * F.col("product_price")
+
+
+def as_stored(amount: Column) -> Column:
+    """An amount in the type of a stored ``total_sale``; null beyond its sixteen whole digits."""
+    return amount.try_cast(SALE)
+
+
+def is_storable() -> Column:
+    """Whether what an order line is worth fits a stored ``total_sale``."""
+    return as_stored(total_sale()).isNotNull()
+
+
+def rounded_quotient(dividend: Column, divisor: Column) -> Column:
+    """``dividend / divisor`` to two places, halves away from zero; null for a divisor of zero.
+
+    Dividing decimals would itself drop digits, and could tip a value just under a half, so the
+    remainder is taken off before the division.
+    """
+    doubled, step = F.abs(dividend) * 200 + F.abs(divisor), F.abs(divisor) * 2
+    hundredths = F.try_divide(doubled - F.try_mod(doubled, step), step)
+    size = (hundredths * F.lit(Decimal("0.01"))).cast(REVENUE)
+    return F.when((dividend < 0) != (divisor < 0), -size).otherwise(size)
 
 
 def revenue(amount: Column | str = "total_sale") -> Column:
@@ -30,16 +52,8 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole`` to two places, halves away from zero.
-
-    Null where ``whole`` is null or zero. Dividing decimals would itself drop digits, and could
-    tip a value just under a half, so the remainder is taken off before the division.
-    """
-    dividend = F.abs(part) * 20_000 + F.abs(whole)
-    divisor = F.abs(whole) * 2
-    hundredths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
-    size = (hundredths * F.lit(Decimal("0.01"))).cast(REVENUE)
-    return F.when((part < 0) != (whole < 0), -size).otherwise(size)
+    """``part`` as a percentage of ``whole`` to two places; null where that is null or zero."""
+    return rounded_quotient(part * 100, whole)
 
 
 def growth_rate(current: Column, previous: Column) -> Column:

@@ -5,11 +5,17 @@ that was sent a billion times costs one row per task, and unused columns are pru
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import bytes_of, fits_broadcast, is_known_small
+from tillhouse.operators.lookup import BYTES_PER_VALUE, fits_broadcast, is_known_small
+
+MAX_RANGES = 16
+_MAX_CELLS = 4096
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -30,18 +36,42 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def possible_matches(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     """The stored rows that could collide with ``incoming``, going by one column of their key.
 
-    This keeps the cost of a load from growing with the history. Order ids rise over time, so their
-    range lets the Parquet scan skip most of it. When the load is small enough to broadcast, what
-    remains is also cut down to the load's own orders before it is shuffled.
+    Order ids rise over time, so the ranges that a load touches let the Parquet scan skip most of
+    the history, however late a few of its orders are.
     """
     if is_known_small(stored):
         return stored
-    size_of_value = bytes_of(incoming.schema[column])
-    low, high, size = incoming.agg(F.min(column), F.max(column), F.sum(size_of_value)).first()
-    in_range = stored.where(F.col(column).between(F.lit(low), F.lit(high)))
-    if not fits_broadcast(stored.sparkSession, size or 0):
-        return in_range
-    return in_range.join(F.broadcast(incoming.select(column)), column, "left_semi")
+    ranges = covering_ranges(incoming, column)
+    return among(stored.where(overlaps(F.col(column), F.col(column), ranges)), incoming, column)
+
+
+def among(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """Cut ``stored`` down to the incoming values before it is shuffled, if those are few enough."""
+    if fits_broadcast(stored.sparkSession, incoming.count() * BYTES_PER_VALUE):
+        return stored.join(F.broadcast(incoming.select(column)), column, "left_semi")
+    return stored
+
+
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` closed ranges that hold all of a column's integers.
+
+    The values are gathered in the finest grid that has few enough cells in use, and the widest gaps
+    between those cells are left out.
+    """
+    present = rows.where(F.col(column).isNotNull())
+    grids = [F.shiftright(column, bits) for bits in range(0, 64, 8)]
+    in_use = present.agg(*(F.approx_count_distinct(grid, 0.2) for grid in grids)).first()
+    grid = next(grid for grid, count in zip(grids, in_use, strict=True) if count <= _MAX_CELLS)
+    bounds = present.groupBy(grid).agg(F.min(column), F.max(column))
+    cells = sorted((low, high) for _, low, high in bounds.collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda cell: cells[cell - 1][1] - cells[cell][0])
+    cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(cells)})
+    return [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]
+
+
+def overlaps(low: Column, high: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether the closed range from ``low`` to ``high`` meets any of ``ranges``."""
+    return reduce(or_, ((high >= first) & (low <= last) for first, last in ranges), F.lit(False))
 
 
 def _one_per_key(

@@ -12,13 +12,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total_sale
+from tillhouse.functions.money import as_stored, is_storable, total_sale
 from tillhouse.operators.dedup import absent_from, first_per_key
 from tillhouse.schemas import CUSTOMER, FACT, LINE_KEY, PRODUCT, UNMATCHED
 
 REQUIRED_OF_TRANSACTION = ("order_id", "order_date", "product_id", "quantity", "customer_id")
 REQUIRED_OF_PRODUCT = ("product_id", "product_price", "supplier_id", "store_id")
 
+# Why a transaction does not become a fact.
+UNKNOWN_PRODUCT = "unknown_product"
+INCOMPLETE_PRODUCT = "incomplete_product"
+AMOUNT_TOO_LARGE = "amount_too_large"
+
 
 def is_complete() -> Column:
     """Whether a feed row has every value that a fact needs."""
@@ -49,9 +54,24 @@ def with_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def enrich(
     transactions: DataFrame, products: DataFrame, customers: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The transactions as wide fact rows, led by the transaction columns named in ``keep``."""
+    """The transactions as wide fact rows, led by the transaction columns named in ``keep``.
+
+    An amount that is too large to store is null here. Loads set such rows aside.
+    """
     sales = with_customers(with_products(transactions, products), customers)
-    return sales.select(*keep, *FACT.names)
+    return sales.withColumn("total_sale", as_stored(total_sale())).select(*keep, *FACT.names)
+
+
+def with_reason(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """All transactions with their product's columns, and the ``reason`` not to load one or null."""
+    known = products.select(*PRODUCT.names, F.lit(True).alias("is_known"))
+    reason = (
+        F.when(F.col("is_known").isNull(), UNKNOWN_PRODUCT)
+        .when(~is_usable(), INCOMPLETE_PRODUCT)
+        .when(~is_storable(), AMOUNT_TOO_LARGE)
+    )
+    joined = transactions.join(known, "product_id", "left")
+    return joined.withColumn("reason", reason).drop("is_known")
 
 
 def unmatched(feed: DataFrame, products: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -62,14 +82,7 @@ def unmatched(feed: DataFrame, products: DataFrame, key: Sequence[str] = LINE_KE
         rows = first_arrivals(absent_from(feed, usable, ["product_id"]), key)
     else:
         rows = absent_from(first_arrivals(feed, key), usable, ["product_id"])
-    incomplete = products.where(~is_usable()).select(
-        "product_id", F.lit("incomplete_product").alias("reason")
-    )
-    return (
-        rows.join(incomplete, "product_id", "left")
-        .fillna({"reason": "unknown_product"})
-        .select(*UNMATCHED.names)
-    )
+    return with_reason(rows, products).select(*UNMATCHED.names)
 
 
 def _all_present(names: Sequence[str]) -> Column:

@@ -74,6 +74,7 @@ FACT = columns(
 )
 
 FEED = joined(columns(arrival_no=LONG, received_at=INSTANT), TRANSACTION)
+ADMITTED = StructType([field for field in FEED if field.name != "time_id"])
 CUSTOMER_UPDATE = joined(columns(update_no=LONG, received_at=INSTANT), CUSTOMER)
 PRODUCT_UPDATE = joined(columns(update_no=LONG, received_at=INSTANT), PRODUCT)
 
@@ -92,3 +93,15 @@ UNMATCHED = columns(
     customer_id=LONG,
     reason=TEXT,
 )
+
+# A sale whose amount does not fit the fact table.
+OVERSIZED = columns(
+    order_id=LONG,
+    product_id=LONG,
+    order_date=DATE,
+    quantity=INT,
+    customer_id=LONG,
+    product_price=PRICE,
+    amount=REVENUE,
+    reason=TEXT,
+)

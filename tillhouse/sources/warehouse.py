@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.functions.money import is_storable, total_sale
+from tillhouse.operators.enrich import AMOUNT_TOO_LARGE
 from tillhouse.schemas import LINE_KEY, ORDER_KEY
 from tillhouse.session import split_skewed_joins, work_folder
 from tillhouse.sources.csv_input import CUSTOMERS, PRODUCTS, TRANSACTIONS, Layout
@@ -40,6 +43,7 @@ class Warehouse:
         origin = ("file_name", "line_no", "line", "source_table")
         self.rejected_lines = self.table("quarantine/csv_lines", schemas.REJECTED_LINE, *origin)
         self.rejected_feed = self.table("quarantine/feed", schemas.FEED, "arrival_no")
+        self.oversized = self.table("quarantine/oversized_sales", schemas.OVERSIZED, *key)
         self.rejected_customers = self.table(
             "quarantine/customers", schemas.CUSTOMER_UPDATE, "update_no"
         )
@@ -65,6 +69,14 @@ class Warehouse:
         """The stored facts, as the input of any report or analysis."""
         return self.facts.read_with_year()
 
+    def storable(self, sales: DataFrame) -> DataFrame:
+        """Quarantine the sales whose amount a fact cannot hold, and return the others."""
+        oversized = sales.where(~is_storable())
+        if not oversized.isEmpty():
+            described = {"amount": total_sale(), "reason": F.lit(AMOUNT_TOO_LARGE)}
+            self.oversized.insert_absent(oversized.withColumns(described))
+        return sales.where(is_storable())
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table in place of any earlier one, and return it as stored."""
         table = self.table(name, rows.schema)
@@ -87,6 +99,7 @@ class DatabaseWarehouse(Warehouse):
         key: Sequence[str] = LINE_KEY,
     ):
         super().__init__(spark, folder, key)
+        self.database = database
         table = partial(JdbcTable, spark, database)
         self.customers = table("customers", schemas.CUSTOMER, ["customer_id"])
         self.products = table("products", schemas.PRODUCT, ["product_id"])
