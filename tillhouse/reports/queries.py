@@ -1,7 +1,9 @@
 """The standard reports, straight from the feed and product master of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_type, half_year, season
 from tillhouse.reports import standard
 from tillhouse.reports.catalog import LISTED_ROWS, run_report
 from tillhouse.reports.standard import REPORT_YEAR
@@ -13,29 +15,32 @@ def top_products_by_day_type(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Product revenue in each month of a year, weekdays apart from weekends."""
-    return standard.products_by_day_type(Dataset(spark, data_dir).sales(), year)
+    periods = F.month("order_date"), day_type("order_date")
+    sales = Dataset(spark, data_dir).sales_by(*periods, year=year)
+    return standard.products_by_day_type(sales, year)
 
 
 def store_quarterly_growth(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Each store's revenue growth from quarter to quarter within a year."""
-    return standard.quarterly_growth(Dataset(spark, data_dir).sales(), year)
+    sales = Dataset(spark, data_dir).sales_by(F.quarter("order_date"), year=year)
+    return standard.quarterly_growth(sales, year)
 
 
 def supplier_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each supplier's products earned in each store."""
-    return standard.supplier_sales(Dataset(spark, data_dir).sales())
+    return standard.supplier_sales(Dataset(spark, data_dir).sales_by())
 
 
 def seasonal_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product revenue by season."""
-    return standard.seasonal_sales(Dataset(spark, data_dir).sales())
+    return standard.seasonal_sales(Dataset(spark, data_dir).sales_by(season("order_date")))
 
 
 def monthly_revenue_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in revenue from month to month for each store and supplier."""
-    return standard.monthly_volatility(Dataset(spark, data_dir).sales())
+    return standard.monthly_volatility(Dataset(spark, data_dir).sales_by(F.month("order_date")))
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +51,22 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue with subtotals down store, supplier, product and year."""
-    return standard.revenue_rollup(Dataset(spark, data_dir).sales())
+    return standard.revenue_rollup(Dataset(spark, data_dir).sales_by(F.year("order_date")))
 
 
 def half_year_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue and units in the two halves of the year."""
-    return standard.half_year_sales(Dataset(spark, data_dir).sales())
+    return standard.half_year_sales(Dataset(spark, data_dir).sales_by(half_year("order_date")))
 
 
 def daily_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily revenue, flagged where it is above twice the average."""
-    return standard.revenue_spikes(Dataset(spark, data_dir).sales())
+    return standard.revenue_spikes(Dataset(spark, data_dir).sales_by(F.col("order_date")))
 
 
 def store_quarterly_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue per store, published as the view ``store_quarterly_sales``."""
-    return standard.quarterly_sales_view(Dataset(spark, data_dir).sales())
+    return standard.quarterly_sales_view(Dataset(spark, data_dir).sales_by(F.quarter("order_date")))
 
 
 def named_report_run(

@@ -1,10 +1,12 @@
 """The inputs in a data folder: tables stored as ``<name>.parquet``, and folders of CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.operators.enrich import first_arrivals, with_products
+from tillhouse.operators.periods import in_year
 from tillhouse.session import split_skewed_joins
 from tillhouse.sources.csv_input import Layout, read_lines
 from tillhouse.sources.files import Files
@@ -54,5 +56,19 @@ class Dataset:
         """The feed's facts, without the customer's name and gender, which few analyses need."""
         return with_products(first_arrivals(self.feed()), self.products())
 
+    def sales_by(self, *periods: Column, year: int | None = None) -> DataFrame:
+        """The sales summed per product and period, for reports that need no finer detail.
+
+        Only these sums meet the product master and its long names. ``order_date`` is the earliest
+        day of each, from which its periods can be derived again.
+        """
+        transactions = first_arrivals(self.feed())
+        chosen = transactions if year is None else in_year(transactions, year)
+        summed = chosen.groupBy("product_id", *periods).agg(
+            F.min("order_date").alias("first_date"), F.sum("quantity").alias("quantity")
+        )
+        units = summed.select("product_id", F.col("first_date").alias("order_date"), "quantity")
+        return with_products(units, self.products())
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
