@@ -7,8 +7,11 @@ shared one.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, estimates, products, stores
+from tillhouse.functions.money import as_stored, total_sale
+from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.enrich import with_customers
 from tillhouse.reports.standard import REPORT_YEAR
+from tillhouse.schemas import LINE_KEY
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,6 +69,14 @@ def store_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.year_over_year(Dataset(spark, data_dir).sales())
 
 
+def store_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's yearly change in revenue, split into new, lost, volume and price effects."""
+    data = Dataset(spark, data_dir)
+    stored = data.stored_facts()
+    new = absent_from(data.sales(), stored, LINE_KEY)
+    return stores.revenue_bridge(stored.unionByName(new, allowMissingColumns=True))
+
+
 def supplier_share_of_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers of each store and year, ranked by their share of its revenue."""
     return stores.supplier_shares(Dataset(spark, data_dir).sales())
@@ -152,7 +163,8 @@ def order_sample(
     fraction: float = estimates.SAMPLE_FRACTION,
 ) -> DataFrame:
     """Store a repeatable sample of orders, each with all of its lines."""
+    amount = as_stored(total_sale()).alias("total_sale")
     sample = estimates.sample_orders(Dataset(spark, data_dir).sales(), fraction).select(
-        "order_id", "product_id", "order_date", "quantity", "store_id", "total_sale"
+        "order_id", "product_id", "order_date", "quantity", "store_id", amount
     )
     return Warehouse(spark, output_dir).publish("order_sample", sample)

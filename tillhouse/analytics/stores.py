@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_type
-from tillhouse.functions.money import growth_rate, or_zero, revenue
+from tillhouse.functions.money import growth_rate, or_zero, revenue, rounded_quotient
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import with_sums_before
 from tillhouse.operators.periods import previous_period
@@ -125,3 +125,42 @@ def cube(facts: DataFrame) -> DataFrame:
         )
         .select("left_out", *dimensions, "revenue", "units", "order_count")
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each store's revenue differs from that of the year before, if it sold in both.
+
+    ``new_effect`` is the revenue of products that sold only in the later year, and ``lost_effect``
+    takes off that of products that sold only in the earlier. ``volume_effect`` values the others'
+    change in units at their earlier average price, and ``price_effect`` is what remains.
+    """
+    yearly = (
+        sales.where(F.col("order_date").isNotNull())
+        .groupBy("store_id", "product_id", F.year("order_date").alias("year"))
+        .agg(F.sum("quantity").alias("units"), revenue().alias("amount"))
+    )
+    # Each year's totals stand once in their own year and once in the next, which spares a join.
+    sides = [
+        F.max(F.when(F.col("age") == age, F.col(name))).alias(prefix + name)
+        for age, prefix in enumerate(["", "old_"])
+        for name in ("units", "amount")
+    ]
+    units, old_units = F.col("units"), F.col("old_units")
+    amount, old_amount = F.col("amount"), F.col("old_amount")
+    remainder = F.expr("revenue - previous_revenue - new_effect - lost_effect - volume_effect")
+    volume = rounded_quotient((units - old_units) * old_amount, old_units)
+    return (
+        yearly.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy("store_id", "product_id", (F.col("year") + F.col("age")).alias("year"))
+        .agg(*sides)
+        .groupBy("store_id", "year")
+        .agg(
+            revenue(old_amount).alias("previous_revenue"),
+            revenue(amount).alias("revenue"),
+            or_zero(revenue(F.when(old_amount.isNull(), amount))).alias("new_effect"),
+            or_zero(revenue(F.when(amount.isNull(), -old_amount))).alias("lost_effect"),
+            or_zero(revenue(F.when(old_units > 0, volume))).alias("volume_effect"),
+        )
+        .dropna(subset=["previous_revenue", "revenue"])
+        .withColumn("price_effect", remainder.cast(REVENUE))
+    )
