@@ -1,6 +1,7 @@
 """Streaming jobs across segment boundaries, failures and restarts."""
 
 import os
+import random
 from datetime import timedelta
 from functools import partial
 from itertools import count, pairwise
@@ -22,8 +23,9 @@ from tests.support import (
 )
 from tillhouse.schemas import CUSTOMER, FEED, PRODUCT, PRODUCT_UPDATE
 from tillhouse.session import run_together
+from tillhouse.sources import history
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.segments import Landing, csv_stream, replay
+from tillhouse.sources.segments import Landing, Replay, csv_stream, play
 from tillhouse.sql import statement
 from tillhouse.streaming import queries
 from tillhouse.streaming.alerts import SpikeAlerts
@@ -98,7 +100,7 @@ def test_crash_between_writing_and_committing(spark, odd_dir, folder, monkeypatc
         if batch == 1:
             raise OSError("the process died")
 
-    monkeypatch.setattr(queries, "replay", partial(replay, min_segments=4))
+    monkeypatch.setattr(queries, "Replay", partial(Replay, min_segments=4))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
         patch.setattr(job, "process", crash_after_second_segment)
         query(spark, odd_dir, folder)
@@ -112,12 +114,11 @@ def test_uneven_segments_give_the_same_results(spark, odd_dir, feed, warehouse):
     rows = sorted(rows_of(data.feed()), key=lambda row: row[0])
     for start, end in pairwise([0, 1, 1, 700, 703, 1900, len(rows) - 1, len(rows)]):
         feed.drop(*rows[start:end])
-    slack = feed.landing.clock_slack()
     jobs = {
         "stream_warehouse_load": FactLoad(warehouse, data.products, data.customers),
         "stream_affinity_counts": AffinityCounts(spark, warehouse.path("pairs"), data.products),
-        "stream_order_assembly": OrderAssembly(spark, warehouse.path("orders"), slack),
-        "stream_spike_alerts": SpikeAlerts(spark, warehouse.path("spikes"), data.products, slack),
+        "stream_order_assembly": OrderAssembly(spark, warehouse.path("orders")),
+        "stream_spike_alerts": SpikeAlerts(spark, warehouse.path("spikes"), data.products),
     }
 
     def check(name, job):
@@ -130,11 +131,11 @@ def test_uneven_segments_give_the_same_results(spark, odd_dir, feed, warehouse):
 
 def test_replay_delivers_every_row_in_order_and_in_several_segments(spark, odd_dir, folder):
     archive, segments = Dataset(spark, odd_dir).feed(), []
-    stream = replay(archive, "arrival_no", f"{folder}/landing", min_segments=5).stream()
-    writer = stream.writeStream.foreachBatch(
+    replay = Replay(archive, "arrival_no", f"{folder}/replay", min_segments=5)
+    writer = replay.stream().writeStream.foreachBatch(
         lambda rows, _: segments.append(rows_of(rows, "arrival_no"))
     )
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/state").awaitTermination()
+    play(writer.start(checkpointLocation=f"{folder}/state"), [replay])
     assert len(segments) == 5
     assert [row for segment in segments for row in segment] == rows_of(archive, "arrival_no")
 
@@ -193,6 +194,7 @@ def test_real_csv_files_are_accounted_for_as_they_land(spark, warehouse, tmp_pat
 
     counts = [row[1:] for row in rows_of(FileIngest(warehouse).result())]
     assert counts == [(14, 0, 13, 1), (3, 1, 1, 1), (0, 0, 0, 0)]
+    assert rows_of(warehouse.rejected_lines.read(), "line_id") == [(18,)]
 
 
 def test_late_sales_are_set_aside_after_exactly_a_week(spark, feed, products, folder):
@@ -296,3 +298,91 @@ def test_held_sale_expires_after_exactly_thirty_days(spark, feed, deliveries, pr
     assert rows_of(job.matched.read()) == [(1, 7, "ready", 0, 2), (1, 8, "released", month * 60, 2)]
     assert rows_of(job.expired.read()) == [(1, 9, "expired", None, None)]
     assert job.open.latest().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_order_assembly,
+        queries.stream_spike_alerts,
+        queries.stream_master_refresh,
+        queries.stream_pending_product_match,
+    ],
+)
+def test_clock_that_jumps_about_changes_no_result(spark, tmp_path, monkeypatch, query):
+    rng = random.Random(4)
+
+    def any_time():
+        return rng.randrange(16) * 5 * MINUTES_PER_DAY + rng.randrange(6) * 20
+
+    feed = [
+        feed_row(n, rng.randrange(50), rng.randrange(9), rng.choice([1, 1, 9]), minutes=any_time())
+        for n in range(700)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        transaction_feed=feed,
+        product_master=[product_row(id_) for id_ in range(5)],
+        product_updates=[delivery(n, rng.randrange(9), f"{n}.00", any_time()) for n in range(32)],
+    )
+    monkeypatch.setattr(queries, "Replay", partial(Replay, min_segments=4))
+    result = query(spark, data_dir, str(tmp_path / "output"))
+    assert list(tmp_path.glob("output/streams/*/withdrawn/batch=*"))
+    assert_matches_sql(result, data_dir, statement("streaming", query.__name__))
+
+
+def test_sale_counts_once_when_the_master_gains_its_product(spark, feed, warehouse):
+    products = warehouse.products.read
+    load, totals, pairs = jobs = [
+        FactLoad(warehouse, products, warehouse.customers.read),
+        QuarterTotals(spark, warehouse.path("totals"), products),
+        AffinityCounts(spark, warehouse.path("pairs"), products),
+    ]
+    segments = [[feed_row(1, 1, 1), feed_row(2, 1, 2, 3)], [feed_row(3, 1, 2, 7)], []]
+    for known, segment in enumerate(segments, 2):
+        warehouse.products.replace(frame(spark, map(product_row, range(known)), PRODUCT))
+        feed.drop(*segment)
+        run_together(spark, *(partial(job.catch_up, feed.stream()) for job in jobs))
+
+    assert rows_of(load.result(), "product_id", "quantity") == [(1, 1), (2, 3)]
+    assert warehouse.unmatched.read().isEmpty()
+    assert rows_of(totals.result(), "units") == [(4,)]
+    assert rows_of(pairs.result()) == [(1, 2, 1, 2)]
+
+
+def test_held_sales_are_written_once(spark, feed, deliveries, products, tmp_path):
+    job = MasterRefresh(spark, str(tmp_path / "job"), products)
+    deliveries.drop(delivery(1, 1, "11.00", minutes=0))
+    for first in (100, 200, 300):
+        feed.drop(*(feed_row(n, n, 1, minutes=n) for n in range(first, first + 100)))
+    job.catch_up(feed_with_deliveries(feed.stream(), deliveries.stream()))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/**/*.parquet"))
+    assert 300 < written < 310
+
+
+def test_segment_reads_no_more_as_the_history_grows(spark, feed, products, warehouse, monkeypatch):
+    segments, orders = 34, 50
+    for segment in range(segments):
+        ids = [*range(segment * orders, (segment + 1) * orders)]
+        # Resends of the very first order and of one ten segments back, and a stray id.
+        ids += [0, max(0, (segment - 10) * orders), 10**15]
+        feed.drop(*(feed_row(100 * segment + n, id_, 1) for n, id_ in enumerate(ids)))
+    around, read = history.History.around, {}
+
+    def recorded(log, incoming, before):
+        found = around(log, incoming, before)
+        if log.path.endswith("admitted"):
+            files = [url.removeprefix("file://") for url in found.inputFiles() if log.path in url]
+            read[before] = len(files), sum(pq.read_metadata(file).num_rows for file in files)
+        return found
+
+    monkeypatch.setattr(history, "ROWS_PER_FILE", 2 * orders)
+    monkeypatch.setattr(history.History, "around", recorded)
+    job = FactLoad(warehouse, products, warehouse.customers.read)
+    job.catch_up(feed.stream())
+
+    assert job.result().count() == segments * orders + 1
+    assert len(read) == segments
+    # At most eight unmerged segments, and one file for each of the three old orders.
+    assert max(files for files, _ in read.values()) <= 8 + 3
+    assert max(rows for _, rows in read.values()) <= 8 * orders + 3 * history.ROWS_PER_FILE

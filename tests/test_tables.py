@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import fact_row, frame, rows_of
 from tillhouse.schemas import FACT, LONG, columns
 from tillhouse.sources.batch_log import BatchLog, RunningTotals
+from tillhouse.sources.csv_output import widen_numbers
 from tillhouse.sources.files import Files
 
 NUMBERS = columns(id=LONG, value=LONG)
@@ -125,3 +126,11 @@ def test_running_totals_count_each_batch_once(spark, tmp_path, merge_every):
     for batch in [4, 5]:
         totals.add(batch, frame(spark, [(1, 1)], NUMBERS))
     assert rows_of(totals.read()) == [(1, 6)]
+
+
+def test_export_files_sort_by_partition_beyond_five_digits(spark, tmp_path):
+    numbers = [0, 20_000, 99_999, 100_000, 999_999, 1_000_000]
+    for number in numbers:
+        (tmp_path / f"part-{number:05d}-job-c000.csv").write_text(str(number))
+    widen_numbers(Files(spark, str(tmp_path)), str(tmp_path))
+    assert [int(file.read_text()) for file in sorted(tmp_path.iterdir())] == numbers

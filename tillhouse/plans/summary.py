@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, revenue
 from tillhouse.operators.dedup import absent_from
-from tillhouse.schemas import DATE, INT, LINE_KEY, LONG, REVENUE, SALE, columns
+from tillhouse.schemas import INT, LINE_KEY, LONG, REVENUE, columns
+from tillhouse.session import materialize
 from tillhouse.sources.batch_log import BatchLog
+from tillhouse.sources.history import History
 
-COUNTED = columns(order_id=LONG, product_id=LONG, store_id=LONG, order_date=DATE, total_sale=SALE)
+COUNTED = columns(order_id=LONG, product_id=LONG)
 SUMMARY = columns(
     store_id=LONG,
     year=INT,
@@ -29,7 +31,7 @@ class QuarterlySummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._counted = BatchLog(spark, f"{folder}/counted", COUNTED)
+        self._counted = History(spark, f"{folder}/counted", COUNTED, LINE_KEY)
         self._summary = BatchLog(spark, f"{folder}/summary", SUMMARY)
 
     def read(self) -> DataFrame:
@@ -38,7 +40,9 @@ class QuarterlySummary:
     def refresh(self, facts: DataFrame) -> None:
         """Add those of ``facts`` that no earlier refresh has counted."""
         number = self._summary.next_batch()
-        new = self._counted.write(number, absent_from(facts, self._counted.read(number), LINE_KEY))
+        facts = materialize(facts.select(*LINE_KEY, "store_id", "order_date", "total_sale"))
+        new = absent_from(facts, self._counted.around(facts, before=number), LINE_KEY)
+        self._counted.write(number, new)
         keys = ["store_id", "year", "quarter"]
         added = new.select(
             "store_id",

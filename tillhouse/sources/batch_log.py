@@ -5,12 +5,14 @@ Batch ``n`` reads only what batches before ``n`` wrote, and replaces whatever an
 at-least-once delivery of ``foreachBatch`` into exactly-once results.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import LONG, columns, joined
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Table, no_rows
 
@@ -48,20 +50,56 @@ class BatchLog:
         """The rows of all batches, for a table to which each batch adds."""
         return self.read_batches(self.batches(before))
 
+    def last_batch(self, before: int | None = None) -> int:
+        """The number of the last stored batch, or -1. Given ``before``, no folder is listed."""
+        if before is None:
+            return self.next_batch() - 1
+        files = Files(self.spark, self.path)
+        return next((n for n in reversed(range(before)) if files.exists(self._folder(n))), -1)
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a table that each batch states anew."""
-        return self.read_batches(self.batches(before)[-1:])
+        last = self.last_batch(before)
+        return self.read_batches([last] if last >= 0 else [])
 
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
-        folders = [self._folder(batch) for batch in batches]
-        if not folders:
+        return self._scan([self._folder(batch) for batch in batches])
+
+    def read_numbered(self) -> DataFrame:
+        """The rows of all batches, each with the number of its ``batch``."""
+        schema = joined(self.schema, columns(batch=LONG))
+        if not self.batches():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
 
+class Mark:
+    """A number that each batch hands on to the next, such as how far a clock has come."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._log = BatchLog(spark, path, columns(value=LONG))
+        self._last_written: tuple[int, int] | None = None
+
+    def before(self, batch: int) -> int | None:
+        if self._last_written and self._last_written[0] == batch - 1:
+            return self._last_written[1]
+        row = self._log.latest(batch).first()
+        return row.value if row else None
+
+    def write(self, batch: int, value: int) -> None:
+        row = self._log.spark.range(1, numPartitions=1).select(F.lit(value).alias("value"))
+        self._log.write(batch, row)
+        self._last_written = batch, value
+
+
 class RunningTotals:
     """Stored totals to which each batch adds its own.
 
@@ -103,5 +141,5 @@ class RunningTotals:
         return totals
 
     def _unmerged_batches(self, before: int | None = None) -> list[int]:
-        merged_up_to = max(self._totals.batches(before), default=-1)
-        return [batch for batch in self._increments.batches(before) if batch > merged_up_to]
+        end = self._increments.next_batch() if before is None else before
+        return list(range(self._totals.last_batch(before) + 1, end))

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.files import Files
 from tillhouse.sources.swap import Swap
 
 # RFC 4180 quoting, with padding kept. Null is an empty field, and empty text is a pair of quotes.
@@ -21,13 +22,21 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Export to a folder in place of any earlier export, and return the export as read back.
 
-    Each file has a header. The names sort in the order of the partitions, up to 100,000 of them.
+    Each file has a header. The names sort in the order of the partitions.
     """
     with Swap(rows.sparkSession, path).whole() as staged:
         rows.write.options(**_DIALECT).csv(staged)
+        widen_numbers(Files(rows.sparkSession, staged), staged)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def widen_numbers(files: Files, folder: str) -> None:
+    """Rename the files whose number has outgrown Spark's five digits, so that they sort last."""
+    for name in files.matching(folder, "part-" + "[0-9]" * 6 + "*"):
+        _, number, rest = name.split("-", 2)
+        files.move(f"{folder}/{name}", f"{folder}/part-x{int(number):010d}-{rest}")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export of :func:`write_csv`."""
     # The reader turns empty text into null as well, unless null is given a marker of its own.

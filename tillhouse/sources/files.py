@@ -1,6 +1,7 @@
 """Folder operations on whichever file system a path names. Nothing here deletes."""
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -31,9 +33,11 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def set_modified(self, path: str, seconds: int) -> None:
-        """Set a file's modification time, and fail on a file system that ignores the request."""
-        file = self._path(path)
-        self._system.setTimes(file, seconds * 1000, -1)
-        if self._system.getFileStatus(file).getModificationTime() != seconds * 1000:
-            raise OSError(f"cannot set the modification time of {path}")
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a glob pattern."""
+        found = self._system.listStatus(self._path(folder), self._glob_filter(pattern))
+        return [entry.getPath().getName() for entry in found]
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())

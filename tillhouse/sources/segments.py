@@ -1,13 +1,13 @@
 """Landing folders read as streams of bounded segments, and archives replayed through them."""
 
 import math
-import time
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import task_slots
@@ -21,31 +21,76 @@ ROWS_PER_FILE = 4_000_000
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files land. They are read oldest first, a few at a time."""
+    """A folder in which Parquet files land. They are read oldest first, a few or all at a time."""
 
     spark: SparkSession
     folder: str
     schema: StructType
-    files_per_segment: int
+    files_per_segment: int | None
 
     def stream(self) -> DataFrame:
         return _reader(self.spark, self.files_per_segment).schema(self.schema).parquet(self.folder)
 
-    def clock_slack(self) -> timedelta:
-        """The most by which a landed row's ``received_at`` lags behind that of an earlier file."""
-        stamp = F.unix_micros("received_at")
-        # One row per file, which is no more than the listing that Spark holds for any scan.
-        files = (
-            self.spark.read.schema(self.schema)
-            .parquet(self.folder, recursiveFileLookup=True)
-            .groupBy("_metadata.file_modification_time")
-            .agg(F.min(stamp), F.max(stamp))
-            .collect()
-        )
-        clock, lag = -math.inf, 0
-        for _, earliest, latest in sorted(files):
-            clock, lag = max(clock, latest), max(lag, clock - earliest)
-        return timedelta(microseconds=lag)
+
+class Replay:
+    """An archived table, cut into segments that a stream is to read in ``order``.
+
+    This is how a streaming job is backfilled. A segment has a file for each task slot, and files
+    are of bounded size, so a larger table makes more segments rather than larger ones. Each segment
+    lands only when the one before it is done, so the order owes nothing to the times of files. A
+    folder that has been cut already is left alone, so that an interrupted backfill can resume.
+    """
+
+    def __init__(self, rows: DataFrame, order: str, folder: str, min_segments: int = MIN_SEGMENTS):
+        spark = rows.sparkSession
+        self._landing = Landing(spark, f"{folder}/landed", rows.schema, None)
+        self._waiting = f"{folder}/waiting"
+        self._files = Files(spark, folder)
+        if not self._files.exists(self._waiting):
+            ranges = rows.repartitionByRange(_file_count(rows.count(), spark, min_segments), order)
+            segment = F.format_string("%010d", F.floor(F.spark_partition_id() / task_slots(spark)))
+            with Swap(spark, self._waiting).whole() as staged:
+                ranges.withColumn("segment", segment).write.partitionBy("segment").parquet(staged)
+        self._files.make_folder(self._landing.folder)
+
+    def stream(self) -> DataFrame:
+        return self._landing.stream()
+
+    def waiting_segments(self) -> list[str]:
+        return self._files.names(self._waiting)
+
+    def land(self, segment: str) -> None:
+        self._files.move(f"{self._waiting}/{segment}", f"{self._landing.folder}/{segment}")
+
+
+def play(query: StreamingQuery, replays: Sequence[Replay]) -> None:
+    """Feed a running query the segments that it has not had yet, one at a time, and stop it."""
+
+    def wait() -> None:
+        # The first wait can end on a look at the folder that began before the segment landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    try:
+        wait()
+        for segments in zip_longest(*(replay.waiting_segments() for replay in replays)):
+            for replay, segment in zip(replays, segments, strict=True):
+                if segment:
+                    replay.land(segment)
+            wait()
+    finally:
+        query.stop()
+
+
+def land_in_any_order(rows: DataFrame, folder: str, min_segments: int = MIN_SEGMENTS) -> Landing:
+    """Land an archive without a shuffle, for a job to which the order of segments is nothing."""
+    spark = rows.sparkSession
+    if not Files(spark, folder).exists(folder):
+        count = rows.count()
+        rows_per_file = math.ceil(count / _file_count(count, spark, min_segments))
+        with Swap(spark, folder).whole() as staged:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged)
+    return Landing(spark, folder, rows.schema, task_slots(spark))
 
 
 def csv_stream(spark: SparkSession, folder: str, files_per_segment: int) -> DataFrame:
@@ -53,38 +98,15 @@ def csv_stream(spark: SparkSession, folder: str, files_per_segment: int) -> Data
     return with_origin(_reader(spark, files_per_segment).text(folder, lineSep="\n"))
 
 
-def replay(rows: DataFrame, order: str, folder: str, min_segments: int = MIN_SEGMENTS) -> Landing:
-    """Land an archived table, unchanged, so that a stream reads it in ``order``.
+def _file_count(rows: int, spark: SparkSession, min_segments: int) -> int:
+    return max(min_segments * task_slots(spark), math.ceil(rows / ROWS_PER_FILE))
 
-    This is how a streaming job is backfilled. A segment has a file for each task slot, and files
-    are of bounded size, so a larger table makes more segments rather than larger ones. A folder
-    that has been landed already is left alone, so that an interrupted backfill can resume.
-    """
-    spark = rows.sparkSession
-    landing = Landing(spark, folder, rows.schema, task_slots(spark))
-    files = Files(spark, folder)
-    if files.exists(folder):
-        return landing
-    count = max(min_segments * landing.files_per_segment, math.ceil(rows.count() / ROWS_PER_FILE))
-    with Swap(spark, folder).whole() as staged:
-        rows.repartitionByRange(count, order).write.parquet(staged)
-        # A file stream goes by modification time, and tasks finish in any order.
-        names = sorted(files.names(staged), key=_partition_number)
-        start = int(time.time()) - len(names)
-        for position, name in enumerate(names):
-            files.set_modified(f"{staged}/{name}", start + position)
-    return landing
-
-
-def _reader(spark: SparkSession, files_per_segment: int) -> DataStreamReader:
-    return spark.readStream.options(
-        maxFilesPerTrigger=files_per_segment,
+
+def _reader(spark: SparkSession, files_per_segment: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(
         # By default, a file stamped over a week before the newest one is silently skipped.
         maxFileAge="36500d",
         # Subfolders are not partitions, which also lets a job move on to another landing folder.
         recursiveFileLookup=True,
     )
-
-
-def _partition_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    return reader.option("maxFilesPerTrigger", files_per_segment) if files_per_segment else reader

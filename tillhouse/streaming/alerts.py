@@ -2,17 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import above_average, revenue
-from tillhouse.operators.enrich import with_products
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports.standard import SPIKE_FACTOR
 from tillhouse.schemas import DATE, DOUBLE, LONG, REVENUE, columns
-from tillhouse.session import materialize
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.streaming.job import ClockedJob, Master, micros
+from tillhouse.sources.tables import no_rows
+from tillhouse.streaming.job import HoldingJob, Tick, micros, stamps
+from tillhouse.streaming.waiting import Master, WaitingRoom
 
 MIN_EARLIER_DAYS = 7
 
@@ -27,9 +29,11 @@ ALERT = columns(
 )
 
 
-class SpikeAlerts(ClockedJob):
+class SpikeAlerts(HoldingJob):
     """Checks each UTC day of intake once it is over, against the product's earlier selling days."""
 
+    open_schema = INTAKE
+
     def __init__(
         self,
         spark: SparkSession,
@@ -39,33 +43,46 @@ class SpikeAlerts(ClockedJob):
         factor: float = SPIKE_FACTOR,
         min_earlier_days: int = MIN_EARLIER_DAYS,
     ):
-        super().__init__(spark, folder, INTAKE, clock_slack)
+        super().__init__(spark, folder, columns(product_id=LONG, received_date=DATE), clock_slack)
         self.products = products
         self.factor = factor
         self.min_earlier_days = min_earlier_days
         self.alerts = self.table("alerts", ALERT)
+        self.waiting = WaitingRoom(self)
+        self._added = self.history("added", INTAKE, "product_id", "received_date")
 
-    def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
-        sales = with_products(new, self.products()).select(
-            "product_id",
-            utc_date("received_at").alias("received_date"),
-            F.col("total_sale").alias("revenue"),
-            F.lit(1).alias("days"),
-        )
-        intake = materialize(
-            held.unionByName(sales)
-            .groupBy("product_id", "received_date")
-            .agg(revenue("revenue").alias("revenue"), F.max("days").alias("days"))
+    def intake(self, segment: DataFrame, batch: int) -> tuple[DataFrame, int, int]:
+        """What the segment adds to each product's days. It is kept, in case one is reopened."""
+        sales = self.waiting.sales(self.admit(segment, batch), self.products(), batch)
+        added = sales.groupBy("product_id", utc_date("received_at").alias("received_date")).agg(
+            revenue().alias("revenue"), F.lit(1).alias("days")
         )
-        is_over = F.unix_date("received_date") < horizon // micros(timedelta(days=1))
-        open_date = F.when(~is_over, F.col("received_date")).alias("received_date")
-        still_held = intake.groupBy("product_id", open_date).agg(
-            revenue("revenue").alias("revenue"), F.sum("days").alias("days")
+        stored, clock = run_together(
+            self.spark, lambda: self._added.write(batch, added), lambda: stamps(sales)
         )
-        return {self.alerts: self._spikes(intake).where(is_over), self.open: still_held}
+        return stored, *clock
+
+    def nothing_new(self) -> DataFrame:
+        return no_rows(self.spark, INTAKE)
+
+    def settle(self, held: DataFrame, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        intake = materialize(_by_day(held.unionByName(new)))
+        is_over = _is_over(tick.after)
+        still_held = intake.withColumn("received_date", F.when(~is_over, F.col("received_date")))
+        return {self.alerts: self._spikes(intake).where(is_over), self.open: _by_day(still_held)}
+
+    def reopened(self, new: DataFrame, tick: Tick) -> DataFrame:
+        """A product's closed days from its earliest late one on, taken back out of its total."""
+        was_over = _is_over(tick.before)
+        late = new.where(was_over)
+        firsts = lookup(late.groupBy("product_id").agg(F.min("received_date").alias("first_late")))
+        earlier = self._added.around(late, tick.batch).join(firsts, "product_id")
+        days = _by_day(earlier.where(was_over & (F.col("received_date") >= F.col("first_late"))))
+        taken_back = days.select("product_id", F.lit(None), -F.col("revenue"), -F.col("days"))
+        return days.union(taken_back)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.standing(self.alerts)
 
     def _spikes(self, intake: DataFrame) -> DataFrame:
         earlier = (
@@ -82,3 +99,14 @@ class SpikeAlerts(ClockedJob):
             .withColumnRenamed("revenue", "daily_revenue")
             .withColumn("earlier_average", total.cast("double") / days)
         )
+
+
+def _is_over(horizon: int) -> Column:
+    return F.unix_date("received_date") < horizon // micros(timedelta(days=1))
+
+
+def _by_day(intake: DataFrame) -> DataFrame:
+    days = F.when(F.col("received_date").isNull(), F.sum("days")).otherwise(1)
+    return intake.groupBy("product_id", "received_date").agg(
+        revenue("revenue").alias("revenue"), days.alias("days")
+    )

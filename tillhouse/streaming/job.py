@@ -6,27 +6,25 @@ work on each segment with the same batch operators as the rest of the warehouse.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.dedup import absent_from, possible_matches
+from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.enrich import first_arrivals
-from tillhouse.schemas import FEED, LINE_KEY
-from tillhouse.session import run_together, split_skewed_joins
-from tillhouse.sources.batch_log import BatchLog
+from tillhouse.operators.lookup import lookup
+from tillhouse.schemas import ADMITTED, LINE_KEY
+from tillhouse.session import materialize, run_together, split_skewed_joins
+from tillhouse.sources.batch_log import BatchLog, Mark
+from tillhouse.sources.history import History
 from tillhouse.sources.tables import no_rows
 
-# Reads a master table. It is called for each segment, so a running job sees changes to the master.
-Master = Callable[[], DataFrame]
-
-ADMITTED = StructType([field for field in FEED if field.name != "time_id"])
-
 # Horizons, in microseconds since 1970, that lie before and after every timestamp.
 START_OF_TIME = -(2**62)
 END_OF_TIME = 2**62
@@ -60,7 +58,7 @@ class SegmentJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self.process).start()
+        return writer.foreachBatch(self._read_once).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived so far, segment by segment, and stop."""
@@ -72,65 +70,140 @@ class SegmentJob(ABC):
     def table(self, name: str, schema: StructType) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
+    def history(self, name: str, schema: StructType, *key: str) -> History:
+        return History(self.spark, f"{self.folder}/{name}", schema, key)
+
+    def _read_once(self, segment: DataFrame, batch: int) -> None:
+        segment.persist()
+        try:
+            self.process(segment, batch)
+        finally:
+            segment.unpersist()
+
 
 class FeedJob(SegmentJob):
-    """A job on the transaction feed that sees each order line once, as it first arrived."""
+    """A job on the transaction feed that sees each transaction once, as it first arrived."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = LINE_KEY):
         super().__init__(spark, folder)
-        self.admitted = self.table("admitted", ADMITTED)
+        self.admitted = self.history("admitted", ADMITTED, *key)
 
     def admit(self, segment: DataFrame, batch: int) -> DataFrame:
         """Record and return the segment's transactions that no earlier segment had."""
-        known = self.admitted_before(segment, batch)
-        return self.admitted.write(batch, absent_from(first_arrivals(segment), known, LINE_KEY))
+        key, known = self.admitted.key, self.admitted.around(segment, before=batch)
+        return self.admitted.write(batch, absent_from(first_arrivals(segment, key), known, key))
+
 
-    def admitted_before(self, segment: DataFrame, batch: int) -> DataFrame:
-        """The earlier transactions, narrowed to the range of the segment's orders."""
-        return possible_matches(self.admitted.read(before=batch), segment, "order_id")
+class Tick(NamedTuple):
+    """How a batch moves the horizon, and whether it brought stamps that the horizon had passed."""
+
+    batch: int
+    before: int
+    after: int
+    ran_back: bool
 
 
 class ClockedJob(FeedJob):
-    """A feed job that holds rows open until the intake clock has passed them.
+    """A feed job that settles a result once the intake clock has passed it.
 
-    The horizon is the instant before which nothing more can arrive: the latest ``received_at``
-    seen, less ``clock_slack`` for an intake whose stamps can run backwards by up to that much.
+    The horizon is the latest ``received_at`` seen, less ``clock_slack``, and never falls. A row
+    that is stamped behind it all the same reopens the results that it bears on: their keys go to
+    ``withdrawn``, which voids what earlier batches wrote for them, and they are settled again. The
+    slack therefore only makes such restatements rarer; the outcome is the same with any.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, open_schema: StructType, clock_slack: timedelta
+        self, spark: SparkSession, folder: str, result_key: StructType, clock_slack: timedelta
     ):
         super().__init__(spark, folder)
-        self.open = self.table("open", open_schema)
-        self.clock_slack = clock_slack
+        self.withdrawn = self.table("withdrawn", result_key)
+        self.slack = micros(clock_slack)
+        self._horizon = Mark(spark, f"{folder}/horizon")
 
     @abstractmethod
-    def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
-        """What to write to each result table, and under ``self.open`` what is still held."""
+    def advance(self, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        """What to write to each table, given what :meth:`intake` returned."""
 
-    def intake(self, segment: DataFrame, batch: int) -> tuple[DataFrame, int]:
-        """The segment's new transactions, and the horizon after it."""
+    def intake(self, segment: DataFrame, batch: int) -> tuple[DataFrame, int, int]:
+        """The segment's new rows, with the earliest and latest stamp of the clock."""
         new = self.admit(segment, batch)
-        return new, self.horizon_after(new)
-
-    def horizon_after(self, rows: DataFrame) -> int:
-        (clock,) = rows.agg(F.max(F.unix_micros("received_at"))).first()
-        return START_OF_TIME if clock is None else clock - micros(self.clock_slack)
+        return new, *stamps(new)
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        new, horizon = self.intake(segment, batch)
-        self._write(batch, self.settle(self.open.latest(before=batch), new, horizon))
+        new, earliest, latest = self.intake(segment, batch)
+        before = self._horizon_before(batch)
+        tick = Tick(batch, before, max(before, latest - self.slack), earliest < before)
+        results = self.advance(new, tick).items()
+        writes = [partial(table.write, batch, rows) for table, rows in results]
+        run_together(self.spark, *writes, partial(self._horizon.write, batch, tick.after))
 
     def finish(self) -> None:
         """Settle all that is open, once the job has caught up with a feed that has ended.
 
-        The results go under the next batch's number and the open rows are kept. Should the feed go
-        on after all, that batch replaces them and the job continues as if it had never finished.
+        The results go under the next batch's number. Should the feed go on after all, that batch
+        replaces them and the job continues as if it had never finished.
         """
-        results = self.settle(self.open.latest(), no_rows(self.spark, ADMITTED), END_OF_TIME)
-        del results[self.open]
-        self._write(self.open.next_batch(), results)
+        batch = self.admitted.next_batch()
+        tick = Tick(batch, self._horizon_before(batch), END_OF_TIME, False)
+        results = self.advance(self.nothing_new(), tick).items()
+        run_together(self.spark, *(partial(table.write, batch, rows) for table, rows in results))
+
+    def nothing_new(self) -> DataFrame:
+        return no_rows(self.spark, ADMITTED)
+
+    def withdraw(self, reopened: DataFrame, batch: int) -> DataFrame:
+        """Void the earlier results of the reopened rows' keys, and return those keys."""
+        return self.withdrawn.write(batch, reopened.select(*self.withdrawn.schema.names).distinct())
 
-    def _write(self, batch: int, results: dict[BatchLog, DataFrame]) -> None:
-        writes = (partial(table.write, batch, rows) for table, rows in results.items())
-        run_together(self.spark, *writes)
+    def standing(self, results: BatchLog) -> DataFrame:
+        """The rows of a result table that no later batch has withdrawn."""
+        if not self.withdrawn.batches():
+            return results.read()
+        key, withdrawn = self.withdrawn.schema.names, self.withdrawn.read_numbered()
+        voided = withdrawn.groupBy(*key).agg(F.max("batch").alias("valid_from"))
+        return (
+            results.read_numbered()
+            .join(lookup(voided), key, "left")
+            .where(F.col("batch") >= F.coalesce("valid_from", F.lit(0)))
+            .select(*results.schema.names)
+        )
+
+    def _horizon_before(self, batch: int) -> int:
+        stored = self._horizon.before(batch)
+        return START_OF_TIME if stored is None else stored
+
+
+class HoldingJob(ClockedJob):
+    """A clocked job that holds little enough open to state it anew, as ``open``, in each batch."""
+
+    open_schema: StructType
+
+    @property
+    def open(self) -> BatchLog:
+        return self.table("open", self.open_schema)
+
+    @abstractmethod
+    def settle(self, held: DataFrame, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        """What to write to each result table, and under ``self.open`` what is still held."""
+
+    @abstractmethod
+    def reopened(self, new: DataFrame, tick: Tick) -> DataFrame:
+        """What must be held again, in place of any open rows of its keys, as the clock ran back."""
+
+    def advance(self, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        held = self.open.latest(before=tick.batch)
+        if tick.ran_back:
+            again = materialize(self.reopened(new, tick))
+            keys = self.withdraw(again, tick.batch)
+            held = absent_from(held, keys, keys.columns).unionByName(again)
+        results = self.settle(held, new, tick)
+        if tick.after == END_OF_TIME:
+            del results[self.open]
+        return results
+
+
+def stamps(rows: DataFrame) -> tuple[int, int]:
+    """The earliest and the latest ``received_at``; without rows, the end and the start of time."""
+    stamp = F.unix_micros("received_at")
+    earliest, latest = rows.agg(F.min(stamp), F.max(stamp)).first()
+    return (END_OF_TIME, START_OF_TIME) if latest is None else (earliest, latest)

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.operators.dedup import absent_from, possible_matches
 from tillhouse.operators.enrich import enrich, is_complete
-from tillhouse.plans.fact_load import load_feed
+from tillhouse.plans.fact_load import release_matched, settled_keys, store_new
 from tillhouse.plans.ingest import ingest
 from tillhouse.schemas import LONG, TEXT, columns
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.batch_log import Mark
 from tillhouse.sources.csv_input import HEADER_LINE_NO, TRANSACTIONS, number_lines
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import Master, SegmentJob
+from tillhouse.streaming.job import FeedJob, SegmentJob
+from tillhouse.streaming.waiting import Master, MasterWatch
 
 
 def enriched_stream(
@@ -28,21 +31,53 @@ def enriched_stream(
     )
 
 
-class FactLoad(SegmentJob):
-    """Keeps loading the warehouse's fact table, with no duplicates across segments or replays."""
+class FactLoad(FeedJob):
+    """Keeps loading the warehouse's fact table, with no duplicates across segments or replays.
+
+    A segment is checked against the job's own history, and against what the warehouse held when
+    the job was started, but never against the facts that have piled up since. Unmatched sales are
+    loaded with the first segment after the product master gains their product.
+    """
 
     def __init__(self, warehouse: Warehouse, products: Master, customers: Master):
-        super().__init__(warehouse.spark, warehouse.path("streams/fact_load"))
+        super().__init__(warehouse.spark, warehouse.path("streams/fact_load"), warehouse.key)
         self.warehouse = warehouse
         self.products = products
         self.customers = customers
+        self._watch = MasterWatch()
+        self._quarantined = self.history("quarantined", columns(arrival_no=LONG), "arrival_no")
+        self._settled = self._rejected = None
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        waiting = self.warehouse.unmatched.read_for_update()
+        if self.warehouse.unmatched.exists():
+            waiting = materialize(waiting.select(*self.warehouse.key))
+        self._settled = settled_keys(self.warehouse, waiting)
+        self._rejected = self.warehouse.rejected_feed.read_for_update()
+        return super().start(stream, **trigger)
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        load_feed(self.warehouse, segment, self.products(), self.customers())
+        incomplete = segment.where(~is_complete())
+        known = possible_matches(self._rejected, incomplete, "arrival_no")
+        known = known.select("arrival_no").union(self._quarantined.around(incomplete, batch))
+        rejected = absent_from(incomplete, known, ["arrival_no"])
+        run_together(
+            self.spark,
+            lambda: self._load(self.admit(segment, batch), batch),
+            lambda: self._quarantined.write(batch, rejected),
+            lambda: self.warehouse.rejected_feed.append(rejected),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.facts.read()
 
+    def _load(self, new: DataFrame, batch: int) -> None:
+        warehouse, products, customers = self.warehouse, self.products(), self.customers()
+        if self._watch.may_have_changed(products, batch):
+            release_matched(warehouse, products, customers)
+        settled = possible_matches(self._settled, new, "order_id")
+        store_new(warehouse, absent_from(new, settled, warehouse.key), products, customers)
+
 
 class FileIngest(SegmentJob):
     """Stages transaction CSV files as they land, and accounts for every line of each.
@@ -54,9 +89,10 @@ class FileIngest(SegmentJob):
         super().__init__(warehouse.spark, warehouse.path("streams/file_ingest"))
         self.warehouse = warehouse
         self.received = self.table("received", columns(file_name=TEXT, data_lines=LONG))
+        self._last_line_id = Mark(self.spark, f"{self.folder}/last_line_id")
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        lines = segment if "line_id" in segment.columns else number_lines(segment)
+        lines = segment if "line_id" in segment.columns else self._numbered(segment, batch)
         is_data = F.col("line_no") != HEADER_LINE_NO
         counts = lines.groupBy("file_name").agg(F.count_if(is_data).alias("data_lines"))
         run_together(
@@ -71,7 +107,7 @@ class FileIngest(SegmentJob):
         def per_file(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("file_name").agg(F.count("*").alias(name))
 
-        rejected = per_file(self.warehouse.rejected_lines.read(), "rejected_lines")
+        rejected = per_file(self._rejected_lines(), "rejected_lines")
         staged = per_file(self.warehouse.transactions.read(), "staged_lines")
         repeated = F.col("data_lines") - F.col("rejected_lines") - F.col("staged_lines")
         return (
@@ -83,3 +119,17 @@ class FileIngest(SegmentJob):
             .fillna(0)
             .withColumn("repeated_lines", repeated)
         )
+
+    def _numbered(self, segment: DataFrame, batch: int) -> DataFrame:
+        """Number the lines on from the last segment, or at first from what the warehouse holds."""
+        last = self._last_line_id.before(batch)
+        if last is None:
+            stored = (self.warehouse.transactions.read(), self._rejected_lines())
+            last = max(rows.agg(F.max("line_id")).first()[0] or 0 for rows in stored)
+        lines = number_lines(segment)
+        self._last_line_id.write(batch, last + lines.count())
+        return lines.withColumn("line_id", F.col("line_id") + last)
+
+    def _rejected_lines(self) -> DataFrame:
+        is_own = F.col("source_table") == TRANSACTIONS.source
+        return self.warehouse.rejected_lines.read().where(is_own)

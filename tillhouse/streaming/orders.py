@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import INSTANT, LONG, columns
 from tillhouse.session import materialize
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.streaming.job import ClockedJob, micros
+from tillhouse.streaming.job import HoldingJob, Tick, micros
 
 QUIET_TIME = timedelta(minutes=30)
 
@@ -17,9 +17,11 @@ DELIVERY = columns(
 )
 
 
-class OrderAssembly(ClockedJob):
+class OrderAssembly(HoldingJob):
     """Closes an order's delivery once more than ``quiet_time`` passes without a new line of it."""
 
+    open_schema = DELIVERY
+
     def __init__(
         self,
         spark: SparkSession,
@@ -27,24 +29,22 @@ class OrderAssembly(ClockedJob):
         clock_slack: timedelta = timedelta(0),
         quiet_time: timedelta = QUIET_TIME,
     ):
-        super().__init__(spark, folder, DELIVERY, clock_slack)
+        super().__init__(spark, folder, columns(order_id=LONG), clock_slack)
         self.quiet = micros(quiet_time)
         self.deliveries = self.table("deliveries", DELIVERY)
 
-    def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
-        lines = new.select(
-            "order_id",
-            F.col("received_at").alias("first_received_at"),
-            F.col("received_at").alias("last_received_at"),
-            F.lit(1).alias("line_count"),
-            F.col("quantity").alias("units"),
-        )
-        deliveries = materialize(self._join_up(held.unionByName(lines)))
-        closed = F.unix_micros("last_received_at") + self.quiet < horizon
+    def settle(self, held: DataFrame, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        deliveries = materialize(self._join_up(held.unionByName(_as_spans(new))))
+        closed = F.unix_micros("last_received_at") + self.quiet < tick.after
         return {self.deliveries: deliveries.where(closed), self.open: deliveries.where(~closed)}
 
+    def reopened(self, new: DataFrame, tick: Tick) -> DataFrame:
+        """All earlier lines of the orders that got a line behind the horizon."""
+        late = new.where(F.unix_micros("received_at") < tick.before)
+        return _as_spans(self.admitted.around(late, tick.batch).join(late, "order_id", "left_semi"))
+
     def result(self) -> DataFrame:
-        return self.deliveries.read()
+        return self.standing(self.deliveries)
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         """Merge the spans of an order that lie no more than the quiet time apart.
@@ -62,6 +62,16 @@ class OrderAssembly(ClockedJob):
         return _merged(numbered, F.col("delivery"))
 
 
+def _as_spans(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "order_id",
+        F.col("received_at").alias("first_received_at"),
+        F.col("received_at").alias("last_received_at"),
+        F.lit(1).alias("line_count"),
+        F.col("quantity").alias("units"),
+    )
+
+
 def _merged(spans: DataFrame, part: Column) -> DataFrame:
     return (
         spans.groupBy("order_id", part.alias("part"))

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROS_PER_SECOND
-from tillhouse.functions.money import total_sale
+from tillhouse.functions.money import as_stored, is_storable, total_sale
 from tillhouse.operators.as_of import with_version_in_force
 from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.enrich import is_usable
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import (
+    ADMITTED,
     DATE,
     FEED,
     INT,
@@ -28,7 +29,8 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.streaming.job import ADMITTED, ClockedJob, Master, micros
+from tillhouse.streaming.job import END_OF_TIME, ClockedJob, HoldingJob, Tick, micros, stamps
+from tillhouse.streaming.waiting import Master
 
 HOLD_TIME = timedelta(days=30)
 
@@ -65,28 +67,40 @@ class _DeliveryJob(ClockedJob):
         clock_slack: timedelta = timedelta(0),
         max_delivery_lag: timedelta | None = None,
     ):
-        super().__init__(spark, folder, ADMITTED, clock_slack)
+        super().__init__(spark, folder, columns(order_id=LONG, product_id=LONG), clock_slack)
         self.products = products
         self.max_delivery_lag = max_delivery_lag
-        self.deliveries = self.table("deliveries", PRODUCT_UPDATE)
+        self.deliveries = self.history("deliveries", PRODUCT_UPDATE, "product_id", "update_no")
 
-    def intake(self, segment: DataFrame, batch: int) -> tuple[DataFrame, int]:
+    def intake(self, segment: DataFrame, batch: int) -> tuple[DataFrame, int, int]:
         is_delivery = F.col("update_no").isNotNull()
-        new, _ = run_together(
+        new, (earliest, latest) = run_together(
             self.spark,
             lambda: self.admit(segment.where(~is_delivery).select(*FEED.names), batch),
-            lambda: self.deliveries.write(batch, segment.where(is_delivery)),
+            lambda: stamps(self.deliveries.write(batch, segment.where(is_delivery))),
         )
-        horizon = self.horizon_after(self.deliveries.read())
         if self.max_delivery_lag is not None:
-            horizon = max(horizon, self.horizon_after(new) - micros(self.max_delivery_lag))
-        return new, horizon
+            latest = max(latest, stamps(new)[1] - micros(self.max_delivery_lag))
+        return new, earliest, latest
+
+    def late_deliveries(self, tick: Tick) -> DataFrame:
+        """Per product, the earliest ``received_at`` that this batch brought behind the horizon."""
+        is_late = is_usable() & (F.unix_micros("received_at") < tick.before)
+        late = self.deliveries.read_batches([tick.batch]).where(is_late)
+        return lookup(late.groupBy("product_id").agg(F.min("received_at").alias("received_at")))
+
+    def deliveries_for(self, sales: DataFrame, tick: Tick) -> DataFrame:
+        """The usable deliveries so far, at least those of the products of ``sales``."""
+        before = tick.batch if tick.after == END_OF_TIME else tick.batch + 1
+        return self.deliveries.around(sales, before).where(is_usable())
 
 
 class MasterRefresh(_DeliveryJob):
     """Prices each sale by the version of its product that was in force when the sale arrived.
 
-    Later deliveries never reprice a fact. A sale with no usable version goes to ``unmatched``.
+    Later deliveries never reprice a fact. A sale with no usable version, or whose amount a fact
+    cannot hold, goes to ``unmatched``. A sale that is held is not written again: it is looked up
+    among the admitted ones when the horizon passes it.
     """
 
     @property
@@ -97,44 +111,62 @@ class MasterRefresh(_DeliveryJob):
     def unmatched(self) -> BatchLog:
         return self.table("unmatched", ADMITTED)
 
-    def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
+    def advance(self, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        due = new.where(F.unix_micros("received_at") < tick.after)
+        if tick.after > tick.before:
+            due = due.unionByName(self._admitted_between(tick.before, tick.after, tick))
+        if tick.ran_back:
+            due = due.unionByName(self._reopened(tick))
+        sold = lookup(due.select("product_id").distinct())
         versions = (
-            self.deliveries.read()
-            .unionByName(self.products(), allowMissingColumns=True)
-            .where(is_usable())
+            self.deliveries_for(sold, tick)
+            .unionByName(self.products().where(is_usable()), allowMissingColumns=True)
+            .join(sold, "product_id", "left_semi")
             .select("product_id", "received_at", "update_no", "product_price", "store_id")
         )
-        sales = held.unionByName(new)
-        is_due = F.unix_micros("received_at") < horizon
-        due = materialize(
+        priced = materialize(
             with_version_in_force(
-                sales.where(is_due),
+                due,
                 versions,
                 key="product_id",
                 time="received_at",
                 event_id="arrival_no",
                 version_id="update_no",
             )
-        )
-        has_version = F.col("in_force").isNotNull()
-        priced = due.where(has_version).drop("received_at").select("*", "in_force.*")
+        ).select(*due.columns, "in_force.update_no", "in_force.product_price", "in_force.store_id")
         return {
-            self.facts: priced.withColumn("total_sale", total_sale()),
-            self.unmatched: due.where(~has_version),
-            self.open: sales.where(~is_due),
+            self.facts: priced.where(is_storable()).withColumn("total_sale", total_sale()),
+            self.unmatched: priced.where(~is_storable()),
         }
 
     def result(self) -> DataFrame:
-        return self.facts.read()
+        return self.standing(self.facts)
+
+    def _admitted_between(self, start: int, end: int, tick: Tick) -> DataFrame:
+        return self.admitted.within("received_at", [(start, end - 1)], before=tick.batch)
+
+    def _reopened(self, tick: Tick) -> DataFrame:
+        """The settled sales that a delivery behind the horizon may have been in force for."""
+        late = self.late_deliveries(tick)
+        sales = materialize(
+            self._admitted_between(stamps(late)[0], tick.before, tick)
+            .join(late.withColumnRenamed("received_at", "delivered_at"), "product_id")
+            .where(F.col("received_at") >= F.col("delivered_at"))
+            .drop("delivered_at")
+        )
+        self.withdraw(sales, tick.batch)
+        return sales
 
 
-class PendingMatch(_DeliveryJob):
+class PendingMatch(_DeliveryJob, HoldingJob):
     """Holds sales of products that the master lacks until their first usable delivery.
 
     A sale is ``ready`` if that came no later than the sale, ``released`` if it comes within
     ``HOLD_TIME``, and otherwise ``expired``.
     """
 
+    open_schema = ADMITTED
+
     @property
     def matched(self) -> BatchLog:
         return self.table("matched", HELD_SALE)
@@ -146,10 +178,15 @@ class PendingMatch(_DeliveryJob):
     def admit(self, segment: DataFrame, batch: int) -> DataFrame:
         return super().admit(absent_from(segment, self.products(), ["product_id"]), batch)
 
-    def settle(self, held: DataFrame, new: DataFrame, horizon: int) -> dict[BatchLog, DataFrame]:
+    def reopened(self, new: DataFrame, tick: Tick) -> DataFrame:
+        """All earlier sales of the products that got a delivery behind the horizon."""
+        earlier = self.admitted.read(before=tick.batch)
+        return earlier.join(self.late_deliveries(tick), "product_id", "left_semi")
+
+    def settle(self, held: DataFrame, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
+        waiting = held.unionByName(new)
         first_deliveries = lookup(
-            self.deliveries.read()
-            .where(is_usable())
+            self.deliveries_for(waiting, tick)
             .groupBy("product_id")
             .agg(F.min(F.struct("received_at", "update_no", "product_price")).alias("match"))
         )
@@ -157,17 +194,17 @@ class PendingMatch(_DeliveryJob):
         deadline = sold_at + micros(HOLD_TIME)
         in_time = F.coalesce(delivered_at <= deadline, F.lit(False))
         # A delivery right at the horizon is final, as any later one of that instant loses the tie.
-        is_decided = F.least(delivered_at, deadline + 1) <= horizon
+        is_decided = F.least(delivered_at, deadline + 1) <= tick.after
         wait = F.greatest(delivered_at - sold_at, F.lit(0))
         status = F.when(~in_time, "expired").when(wait > 0, "released").otherwise("ready")
 
-        sales = materialize(held.unionByName(new).join(first_deliveries, "product_id", "left"))
+        sales = materialize(waiting.join(first_deliveries, "product_id", "left"))
         decided = (
             sales.where(is_decided)
             .withColumn("status", status)
             .withColumn("wait_seconds", F.when(in_time, F.floor(wait / MICROS_PER_SECOND)))
             .withColumn("product_price", F.when(in_time, F.col("match.product_price")))
-            .withColumn("total_sale", total_sale())
+            .withColumn("total_sale", as_stored(total_sale()))
         )
         return {
             self.matched: decided.where(in_time),
@@ -176,4 +213,4 @@ class PendingMatch(_DeliveryJob):
         }
 
     def result(self) -> DataFrame:
-        return self.matched.read().unionByName(self.expired.read())
+        return self.standing(self.matched).unionByName(self.standing(self.expired))

@@ -5,7 +5,7 @@ the job stored. Everything is kept under ``output_dir``, by default a new folder
 shared one. Called again with the same ``output_dir``, a job resumes where it stopped.
 """
 
-from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from tillhouse.schemas import FACT, LONG, columns, joined
 from tillhouse.session import run_together
 from tillhouse.sources.csv_input import TRANSACTIONS
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.segments import Landing, replay
+from tillhouse.sources.segments import Replay, land_in_any_order, play
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.alerts import SpikeAlerts
 from tillhouse.streaming.job import SegmentJob
@@ -28,14 +28,15 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Stage transaction files as they land; returns what became of each file's lines."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    lines = replay(data.lines(TRANSACTIONS), "line_id", warehouse.path("landing/transaction_csv"))
-    return _run_to_end(FileIngest(warehouse), lines.stream())
+    lines = Replay(data.lines(TRANSACTIONS), "line_id", warehouse.path("landing/transaction_csv"))
+    return _run_to_end(FileIngest(warehouse), lines)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join each segment of the feed with both masters, resends included."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    feed, folder = _land_feed(data, warehouse).stream(), warehouse.path("streams/enriched")
+    feed = land_in_any_order(data.feed(), warehouse.path("landing/enriched")).stream()
+    folder = warehouse.path("streams/enriched")
     writer = enriched_stream(feed, data.products(), data.customers(), folder)
     writer.trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(joined(columns(arrival_no=LONG), FACT)).parquet(folder)
@@ -47,7 +48,7 @@ def stream_warehouse_load(
     """Load the fact table segment by segment, without duplicates."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     job = FactLoad(warehouse, data.products, data.customers)
-    return _run_to_end(job, _land_feed(data, warehouse).stream())
+    return _run_to_end(job, _feed_for(job, data))
 
 
 def stream_store_quarter_totals(
@@ -56,7 +57,7 @@ def stream_store_quarter_totals(
     """Keep the sales per store and quarter current."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     job = QuarterTotals(spark, warehouse.path("streams/quarter_totals"), data.products)
-    return _run_to_end(job, _land_feed(data, warehouse).stream())
+    return _run_to_end(job, _feed_for(job, data))
 
 
 def stream_sliding_store_revenue(
@@ -65,7 +66,7 @@ def stream_sliding_store_revenue(
     """Keep each store's revenue over sliding seven-day windows, setting late sales aside."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     job = SlidingRevenue(spark, warehouse.path("streams/sliding_revenue"), data.products)
-    return _run_to_end(job, _land_feed(data, warehouse).stream())
+    return _run_to_end(job, _feed_for(job, data))
 
 
 def stream_affinity_counts(
@@ -74,17 +75,16 @@ def stream_affinity_counts(
     """Keep bought-together counts current while the lines of an order trickle in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     job = AffinityCounts(spark, warehouse.path("streams/affinity_counts"), data.products)
-    return _run_to_end(job, _land_feed(data, warehouse).stream())
+    return _run_to_end(job, _feed_for(job, data))
 
 
 def stream_order_assembly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Gather each order's lines into deliveries that close after 30 quiet minutes."""
-    warehouse = Warehouse(spark, output_dir)
-    feed = _land_feed(Dataset(spark, data_dir), warehouse)
-    job = OrderAssembly(spark, warehouse.path("streams/order_assembly"), feed.clock_slack())
-    return _run_to_end(job, feed.stream())
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    job = OrderAssembly(spark, warehouse.path("streams/order_assembly"))
+    return _run_to_end(job, _feed_for(job, data))
 
 
 def stream_spike_alerts(
@@ -92,9 +92,8 @@ def stream_spike_alerts(
 ) -> DataFrame:
     """Raise an alert when a product's intake of a day is above twice its average so far."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    feed, folder = _land_feed(data, warehouse), warehouse.path("streams/spike_alerts")
-    job = SpikeAlerts(spark, folder, data.products, feed.clock_slack())
-    return _run_to_end(job, feed.stream())
+    job = SpikeAlerts(spark, warehouse.path("streams/spike_alerts"), data.products)
+    return _run_to_end(job, _feed_for(job, data))
 
 
 def stream_master_refresh(
@@ -102,9 +101,8 @@ def stream_master_refresh(
 ) -> DataFrame:
     """Price each sale as its product stood when the sale arrived, while the master changes."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    stream, clock_slack = _land_with_deliveries(data, warehouse)
-    job = MasterRefresh(spark, warehouse.path("streams/master_refresh"), data.products, clock_slack)
-    return _run_to_end(job, stream)
+    job = MasterRefresh(spark, warehouse.path("streams/master_refresh"), data.products)
+    return _run_with_deliveries(job, data)
 
 
 def stream_pending_product_match(
@@ -112,27 +110,24 @@ def stream_pending_product_match(
 ) -> DataFrame:
     """Hold sales of unknown products until the product is delivered, for 30 days at most."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    stream, clock_slack = _land_with_deliveries(data, warehouse)
-    job = PendingMatch(spark, warehouse.path("streams/pending_match"), data.products, clock_slack)
-    return _run_to_end(job, stream)
+    job = PendingMatch(spark, warehouse.path("streams/pending_match"), data.products)
+    return _run_with_deliveries(job, data)
 
 
-def _land_feed(data: Dataset, warehouse: Warehouse) -> Landing:
-    return replay(data.feed(), "arrival_no", warehouse.path("landing/transaction_feed"))
+def _feed_for(job: SegmentJob, data: Dataset) -> Replay:
+    return Replay(data.feed(), "arrival_no", f"{job.folder}/replay/transaction_feed")
 
 
-def _land_with_deliveries(data: Dataset, warehouse: Warehouse) -> tuple[DataFrame, timedelta]:
-    """The feed and the product deliveries as one stream, and the slack of the deliveries' clock."""
-    folder = warehouse.path("landing/product_updates")
-    feed, deliveries = run_together(
+def _run_with_deliveries(job: SegmentJob, data: Dataset) -> DataFrame:
+    replays = run_together(
         data.spark,
-        lambda: _land_feed(data, warehouse),
-        lambda: replay(data.product_updates(), "update_no", folder),
+        lambda: _feed_for(job, data),
+        lambda: Replay(data.product_updates(), "update_no", f"{job.folder}/replay/product_updates"),
     )
-    return feed_with_deliveries(feed.stream(), deliveries.stream()), deliveries.clock_slack()
+    return _run_to_end(job, *replays)
 
 
-def _run_to_end(job: SegmentJob, stream: DataFrame) -> DataFrame:
-    job.catch_up(stream)
+def _run_to_end(job: SegmentJob, *replays: Replay) -> DataFrame:
+    play(job.start(reduce(feed_with_deliveries, (replay.stream() for replay in replays))), replays)
     job.finish()
     return job.result()

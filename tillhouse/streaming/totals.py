@@ -8,23 +8,25 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import GRACE_DAYS, delay_in_days
 from tillhouse.functions.money import revenue
+from tillhouse.operators.dedup import absent_from
 from tillhouse.operators.enrich import with_products
 from tillhouse.operators.pairs import pairs_within
-from tillhouse.schemas import DATE, INT, LONG, REVENUE, SALE, columns, joined
+from tillhouse.schemas import ADMITTED, DATE, INT, LINE_KEY, LONG, REVENUE, columns, joined
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import RunningTotals
-from tillhouse.streaming.job import ADMITTED, FeedJob, Master
+from tillhouse.streaming.job import FeedJob
+from tillhouse.streaming.waiting import Master, WaitingRoom
 
 WINDOW_DAYS = 7
 
-LATE_SALE = joined(ADMITTED, columns(store_id=LONG, total_sale=SALE))
+LATE_SALE = joined(ADMITTED, columns(store_id=LONG, total_sale=REVENUE))
 
 
 class _TotalsJob(FeedJob):
     """Keeps totals of the shape ``schema``, and rewrites them every ``merge_every`` segments.
 
     In between, a segment stores only its increments, so its cost does not grow with the totals.
-    A sale counts only if its product is usable when it arrives.
+    A sale whose product is not usable counts from the first segment after it has become so.
     """
 
     schema: StructType
@@ -33,12 +35,16 @@ class _TotalsJob(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, products: Master):
         super().__init__(spark, folder)
         self.products = products
+        self.waiting = WaitingRoom(self)
         self.totals = RunningTotals(spark, folder, self.schema, self.merge, self.merge_every)
 
     @abstractmethod
     def merge(self, parts: DataFrame) -> DataFrame:
         """Reduce partial totals to one row per key."""
 
+    def new_sales(self, segment: DataFrame, batch: int) -> DataFrame:
+        return self.waiting.sales(self.admit(segment, batch), self.products(), batch)
+
     def finish(self) -> None:
         self.totals.merge_now()
 
@@ -55,7 +61,7 @@ class QuarterTotals(_TotalsJob):
     merge_every = 1
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        increments = with_products(self.admit(segment, batch), self.products()).select(
+        increments = self.new_sales(segment, batch).select(
             "store_id",
             F.year("order_date").alias("year"),
             F.quarter("order_date").alias("quarter"),
@@ -98,7 +104,7 @@ class SlidingRevenue(_TotalsJob):
         self.late = self.table("late", LATE_SALE)
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        sales = with_products(self.admit(segment, batch), self.products())
+        sales = self.new_sales(segment, batch)
         is_late = delay_in_days() > self.grace_days
         run_together(
             self.spark,
@@ -134,16 +140,15 @@ class AffinityCounts(_TotalsJob):
     schema = columns(product1=LONG, product2=LONG, purchase_count=LONG, last_arrival_no=LONG)
 
     def process(self, segment: DataFrame, batch: int) -> None:
-        new = self.admit(segment, batch)
-        earlier = self.admitted_before(new, batch).join(new, "order_id", "left_semi")
-        lines = new.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.withColumn("is_new", F.lit(False))
+        line = F.struct("product_id", "arrival_no").alias("line")
+        new = materialize(self.new_sales(segment, batch).select(*LINE_KEY, "arrival_no"))
+        earlier = self.admitted.around(new, batch).join(new, "order_id", "left_semi")
+        counted = with_products(absent_from(earlier, new, LINE_KEY), self.products())
+        sold = new.select("order_id", line, F.lit(True).alias("is_new")).union(
+            counted.select("order_id", line, F.lit(False))
         )
-        line = F.struct("product_id", "arrival_no", "is_new").alias("line")
-        sold = materialize(with_products(lines, self.products()).select("order_id", line))
         increments = (
-            pairs_within(sold, ["order_id"], "line")
-            .where(F.col("first.is_new") | F.col("second.is_new"))
+            pairs_within(materialize(sold), ["order_id"], "line", active=F.col("is_new"))
             .select(
                 F.col("first.product_id").alias("product1"),
                 F.col("second.product_id").alias("product2"),
