@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from tests import shop
 from tests.support import rows_of
 from tillhouse.plans import full_run
-from tillhouse.plans.exports import publish_catalog_view
 from tillhouse.plans.full_run import run_warehouse
+from tillhouse.plans.views import publish_catalog_view
 from tillhouse.reports.catalog import REPORTS, run_report, run_reports
 from tillhouse.schemas import ORDER_KEY
 from tillhouse.sources.warehouse import Warehouse

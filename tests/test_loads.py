@@ -2,17 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, fact_row, feed_row, frame, product_row, rows_of
+from tests.support import NOON, fact_row, feed_row, frame, product_row, rows_of, write_tables
 from tillhouse import schemas
+from tillhouse.analytics.queries import largest_orders
 from tillhouse.operators.enrich import first_arrivals, is_complete
-from tillhouse.plans import corrections, queries
+from tillhouse.plans import corrections, periodic, queries
 from tillhouse.plans.fact_load import load_feed, retry_unmatched
 from tillhouse.plans.summary import QuarterlySummary
-from tillhouse.quality.facts import audit_against_masters
+from tillhouse.plans.views import open_view, publish_view
+from tillhouse.quality.queries import load_reconciliation
+from tillhouse.reports.queries import monthly_revenue_volatility, seasonal_product_sales
 from tillhouse.schemas import CUSTOMER, FACT, FEED, LINE_KEY, ORDER_KEY, PRODUCT
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.dataset import Dataset
@@ -76,13 +80,80 @@ def test_later_row_cannot_overtake_an_unmatched_first_row(spark, tmp_path, maste
     assert warehouse.facts.read().isEmpty()
 
 
-def test_absurd_amount_does_not_block_the_load(spark, warehouse, masters):
-    products, customers = frame(spark, [product_row(1, "9999999.99")], PRODUCT), masters[1]
-    feed = frame(spark, [feed_row(1, 1, 1, 2_000_000_000), feed_row(2, 2, 1)], FEED)
-    load_feed(warehouse, feed, products, customers)
-    facts = warehouse.facts.read()
-    assert rows_of(facts, "order_id", "total_sale") == [(1, None), (2, Decimal("9999999.99"))]
-    assert audit_against_masters(facts, products, customers).first().miscalculated_facts == 1
+def test_oversized_sale_counts_in_reports_and_is_quarantined_by_loads(spark, warehouse, tmp_path):
+    price, units = Decimal("9999999.99"), 2_000_000_000
+    feed = [feed_row(1, 1, 1, units), feed_row(2, 2, 1)]
+    data_dir = write_tables(tmp_path, transaction_feed=feed, product_master=[product_row(1, price)])
+    revenue = [(price * (units + 1),)]
+
+    assert rows_of(seasonal_product_sales(spark, data_dir), "total_sales") == revenue
+    assert rows_of(monthly_revenue_volatility(spark, data_dir), "revenue_difference") == revenue
+    assert rows_of(load_reconciliation(spark, data_dir), "loaded_revenue") == revenue
+    assert rows_of(largest_orders(spark, data_dir), "place", "revenue")[0] == (1, price * units)
+    restatement = partial(queries.fact_year_restatement, year=2019)
+    for job in (queries.fact_load, queries.fact_correction_merge, restatement):
+        assert rows_of(job(spark, data_dir, warehouse.folder), "total_sale") == [(price,)]
+        quarantined = rows_of(warehouse.oversized.read(), "amount", "reason")
+        assert quarantined == [(price * units, "amount_too_large")]
+
+
+def test_rerun_loads_a_sale_once_the_master_has_its_product(spark, warehouse, tmp_path):
+    feed = [feed_row(id_, 1, id_) for id_ in (1, 2, 3)]
+    write_tables(tmp_path, transaction_feed=feed, product_master=[product_row(1)])
+    queries.fact_insert_if_absent(spark, str(tmp_path), warehouse.folder)
+    products = [product_row(1), product_row(2), product_row(3, price=None)]
+    data_dir = write_tables(tmp_path, transaction_feed=feed, product_master=products)
+
+    waiting = queries.unmatched_transactions(spark, data_dir, warehouse.folder)
+    assert rows_of(waiting, "product_id", "reason") == [(3, "incomplete_product")]
+    facts = queries.fact_insert_if_absent(spark, data_dir, warehouse.folder)
+    assert rows_of(facts, "product_id") == [(1,), (2,)]
+    assert rows_of(warehouse.unmatched.read(), "product_id") == [(3,)]
+
+
+def test_periodic_runs_survive_a_failure_and_keep_the_view_current(spark, warehouse, monkeypatch):
+    def run(period, feed, products, customers=()):
+        deliveries = [(period, NOON, *product_row(id_, f"{period}.00")) for id_ in products]
+        intake = periodic.Intake(
+            frame(spark, feed, FEED),
+            frame(spark, deliveries, schemas.PRODUCT_UPDATE),
+            frame(spark, [(period, NOON, *row) for row in customers], schemas.CUSTOMER_UPDATE),
+        )
+        periodic.run_period(warehouse, period, intake)
+
+    def fail(*_):
+        raise OSError("the process died")
+
+    run(1, [feed_row(1, 1, 1), feed_row(2, 1, 2), feed_row(3, 1, 3), feed_row(4, None, 1)], [1])
+    second = partial(run, 2, [feed_row(5, 1, 2, 9), feed_row(6, 2, 1)], [1, 2], [(1, "Ada", "F")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "remove", fail)
+        second()
+    second()
+
+    facts = periodic.facts_by_period(warehouse)
+    assert sorted(rows_of(facts, *LINE_KEY, "total_sale", "period", "customer_name")) == [
+        (1, 1, 1, 1, None),
+        (1, 2, 2, 2, "Ada"),
+        (2, 1, 1, 2, "Ada"),
+    ]
+    assert rows_of(warehouse.unmatched.read(), *LINE_KEY) == [(1, 3)]
+    assert rows_of(warehouse.rejected_feed.read(), "arrival_no") == [(4,)]
+    later = Warehouse(spark.newSession(), warehouse.folder)
+    assert rows_of(open_view(later), "total_quarterly_sales") == [(4,)]
+
+
+def test_view_follows_a_load_a_correction_and_a_compaction(spark, warehouse, masters):
+    def shown():
+        return rows_of(spark.table("store_quarterly_sales"), "total_quarterly_sales")
+
+    assert publish_view(warehouse).collect() == []
+    load_feed(warehouse, frame(spark, [feed_row(1, 1, 1)], FEED), *masters)
+    assert shown() == [(10,)]
+    corrections.merge_corrections(warehouse, frame(spark, [feed_row(2, 1, 1, 3)], FEED), *masters)
+    assert shown() == [(30,)]
+    warehouse.facts.compact(2019)
+    assert shown() == [(30,)]
 
 
 def test_unknown_key_is_refused(spark, tmp_path):
@@ -108,7 +179,7 @@ def test_corrected_date_moves_a_fact_and_keeps_its_price(spark, warehouse, maste
     untouched = files_of_year(warehouse, 2016)
     resends = [feed_row(1, 1, 1, 2), feed_row(2, 1, 1, 3, day=date(2018, 2, 2), customer_id=5)]
 
-    corrections.merge_corrections(warehouse.facts, frame(spark, resends, FEED), *masters)
+    corrections.merge_corrections(warehouse, frame(spark, resends, FEED), *masters)
 
     corrected = fact_row(1, 1, date(2018, 2, 2), quantity=3)
     assert rows_of(warehouse.facts.read()) == [corrected, bystander]
@@ -133,7 +204,7 @@ def test_restating_a_year_that_the_feed_lacks_empties_it(spark, warehouse, maste
     untouched = files_of_year(warehouse, 2017)
     feed = frame(spark, [feed_row(1, 1, 1, day=date(2018, 6, 1)), feed_row(2, 5, 1)], FEED)
 
-    corrections.restate_year(warehouse.facts, 2018, feed, *masters)
+    corrections.restate_year(warehouse, 2018, feed, *masters)
 
     assert rows_of(warehouse.facts.read()) == [kept]
     assert files_of_year(warehouse, 2017) == untouched

@@ -9,12 +9,13 @@ from tillhouse import session
 from tillhouse.operators.dedup import possible_matches
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pairs import every_combination
-from tillhouse.plans.queries import fact_load
+from tillhouse.plans.queries import fact_load, ingest_transaction_files
 from tillhouse.registry import queries_of
 from tillhouse.reports import standard
 from tillhouse.reports.catalog import REPORTS
 from tillhouse.schemas import FEED, PRODUCT
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -33,6 +34,19 @@ def test_report_forces_no_broadcast_and_no_single_task(scattered, small_dir, nam
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|time_id|received_at", plan)
 
 
+def test_report_sums_units_before_it_joins_the_products(scattered, small_dir):
+    plan = final_plan(queries_of("reports")["supplier_sales_by_store"](scattered, small_dir))
+    assert "partial_sum(quantity" in plan.partition("Join")[2]
+
+
+def test_lines_are_parsed_once_for_staging_and_quarantine(spark, odd_dir, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "insert_absent", lambda _, rows: plans.append(final_plan(rows)))
+    ingest_transaction_files(spark, odd_dir, warehouse.folder)
+    assert len(plans) == 2
+    assert all("ExistingRDD" in plan and "FileScan" not in plan for plan in plans)
+
+
 def test_one_year_report_reads_one_year_and_few_columns(loaded):
     plan = final_plan(standard.quarterly_growth(loaded.sales(), 2019))
     assert re.search(r"PartitionFilters: \[[^\]]*order_year#\d+ = 2019", plan)
@@ -48,8 +62,8 @@ def test_duplicate_check_narrows_a_large_history_to_the_new_orders(loaded, scatt
 
     narrowed = possible_matches(history, frame(scattered, chosen, "order_id long"), "order_id")
 
-    pushed = f"GreaterThanOrEqual(order_id,{low}), LessThanOrEqual(order_id,{high})"
-    assert pushed in final_plan(narrowed)
+    only = "And(GreaterThanOrEqual(order_id,{0}),LessThanOrEqual(order_id,{0}))".format
+    assert f"Or({only(low)},{only(high)})" in final_plan(narrowed)
     assert rows_of(narrowed) == [fact for fact in rows_of(history) if fact[0] in (low, high)]
 
 

@@ -11,8 +11,8 @@ from getpass import getpass
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
-from tillhouse.plans.exports import publish_catalog_view
 from tillhouse.plans.full_run import run_warehouse
+from tillhouse.plans.views import publish_catalog_view
 from tillhouse.registry import PACKAGES, all_queries, queries_of
 from tillhouse.reports.catalog import LISTED_ROWS, REPORTS, run_reports
 from tillhouse.reports.standard import REPORT_YEAR
@@ -29,7 +29,13 @@ from tillhouse.streaming.totals import AffinityCounts, QuarterTotals, SlidingRev
 
 PASSWORD_VARIABLE = "TILLHOUSE_DATABASE_PASSWORD"
 
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    bool: lambda text: text.lower() in ("true", "yes", "1"),
+}
 
 _TOTALS = {
     "quarter_totals": QuarterTotals,
@@ -50,11 +56,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(args: Namespace) -> None:
     """Load three CSV inputs into a warehouse and list the ten reports."""
     if args.view_schema and args.database_url:
-        raise SystemExit("--view-schema needs a warehouse whose facts are in its folder")
+        raise SystemExit("leave out --view-schema: a database keeps the view itself")
     warehouse = _warehouse(args)
     inputs = (args.customers, args.products, args.transactions)
     reports = run_warehouse(warehouse, *inputs, year=args.year, export=not args.no_export)
-    if args.view_schema and not warehouse.facts.read().isEmpty():
+    if args.view_schema:
         publish_catalog_view(warehouse, args.view_schema)
     for name, rows in reports.items():
         _show(name, REPORTS[name].first_rows(rows, args.limit), args.limit)
@@ -129,6 +135,10 @@ def _query_options(query: Callable[..., DataFrame], args: Namespace) -> dict[str
         if "output_dir" not in parameters:
             raise SystemExit(f"{args.name} stores no tables; use --save to keep its result")
         options["output_dir"] = args.output_dir
+    if args.database_url:
+        if "database" not in parameters:
+            raise SystemExit(f"{args.name} uses no database")
+        options["database"] = _database(args)
     parsers = {
         name: _PARSERS[parameter.annotation]
         for name, parameter in parameters.items()
@@ -147,11 +157,15 @@ def _warehouse(args: Namespace) -> Warehouse:
     key = schemas.ORDER_KEY if args.one_per_order else schemas.LINE_KEY
     if not args.database_url:
         return Warehouse(spark, args.warehouse, key)
+    return DatabaseWarehouse(spark, _database(args), args.warehouse, key)
+
+
+def _database(args: Namespace) -> Database:
     password = os.environ.get(PASSWORD_VARIABLE)
     if args.database_user and password is None:
         password = getpass(f"Password for {args.database_user}: ")
-    database = Database(args.database_url, args.database_user, password, args.database_class)
-    return DatabaseWarehouse(spark, database, args.warehouse, key)
+    login = (args.database_url, args.database_user, password, args.database_class)
+    return Database(*login, connections=args.connections, batch_size=args.batch_size)
 
 
 def _stream_job(args: Namespace, warehouse: Warehouse) -> SegmentJob:
@@ -186,16 +200,24 @@ def _parser() -> ArgumentParser:
     session = ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master URL; leave out under spark-submit")
 
-    warehouse = ArgumentParser(add_help=False, parents=[session])
+    database = ArgumentParser(add_help=False)
+    database.add_argument("--database-url", help="JDBC URL, to keep staging and facts there")
+    database.add_argument(
+        "--database-user", help=f"the password is taken from {PASSWORD_VARIABLE}, or asked for"
+    )
+    database.add_argument("--database-class", help="the JDBC class, if its jar came with --jars")
+    database.add_argument(
+        "--connections", type=int, default=Database.connections, help="tasks that move one table"
+    )
+    database.add_argument(
+        "--batch-size", type=int, default=Database.batch_size, help="rows per round trip"
+    )
+
+    warehouse = ArgumentParser(add_help=False, parents=[session, database])
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     warehouse.add_argument(
         "--one-per-order", action="store_true", help="take a second row of an order as a duplicate"
     )
-    warehouse.add_argument("--database-url", help="JDBC URL, to keep staging and facts there")
-    warehouse.add_argument(
-        "--database-user", help=f"the password is taken from {PASSWORD_VARIABLE}, or asked for"
-    )
-    warehouse.add_argument("--database-class", help="the JDBC class, if its jar came with --jars")
 
     listing = ArgumentParser(add_help=False)
     listing.add_argument("--year", type=int, default=REPORT_YEAR, help="for the one-year reports")
@@ -224,7 +246,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--deliveries", help="where product deliveries arrive")
     stream.add_argument("--files-per-segment", type=int, default=1000)
     stream.add_argument(
-        "--clock-slack", type=_seconds, default="0", help="seconds that received_at may run back"
+        "--clock-slack", type=_seconds, default="0", help="seconds to wait for late stamps"
     )
     stream.add_argument(
         "--max-delivery-lag", type=_seconds, help="seconds that deliveries may land behind the feed"
@@ -238,7 +260,7 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--warehouse", required=True, help="the warehouse's folder")
     compact.add_argument("--year", type=int, required=True)
 
-    query = command("query", _query, session)
+    query = command("query", _query, session, database)
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder of input tables")
     query.add_argument("--output-dir", help="where a job that stores tables keeps them")

@@ -7,13 +7,14 @@ that fails leaves every row in place and can simply be run again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total_sale
+from tillhouse.functions.money import as_stored, total_sale
 from tillhouse.operators.dedup import absent_from, last_per_key, possible_matches
-from tillhouse.operators.enrich import enrich, first_arrivals, is_complete
+from tillhouse.operators.enrich import first_arrivals, is_complete, with_customers, with_products
 from tillhouse.operators.lookup import broadcast_if_small
 from tillhouse.operators.periods import in_year
 from tillhouse.session import materialize
 from tillhouse.sources.tables import YearlyTable
+from tillhouse.sources.warehouse import Warehouse
 
 CORRECTED_COLUMNS = ("order_date", "quantity", "total_sale")
 CUSTOMER_COLUMNS = ("customer_name", "gender")
@@ -30,45 +31,49 @@ def repair_customers(facts: YearlyTable, customers: DataFrame) -> None:
 
 
 def merge_corrections(
-    facts: YearlyTable, feed: DataFrame, products: DataFrame, customers: DataFrame
+    warehouse: Warehouse, feed: DataFrame, products: DataFrame, customers: DataFrame
 ) -> None:
     """Let the last complete arrival of each key set its fact's date and quantity.
 
     A stored fact keeps its price and everything else. A key that is not stored is enriched and
     inserted. A corrected date can move a fact to another year, and then both years are rewritten.
+    A correction to an amount that a fact cannot hold is quarantined, and the fact stays as it is.
     """
-    key = list(facts.key)
+    facts, key = warehouse.facts, list(warehouse.key)
     complete = feed.where(is_complete()).drop("time_id", "received_at")
     latest = materialize(last_per_key(complete, key, "arrival_no"))
     stored = possible_matches(facts.read_for_update(), latest, "order_id")
 
     values = F.struct(*CORRECTED_COLUMNS)
-    corrections = materialize(
+    changed = materialize(
         latest.join(stored.select(*key, "product_price", values.alias("old")), key)
-        .withColumn("total_sale", total_sale())
-        .select(*key, "old", values.alias("new"))
-        .where(F.col("new") != F.col("old"))
+        .withColumn("total_sale", as_stored(total_sale()))
+        .where(values != F.col("old"))
     )
+    corrections = warehouse.storable(changed).select(*key, "old", values.alias("new"))
     years = _years_in(corrections, "old.order_date", "new.order_date")
     current = facts.read_years(years).join(broadcast_if_small(corrections.drop("old")), key, "left")
     facts.replace_years(years, _take_new(current, CORRECTED_COLUMNS))
 
     stored = possible_matches(facts.read(), latest, "order_id")
-    facts.append(enrich(absent_from(latest, stored, key), products, customers))
+    sales = with_products(absent_from(latest, stored, key), products)
+    facts.append(with_customers(warehouse.storable(materialize(sales)), customers))
 
 
 def restate_year(
-    facts: YearlyTable, year: int, feed: DataFrame, products: DataFrame, customers: DataFrame
+    warehouse: Warehouse, year: int, feed: DataFrame, products: DataFrame, customers: DataFrame
 ) -> None:
     """Rebuild one year from the feed at the master's prices. Keys in other years stay there.
 
     The feed must cover the whole year. Stored facts that it lacks, or whose product is no longer
     usable, leave the table and remain only in its history folder.
     """
+    facts = warehouse.facts
     facts.recover()
     others = facts.read_other_years([year])
     transactions = absent_from(in_year(first_arrivals(feed, facts.key), year), others, facts.key)
-    facts.replace_years([year], enrich(transactions, products, customers))
+    sales = warehouse.storable(materialize(with_products(transactions, products)))
+    facts.replace_years([year], with_customers(sales, customers))
 
 
 def _take_new(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -1,22 +1,17 @@
-"""Handing the warehouse's data to other systems: CSV exports, a view and a star schema."""
-
-import logging
+"""Handing the warehouse's data to other systems: CSV exports and a star schema."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes, date_key
-from tillhouse.functions.money import total_sale
+from tillhouse.functions.money import as_stored, total_sale
 from tillhouse.operators.enrich import is_usable
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.pairs import every_combination
-from tillhouse.reports.standard import QUARTERLY_SALES_VIEW
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.csv_output import write_csv
 from tillhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 UNKNOWN_CUSTOMER_KEY = 0
 
 
@@ -31,26 +26,14 @@ def export_customer_products(warehouse: Warehouse) -> DataFrame:
 
 
 def export_ledger(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Export all sales as one numbered ledger, sorted within and across files, and return it."""
+    """Export all sales as one numbered ledger, sorted within and across files, and return it.
+
+    The files hold every amount in full, even one that is too large for the returned column.
+    """
     entries = sales.select("store_name", "order_date", "total_sale", "order_id", "product_id")
     order = ["store_name", "order_date", F.desc("total_sale"), "order_id", "product_id"]
-    return write_csv(numbered(entries, order, "place"), warehouse.path("exports/ledger"))
-
-
-def publish_catalog_view(warehouse: Warehouse, schema: str = "default") -> DataFrame:
-    """Put the quarterly sales view into the catalog, for other sessions. It needs some facts."""
-    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("no metastore is configured, so the view lasts only as long as this process")
-    warehouse.spark.sql(
-        f"""
-        CREATE OR REPLACE VIEW {_quoted(schema)}.{QUARTERLY_SALES_VIEW} AS
-        SELECT store_id, store_name, quarter(order_date) AS quarter,
-               sum(total_sale) AS total_quarterly_sales
-        FROM parquet.{_quoted(warehouse.facts.path)}
-        GROUP BY ALL
-        """
-    )
-    return warehouse.spark.table(f"{_quoted(schema)}.{QUARTERLY_SALES_VIEW}")
+    ledger = write_csv(numbered(entries, order, "place"), warehouse.path("exports/ledger"))
+    return ledger.withColumn("total_sale", as_stored(F.col("total_sale")))
 
 
 def publish_star(
@@ -76,9 +59,12 @@ def publish_star(
             "star/dim_product", numbered(products, ["product_id"], "product_key")
         ),
     )
+    usable = product_dimension.where(is_usable())
+    prices = usable.select("product_id", "product_key", "product_price")
+    sales = materialize(transactions.drop("arrival_no", "received_at").join(prices, "product_id"))
     facts = warehouse.publish(
         "star/fact_sales",
-        transactions.join(product_dimension.where(is_usable()), "product_id")
+        warehouse.storable(sales)
         .join(customer_dimension, "customer_id", "left")
         .select(
             "order_id",

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.exports import export_customer_products
-from tillhouse.plans.fact_load import load_facts, release_matched
+from tillhouse.plans.fact_load import load_transactions
 from tillhouse.plans.ingest import ingest
+from tillhouse.plans.views import publish_view
 from tillhouse.reports.catalog import REPORTS, run_report
 from tillhouse.reports.standard import REPORT_YEAR
 from tillhouse.session import run_together
@@ -32,25 +33,27 @@ def run_warehouse(
     paths = {CUSTOMERS: customers_csv, PRODUCTS: products_csv, TRANSACTIONS: transactions_csv}
     ingest(warehouse, {layout: read_lines(spark, path) for layout, path in paths.items()})
 
-    steps = [load_staged, export_customer_products] if export else [load_staged]
-    run_together(spark, *(partial(step, warehouse) for step in steps))
-    return publish_reports(warehouse, year)
+    def load_and_report() -> dict[str, DataFrame]:
+        load_staged(warehouse)
+        return publish_reports(warehouse, year)
+
+    exports = [partial(export_customer_products, warehouse)] if export else []
+    return run_together(spark, load_and_report, *exports)[0]
 
 
 def load_staged(warehouse: Warehouse) -> None:
     """Enrich the staged transactions from the staged masters, and load those not loaded yet."""
     staged = warehouse.transactions.read().withColumnRenamed("line_id", "arrival_no")
-    products, customers = warehouse.products.read(), warehouse.customers.read()
-    release_matched(warehouse, products, customers)
-    load_facts(warehouse, staged, products, customers)
+    load_transactions(warehouse, staged, warehouse.products.read(), warehouse.customers.read())
 
 
 def publish_reports(warehouse: Warehouse, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
-    """Store all ten reports over the fact table, which also replaces the quarterly sales view."""
+    """Store all ten reports over the fact table, and replace the quarterly sales view."""
     sales = warehouse.sales()
 
     def publish(name: str) -> DataFrame:
         return warehouse.publish(f"reports/{name}", run_report(sales, name, year))
 
     stored = run_together(warehouse.spark, *(partial(publish, name) for name in REPORTS))
+    publish_view(warehouse)
     return dict(zip(REPORTS, stored, strict=True))

@@ -11,34 +11,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import with_outcome
-from tillhouse.operators.enrich import first_arrivals, unmatched
-from tillhouse.plans import corrections, exports, master_data
+from tillhouse.operators.enrich import first_arrivals, is_usable, unmatched, with_reason
+from tillhouse.plans import corrections, exports, master_data, periodic, views
 from tillhouse.plans.corrections import CORRECTED_COLUMNS, CUSTOMER_COLUMNS
 from tillhouse.plans.database_load import copy_to_database, load_from_database
-from tillhouse.plans.fact_load import load_feed, retry_unmatched
+from tillhouse.plans.fact_load import load_facts, load_feed, retry_unmatched
 from tillhouse.plans.full_run import run_warehouse
 from tillhouse.plans.ingest import ingest, quarantine
 from tillhouse.plans.summary import QuarterlySummary
-from tillhouse.schemas import LINE_KEY, ORDER_KEY
+from tillhouse.schemas import LINE_KEY, ORDER_KEY, UNMATCHED
 from tillhouse.session import materialize, work_folder
-from tillhouse.sources.csv_input import CUSTOMERS, LAYOUTS, PRODUCTS, TRANSACTIONS, Layout
+from tillhouse.sources.csv_input import (
+    CUSTOMERS,
+    LAYOUTS,
+    PRODUCTS,
+    TRANSACTIONS,
+    Layout,
+    parse_lines,
+)
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.jdbc import Database, database_or_embedded
-from tillhouse.sources.tables import YearlyTable
 from tillhouse.sources.warehouse import DatabaseWarehouse, Warehouse
 
 _SALE_COLUMNS = (*LINE_KEY, "order_date", "quantity", "product_price", "total_sale")
 
 
 def warehouse_full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export: bool = True
 ) -> DataFrame:
     """Run the whole warehouse from the three CSV inputs; returns the fact table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    run_warehouse(warehouse, *(data.csv_input(layout) for layout in LAYOUTS))
+    run_warehouse(warehouse, *(data.csv_input(layout) for layout in LAYOUTS), export=export)
     return warehouse.facts.read()
 
 
+def warehouse_periodic_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the load once per year of intake; returns each fact with the run that loaded it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse.products.start_from(data.products().where(is_usable()))
+    warehouse.customers.start_from(data.customers())
+    intake = periodic.Intake(data.feed(), data.product_updates(), data.customer_updates())
+    for year in intake.years():
+        periodic.run_period(warehouse, year, intake.of_year(year))
+    return periodic.facts_by_period(warehouse).select(
+        *LINE_KEY,
+        "order_date",
+        "quantity",
+        "customer_id",
+        *CUSTOMER_COLUMNS,
+        "product_price",
+        "store_id",
+        "total_sale",
+        F.col("period").alias("run_year"),
+    )
+
+
 def ingest_customer_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +94,7 @@ def rejected_line_quarantine(
 ) -> DataFrame:
     """Check all three CSV inputs and keep each rejected line with its origin and reason."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    quarantine(warehouse, {layout: data.lines(layout) for layout in LAYOUTS})
+    quarantine(warehouse, {layout: parse_lines(data.lines(layout), layout) for layout in LAYOUTS})
     return warehouse.rejected_lines.read()
 
 
@@ -110,10 +139,14 @@ def fact_insert_if_absent(
 def unmatched_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the transactions whose product is unknown or cannot price a sale."""
+    """Store and return the transactions whose product is unknown or cannot price a sale.
+
+    One that was stored earlier and has a product now is not returned; the next load takes it out.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.unmatched.insert_absent(unmatched(data.feed(), data.products()))
-    return warehouse.unmatched.read()
+    judged = with_reason(warehouse.unmatched.read(), data.products())
+    return judged.where(~is_usable()).select(*UNMATCHED.names)
 
 
 def unmatched_retry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,7 +165,7 @@ def database_staging_load(
         warehouse = DatabaseWarehouse(spark, target)
         warehouse.customers.insert_absent(data.customers())
         master_data.add_new_customers(warehouse, data.customer_updates())
-        return materialize(warehouse.customers.read())
+        return _lasting(warehouse.customers.read(), database)
 
 
 def database_warehouse_load(
@@ -144,7 +177,20 @@ def database_warehouse_load(
         warehouse = DatabaseWarehouse(spark, target)
         copy_to_database(warehouse, data.feed(), data.products(), data.customers())
         load_from_database(warehouse)
-        return materialize(warehouse.facts.read())
+        return _lasting(warehouse.facts.read(), database)
+
+
+def database_live_view(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish quarterly sales as a view in the database, and read it before and after a load."""
+    data = Dataset(spark, data_dir)
+    with database_or_embedded(spark, database) as target:
+        warehouse = DatabaseWarehouse(spark, target)
+        warehouse.facts.insert_absent(data.stored_facts())
+        before = materialize(views.publish_view(warehouse))
+        load_facts(warehouse, data.feed(), data.products(), data.customers())
+        return _lasting(views.compared(before, views.open_view(warehouse)), database)
 
 
 def product_insert_ignore(
@@ -182,7 +228,7 @@ def stored_fact_customer_repair(
 ) -> DataFrame:
     """Repair stored facts that carry the wrong customer's name or gender."""
     data = Dataset(spark, data_dir)
-    facts = _stored_facts(data, output_dir)
+    facts = _with_stored_facts(data, output_dir).facts
     corrections.repair_customers(facts, data.customers())
     repaired = (F.col("outcome") == "updated").alias("repaired")
     return with_outcome(facts.read(), data.stored_facts(), LINE_KEY, CUSTOMER_COLUMNS).select(
@@ -195,9 +241,9 @@ def fact_correction_merge(
 ) -> DataFrame:
     """Merge the feed into the stored facts, the latest resend correcting date and quantity."""
     data = Dataset(spark, data_dir)
-    facts = _stored_facts(data, output_dir)
-    corrections.merge_corrections(facts, data.feed(), data.products(), data.customers())
-    merged = facts.read().select(*_SALE_COLUMNS)
+    warehouse = _with_stored_facts(data, output_dir)
+    corrections.merge_corrections(warehouse, data.feed(), data.products(), data.customers())
+    merged = warehouse.facts.read().select(*_SALE_COLUMNS)
     return with_outcome(merged, data.stored_facts(), LINE_KEY, CORRECTED_COLUMNS)
 
 
@@ -206,10 +252,10 @@ def fact_year_restatement(
 ) -> DataFrame:
     """Rebuild one year of the stored facts from the feed, at the master's current prices."""
     data = Dataset(spark, data_dir)
-    facts = _stored_facts(data, output_dir)
-    corrections.restate_year(facts, year, data.feed(), data.products(), data.customers())
+    warehouse = _with_stored_facts(data, output_dir)
+    corrections.restate_year(warehouse, year, data.feed(), data.products(), data.customers())
     restated = F.year("order_date").eqNullSafe(year)
-    return facts.read().select(*_SALE_COLUMNS, restated.alias("restated"))
+    return warehouse.facts.read().select(*_SALE_COLUMNS, restated.alias("restated"))
 
 
 def quarterly_summary_refresh(
@@ -244,7 +290,12 @@ def _ingest_files(data: Dataset, warehouse: Warehouse, layout: Layout) -> DataFr
     return warehouse.staging(layout).read().select(*layout.schema.names)
 
 
-def _stored_facts(data: Dataset, output_dir: str | None) -> YearlyTable:
-    facts = Warehouse(data.spark, output_dir).facts
-    facts.start_from(data.stored_facts())
-    return facts
+def _with_stored_facts(data: Dataset, output_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(data.spark, output_dir)
+    warehouse.facts.start_from(data.stored_facts())
+    return warehouse
+
+
+def _lasting(rows: DataFrame, database: Database | None) -> DataFrame:
+    """Rows read from a database, copied out only if it is an embedded one that is about to go."""
+    return materialize(rows) if database is None else rows
