@@ -5,8 +5,9 @@ threshold. The components of those links are found exactly, without listing the
 
 1. Each item is compared with the best-connected item that it shares a bucket with. However many
    near copies of one text there are, this joins them at one comparison each.
-2. Buckets that still hold several components are pooled by the component that leads them. Its
-   outsiders are compared with each other and with its members, in tiles of two bounded blocks.
+2. Buckets whose items are neither one component nor all met in step 1 are pooled by the component
+   that leads them. Its outsiders are compared with each other and with its members, in tiles of
+   two bounded blocks.
 
 A task skips pairs that it has already connected, and returns only links that joined two components.
 """
@@ -94,8 +95,10 @@ def similar_components(
         return settle(links)
 
     members = _memberships(items)
-    first_roots = union_find(verified(_seats_around_leaders(members, block_items)))
-    further_links = verified(_seats_in_mixed_buckets(members, first_roots, block_items))
+    homes = _homes(members, block_items)
+    first_roots = union_find(verified(_seats_around_leaders(homes)))
+    unsettled = _unsettled(members, homes, first_roots)
+    further_links = verified(_seats_in_pools(unsettled, block_items))
     return union_find(first_roots.union(further_links))
 
 
@@ -128,40 +131,46 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), blocks)
 
 
-def _seats_around_leaders(members: DataFrame, block_items: int) -> DataFrame:
-    """Seat each item in one tile, together with the leader of its best-led bucket."""
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "id", "load")).alias("leader"))
-    followers = (
+def _homes(members: DataFrame, block_items: int) -> DataFrame:
+    """For each item, the ``leader`` of its best-led bucket and the ``tile`` in which they meet."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("leader"))
+    # A leader has at most as many followers as its reach.
+    blocks = F.ceil(F.col("leader.reach") * F.col("load") / block_items)
+    return settle(
         members.join(notes(settle(leaders)), "bucket")
         .groupBy("id", "reach", "load")
         .agg(F.max("leader").alias("leader"))
-        .where("id != leader.id")
+        .withColumn("tile", F.xxhash64("leader.id", blocks, _block(blocks)))
     )
-    # A leader has at most as many followers as its reach.
-    blocks = F.ceil(F.col("leader.reach") * F.col("load") / block_items)
+
+
+def _seats_around_leaders(homes: DataFrame) -> DataFrame:
     return (
-        followers.select(
-            F.xxhash64("leader.id", "load", _block(blocks)).alias("tile"),
-            F.inline(F.array(F.struct("reach", "id", "load"), "leader")),
-        )
+        homes.where("id != leader.id")
+        .select("tile", F.inline(F.array(F.struct("reach", "id"), "leader")))
         .select("id", "tile", F.lit(0).alias("side"), "reach", F.col("id").alias("root"))
         .distinct()
     )
 
 
-def _seats_in_mixed_buckets(members: DataFrame, roots: DataFrame, block_items: int) -> DataFrame:
-    """Seat items so that any two of one bucket but different components meet in a tile."""
-    rooted = members.join(notes(roots), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = (
+def _unsettled(members: DataFrame, homes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The items of buckets that may still hide a link, each with its ``root`` and ``pool``."""
+    states = homes.join(notes(roots), "id", "left").select(
+        "id", "tile", F.coalesce("root", "id").alias("root")
+    )
+    rooted = members.join(notes(settle(states)), "id")
+    is_open = (F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))
+    pools = (
         rooted.groupBy("bucket")
-        .agg(
-            F.max(F.struct("reach", "root"))["root"].alias("pool"),
-            (F.min("root") != F.max("root")).alias("mixed"),
-        )
-        .where("mixed")
+        .agg(F.max(F.struct("reach", "root"))["root"].alias("pool"), is_open.alias("is_open"))
+        .where("is_open")
         .select("bucket", "pool")
     )
-    pooled = settle(rooted.join(notes(settle(mixed)), "bucket").drop("bucket").distinct())
+    return settle(rooted.join(notes(settle(pools)), "bucket").drop("bucket", "tile").distinct())
+
+
+def _seats_in_pools(pooled: DataFrame, block_items: int) -> DataFrame:
+    """Seat items so that any two of one pool but different components meet in a tile."""
     is_outsider = F.col("root") != F.col("pool")
 
     def blocks_for(chosen: Column) -> Column:
