@@ -28,7 +28,7 @@ from tillhouse.llm.frames import (
     map_batches,
     one_row_per_id,
     text_bytes,
-    without,
+    where_text,
 )
 from tillhouse.llm.texts import Words, characters, chunks, words
 
@@ -183,19 +183,10 @@ def benchmark_matches(
     Texts without words, null ones included, match nothing on either side. Long texts are used
     whole.
     """
-    if not 0 <= max_edit_share < 0.5:
-        raise ValueError("max_edit_share must be at least 0 and below 0.5")
-    texts = id_and_text(documents)
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    blocks = max(1, math.ceil(text_bytes(items) / block_bytes))
-
-    def scan(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = BenchmarkIndex(chosen.toArrow().sort_by("text"), max_edit_share, target_recall)
-        search = partial(_search, index=texts.sparkSession.sparkContext.broadcast(index))
-        return map_batches(texts, search, "doc_id long, item_id long, edits int")
-
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    texts, schema = id_and_text(documents), "doc_id long, item_id long, edits int"
+    indexes = _indexes(benchmark, max_edit_share, target_recall, block_bytes)
+    scans = (map_batches(texts, partial(_search, index=index), schema) for index in indexes)
+    return reduce(DataFrame.union, scans)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -227,7 +218,32 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The documents that :func:`flag_contaminated` leaves unflagged, with all their columns."""
     documents = one_row_per_id(documents)
-    return without(documents, benchmark_matches(documents, benchmark, **settings))
+    for index in _indexes(benchmark, **settings):
+        documents = where_text(documents, partial(_is_clean, index=index), _CHUNK_BYTES)
+    return documents
+
+
+def _indexes(
+    benchmark: DataFrame,
+    max_edit_share: float = MAX_EDIT_SHARE,
+    target_recall: float = TARGET_RECALL,
+    block_bytes: int = BLOCK_BYTES,
+) -> Iterator[Broadcast]:
+    """Measure the benchmark, and broadcast the index of each block of about ``block_bytes``."""
+    if not 0 <= max_edit_share < 0.5:
+        raise ValueError("max_edit_share must be at least 0 and below 0.5")
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    blocks = max(1, math.ceil(text_bytes(items) / block_bytes))
+    for block in range(blocks):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = BenchmarkIndex(chosen.toArrow().sort_by("text"), max_edit_share, target_recall)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
+def _is_clean(texts: pa.Array, index: Broadcast) -> np.ndarray:
+    clean = np.ones(len(texts), bool)
+    clean[[row for row, _, _ in index.value.matches(words(*characters(texts)))]] = False
+    return clean
 
 
 def _search(batches: Batches, index: Broadcast) -> Batches:

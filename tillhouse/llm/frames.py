@@ -4,12 +4,14 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
 import tillhouse
+from tillhouse.llm.texts import CHUNK_BYTES, chunks
 from tillhouse.operators.lookup import bytes_of
 from tillhouse.session import materialize, split_skewed_joins
 
@@ -99,6 +101,21 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def where_text(
+    documents: DataFrame, accept: Callable[[pa.Array], np.ndarray], size: int = CHUNK_BYTES
+) -> DataFrame:
+    """Filter by a function from chunks of texts to flags. Only the texts go to Python."""
+    prepare(documents.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})], size)
+        return pa.array(np.concatenate([accept(part["text"]) for part in parts]))
+
+    # Marked so that Spark evaluates it once, where it stands.
+    return documents.where(accepted.asNondeterministic()(F.col("text").cast("string")))
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
     ids = notes(settle(rejected.select("doc_id")))

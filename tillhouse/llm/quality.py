@@ -5,7 +5,7 @@ patterns. The resulting posteriors are the soft labels of a logistic regression
 which also sees what the labellers do not: the words and symbols themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import from_lists, list_numbers, list_sums, mix, seeds, to_lists
-from tillhouse.llm.frames import Batches, id_and_text, map_batches, one_row_per_id, without
+from tillhouse.llm.frames import Batches, id_and_text, map_batches, one_row_per_id, where_text
 from tillhouse.llm.labellers import (
     LABELLERS,
     LabelModel,
@@ -94,34 +94,27 @@ def classify_quality(
     A text without words, null or empty included, scores 0. Long texts are read whole. Repeated rows
     and null ids are passed through, other columns are ignored, and an empty table gives no rows.
     """
-    labels, weights = model or fit_quality_model(documents)
-    insult_hashes, slight_hashes = (
-        words(*characters(pa.array(listed, pa.string()))).hashes for listed in (insults, slights)
-    )
+    judge = _judge(model or fit_quality_model(documents), threshold, insults, slights)
 
-    def score(batches: Batches) -> Batches:
+    def classify(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            measured = profile(chunk["text"])
-            insulting = _uses(measured.words, insult_hashes) > 0
-            has_words = np.diff(measured.words.offsets) > 0
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "posterior": labels.posterior(measured.votes),
-                    "score": sigmoid(hashed_features(measured) @ weights) * has_words,
-                    "abusive": insulting | (_uses(measured.words, slight_hashes) > 1),
-                }
-            )
-
-    schema = "doc_id long, posterior double, score double, abusive boolean"
-    keep = (F.col("score") >= threshold) & ~F.col("abusive")
-    return map_batches(id_and_text(documents), score, schema).withColumn("keep", keep)
-
-
-def drop_low_quality(documents: DataFrame, model: QualityModel | None = None) -> DataFrame:
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **judge(chunk["text"])})
+
+    schema = "doc_id long, posterior double, score double, abusive boolean, keep boolean"
+    return map_batches(id_and_text(documents), classify, schema)
+
+
+def drop_low_quality(
+    documents: DataFrame,
+    model: QualityModel | None = None,
+    threshold: float = THRESHOLD,
+    insults: Sequence[str] = INSULTS,
+    slights: Sequence[str] = SLIGHTS,
+) -> DataFrame:
     """The documents that :func:`classify_quality` keeps, one row per id, with all their columns."""
     documents = one_row_per_id(documents)
-    return without(documents, classify_quality(documents, model).where("NOT keep"))
+    judge = _judge(model or fit_quality_model(documents), threshold, insults, slights)
+    return where_text(documents, lambda texts: judge(texts)["keep"])
 
 
 def hashed_features(measured: Profile) -> np.ndarray:
@@ -141,6 +134,29 @@ def hashed_features(measured: Profile) -> np.ndarray:
     return features
 
 
+def _judge(
+    model: QualityModel, threshold: float, insults: Sequence[str], slights: Sequence[str]
+) -> Callable[[pa.Array], dict[str, np.ndarray]]:
+    """A function from some texts to the columns of their verdicts."""
+    insult_hashes, slight_hashes = (
+        words(*characters(pa.array(listed, pa.string()))).hashes for listed in (insults, slights)
+    )
+
+    def judge(texts: pa.Array) -> dict[str, np.ndarray]:
+        measured = profile(texts)
+        found = measured.words
+        score = sigmoid(hashed_features(measured) @ model.weights) * (np.diff(found.offsets) > 0)
+        abusive = (_uses(found, insult_hashes) > 0) | (_uses(found, slight_hashes) > 1)
+        return {
+            "posterior": model.labels.posterior(measured.votes),
+            "score": score,
+            "abusive": abusive,
+            "keep": (score >= threshold) & ~abusive,
+        }
+
+    return judge
+
+
 def _votes(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         yield pa.record_batch({"votes": _rows_as_lists(profile(chunk["text"]).votes)})
