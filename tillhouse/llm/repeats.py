@@ -102,13 +102,15 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of the maximal repeats that :func:`remove_repeats` takes out.
 
-    Each row has the group's ``repeat_id`` (a hash of its bytes) and number of ``occurrences``, and
-    one ``doc_id`` with the byte offsets ``start`` and ``end``. A repeat is maximal within the
-    windows that share an anchor, so a long passage comes as a chain of overlapping groups.
+    Each row has the group's ``repeat_id`` and number of ``occurrences``, and one ``doc_id`` with
+    the byte offsets ``start`` and ``end``. The id names the first occurrence. Where a long part of
+    a repeat occurs more often than the whole, that part is a group of its own, and the groups on
+    either side of it reach only some way into it.
     """
     pieces = _shared_pieces(id_and_text(one_row_per_id(documents)), min_length, bucket_suffixes)
     members = _scan(pieces, partial(_members, min_length=min_length), _MEMBER)
-    return _located(pieces, members).select("repeat_id", "occurrences", "doc_id", "start", "end")
+    parts = _located(pieces, members).select("repeat_id", "occurrences", "doc_id", "start", "end")
+    return _joined_up(settle(parts))
 
 
 def _shared_pieces(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
@@ -278,17 +280,39 @@ def _located(pieces: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _merged_spans(spans: DataFrame) -> DataFrame:
-    """Per document, the maximal runs that its spans cover."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
+def _joined_up(parts: DataFrame) -> DataFrame:
+    """Join the repeats of neighbouring anchors that overlap and occur in just the same places."""
+    firsts = parts.groupBy("repeat_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    shifted = parts.join(notes(settle(firsts)), "repeat_id").withColumn(
+        "shift", F.col("start") - F.col("first.start")
+    )
+    # Two sums of hashes tell apart the sets of places, taken relative to the first.
+    sums = [F.sum(F.xxhash64(F.lit(n), "doc_id", "shift").cast("decimal(20)")) for n in (1, 2)]
+    layouts = shifted.groupBy("repeat_id").agg(F.array(*sums).alias("layout"))
+    placed = shifted.join(notes(settle(layouts)), "repeat_id").withColumn(
+        "first_doc", F.col("first.doc_id")
+    )
+    span = F.inline(F.arrays_zip("starts", "ends")).alias("start", "end")
+    name = F.expr("concat_ws(':', first_doc, start - shift, end - shift)").alias("repeat_id")
+    return (
+        _merged_spans(placed, "layout", "shift", "first_doc", "occurrences")
+        .select("*", span)
+        .select(name, "occurrences", "doc_id", "start", "end")
+    )
+
+
+def _merged_spans(spans: DataFrame, *within: str) -> DataFrame:
+    """Per document and any further columns, the maximal runs that the spans cover."""
+    key = ["doc_id", *within]
+    in_order = Window.partitionBy(*key).orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = spans.select("doc_id", "start", F.max("end").over(so_far).alias("end"))
+    reached = spans.select(*key, "start", F.max("end").over(so_far).alias("end"))
     opens = F.col("start") > F.lag("end", default=-1).over(in_order)
     closes = F.coalesce(F.lead("start").over(in_order) > F.col("end"), F.lit(True))
     edges = {"start": F.when(opens, F.col("start")), "end": F.when(closes, F.col("end"))}
     return (
         reached.withColumns(edges)
-        .groupBy("doc_id")
+        .groupBy(*key)
         .agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in edges))
     )
 
