@@ -6,6 +6,8 @@ left out, and rows that share one are a single document. An empty table stays em
 docstrings say what becomes of null, empty and very long texts.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import pack_for_training, read_table
-from tillhouse.session import work_folder
+from tillhouse.session import build_session, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
