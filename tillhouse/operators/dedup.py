@@ -11,6 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.lookup import BYTES_PER_VALUE, fits_broadcast, is_known_small
 
@@ -52,13 +53,15 @@ def among(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     return stored
 
 
-def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
-    """At most ``MAX_RANGES`` closed ranges that hold all of a column's integers.
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple]:
+    """At most ``MAX_RANGES`` closed ranges that hold all of a column's values.
 
-    The values are gathered in the finest grid that has few enough cells in use, and the widest gaps
-    between those cells are left out.
+    Integers are gathered in the finest grid that has few enough cells in use, and the widest gaps
+    between those cells are left out. Other values get one range.
     """
     present = rows.where(F.col(column).isNotNull())
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return [tuple(present.agg(F.min(column), F.max(column)).first())]
     grids = [F.shiftright(column, bits) for bits in range(0, 64, 8)]
     in_use = present.agg(*(F.approx_count_distinct(grid, 0.2) for grid in grids)).first()
     grid = next(grid for grid, count in zip(grids, in_use, strict=True) if count <= _MAX_CELLS)
@@ -69,7 +72,7 @@ def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
     return [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]
 
 
-def overlaps(low: Column, high: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+def overlaps(low: Column, high: Column, ranges: Sequence[tuple]) -> Column:
     """Whether the closed range from ``low`` to ``high`` meets any of ``ranges``."""
     return reduce(or_, ((high >= first) & (low <= last) for first, last in ranges), F.lit(False))
 

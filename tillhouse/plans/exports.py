@@ -72,7 +72,7 @@ def publish_star(
             F.coalesce("customer_key", F.lit(UNKNOWN_CUSTOMER_KEY)).alias("customer_key"),
             date_key("order_date").alias("date_key"),
             "quantity",
-            total_sale().alias("total_sale"),
+            as_stored(total_sale()).alias("total_sale"),
         ),
     )
     key = F.col("date_key")
