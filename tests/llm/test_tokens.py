@@ -24,6 +24,7 @@ AWKWARD = [
     *" \t\r\n.,;:!?'<|>sAé1Σ日🙂\x00\x1c\x7f\x85\xa0\u0301\u1680\u2003\u2028\u3000\ufeff",
     *("  ", "'ll", "word", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
+ANY_TEXT = st.text() | st.text(st.characters(max_codepoint=0x530, categories=["L", "Zs"]))
 
 
 @cache
@@ -38,7 +39,7 @@ def shortcuts(name):
 
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, PACKING_VOCABULARY])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | ANY_TEXT, min_size=1))
 def test_fragments_tokenize_like_whole_texts(name, texts):
     counter, encoder = shortcuts(name)
     expected = [token_ids(tokenizer(name), text) for text in texts]

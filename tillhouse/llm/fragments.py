@@ -6,6 +6,7 @@ of its fragments, end to end.
 """
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -21,6 +22,9 @@ CHUNK_BYTES = 8 << 20
 MEMO_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 150
 
+# The Latin, Greek and Cyrillic letters lie below this code point, and none combines with another.
+_PLAIN_LETTERS_END = 0x530
+
 _PROBE = "It's  A word,\tand\r\n\nanother: 12 345.6; ÉTÉ?! x  y 　 Σ'll ... end. "
 
 
@@ -49,6 +53,31 @@ class Memo(dict):
         return result
 
 
+class PlainWords:
+    """The pre-token of a plain word by table lookup, which is far quicker than the tokenizer's way.
+
+    The table is learned from the tokenizer itself, letter by letter, and then tried on all of them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        table = {}
+        for letter in filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END))):
+            alone = "".join(pre_tokens(tokenizer, letter))
+            if alone and pre_tokens(tokenizer, f"a{letter}a") == [f"a{alone}a"]:
+                table[letter] = alone
+        letters = "".join(table)
+        table[" "] = "".join(pre_tokens(tokenizer, " a")).removesuffix("a")
+        self._table = [table.get(chr(point)) for point in range(_PLAIN_LETTERS_END)]
+        holds = pre_tokens(tokenizer, f" {letters}") == [f" {letters}".translate(self._table)]
+        # An added token that is all letters could hide inside a word.
+        holds = holds and not any(added.strip().isalpha() for added in added_strings(tokenizer))
+        self._pattern = re.compile(f" ?[{letters}]+" if letters and holds else "(?!)")
+
+    def pre_token(self, fragment: str) -> str | None:
+        """The one pre-token of letters that may follow a space; ``None`` for anything else."""
+        return fragment.translate(self._table) if self._pattern.fullmatch(fragment) else None
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -71,6 +100,11 @@ def token_ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
 def added_strings(tokenizer: Tokenizer) -> list[str]:
     return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 

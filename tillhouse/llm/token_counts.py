@@ -18,9 +18,11 @@ from tillhouse.llm.arrays import list_sums
 from tillhouse.llm.fragments import (
     CHUNK_BYTES,
     Memo,
+    PlainWords,
     added_strings,
     fragments,
     load_tokenizer,
+    pre_tokens,
     token_ids,
 )
 from tillhouse.llm.frames import Batches, id_and_text, map_batches
@@ -39,7 +41,8 @@ class TokenCounter:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._added = added_strings(tokenizer)
+        self._added = [added.lower() for added in added_strings(tokenizer)]
+        self._plain = PlainWords(tokenizer)
         self._whole = whole_tokens(tokenizer)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
@@ -49,17 +52,19 @@ class TokenCounter:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._count)
-
-    def _count(self, fragment: str) -> int:
-        tokenizer = self._tokenizer
-        normal = tokenizer.normalizer.normalize_str(fragment) if tokenizer.normalizer else fragment
-        if any(added in fragment or added in normal for added in self._added):
-            return len(token_ids(tokenizer, fragment))
-        return sum(
-            1 if pre_token in self._whole else len(tokenizer.model.tokenize(pre_token))
-            for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-        )
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+
+        def tokens_in(pre_token: str) -> int:
+            return 1 if pre_token in self._whole else len(merge(pre_token))
+
+        def count(fragment: str) -> int:
+            if word := self._plain.pre_token(fragment):
+                return tokens_in(word)
+            if any(added in fragment.lower() for added in self._added):
+                return len(token_ids(tokenizer, fragment))
+            return sum(map(tokens_in, pre_tokens(tokenizer, fragment)))
+
+        return Memo(count)
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
