@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.fragments import CHUNK_BYTES, Memo, fragments, load_tokenizer, token_ids
+from tillhouse.llm.fragments import (
+    CHUNK_BYTES,
+    Memo,
+    PlainWords,
+    fragments,
+    load_tokenizer,
+    token_ids,
+)
 from tillhouse.llm.frames import Batches, id_and_text, map_batches, one_row_per_id, settle
 from tillhouse.llm.texts import chunks
 from tillhouse.operators.ordered import with_sums_before
@@ -46,6 +53,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self._tokenizer = tokenizer
+        self._plain = PlainWords(tokenizer)
         self._end = np.array([end_id], _ID)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -59,7 +67,14 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(lambda fragment: array("I", token_ids(self._tokenizer, fragment)).tobytes())
+        merge, as_plain_word = self._tokenizer.model.tokenize, self._plain.pre_token
+
+        def encode(fragment: str) -> bytes:
+            if word := as_plain_word(fragment):
+                return array("I", [token.id for token in merge(word)]).tobytes()
+            return array("I", token_ids(self._tokenizer, fragment)).tobytes()
+
+        return Memo(encode)
 
 
 def pack_documents(
