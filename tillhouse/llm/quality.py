@@ -88,17 +88,17 @@ def classify_quality(
     """Per row: ``doc_id``, the labellers' ``posterior``, the ``score``, ``abusive`` and ``keep``.
 
     Without a ``model``, one is fitted to these documents. A document is kept if its score reaches
-    ``threshold`` and it is not abusive; pass no ``insults`` and ``slights`` to judge by score
+    ``threshold`` and it is not abusive; pass no ``insults`` and ``slights`` to go by the score
     alone.
 
     A text without words, null or empty included, scores 0. Long texts are read whole. Repeated rows
     and null ids are passed through, other columns are ignored, and an empty table gives no rows.
     """
-    judge = _judge(model or fit_quality_model(documents), threshold, insults, slights)
+    assess = _assessor(model or fit_quality_model(documents), threshold, insults, slights)
 
     def classify(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **judge(chunk["text"])})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **assess(chunk["text"])})
 
     schema = "doc_id long, posterior double, score double, abusive boolean, keep boolean"
     return map_batches(id_and_text(documents), classify, schema)
@@ -113,8 +113,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that :func:`classify_quality` keeps, one row per id, with all their columns."""
     documents = one_row_per_id(documents)
-    judge = _judge(model or fit_quality_model(documents), threshold, insults, slights)
-    return where_text(documents, lambda texts: judge(texts)["keep"])
+    assess = _assessor(model or fit_quality_model(documents), threshold, insults, slights)
+    return where_text(documents, lambda texts: assess(texts)["keep"])
 
 
 def hashed_features(measured: Profile) -> np.ndarray:
@@ -134,7 +134,7 @@ def hashed_features(measured: Profile) -> np.ndarray:
     return features
 
 
-def _judge(
+def _assessor(
     model: QualityModel, threshold: float, insults: Sequence[str], slights: Sequence[str]
 ) -> Callable[[pa.Array], dict[str, np.ndarray]]:
     """A function from some texts to the columns of their verdicts."""
@@ -142,7 +142,7 @@ def _judge(
         words(*characters(pa.array(listed, pa.string()))).hashes for listed in (insults, slights)
     )
 
-    def judge(texts: pa.Array) -> dict[str, np.ndarray]:
+    def assess(texts: pa.Array) -> dict[str, np.ndarray]:
         measured = profile(texts)
         found = measured.words
         score = sigmoid(hashed_features(measured) @ model.weights) * (np.diff(found.offsets) > 0)
@@ -154,7 +154,7 @@ def _judge(
             "keep": (score >= threshold) & ~abusive,
         }
 
-    return judge
+    return assess
 
 
 def _votes(batches: Batches) -> Batches:
