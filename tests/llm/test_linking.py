@@ -5,13 +5,12 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from tests.llm.corpus import lowest_connected
 from tests.support import frame, rows_of
 from tillhouse.llm.arrays import from_lists
-from tillhouse.llm.linking import WeightedSets, similar_components
+from tillhouse.llm.linking import Features, similar_components
 from tillhouse.llm.shared_keys import Postings, shared_keys
 from tillhouse.llm.union_find import union_find
 
@@ -54,12 +53,12 @@ def test_tiles_lose_no_link_of_a_crowded_bucket(spark):
         if set(bands[a]) & set(bands[b]) and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
     ]
 
-    def sets_of(batch):
+    def features_of(batch):
         members, offsets = from_lists(batch["members"])
-        return WeightedSets(pd.factorize(members)[0], np.ones_like(members), offsets)
+        return Features(members.view(np.uint64), offsets)
 
     rows = [(id_, 9, bands[id_], list(members)) for id_, members in sets.items()]
     items = frame(spark, rows, "id long, features long, bands array<long>, members array<long>")
     expected = [pair for pair in lowest_connected(sets, links).items() if pair[0] != pair[1]]
     assert 40 < len(expected) < 150
-    assert rows_of(similar_components(items, sets_of, 0.8, block_items=8)) == expected
+    assert rows_of(similar_components(items, features_of, 0.8, block_items=8)) == expected

@@ -117,7 +117,7 @@ def test_common_fuzzy_and_odd_lines(at_scale):
 
 def test_line_banding_has_its_stated_recall_at_the_threshold():
     banding, pairs = line_dedup.BANDING, 3000
-    hashes = seeds(pairs * 50).reshape(pairs, 50)
+    hashes = seeds(pairs * 50).astype(np.uint32).reshape(pairs, 50)
     one, other = (
         banding.keys(min_hashes(part.ravel(), np.arange(pairs + 1) * 45, banding.samples))
         for part in (hashes[:, :45], hashes[:, 5:])

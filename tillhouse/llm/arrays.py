@@ -36,9 +36,16 @@ def combined(parts: np.ndarray | list[np.ndarray]) -> np.ndarray:
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """The hash of the ``size`` values from each position on, with zeros beyond the end."""
-    padded = np.concatenate([values, np.zeros(size - 1, values.dtype)], dtype=np.uint64)
-    return combined([padded[shift : shift + len(values)] for shift in range(size)])
+    """The hash of the ``size`` values from each position on, with zeros beyond the end.
+
+    The hashes have the same unsigned type as the values.
+    """
+    factor = GOLDEN_RATIO.astype(values.dtype)
+    hashes = values * factor
+    for shift in range(1, size):
+        hashes[:-shift] += values[shift:]
+        hashes *= factor
+    return hashes
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from tillhouse.session import materialize, split_skewed_joins
 BROADCAST_SETTING = "spark.tillhouse.llm.broadcastBytes"
 BROADCAST_BYTES = 24 << 20
 
+_BYTES_PER_ROW = 16
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,9 +64,9 @@ def notes(stored: DataFrame) -> DataFrame:
         kind = field.dataType
         if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
             return 32 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
-        return bytes_of(field)
+        return F.lit(8) if isinstance(kind, NumericType) else bytes_of(field)
 
-    (size,) = stored.agg(F.sum(sum(map(size_of, stored.schema)))).first()
+    (size,) = stored.agg(F.sum(sum(map(size_of, stored.schema), _BYTES_PER_ROW))).first()
     limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
 

@@ -10,14 +10,13 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import list_numbers, mix, run_offsets, seeds, to_lists
+from tillhouse.llm.arrays import list_numbers, run_offsets, seeds, to_lists
 from tillhouse.llm.frames import Batches, id_and_text, map_batches, notes, one_row_per_id, settle
-from tillhouse.llm.linking import Banding, WeightedSets, similar_components
+from tillhouse.llm.linking import Banding, Features, similar_components
 from tillhouse.llm.shared_keys import Postings, shared_keys
 from tillhouse.llm.texts import characters, chunks, shingles
 
@@ -26,6 +25,9 @@ THRESHOLD = 0.8
 # Finds 99.2% of the pairs right at the threshold, and 99.95% at 0.85.
 BANDING = Banding(bands=16, rows=6)
 
+# Signing goes over a chunk once per sample, which is quickest in the nearest caches.
+_CHUNK_BYTES = 1 << 16
+
 
 def dedup_lines(
     documents: DataFrame,
@@ -72,8 +74,8 @@ def drop_repeated_lines(
 
 
 def min_hashes(hashes: np.ndarray, offsets: np.ndarray, samples: int) -> np.ndarray:
-    """MinHash signatures of non-empty lists of shingle hashes, samples by lists."""
-    values = mix(hashes).astype(np.uint32)
+    """MinHash signatures of non-empty lists of 32-bit shingle hashes, samples by lists."""
+    values = hashes ^ (hashes >> 16)
     shuffled = np.empty_like(values)
     signatures = np.empty((samples, len(offsets) - 1), np.uint32)
     for signature, factor in zip(signatures, seeds(samples).astype(np.uint32) | 1, strict=True):
@@ -136,7 +138,7 @@ def _removals(texts: DataFrame, threshold: float, size: int, banding: Banding) -
         "text string, doc_id long, n int, features long, bands array<long>",
     )
     lines = settle(signed.withColumn("id", F.monotonically_increasing_id()))
-    roots = similar_components(lines.drop("doc_id", "n"), partial(_sets, size=size), threshold)
+    roots = similar_components(lines.drop("doc_id", "n"), partial(_features, size=size), threshold)
     staying = (
         lines.join(notes(roots), "id", "left")
         .groupBy(F.coalesce("root", "id"))
@@ -154,7 +156,7 @@ def _removals(texts: DataFrame, threshold: float, size: int, banding: Banding) -
 
 def _post_bands(batches: Batches, size: int, banding: Banding) -> Iterator[Postings]:
     """The band keys of every line that is not blank, tagged with the line's number."""
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _CHUNK_BYTES):
         points, offsets = characters(chunk["text"])
         ends = np.flatnonzero(points == ord("\n"))
         starts = np.concatenate([[0], ends[:-1] + 1])
@@ -171,32 +173,24 @@ def _post_bands(batches: Batches, size: int, banding: Banding) -> Iterator[Posti
 
 def _suspect_numbers(shared: Postings) -> pa.Table:
     offsets = run_offsets(shared.owners)
-    rows, numbers = _distinct_pairs(list_numbers(offsets), shared.tags)
-    numbers = to_lists(numbers.astype(np.int32), run_offsets(rows))
+    lines = np.sort(list_numbers(offsets) << 32 | shared.tags)
+    lines = lines[run_offsets(lines)[:-1]]
+    numbers = to_lists(lines.astype(np.int32), run_offsets(lines >> 32))
     return pa.table({"doc_id": shared.owners[offsets[:-1]], "numbers": numbers})
 
 
 def _sign(batches: Batches, size: int, banding: Banding) -> Batches:
-    for lines in chunks(batches):
-        hashes, offsets = _line_shingles(lines, size)
+    for lines in chunks(batches, _CHUNK_BYTES):
+        hashes, offsets = _line_shingles(lines, size, np.uint32)
         bands = banding.column(min_hashes(hashes, offsets, banding.samples))
         counted = lines.append_column("features", pa.array(np.diff(offsets)))
         yield counted.append_column("bands", bands)
 
 
-def _sets(lines: pa.RecordBatch, size: int) -> WeightedSets:
-    hashes, offsets = _line_shingles(lines, size)
-    rows, labels = _distinct_pairs(list_numbers(offsets), pd.factorize(hashes)[0])
-    return WeightedSets(labels, np.ones(len(labels), np.int8), run_offsets(rows))
+def _features(lines: pa.RecordBatch, size: int) -> Features:
+    return Features(*_line_shingles(lines, size, np.uint64))
 
 
-def _line_shingles(lines: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _line_shingles(lines: pa.RecordBatch, size: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
     points, offsets = characters(lines["text"])
-    return shingles(points, offsets[:-1], offsets[1:] - 1, size)
-
-
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two columns of 31-bit numbers, sorted."""
-    pairs = np.sort(rows << 32 | values)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return shingles(points.astype(kind, copy=False), offsets[:-1], offsets[1:] - 1, size)

@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
+    GOLDEN_RATIO,
     combined,
     from_lists,
+    list_numbers,
     list_sums,
     mix,
     offsets_of,
@@ -39,15 +41,15 @@ from tillhouse.session import spread
 BLOCK_ITEMS = 512
 # An item with more features than this counts as several in a block.
 FEATURES_PER_ITEM = 2048
-_FEATURES_PER_CALL = 1 << 18
+_FEATURES_PER_CALL = 1 << 16
 
 
-class WeightedSets(NamedTuple):
-    """One set per item. ``labels`` number the distinct features from 0; weights are integers."""
+class Features(NamedTuple):
+    """A list of 64-bit keys per item: distinct with integer weights, or else a set with repeats."""
 
-    labels: np.ndarray
-    weights: np.ndarray
+    keys: np.ndarray
     offsets: np.ndarray
+    weights: np.ndarray | None = None
 
 
 class Banding(NamedTuple):
@@ -76,21 +78,21 @@ class Banding(NamedTuple):
 
 def similar_components(
     items: DataFrame,
-    sets_of: Callable[[pa.RecordBatch], WeightedSets],
+    features_of: Callable[[pa.RecordBatch], Features],
     threshold: float,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Each ``id`` that is not the lowest of its component, with that lowest id as ``root``.
 
     ``items`` is stored and has a unique ``id``, its bucket keys as ``bands``, its number of
-    ``features``, and whatever ``sets_of`` needs.
+    ``features``, and whatever ``features_of`` needs.
     """
 
     def verified(seats: DataFrame) -> DataFrame:
         seated = items.join(notes(settle(seats)), "id")
         tiles = spread(seated, "tile").sortWithinPartitions("tile", "side", F.desc("reach"), "id")
         links = map_batches(
-            tiles, lambda batches: _verify(batches, sets_of, threshold), "id long, root long"
+            tiles, lambda batches: _verify(batches, features_of, threshold), "id long, root long"
         )
         return settle(links)
 
@@ -133,22 +135,32 @@ def _block(blocks: Column) -> Column:
 
 def _homes(members: DataFrame, block_items: int) -> DataFrame:
     """For each item, the ``leader`` of its best-led bucket and the ``tile`` in which they meet."""
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("leader"))
+    leaders = members.groupBy("bucket").agg(*_leading("id", "reach"))
     # A leader has at most as many followers as its reach.
-    blocks = F.ceil(F.col("leader.reach") * F.col("load") / block_items)
+    blocks = F.ceil(F.col("leader_reach") * F.col("load") / block_items)
     return settle(
         members.join(notes(settle(leaders)), "bucket")
         .groupBy("id", "reach", "load")
-        .agg(F.max("leader").alias("leader"))
-        .withColumn("tile", F.xxhash64("leader.id", blocks, _block(blocks)))
+        .agg(*_leading("leader", "leader_reach"))
+        .withColumn("tile", F.xxhash64("leader", blocks, _block(blocks)))
     )
 
 
+def _leading(item: str, reach: str) -> list[Column]:
+    leader = F.max_by(item, _standing(item, reach))
+    return [leader.alias("leader"), F.max(reach).alias("leader_reach")]
+
+
+def _standing(item: str, reach: str) -> Column:
+    """The reach with ties broken by a hash. Unlike a struct, this aggregates without a sort."""
+    return F.shiftleft(reach, 16) + F.pmod(F.xxhash64(item), F.lit(1 << 16))
+
+
 def _seats_around_leaders(homes: DataFrame) -> DataFrame:
     return (
-        homes.where("id != leader.id")
-        .select("tile", F.inline(F.array(F.struct("reach", "id"), "leader")))
-        .select("id", "tile", F.lit(0).alias("side"), "reach", F.col("id").alias("root"))
+        homes.where("id != leader")
+        .selectExpr("tile", "stack(2, id, reach, leader, leader_reach) AS (id, reach)")
+        .selectExpr("id", "tile", "0 AS side", "reach", "id AS root")
         .distinct()
     )
 
@@ -162,7 +174,7 @@ def _unsettled(members: DataFrame, homes: DataFrame, roots: DataFrame) -> DataFr
     is_open = (F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))
     pools = (
         rooted.groupBy("bucket")
-        .agg(F.max(F.struct("reach", "root"))["root"].alias("pool"), is_open.alias("is_open"))
+        .agg(F.max_by("root", _standing("root", "reach")).alias("pool"), is_open.alias("is_open"))
         .where("is_open")
         .select("bucket", "pool")
     )
@@ -197,59 +209,87 @@ def _seats_in_pools(pooled: DataFrame, block_items: int) -> DataFrame:
 
 
 def _verify(
-    batches: Batches, sets_of: Callable[[pa.RecordBatch], WeightedSets], threshold: float
+    batches: Batches, features_of: Callable[[pa.RecordBatch], Features], threshold: float
 ) -> Batches:
+    """Compare the first item of every tile with its partners, then the second, and so on."""
     for seats in _whole_tiles(batches):
-        judge = _Judge(sets_of(seats), threshold)
+        tiles, sides, roots = (seats[name].to_numpy() for name in ("tile", "side", "root"))
+        judge = _Judge(features_of(seats), tiles, threshold)
         bands = from_lists(seats["bands"])[0].reshape(len(seats), -1)
-        tiles, sides, roots = (seats[name].to_numpy().copy() for name in ("tile", "side", "root"))
         offsets = run_offsets(tiles)
+        root_numbers = np.unique(roots, return_inverse=True)[1]
+        groups = np.unique(list_numbers(offsets) << 32 | root_numbers, return_inverse=True)[1]
+        # Side 0 is a block that meets itself. Otherwise side -1 meets side 1.
+        probe_counts = list_sums(sides <= 0, offsets)
+        first_partners = offsets[:-1] + list_sums(sides < 0, offsets)
         links = [np.empty((2, 0), np.int64)]
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            # Side 0 is a block that meets itself. Otherwise side -1 meets side 1.
-            first_partner, last_probe = start + np.searchsorted(sides[start:end], [0, 1])
-            for probe in range(start, min(last_probe, end - 1)):
-                first = max(first_partner, probe + 1)
-                apart = first + np.flatnonzero(roots[first:end] != roots[probe])
-                if not len(apart):
-                    continue
-                similar = judge.similar(probe, apart[(bands[apart] == bands[probe]).any(axis=1)])
-                if len(similar):
-                    joined = np.unique(roots[similar])
-                    links.append(np.stack([joined, np.full(len(joined), roots[probe])]))
-                    in_tile = roots[start:end]
-                    in_tile[(in_tile[:, None] == joined).any(axis=1)] = roots[probe]
+        for step in range(probe_counts.max()):
+            active = np.flatnonzero(probe_counts > step)
+            probes = offsets[active] + step
+            firsts = np.maximum(first_partners[active], probes + 1)
+            counts = offsets[active + 1] - firsts
+            pairs = np.stack([probes.repeat(counts), ranges(firsts, counts)])
+            pairs = judge.possible(pairs[:, np.not_equal(*groups[pairs])])
+            if pairs.size:
+                pairs = judge.similar(pairs[:, np.equal(*bands[pairs]).any(axis=1)])
+                absorbed, chosen = np.unique(groups[pairs[1]], return_index=True)
+                links.append(roots[pairs[:, chosen]])
+                renamed = np.arange(len(groups))
+                renamed[absorbed] = groups[pairs[0, chosen]]
+                groups = renamed[groups]
         yield pa.record_batch(list(np.hstack(links)), names=["id", "root"])
 
 
 class _Judge:
-    """Exact weighted Jaccard similarity among the sets of one batch."""
+    """Exact weighted Jaccard similarity of pairs of rows, each pair within one tile.
+
+    Only the features that two items of a tile share are kept, numbered apart for each tile.
+    """
+
+    def __init__(self, features: Features, tiles: np.ndarray, threshold: float):
+        keys, offsets, weights = features
+        row_bits, rows = len(tiles).bit_length(), list_numbers(offsets)
+        # Sorting with the row in the lowest bits brings each feature's holders together.
+        in_tile = (keys + tiles.view(np.uint64).repeat(np.diff(offsets))) * GOLDEN_RATIO
+        held = in_tile >> row_bits << row_bits | rows.view(np.uint64)
+        if weights is None:
+            held.sort()
+            held = held[run_offsets(held)[:-1]]
+            weights = np.ones(len(held), np.int8)
+        else:
+            order = np.argsort(held)
+            held, weights = held[order], weights[order]
+        rows = (held & (1 << row_bits) - 1).astype(np.min_scalar_type(len(tiles)))
+        follows = np.concatenate([[False], (held[1:] ^ held[:-1]) >> row_bits == 0])
+        shared = np.flatnonzero(follows | np.roll(follows, -1))
+        by_row = np.argsort(rows[shared], kind="stable")
 
-    def __init__(self, sets: WeightedSets, threshold: float):
-        self._sets = sets
         self._threshold = threshold
-        self._sizes = np.diff(sets.offsets)
-        self._totals = list_sums(sets.weights, sets.offsets)
-        holders = np.bincount(sets.labels)
-        self._shareable = list_sums(sets.weights * (holders > 1)[sets.labels], sets.offsets)
-        self._probe_weights = np.zeros(len(holders), sets.weights.dtype)
-
-    def similar(self, probe: int, others: np.ndarray) -> np.ndarray:
-        labels, weights, offsets = self._sets
-        at_most = np.minimum(self._shareable[others], self._shareable[probe])
-        others = self._reaching(probe, others, at_most)
-        if not len(others):
-            return others
-        own = slice(offsets[probe], offsets[probe + 1])
-        places = ranges(offsets[others], self._sizes[others])
-        self._probe_weights[labels[own]] = weights[own]
-        common = np.minimum(self._probe_weights.take(labels.take(places)), weights.take(places))
-        self._probe_weights[labels[own]] = 0
-        return self._reaching(probe, others, list_sums(common, offsets_of(self._sizes[others])))
-
-    def _reaching(self, probe: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
-        either = self._totals[others] + self._totals[probe] - common
-        return others[common / either >= self._threshold]
+        self._totals = np.bincount(rows, weights, len(tiles))
+        self._labels = np.cumsum(~follows[shared])[by_row]
+        self._weights = weights[shared][by_row]
+        self._sizes = np.bincount(rows[shared], minlength=len(tiles))
+        self._offsets = offsets_of(self._sizes)
+        self._shareable = list_sums(self._weights, self._offsets)
+        self._probe_weights = np.zeros(len(shared) + 1, weights.dtype)
+
+    def possible(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs in which both items share enough with their tile as a whole."""
+        return self._reaching(pairs, self._shareable[pairs].min(axis=0))
+
+    def similar(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs that reach the threshold. All pairs of a tile have the same first row."""
+        probes, sizes = np.unique(pairs[0]), self._sizes[pairs[1]]
+        own = ranges(self._offsets[probes], self._sizes[probes])
+        theirs = ranges(self._offsets[pairs[1]], sizes)
+        self._probe_weights[self._labels[own]] = self._weights[own]
+        common = np.minimum(self._probe_weights[self._labels[theirs]], self._weights[theirs])
+        self._probe_weights[self._labels[own]] = 0
+        return self._reaching(pairs, list_sums(common, offsets_of(sizes)))
+
+    def _reaching(self, pairs: np.ndarray, common: np.ndarray) -> np.ndarray:
+        either = self._totals[pairs].sum(axis=0) - common
+        return pairs[:, common / either >= self._threshold]
 
 
 def _whole_tiles(batches: Batches) -> Batches:

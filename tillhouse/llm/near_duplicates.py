@@ -37,7 +37,7 @@ from tillhouse.llm.frames import (
     text_bytes,
     without,
 )
-from tillhouse.llm.linking import Banding, WeightedSets, similar_components
+from tillhouse.llm.linking import Banding, Features, similar_components
 from tillhouse.llm.shared_keys import Postings, shared_keys
 from tillhouse.llm.texts import characters, chunks, shingles, words
 
@@ -142,7 +142,7 @@ def _duplicates(
         partial(_sign, banding=banding),
         "id long, keys array<long>, weights array<long>, features long, bands array<long>",
     )
-    roots = similar_components(settle(signed), _sets, threshold)
+    roots = similar_components(settle(signed), _features, threshold)
     return settle(
         vectors.select(F.col("id").alias("doc_id"), "digest")
         .join(notes(firsts), "digest")
@@ -221,9 +221,9 @@ def _sign(batches: Batches, banding: Banding) -> Batches:
             yield counted.append_column("bands", banding.column(signatures))
 
 
-def _sets(vectors: pa.RecordBatch) -> WeightedSets:
+def _features(vectors: pa.RecordBatch) -> Features:
     keys, offsets = from_lists(vectors["keys"])
-    return WeightedSets(pd.factorize(keys)[0], from_lists(vectors["weights"])[0], offsets)
+    return Features(keys.view(np.uint64), offsets, from_lists(vectors["weights"])[0])
 
 
 @cache

@@ -73,7 +73,7 @@ def shingles(
         padded = values.take(starts[short, None] + steps, mode="clip")
         padded[steps >= lengths[short, None]] = 0
         hashes[starts[short]] = ~gram_hashes(padded.ravel(), size)[::size]
-        hashes[starts[short]] += lengths[short].astype(np.uint64)
+        hashes[starts[short]] += lengths[short].astype(values.dtype)
     counts = np.maximum(lengths - size + 1, lengths > 0)
     edges = np.concatenate([[0], np.column_stack([starts, starts + counts]).ravel(), [len(values)]])
     inside = np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
