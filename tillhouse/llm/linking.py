@@ -214,7 +214,7 @@ def _verify(
     """Compare the first item of every tile with its partners, then the second, and so on."""
     for seats in _whole_tiles(batches):
         tiles, sides, roots = (seats[name].to_numpy() for name in ("tile", "side", "root"))
-        judge = _Judge(features_of(seats), tiles, threshold)
+        compare = _Comparer(features_of(seats), tiles, threshold)
         bands = from_lists(seats["bands"])[0].reshape(len(seats), -1)
         offsets = run_offsets(tiles)
         root_numbers = np.unique(roots, return_inverse=True)[1]
@@ -229,9 +229,9 @@ def _verify(
             firsts = np.maximum(first_partners[active], probes + 1)
             counts = offsets[active + 1] - firsts
             pairs = np.stack([probes.repeat(counts), ranges(firsts, counts)])
-            pairs = judge.possible(pairs[:, np.not_equal(*groups[pairs])])
+            pairs = compare.possible(pairs[:, np.not_equal(*groups[pairs])])
             if pairs.size:
-                pairs = judge.similar(pairs[:, np.equal(*bands[pairs]).any(axis=1)])
+                pairs = compare.similar(pairs[:, np.equal(*bands[pairs]).any(axis=1)])
                 absorbed, chosen = np.unique(groups[pairs[1]], return_index=True)
                 links.append(roots[pairs[:, chosen]])
                 renamed = np.arange(len(groups))
@@ -240,7 +240,7 @@ def _verify(
         yield pa.record_batch(list(np.hstack(links)), names=["id", "root"])
 
 
-class _Judge:
+class _Comparer:
     """Exact weighted Jaccard similarity of pairs of rows, each pair within one tile.
 
     Only the features that two items of a tile share are kept, numbered apart for each tile.

@@ -11,7 +11,7 @@ need to meet. Neighbouring windows mostly share their anchor and travel together
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
@@ -175,9 +175,9 @@ def _post_anchors(batches: Batches, length: int, width: int) -> Iterator[Posting
     for chunk in chunks(batches):
         data, offsets = utf8(chunk["text"])
         found = _pieces(data, offsets, length, width)
-        keys = [_anchor_key(data, place, length, width) for place in found.anchors.tolist()]
+        keys = (_anchor_key(data, place, length, width) for place in memoryview(found.anchors))
         owners = chunk["doc_id"].to_numpy()[found.rows]
-        yield Postings.of(np.array(keys, np.uint64), owners, found.starts - offsets[found.rows])
+        yield Postings.of(np.fromiter(keys, np.uint64), owners, found.starts - offsets[found.rows])
 
 
 def _regions(shared: Postings, width: int) -> pa.Table:
@@ -201,7 +201,9 @@ def _cut(batches: Batches, length: int, width: int) -> Batches:
             bounds = edges.flatten().to_numpy() + offsets[edges.value_parent_indices().to_numpy()]
             wanted = np.searchsorted(bounds, found.starts, side="right") % 2 == 1
             doc_ids, origins = chunk["doc_id"].to_pylist(), offsets.tolist()
-            for row, start, anchor, end in np.column_stack(found)[wanted].tolist():
+            # A run of one byte has a piece at every place, so these are not made into lists.
+            columns = (memoryview(column[wanted]) for column in found)
+            for row, start, anchor, end in zip(*columns, strict=True):
                 owners, places = seen[data[start:anchor], data[anchor:end]]
                 owners.append(doc_ids[row])
                 places.append(anchor - origins[row])
@@ -230,7 +232,7 @@ def _piece_batches(seen: dict, length: int, width: int) -> Batches:
     return _batches(((*row(*piece), *places) for piece, places in seen.items()), _PIECE)
 
 
-def _scan(pieces: DataFrame, report, schema: pa.Schema) -> DataFrame:
+def _scan(pieces: DataFrame, report: Callable[..., Iterator], schema: pa.Schema) -> DataFrame:
     """Sort the distinct suffixes, and let ``report`` make rows from each anchor's array."""
 
     def scan(batches: Batches) -> Iterator[tuple]:
