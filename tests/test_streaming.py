@@ -160,15 +160,15 @@ def test_enrichment_resumes_without_losing_or_repeating(spark, feed, products, f
     assert rows_of(spark.read.parquet(folder), "arrival_no", "total_sale") == [(1, 10), (2, 10)]
 
 
-def test_running_load_sees_new_prices_and_ignores_a_replayed_file(spark, feed, warehouse):
+def test_running_load_follows_the_master_and_ignores_a_replayed_file(spark, feed, warehouse):
     warehouse.products.replace(frame(spark, [product_row(1, "10.00")], PRODUCT))
     job = FactLoad(warehouse, warehouse.products.read, warehouse.customers.read)
-    first_file = [feed_row(1, 1, 1), feed_row(2, 1, 99), feed_row(3, None, 1)]
+    first_file = [feed_row(0, 3, 5), feed_row(1, 1, 1), feed_row(2, 1, 99), feed_row(3, None, 1)]
     feed.drop(*first_file)
     running = job.start(feed.stream())
     try:
         running.processAllAvailable()
-        warehouse.products.replace(frame(spark, [product_row(1, "12.00")], PRODUCT))
+        warehouse.products.replace(frame(spark, [product_row(1, "12.00"), product_row(5)], PRODUCT))
         feed.drop(*first_file)
         feed.drop(feed_row(4, 2, 1))
         # The first wait can end on a look at the folder that began before the files landed.
@@ -177,7 +177,7 @@ def test_running_load_sees_new_prices_and_ignores_a_replayed_file(spark, feed, w
     finally:
         running.stop()
 
-    assert rows_of(job.result(), "order_id", "total_sale") == [(1, 10), (2, 12)]
+    assert rows_of(job.result(), "order_id", "total_sale") == [(1, 10), (2, 12), (3, 10)]
     assert warehouse.unmatched.read().count() == warehouse.rejected_feed.read().count() == 1
 
 
