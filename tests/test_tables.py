@@ -1,15 +1,16 @@
 """Stored tables under failure."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import fact_row, frame, rows_of
-from tillhouse.schemas import FACT, LONG, columns
+from tests.support import NOON, fact_row, frame, rows_of
+from tillhouse.schemas import FACT, INSTANT, LONG, columns
+from tillhouse.sources import history
 from tillhouse.sources.batch_log import BatchLog, RunningTotals
 from tillhouse.sources.csv_output import widen_numbers
 from tillhouse.sources.files import Files
@@ -134,3 +135,18 @@ def test_export_files_sort_by_partition_beyond_five_digits(spark, tmp_path):
         (tmp_path / f"part-{number:05d}-job-c000.csv").write_text(str(number))
     widen_numbers(Files(spark, str(tmp_path)), str(tmp_path))
     assert [int(file.read_text()) for file in sorted(tmp_path.iterdir())] == numbers
+
+
+def test_history_keeps_every_row_through_merges_of_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "MERGED_AT_ONCE", 2)
+    schema = columns(id=LONG, at=INSTANT)
+    log = history.History(spark, str(tmp_path / "log"), schema, ["id"])
+    for batch in [0, 1, 2, 2, 3, 4]:
+        log.write(batch, frame(spark, [(batch, NOON + timedelta(seconds=batch))], schema))
+
+    assert sorted(run.name for run in tmp_path.glob("log_runs/*-*")) == ["0-2", "0-4"]
+    assert rows_of(log.read(), "id") == [(0,), (1,), (2,), (3,), (4,)]
+    assert rows_of(log.read(before=3), "id") == [(0,), (1,), (2,)]
+    assert rows_of(log.around(frame(spark, [(1,), (4,)], "id long"), 5), "id") == [(1,), (4,)]
+    third = (int(NOON.timestamp()) + 3) * 10**6
+    assert rows_of(log.within("at", [(third, 2**62)], 5), "id") == [(3,), (4,)]
