@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 from tillhouse.llm.texts import utf8
 
 # Larger chunks repeat more of their words.
-CHUNK_BYTES = 8 << 20
-MEMO_BYTES = 96 << 20
+CHUNK_BYTES = 4 << 20
+MEMO_BYTES = 64 << 20
+_FILLINGS_PER_RENEWAL = 16
 _BYTES_PER_ENTRY = 150
 
 # The Latin, Greek and Cyrillic letters lie below this code point, and none combines with another.
@@ -37,7 +38,11 @@ class Fragments(NamedTuple):
 
 
 class Memo(dict):
-    """Results per fragment, worked out on first use and forgotten when they take too much room."""
+    """Results per fragment, worked out on first use, in bounded room.
+
+    Frequent words come first, so a full memo keeps what it has, and starts afresh only now and
+    then.
+    """
 
     def __init__(self, work_out: Callable[[str], object]):
         super().__init__()
@@ -45,11 +50,13 @@ class Memo(dict):
         self._size = 0
 
     def __missing__(self, fragment: bytes) -> object:
-        if self._size > MEMO_BYTES:
+        result = self._work_out(fragment.decode(errors="replace"))
+        self._size += _BYTES_PER_ENTRY + 2 * len(fragment)
+        if self._size <= MEMO_BYTES:
+            self[fragment] = result
+        elif self._size > _FILLINGS_PER_RENEWAL * MEMO_BYTES:
             self.clear()
             self._size = 0
-        self._size += _BYTES_PER_ENTRY + 2 * len(fragment)
-        result = self[fragment] = self._work_out(fragment.decode(errors="replace"))
         return result
 
 

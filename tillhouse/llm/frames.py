@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
+import ctypes
 import os
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -30,7 +32,7 @@ def prepare(spark: SparkSession) -> None:
     """Make a session ready for Python tasks over long texts, leaving the user's settings alone."""
     split_skewed_joins(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+        spark.conf.set(_BATCH_SETTING, "4m")
     # Workers on this machine find the library where this process did, installed or not.
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep)]
@@ -41,8 +43,15 @@ def prepare(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
+    """``mapInArrow``, in a worker that holds on to no memory from other tasks."""
+
+    def tidy_step(batches: Batches) -> Batches:
+        release_memory()
+        yield from step(batches)
+        release_memory()
+
     prepare(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(tidy_step, schema)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -123,3 +132,10 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.alias("kept").join(
         ids.alias("gone"), F.col("kept.doc_id").eqNullSafe(F.col("gone.doc_id")), "left_anti"
     )
+
+
+def release_memory() -> None:
+    """Arrow and the C library each keep what was freed, so a process would hold both peaks."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import from_lists, list_numbers, list_sums, mix, seeds, to_lists
-from tillhouse.llm.frames import Batches, id_and_text, map_batches, one_row_per_id, where_text
+from tillhouse.llm.frames import (
+    Batches,
+    id_and_text,
+    map_batches,
+    one_row_per_id,
+    release_memory,
+    where_text,
+)
 from tillhouse.llm.labellers import (
     LABELLERS,
     LabelModel,
@@ -44,6 +51,7 @@ SLIGHTS = (
 _LEVELS = np.array([0.0, 0.5, 1.0, 1.5, 2.0])
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
+_EXAMPLES_AT_ONCE = 1000
 _TOLERANCE = 1e-3
 
 
@@ -66,16 +74,9 @@ def fit_quality_model(
     patterns = map_batches(texts, _votes, "votes array<byte>").groupBy("votes").count().collect()
     votes = np.array([row[0] for row in sorted(patterns)]).reshape(-1, len(LABELLERS))
     labels = fit_label_model(votes, np.array([row[1] for row in sorted(patterns)], float))
-
-    lot = F.xxhash64("doc_id")
-    lowest = texts.select(lot.alias("lot")).orderBy("lot").limit(training_documents)
-    drawn = texts.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0]))
-    schema = "doc_id long, votes array<byte>, features array<float>"
-    examples = map_batches(drawn, _examples, schema)
-    sample = examples.limit(training_documents).toArrow().sort_by("doc_id")
-    inputs = from_lists(sample["features"])[0].reshape(-1, DIMENSIONS + 1)
-    targets = labels.posterior(from_lists(sample["votes"])[0].reshape(-1, len(LABELLERS)))
-    return QualityModel(labels, _logistic_regression(inputs.astype(float), targets))
+    weights = _fit_scorer(texts, labels, training_documents)
+    release_memory()
+    return QualityModel(labels, weights)
 
 
 def classify_quality(
@@ -166,7 +167,7 @@ def _examples(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         measured = profile(chunk["text"])
         columns = map(_rows_as_lists, (measured.votes, hashed_features(measured)))
-        yield pa.record_batch([chunk["doc_id"], *columns], names=["doc_id", "votes", "features"])
+        yield pa.record_batch(list(columns), names=["votes", "features"])
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -177,14 +178,24 @@ def _uses(found: Words, listed: np.ndarray) -> np.ndarray:
     return list_sums(np.isin(found.hashes, listed), found.offsets)
 
 
-def _logistic_regression(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Newton's method on the ridge-penalised cross-entropy with soft targets."""
-    weights = np.zeros(inputs.shape[1])
+def _fit_scorer(texts: DataFrame, labels: LabelModel, training_documents: int) -> np.ndarray:
+    """Newton's method on the ridge-penalised cross-entropy with the sample's posteriors."""
+    lot = F.xxhash64("doc_id")
+    lowest = texts.select(lot.alias("lot")).orderBy("lot").limit(training_documents)
+    drawn = texts.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0]))
+    examples = map_batches(drawn, _examples, "votes array<byte>, features array<float>")
+    sample = examples.limit(training_documents).toArrow().to_batches(_EXAMPLES_AT_ONCE)
+
+    weights = np.zeros(DIMENSIONS + 1)
     for _ in range(_NEWTON_STEPS):
-        predicted = sigmoid(inputs @ weights)
-        gradient = inputs.T @ (predicted - targets) + _RIDGE * weights
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(weights)), gradient)
+        gradient, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
+        for batch in filter(len, sample):
+            votes, inputs = (from_lists(part)[0].reshape(len(batch), -1) for part in batch.columns)
+            predicted = sigmoid(inputs @ weights)
+            gradient += (predicted - labels.posterior(votes)) @ inputs
+            scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < _TOLERANCE:
             break

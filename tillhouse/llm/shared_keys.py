@@ -26,7 +26,7 @@ from tillhouse.llm.frames import Batches, map_batches
 from tillhouse.session import task_slots
 
 # The size of a block and of a bucket, which bounds the memory of every step.
-POSTINGS_PER_GROUP = 1 << 20
+POSTINGS_PER_GROUP = 1 << 19
 
 _PARCEL = (
     "bucket long, block long, keys array<long>, owner_steps array<long>,"

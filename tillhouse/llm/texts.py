@@ -30,7 +30,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     """Slices of whole rows, each with about ``size`` bytes in its ``text`` column."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
-        cuts = run_offsets(offsets_of(sizes)[:-1] // size)
+        starts = offsets_of(sizes)
+        cuts = run_offsets(starts[:-1] * max(1, round(starts[-1] / size)) // starts[-1])
         yield from (batch[start:end] for start, end in zip(cuts[:-1], cuts[1:], strict=True))
 
 
