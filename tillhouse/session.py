@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_ABSURD_BYTES = 2**1500
+
 T = TypeVar("T")
 
 
@@ -83,8 +85,15 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a
+    # loop the number doubles its digits at every pass, until planning takes minutes.
+    if stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _ABSURD_BYTES:
+        return stored
+    afresh = spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema())
+    return DataFrame(afresh, spark)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
