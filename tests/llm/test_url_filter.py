@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.queries import URL_RULES
-from tillhouse.llm.url_filter import TreeSettings, filter_urls, label_by_content
+from tillhouse.llm.url_filter import filter_urls, label_by_content
 
 PAGE = "page_id long, url string, bad boolean"
 
@@ -42,7 +42,7 @@ def test_odd_urls_and_rows(at_scale):
     rows = [*((n, url, None) for n, url in enumerate(urls)), (4, urls[4], None), (None, None, None)]
     clashing = dict.fromkeys(["host", "shape", "purity", "template"], F.lit("extra"))
     pages = frame(at_scale, rows, PAGE).withColumns(clashing)
-    verdicts = filter_urls(pages, URL_RULES, TreeSettings(levels=2))
+    verdicts = filter_urls(pages, URL_RULES)
     found = rows_of(verdicts, "page_id", "host", "path", "rule", "verdict")
     assert sorted(found, key=repr) == sorted(((n, *by_rules(url)) for n, url, _ in rows), key=repr)
 
