@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import among, covering_ranges, overlaps, possible_matches
+from tillhouse.operators.dedup import among, covering_ranges, overlaps
 from tillhouse.schemas import INSTANT
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.files import Files
@@ -40,10 +40,10 @@ class History(BatchLog):
         return self._rows(*self._parts(0, self.next_batch() if before is None else before))
 
     def around(self, incoming: DataFrame, before: int) -> DataFrame:
-        """The earlier rows that may share the key's first column with ``incoming``."""
+        """At least those earlier rows that share the key's first column with ``incoming``."""
+        if before <= MERGED_AT_ONCE // 2:
+            return self.read(before)
         column = self.key[0]
-        if before <= MERGED_AT_ONCE:
-            return possible_matches(self.read(before), incoming, column)
         ranges = covering_ranges(incoming, column)
         return among(self.within(column, ranges, before), incoming, column)
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.dedup import absent_from, possible_matches
 from tillhouse.operators.enrich import enrich, is_complete
+from tillhouse.operators.lookup import is_known_small
 from tillhouse.plans.fact_load import release_matched, settled_keys, store_new
 from tillhouse.plans.ingest import ingest
 from tillhouse.schemas import LONG, TEXT, columns
@@ -76,7 +77,8 @@ class FactLoad(FeedJob):
         if self._watch.may_have_changed(products, batch):
             release_matched(warehouse, products, customers)
         settled = possible_matches(self._settled, new, "order_id")
-        store_new(warehouse, absent_from(new, settled, warehouse.key), products, customers)
+        unsettled = absent_from(new, settled, warehouse.key)
+        store_new(warehouse, unsettled, products, customers, is_known_small(self._settled))
 
 
 class FileIngest(SegmentJob):
