@@ -5,7 +5,7 @@ patterns. The resulting posteriors are the soft labels of a logistic regression
 which also sees what the labellers do not: the words and symbols themselves.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_lists, list_numbers, list_sums, mix, seeds, to_lists
+from tillhouse.llm.arrays import from_lists, list_numbers, mix, seeds, to_lists
 from tillhouse.llm.frames import (
     Batches,
     id_and_text,
@@ -30,23 +30,13 @@ from tillhouse.llm.labellers import (
     profile,
     sigmoid,
 )
-from tillhouse.llm.texts import Words, characters, chunks, words
+from tillhouse.llm.lexicon import ENGLISH, Lexicon
+from tillhouse.llm.texts import chunks
 
 DIMENSIONS = 512
 TRAINING_DOCUMENTS = 10_000
 THRESHOLD = 0.5
 
-# Common English insults. One of the first list makes a text abusive, or two of the second, whose
-# words have harmless meanings too.
-INSULTS = (
-    "asshole", "bastard", "cretin", "dumbass", "idiot", "idiots", "imbecile", "jackass", "loser",
-    "moron", "morons", "scum", "scumbag",
-)
-SLIGHTS = (
-    "clown", "creep", "disgusting", "dumb", "filthy", "fool", "jerk", "pathetic", "stupid", "trash",
-    "ugly", "vile", "worthless",
-)
-
 # Leanings at which a labeller's statistic switches on a feature.
 _LEVELS = np.array([0.0, 0.5, 1.0, 1.5, 2.0])
 _RIDGE = 1.0
@@ -83,19 +73,18 @@ def classify_quality(
     documents: DataFrame,
     model: QualityModel | None = None,
     threshold: float = THRESHOLD,
-    insults: Sequence[str] = INSULTS,
-    slights: Sequence[str] = SLIGHTS,
+    lexicon: Lexicon = ENGLISH,
 ) -> DataFrame:
     """Per row: ``doc_id``, the labellers' ``posterior``, the ``score``, ``abusive`` and ``keep``.
 
     Without a ``model``, one is fitted to these documents. A document is kept if its score reaches
-    ``threshold`` and it is not abusive; pass no ``insults`` and ``slights`` to go by the score
+    ``threshold`` and it is not abusive by the ``lexicon``; pass ``NO_WORDS`` to go by the score
     alone.
 
     A text without words, null or empty included, scores 0. Long texts are read whole. Repeated rows
     and null ids are passed through, other columns are ignored, and an empty table gives no rows.
     """
-    assess = _assessor(model or fit_quality_model(documents), threshold, insults, slights)
+    assess = _assessor(model or fit_quality_model(documents), threshold, lexicon)
 
     def classify(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -109,12 +98,11 @@ def drop_low_quality(
     documents: DataFrame,
     model: QualityModel | None = None,
     threshold: float = THRESHOLD,
-    insults: Sequence[str] = INSULTS,
-    slights: Sequence[str] = SLIGHTS,
+    lexicon: Lexicon = ENGLISH,
 ) -> DataFrame:
     """The documents that :func:`classify_quality` keeps, one row per id, with all their columns."""
     documents = one_row_per_id(documents)
-    assess = _assessor(model or fit_quality_model(documents), threshold, insults, slights)
+    assess = _assessor(model or fit_quality_model(documents), threshold, lexicon)
     return where_text(documents, lambda texts: assess(texts)["keep"])
 
 
@@ -136,18 +124,16 @@ def hashed_features(measured: Profile) -> np.ndarray:
 
 
 def _assessor(
-    model: QualityModel, threshold: float, insults: Sequence[str], slights: Sequence[str]
+    model: QualityModel, threshold: float, lexicon: Lexicon
 ) -> Callable[[pa.Array], dict[str, np.ndarray]]:
     """A function from some texts to the columns of their verdicts."""
-    insult_hashes, slight_hashes = (
-        words(*characters(pa.array(listed, pa.string()))).hashes for listed in (insults, slights)
-    )
+    is_abusive = lexicon.matcher()
 
     def assess(texts: pa.Array) -> dict[str, np.ndarray]:
         measured = profile(texts)
         found = measured.words
         score = sigmoid(hashed_features(measured) @ model.weights) * (np.diff(found.offsets) > 0)
-        abusive = (_uses(found, insult_hashes) > 0) | (_uses(found, slight_hashes) > 1)
+        abusive = is_abusive(found)
         return {
             "posterior": model.labels.posterior(measured.votes),
             "score": score,
@@ -174,10 +160,6 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _uses(found: Words, listed: np.ndarray) -> np.ndarray:
-    return list_sums(np.isin(found.hashes, listed), found.offsets)
-
-
 def _fit_scorer(texts: DataFrame, labels: LabelModel, training_documents: int) -> np.ndarray:
     """Newton's method on the ridge-penalised cross-entropy with the sample's posteriors."""
     lot = F.xxhash64("doc_id")

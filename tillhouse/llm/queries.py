@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import flag_contaminated
 from tillhouse.llm.fragments import tokenizer_file
+from tillhouse.llm.lexicon import ENGLISH, Lexicon, learn_lexicon
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.near_duplicates import near_duplicate_classes
 from tillhouse.llm.packing import pack_documents
@@ -14,6 +15,7 @@ from tillhouse.llm.sharding import shard_manifest, shard_of
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.top_k import quantized, top_k
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, label_by_content
+from tillhouse.sources.files import Files
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -32,13 +34,26 @@ URL_RULES = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def lexicon_for(documents: DataFrame, data_dir: str) -> Lexicon:
+    """The English abusive words, and those learned from the folder's labels, if it has any."""
+    spark, path = documents.sparkSession, table_path(data_dir, "labels")
+    if not Files(spark, path).exists(path):
+        return ENGLISH
+    return learn_lexicon(documents, spark.read.parquet(path))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier trained on the corpus itself."""
-    return classify_quality(read_table(spark, data_dir, "documents"))
+    documents = read_table(spark, data_dir, "documents")
+    return classify_quality(documents, lexicon=lexicon_for(documents, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
