@@ -14,13 +14,13 @@ from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import drop_low_quality
-from tillhouse.llm.queries import pack_for_training, read_table
+from tillhouse.llm.queries import lexicon_for, pack_for_training, read_table
 from tillhouse.session import build_session, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the documents, and drop those that it rejects."""
-    return drop_low_quality(docs)
+    """Train the quality classifier on the documents, and drop the junk and abuse it finds."""
+    return drop_low_quality(docs, lexicon=lexicon_for(docs, sf_dir))
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def main() -> None:
     parser = ArgumentParser(description="From raw documents to packed training sequences.")
-    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("data", help="the folder of the documents, benchmark and any labels")
     parser.add_argument("output", help="a new folder for the result of each stage")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     args = parser.parse_args()
