@@ -6,16 +6,18 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import lowest_connected
 from tests.support import frame, rows_of
 from tillhouse.llm.arrays import from_lists
 from tillhouse.llm.linking import Features, similar_components
-from tillhouse.llm.shared_keys import Postings, shared_keys
+from tillhouse.llm.shared_keys import FAN_OUT, POSTINGS_PER_GROUP, Postings, Routes, shared_keys
 from tillhouse.llm.union_find import union_find
 
 
-def test_shared_keys_are_counted_over_all_blocks(at_scale):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 5, 2])
+def test_shared_keys_are_counted_over_all_blocks(at_scale, fan_out):
     rng = random.Random(1)
     rows = [(rng.randrange(-(2**63), 2**63), [7, *rng.sample(range(900), 4)]) for _ in range(300)]
 
@@ -27,13 +29,23 @@ def test_shared_keys_are_counted_over_all_blocks(at_scale):
     def gather(shared):
         return pa.table({"id": shared.owners, "key": shared.tags, "count": shared.counts})
 
-    table = frame(at_scale, rows, "id long, keys array<long>").repartition(4)
+    table = frame(at_scale, rows, "id long, keys array<long>").repartition(12)
     counts = Counter(key for _, keys in rows for key in keys)
     expected = [(id_, key, counts[key]) for id_, keys in rows for key in keys if counts[key] > 1]
-    result = shared_keys(table, post, gather, "id long, key int, count long", 0)
+    postings = 16 * POSTINGS_PER_GROUP
+    result = shared_keys(table, post, gather, "id long, key int, count long", postings, fan_out)
     assert rows_of(result) == sorted(expected)
 
 
+def test_routes_over_millions_of_buckets_fan_out_little_and_end_at_the_keys_bucket():
+    routes, keys = Routes.over(30_000_000, FAN_OUT), np.arange(POSTINGS_PER_GROUP)
+    assert routes.hops == 2 and routes.radix**2 >= 30_000_000
+    stops = routes.step(12_345_678, keys, 0)
+    assert len(np.unique(stops)) <= FAN_OUT
+    passing = keys[stops == stops[0]]
+    assert (routes.step(stops[0], passing, 1) == routes.bucket_of(passing)).all()
+
+
 def test_union_find_joins_chains_and_stars_across_parts(spark):
     ids = random.Random(2).sample(range(-500, 500), 600)
     links = [*pairwise(ids[:200]), *((ids[200], other) for other in ids[201:500])]

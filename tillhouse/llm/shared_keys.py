@@ -10,10 +10,15 @@ the keys travel as arrays, about nine bytes each, and those that occur once trav
 Of equal keys in a block only the first goes to the key's bucket, with their number. The others pass
 through the bucket of their row and learn the total in step 3. So a key that most rows hold reaches
 its bucket once per block, as in a partial aggregation.
+
+With millions of buckets, a block would have one key for each, and a bucket would get a common key
+from millions of blocks. The keys then go in several hops, each of which settles one digit of the
+bucket's number. Equal keys are combined again at every stop, and the answers retrace their way.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +26,21 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import from_lists, mix, run_offsets, to_lists
+from tillhouse.llm.arrays import from_lists, mix, offsets_of, to_lists
 from tillhouse.llm.frames import Batches, map_batches
 from tillhouse.session import task_slots
 
 # The size of a block and of a bucket, which bounds the memory of every step.
 POSTINGS_PER_GROUP = 1 << 19
+# The most buckets that one hop sends to. For word shingles, one hop serves 50 GB and two 800 TB.
+FAN_OUT = 1 << 14
 
 _PARCEL = (
-    "bucket long, block long, keys array<long>, owner_steps array<long>,"
+    "receiver long, sender long, keys array<long>, owner_steps array<long>,"
     " tags array<int>, counts array<long>"
 )
+# Between two buckets, each posting has to name the block that it came from.
+_RELAYED_PARCEL = f"{_PARCEL}, blocks array<long>"
 
 
 class Postings(NamedTuple):
@@ -51,53 +60,99 @@ class Postings(NamedTuple):
         return Postings(*(column.take(places) for column in self))
 
 
+class Routes(NamedTuple):
+    """Buckets that are numbered with ``hops`` digits of base ``radix``."""
+
+    hops: int
+    radix: int
+
+    @classmethod
+    def over(cls, buckets: int, fan_out: int) -> "Routes":
+        """The fewest hops that reach at least so many buckets."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = 1
+        while fan_out**hops < buckets:
+            hops += 1
+        return cls(hops, min(fan_out, math.ceil(buckets ** (1 / hops))))
+
+    def bucket_of(self, values: np.ndarray) -> np.ndarray:
+        return (mix(values.view(np.uint64)) % self.radix**self.hops).view(np.int64)
+
+    def step(self, bucket: int, towards: np.ndarray, hop: int) -> np.ndarray:
+        """``bucket`` with this hop's digit taken from the bucket of each value."""
+        unit = self.radix**hop
+        digits = self.bucket_of(towards) // unit % self.radix
+        return bucket + (digits - bucket // unit % self.radix) * unit
+
+
 def shared_keys(
     rows: DataFrame,
     post: Callable[[Batches], Iterable[Postings]],
     gather: Callable[[Postings], pa.Table],
     schema: str,
     expected_postings: float,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Count the keys that ``post`` finds in ``rows``, whose first column is a unique long id.
 
     ``gather`` is given the postings whose key occurs at least twice, with the key's total count,
     ordered by owner and with no owner's postings split between calls. It returns rows of
-    ``schema``. ``expected_postings`` only sizes the buckets.
+    ``schema``. ``expected_postings`` and ``fan_out`` shape the shuffles and not the result.
     """
     buckets = math.ceil(expected_postings / POSTINGS_PER_GROUP)
-    buckets = max(buckets, 2 * task_slots(rows.sparkSession))
+    routes = Routes.over(max(buckets, 2 * task_slots(rows.sparkSession)), fan_out)
 
     def send(batches: Batches) -> Batches:
         for block in _blocks(post(batches)):
-            labels = pd.factorize(block.keys)[0]
-            is_first = np.diff(np.maximum.accumulate(labels), prepend=-1) > 0
-            block.counts[is_first] = np.bincount(labels)
-            block.counts[~is_first] = 0
-            routes = mix(np.where(is_first, block.keys, block.owners.view(np.uint64))) % buckets
-            order = np.argsort(routes.astype(np.min_scalar_type(buckets)), kind="stable")
-            routes = routes.view(np.int64).take(order)
-            offsets = run_offsets(routes)
-            names = np.full(len(offsets) - 1, block.owners[0])
-            yield _parcels(block.take(order), offsets, routes[offsets[:-1]], names)
-
-    def count(parcels: pa.Table) -> pa.Table:
-        postings, offsets = _unpacked(parcels)
-        totals = _totals(postings)
-        shared = np.flatnonzero((totals > 1) | (postings.counts == 0))
-        answers = postings._replace(counts=np.where(postings.counts > 0, totals, 0)).take(shared)
-        offsets = np.searchsorted(shared, offsets)
-        addresses = (parcels[name].to_numpy() for name in ("bucket", "block"))
-        return pa.table(_parcels(answers, offsets, *addresses)).filter(np.diff(offsets) > 0)
+            name = block.owners[:1]
+            block, guides = _combined(block)
+            yield _parcels(block, name[0], routes.step(routes.bucket_of(name)[0], guides, 0))
 
     def receive(parcels: pa.Table) -> pa.Table:
-        postings, _ = _unpacked(parcels)
-        order = np.argsort(postings.owners, kind="stable")
-        return gather(postings._replace(counts=_totals(postings)).take(order))
+        postings = _informed(_unpacked(parcels))
+        return gather(postings.take(np.argsort(postings.owners, kind="stable")))
 
     # Sorting makes a task that is run again form the same blocks as its first attempt.
-    sent = map_batches(rows.sortWithinPartitions(rows.columns[0]), send, _PARCEL)
-    counted = sent.groupBy("bucket").applyInArrow(count, _PARCEL)
-    return counted.groupBy("block").applyInArrow(receive, schema)
+    parcels = map_batches(rows.sortWithinPartitions(rows.columns[0]), send, _PARCEL)
+    for hop in range(1, routes.hops):
+        parcels = _delivered(parcels, partial(_pass_on, routes=routes, hop=hop), _RELAYED_PARCEL)
+    for hop in reversed(range(routes.hops)):
+        answer = partial(_pass_back, routes=routes, hop=hop)
+        parcels = _delivered(parcels, answer, _RELAYED_PARCEL if hop else _PARCEL)
+    return _delivered(parcels, receive, schema)
+
+
+def _delivered(
+    parcels: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    def handle_all(received: pa.Table) -> pa.Table:
+        return handle(received)
+
+    return parcels.groupBy("receiver").applyInArrow(handle_all, schema)
+
+
+def _pass_on(parcels: pa.Table, routes: Routes, hop: int) -> pa.Table:
+    # Sorting makes a task that is run again choose the same postings to carry the counts.
+    parcels, bucket = parcels.sort_by("sender"), parcels["receiver"][0].as_py()
+    postings, guides = _combined(_unpacked(parcels))
+    receivers = routes.step(bucket, guides, hop)
+    return pa.table(_parcels(postings, bucket, receivers, _home_blocks(parcels)))
+
+
+def _pass_back(parcels: pa.Table, routes: Routes, hop: int) -> pa.Table:
+    bucket = parcels["receiver"][0].as_py()
+    postings, blocks = _unpacked(parcels), _home_blocks(parcels)
+    if hop == routes.hops - 1:
+        labels = pd.factorize(postings.keys)[0]
+        totals = _sums(labels, postings.counts).take(labels) * (postings.counts > 0)
+        shared = np.flatnonzero(totals != 1)
+        postings, blocks = postings._replace(counts=totals).take(shared), blocks.take(shared)
+    else:
+        postings = _informed(postings)
+    if hop == 0:
+        return pa.table(_parcels(postings, bucket, blocks))
+    return pa.table(_parcels(postings, bucket, routes.step(bucket, blocks, hop), blocks))
 
 
 def _blocks(parts: Iterable[Postings]) -> Iterator[Postings]:
@@ -113,28 +168,56 @@ def _blocks(parts: Iterable[Postings]) -> Iterator[Postings]:
         yield Postings(*map(np.concatenate, zip(*held, strict=True)))
 
 
-def _totals(postings: Postings) -> np.ndarray:
-    """For each posting, the sum of the counts of its key."""
+def _combined(postings: Postings) -> tuple[Postings, np.ndarray]:
+    """The postings with each key's count on its first, and the value that each is to travel by."""
     labels = pd.factorize(postings.keys)[0]
-    return np.bincount(labels, postings.counts).astype(np.int64).take(labels)
+    is_first = np.diff(np.maximum.accumulate(labels), prepend=-1) > 0
+    counts = np.zeros_like(postings.counts)
+    counts[is_first] = _sums(labels, postings.counts)
+    guides = np.where(counts > 0, postings.keys, postings.owners.view(np.uint64))
+    return postings._replace(counts=counts), guides
+
+
+def _informed(postings: Postings) -> Postings:
+    """Give the total that a posting brings back to the other postings of its key."""
+    labels, distinct = pd.factorize(postings.keys)
+    totals = np.zeros(len(distinct), np.int64)
+    np.maximum.at(totals, labels, postings.counts)
+    return postings._replace(counts=totals.take(labels))
+
+
+def _sums(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(labels, counts).astype(np.int64)
 
 
 def _parcels(
-    postings: Postings, offsets: np.ndarray, buckets: np.ndarray, blocks: np.ndarray
+    postings: Postings, sender: int, receivers: np.ndarray, blocks: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    # Owners ascend within a parcel, and their differences compress to almost nothing.
-    steps = np.diff(postings.owners, prepend=0)
-    firsts = offsets[:-1][np.diff(offsets) > 0]
-    steps[firsts] = postings.owners[firsts]
-    lists = {"keys": postings.keys, "owner_steps": steps, "tags": postings.tags}
-    lists["counts"] = postings.counts
+    """One row for each receiver, with its postings in their order."""
+    labels, addresses = pd.factorize(receivers)
+    order = np.argsort(labels.astype(np.min_scalar_type(len(addresses))), kind="stable")
+    offsets = offsets_of(np.bincount(labels))
+    keys, owners, tags, counts = postings.take(order)
+    # Owners ascend within a block, and their differences compress to almost nothing.
+    steps = np.diff(owners, prepend=0)
+    steps[offsets[:-1]] = owners[offsets[:-1]]
+    lists = {"keys": keys, "owner_steps": steps, "tags": tags, "counts": counts}
+    if blocks is not None:
+        lists["blocks"] = blocks.take(order)
     columns = {name: to_lists(values, offsets) for name, values in lists.items()}
-    return pa.record_batch({"bucket": buckets, "block": blocks, **columns})
+    senders = np.full(len(addresses), sender, np.int64)
+    return pa.record_batch({"receiver": addresses, "sender": senders, **columns})
 
 
-def _unpacked(parcels: pa.Table) -> tuple[Postings, np.ndarray]:
+def _unpacked(parcels: pa.Table) -> Postings:
     steps, offsets = from_lists(parcels["owner_steps"])
     owners = np.cumsum(steps)
     owners -= np.repeat(owners[offsets[:-1]] - steps[offsets[:-1]], np.diff(offsets))
     keys, tags, counts = (from_lists(parcels[name])[0] for name in ("keys", "tags", "counts"))
-    return Postings(keys.view(np.uint64), owners, tags, counts), offsets
+    return Postings(keys.view(np.uint64), owners, tags, counts)
+
+
+def _home_blocks(parcels: pa.Table) -> np.ndarray:
+    if "blocks" in parcels.column_names:
+        return from_lists(parcels["blocks"])[0]
+    return parcels["sender"].to_numpy().repeat(np.diff(from_lists(parcels["tags"])[1]))
