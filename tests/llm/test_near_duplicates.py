@@ -20,6 +20,7 @@ from tests.support import rows_of
 from tillhouse.llm import line_dedup, near_duplicates, queries
 from tillhouse.llm.arrays import seeds
 from tillhouse.llm.line_dedup import dedup_lines, min_hashes
+from tillhouse.llm.linking import Banding
 from tillhouse.llm.near_duplicates import (
     inverse_frequency,
     near_duplicate_classes,
@@ -27,7 +28,7 @@ from tillhouse.llm.near_duplicates import (
 )
 
 
-def brute_force_classes(texts):
+def brute_force_classes(texts, threshold=0.8):
     counts = {}
     for doc_id, text in texts:
         words = words_of(text)
@@ -42,7 +43,8 @@ def brute_force_classes(texts):
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(vectors.items(), 2)
-        if not one.keys().isdisjoint(other) and (one & other).total() / (one | other).total() >= 0.8
+        if not one.keys().isdisjoint(other)
+        and (one & other).total() / (one | other).total() >= threshold
     ]
     return sorted((n, root, n == root) for n, root in lowest_connected(vectors, links).items())
 
@@ -116,14 +118,30 @@ def test_common_fuzzy_and_odd_lines(at_scale):
 
 
 def test_line_banding_has_its_stated_recall_at_the_threshold():
-    banding, pairs = line_dedup.BANDING, 3000
+    banding, pairs = Banding.reaching(line_dedup.RECALL, 0.8), 3000
     hashes = seeds(pairs * 50).astype(np.uint32).reshape(pairs, 50)
     one, other = (
         banding.keys(min_hashes(part.ravel(), np.arange(pairs + 1) * 45, banding.samples))
         for part in (hashes[:, :45], hashes[:, 5:])
     )
     assert (one == other).any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.006)
-    assert min(banding.recall(0.8), near_duplicates.BANDING.recall(0.8)) > 0.99
+    for_documents = Banding.reaching(near_duplicates.RECALL, 0.8)
+    assert min(banding.recall(0.8), for_documents.recall(0.8)) > 0.99
+    assert (banding, for_documents) == ((16, 6), (20, 5))
+
+
+@pytest.mark.parametrize("threshold", [0.01, 0.3, 0.5, 0.9, 0.999, 1.0])
+def test_banding_keeps_its_recall_at_any_threshold(threshold):
+    assert Banding.reaching(0.99, threshold).recall(threshold) >= 0.99
+
+
+def test_a_low_threshold_loses_no_pairs(spark):
+    rng = random.Random(3)
+    originals = [prose(rng, 200) for _ in range(30)]
+    texts = [*originals, *(reworded(rng, text, 16) for text in originals)]
+    expected = brute_force_classes(enumerate(texts), threshold=0.4)
+    assert sum(not keep for _, _, keep in expected) > 25
+    assert rows_of(near_duplicate_classes(documents(spark, texts), threshold=0.4)) == expected
 
 
 @pytest.mark.parametrize("operator", [near_duplicate_classes, dedup_lines])

@@ -22,8 +22,8 @@ from tillhouse.llm.texts import characters, chunks, shingles
 
 SHINGLE_CHARACTERS = 5
 THRESHOLD = 0.8
-# Finds 99.2% of the pairs right at the threshold, and 99.95% at 0.85.
-BANDING = Banding(bands=16, rows=6)
+# The share of the pairs right at the threshold to find. At 0.8 that takes 16 bands of 6 rows.
+RECALL = 0.99
 
 # Signing goes over a chunk once per sample, which is quickest in the nearest caches.
 _CHUNK_BYTES = 1 << 16
@@ -33,7 +33,7 @@ def dedup_lines(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_characters: int = SHINGLE_CHARACTERS,
-    banding: Banding = BANDING,
+    banding: Banding | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and ``text``.
 
@@ -43,6 +43,8 @@ def dedup_lines(
     equals, and long lines are used whole. A null text stays null and has no lines. Rows that share
     an id are one document, and rows without one are left out. Other columns are ignored, and an
     empty table gives no rows.
+
+    Without a ``banding``, one is chosen that reaches ``RECALL`` at this threshold.
     """
     chosen = documents.select("doc_id", "text")
     return _rewritten(chosen, threshold, shingle_characters, banding).drop("document")
@@ -52,7 +54,7 @@ def drop_repeated_lines(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_characters: int = SHINGLE_CHARACTERS,
-    banding: Banding = BANDING,
+    banding: Banding | None = None,
 ) -> DataFrame:
     """The documents with all their columns, and the text that :func:`dedup_lines` leaves.
 
@@ -83,8 +85,11 @@ def min_hashes(hashes: np.ndarray, offsets: np.ndarray, samples: int) -> np.ndar
     return signatures
 
 
-def _rewritten(documents: DataFrame, threshold: float, size: int, banding: Banding) -> DataFrame:
+def _rewritten(
+    documents: DataFrame, threshold: float, size: int, banding: Banding | None
+) -> DataFrame:
     """The columns of :func:`dedup_lines`, and the input row as ``document``."""
+    banding = banding or Banding.reaching(RECALL, threshold)
     documents = one_row_per_id(documents)
     removals = _removals(id_and_text(documents), threshold, size, banding)
     lines = F.col("lines")

@@ -12,6 +12,7 @@ threshold. The components of those links are found exactly, without listing the
 A task skips pairs that it has already connected, and returns only links that joined two components.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -38,6 +39,7 @@ from tillhouse.llm.shared_keys import Postings, shared_keys
 from tillhouse.llm.union_find import union_find
 from tillhouse.session import spread
 
+SAMPLES = 100
 BLOCK_ITEMS = 512
 # An item with more features than this counts as several in a block.
 FEATURES_PER_ITEM = 2048
@@ -58,6 +60,25 @@ class Banding(NamedTuple):
     bands: int
     rows: int
 
+    @classmethod
+    def reaching(cls, recall: float, threshold: float, samples: int = SAMPLES) -> "Banding":
+        """The longest bands that find ``recall`` of the pairs right at ``threshold``.
+
+        They take at most ``samples``, unless even bands of one row need more.
+        """
+        if not (0 < threshold <= 1 and 0 < recall < 1):
+            raise ValueError("threshold must lie in (0, 1], and recall in (0, 1)")
+
+        def with_rows(rows: int) -> Banding:
+            if threshold == 1:
+                return cls(1, rows)
+            return cls(math.ceil(math.log1p(-recall) / math.log1p(-(threshold**rows))), rows)
+
+        rows = 1
+        while with_rows(rows + 1).samples <= samples:
+            rows += 1
+        return with_rows(rows)
+
     @property
     def samples(self) -> int:
         return self.bands * self.rows

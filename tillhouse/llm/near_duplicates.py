@@ -43,8 +43,8 @@ from tillhouse.llm.texts import characters, chunks, shingles, words
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Finds 99.96% of the pairs right at the threshold.
-BANDING = Banding(bands=20, rows=5)
+# The share of the pairs right at the threshold to find. At 0.8 that takes 20 bands of 5 rows.
+RECALL = 0.9995
 
 # Weights are whole numbers of this unit, so that similarities do not depend on summing order.
 _WEIGHT_UNIT = 1024
@@ -67,7 +67,7 @@ def near_duplicate_classes(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
-    banding: Banding = BANDING,
+    banding: Banding | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` and ``keep``.
 
@@ -76,6 +76,8 @@ def near_duplicate_classes(
     than a shingle is one shingle, and one without words matches only equal texts, null being empty.
     Long texts are used whole. Rows that share an id are one document, and rows without one are left
     out. Other columns are ignored, and an empty table gives no rows.
+
+    Without a ``banding``, one is chosen that reaches ``RECALL`` at this threshold.
     """
     texts = id_and_text(one_row_per_id(documents))
     duplicates = _duplicates(texts, threshold, shingle_words, banding)
@@ -94,7 +96,7 @@ def drop_near_duplicates(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
-    banding: Banding = BANDING,
+    banding: Banding | None = None,
 ) -> DataFrame:
     """The documents that :func:`near_duplicate_classes` keeps, with all their columns."""
     documents = one_row_per_id(documents)
@@ -122,9 +124,10 @@ def weighted_samples(
 
 
 def _duplicates(
-    texts: DataFrame, threshold: float, shingle_words: int, banding: Banding
+    texts: DataFrame, threshold: float, shingle_words: int, banding: Banding | None
 ) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of the documents that are not first in their class."""
+    banding = banding or Banding.reaching(RECALL, threshold)
     vectors = settle(
         shared_keys(
             texts,
