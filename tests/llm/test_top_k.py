@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, sql_over
 from tillhouse.llm import queries
-from tillhouse.llm.top_k import VerticalBlock, quantized, top_k
+from tillhouse.llm.top_k import VerticalBlock, quantized, tile_grid, top_k
 from tillhouse.sql import statement
 
 
@@ -49,6 +49,13 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
     assert top_k(two, two.limit(0), 5).collect() == top_k(two.limit(0), two, 5).collect() == []
 
 
+def test_query_blocks_are_cut_finer_only_to_keep_the_cluster_busy():
+    assert tile_grid(200, 10_000, slots=4000) == (200, 10_000)
+    assert tile_grid(2, 100, slots=4000) == (16, 100)
+    assert tile_grid(2, 100, slots=100) == (4, 100)
+    assert tile_grid(0, 0, slots=8) == (1, 1)
+
+
 def test_bounds_spare_most_slabs_when_a_query_has_close_neighbours():
     rng = np.random.default_rng(2)
     vectors = rng.integers(-99, 99, (50, 128)).repeat(20, axis=0) + rng.integers(-5, 5, (1000, 128))

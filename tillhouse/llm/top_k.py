@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import from_lists
 from tillhouse.llm.frames import prepare
 from tillhouse.operators.ordered import top_per_group
-from tillhouse.session import spread
+from tillhouse.session import spread, task_slots
 
 SLAB_DIMENSIONS = 16
 # A block holds about this many components, whatever the length of the vectors.
 BLOCK_COMPONENTS = 1 << 19
+_TILES_PER_SLOT = 4
+_MOST_CUTS_PER_BLOCK = 8
 # Any two vectors with squared norms below this have an inner product that fits a long.
 _MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
 # Relative room for rounding in the bounds, which are floats.
@@ -52,8 +54,11 @@ def top_k(
         raise ValueError("k must be at least 1")
     prepare(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = _block_count(queries, block_components // 8)
-    candidate_blocks = _block_count(candidates, block_components)
+    query_blocks, candidate_blocks = tile_grid(
+        _size_in_blocks(queries, block_components),
+        _size_in_blocks(candidates, block_components),
+        task_slots(queries.sparkSession),
+    )
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
@@ -77,6 +82,17 @@ def top_k(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def tile_grid(query_size: float, candidate_size: float, slots: int) -> tuple[int, int]:
+    """How many blocks of queries and of candidates to make, given their sizes in full blocks.
+
+    Every candidate is shuffled once per block of queries. Those blocks are therefore full, unless
+    that would leave too few tiles to keep the task slots busy.
+    """
+    columns = max(1, math.ceil(candidate_size))
+    enough = min(_TILES_PER_SLOT * slots / columns, _MOST_CUTS_PER_BLOCK * query_size)
+    return math.ceil(max(1, query_size, enough)), columns
+
+
 class VerticalBlock:
     """Candidates, ascending by id, as slabs of dimensions with the norm that follows each slab."""
 
@@ -131,9 +147,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _block_count(vectors: DataFrame, components: int) -> int:
+def _size_in_blocks(vectors: DataFrame, components: int) -> float:
     rows, longest = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-    return max(1, min(rows, math.ceil(rows * max(longest or 0, SLAB_DIMENSIONS) / components)))
+    return min(rows, rows * max(longest or 0, SLAB_DIMENSIONS) / components)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
