@@ -42,7 +42,8 @@ def brute_force_classes(texts, threshold=0.8):
     }
     links = [
         (a, b)
-        for (a, one), (b, other) in combinations(vectors.items(), 2)
+        for weighted in (counts, vectors)
+        for (a, one), (b, other) in combinations(weighted.items(), 2)
         if not one.keys().isdisjoint(other)
         and (one & other).total() / (one | other).total() >= threshold
     ]
@@ -90,6 +91,16 @@ def test_large_groups_chains_and_odd_rows(at_scale):
     assert rows_of(result) == brute_force_classes(enumerate(texts))
 
 
+@pytest.mark.parametrize("copies", [3, 400])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    # Made-up text. Each copy keeps at least 176 of its 196 shingles, a similarity above 0.81.
+    rng = random.Random(4)
+    original = prose(rng, 200)
+    texts = [original, *(reworded(rng, original, 4) for _ in range(copies))]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert rows_of(classes, "class_id") == [(0,)] * len(texts)
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity():
     rng = np.random.default_rng(1)
     one, other = rng.integers(1, 9000, (2, 60))

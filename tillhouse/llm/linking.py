@@ -102,11 +102,12 @@ def similar_components(
     features_of: Callable[[pa.RecordBatch], Features],
     threshold: float,
     block_items: int = BLOCK_ITEMS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``id`` that is not the lowest of its component, with that lowest id as ``root``.
 
     ``items`` is stored and has a unique ``id``, its bucket keys as ``bands``, its number of
-    ``features``, and whatever ``features_of`` needs.
+    ``features``, and whatever ``features_of`` needs. ``known`` is an earlier result to build on.
     """
 
     def verified(seats: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def similar_components(
 
     members = _memberships(items)
     homes = _homes(members, block_items)
-    first_roots = union_find(verified(_seats_around_leaders(homes)))
+    first_links = verified(_seats_around_leaders(homes))
+    first_roots = union_find(first_links if known is None else first_links.union(known))
     unsettled = _unsettled(members, homes, first_roots)
     further_links = verified(_seats_in_pools(unsettled, block_items))
     return union_find(first_roots.union(further_links))

@@ -1,9 +1,13 @@
 """Near-duplicate documents by improved consistent weighted sampling (Ioffe, 2010).
 
-A document is a weighted set of word shingles. Each weighs its count in the document times its
-inverse document frequency, so boilerplate counts for less than a text's own wording. Two documents
-draw the same sample with a chance equal to their weighted Jaccard similarity. Samples are banded to
-find candidates, whose similarity is then computed exactly.
+A document is a weighted set of word shingles. Two documents draw the same sample with a chance
+equal to their weighted Jaccard similarity. Samples are banded to find candidates, whose similarity
+is then computed exactly.
+
+Shingles are weighed in two ways, and either can link a pair. Their count times their inverse
+document frequency finds one text inside different boilerplate. But the more copies a text has, the
+more its own wording looks like boilerplate, until a few changed words outweigh it. Their count
+alone therefore finds the copies, however many there are.
 """
 
 from collections.abc import Iterator
@@ -71,11 +75,12 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` and ``keep``.
 
-    A class is connected by similarities of at least ``threshold``. Its id is its lowest ``doc_id``,
-    and that document is the one to keep. Case and punctuation are ignored. A text with fewer words
-    than a shingle is one shingle, and one without words matches only equal texts, null being empty.
-    Long texts are used whole. Rows that share an id are one document, and rows without one are left
-    out. Other columns are ignored, and an empty table gives no rows.
+    A class is connected by similarities of at least ``threshold``, under either weighting. Its id
+    is its lowest ``doc_id``, and that document is the one to keep. Case and punctuation are
+    ignored. A text with fewer words than a shingle is one shingle, and one without words matches
+    only equal texts, null being empty. Long texts are used whole. Rows that share an id are one
+    document, and rows without one are left out. Other columns are ignored, and an empty table gives
+    no rows.
 
     Without a ``banding``, one is chosen that reaches ``RECALL`` at this threshold.
     """
@@ -133,19 +138,22 @@ def _duplicates(
             texts,
             partial(_post_shingles, size=shingle_words),
             partial(_weigh, threshold=threshold),
-            "id long, digest binary, keys array<long>, weights array<long>",
+            "id long, digest binary, keys array<long>, by_count array<int>, by_rarity array<long>",
             text_bytes(texts) / _BYTES_PER_WORD,
         )
     )
     # Of documents with equal vectors only the first is sampled and compared.
     firsts = settle(vectors.groupBy("digest").agg(F.min("id").alias("id")))
     distinct = vectors.join(notes(firsts.select("id")), "id", "left_semi").drop("digest")
-    signed = map_batches(
-        distinct,
-        partial(_sign, banding=banding),
-        "id long, keys array<long>, weights array<long>, features long, bands array<long>",
-    )
-    roots = similar_components(settle(signed), _features, threshold)
+    roots = None
+    for weighting in ("by_count", "by_rarity"):
+        weights = F.col(weighting).cast("array<long>").alias("weights")
+        signed = map_batches(
+            distinct.select("id", "keys", weights).where(F.size("weights") > 0),
+            partial(_sign, banding=banding),
+            "id long, keys array<long>, weights array<long>, features long, bands array<long>",
+        )
+        roots = similar_components(settle(signed), _features, threshold, known=roots)
     return settle(
         vectors.select(F.col("id").alias("doc_id"), "digest")
         .join(notes(firsts), "digest")
@@ -182,7 +190,8 @@ def _weigh(shared: Postings, threshold: float) -> pa.Table:
     """The weighted sets of the documents that share enough weight to have a partner at all.
 
     The shingles that only one document has match nothing, so they are lumped into one feature of
-    their total weight. That changes no similarity.
+    their total weight. That changes no similarity. Since they are the rarest, a document may share
+    enough ``by_count`` only, and then its weights ``by_rarity`` are empty.
     """
     offsets = run_offsets(shared.owners)
     calls = np.flatnonzero(shared.keys == _ROLL_CALL)
@@ -191,14 +200,18 @@ def _weigh(shared: Postings, threshold: float) -> pa.Table:
     counts[calls] = 0
     weights = counts * inverse_frequency(shared.counts, documents)
     shared_weight = list_sums(weights, offsets)
-    own_shingles = shared.tags[calls] - list_sums(counts, offsets)
-    weights[calls] = own_shingles * inverse_frequency(1, documents)
+    shared_count = list_sums(counts, offsets)
+    counts[calls] = shared.tags[calls] - shared_count
+    weights[calls] = counts[calls] * inverse_frequency(1, documents)
     shared.keys[calls] = mix(~shared.owners[calls].view(np.uint64))
-    eligible = shared_weight / (shared_weight + weights[calls]) >= threshold
+    eligible = shared_count / shared.tags[calls] >= threshold
+    also_by_rarity = (shared_weight / (shared_weight + weights[calls]) >= threshold)[eligible]
 
     kept = np.flatnonzero(eligible[list_numbers(offsets)] & (weights > 0))
     keys, owners, weights = shared.keys[kept], shared.owners[kept], weights[kept]
     offsets = run_offsets(owners)
+    sizes = np.diff(offsets)
+    rarities = weights[also_by_rarity.repeat(sizes)]
     # Two sums of hashes make a 128-bit digest that does not depend on the order of the features.
     features = mix(keys) + weights.view(np.uint64)
     halves = [list_sums(mix(features ^ seed).view(np.int64), offsets) for seed in seeds(2)]
@@ -207,7 +220,8 @@ def _weigh(shared: Postings, threshold: float) -> pa.Table:
             "id": owners[offsets[:-1]],
             "digest": pa.array(map(bytes, np.column_stack(halves)), pa.binary()),
             "keys": to_lists(keys, offsets),
-            "weights": to_lists(weights, offsets),
+            "by_count": to_lists(counts[kept], offsets).cast(pa.list_(pa.int32())),
+            "by_rarity": to_lists(rarities, offsets_of(sizes * also_by_rarity)),
         }
     )
 
