@@ -27,10 +27,11 @@ def similar_sets(rows: DataFrame, owner: str, elements: str, min_similarity: flo
     """
     owned = materialize(rows.select(F.col(owner).alias("owner"), elements))
     sets = materialize(owned.groupBy(elements).agg(F.min("owner").alias("set_id")))
-    owners = materialize(owned.join(sets, elements).select("set_id", "owner"))
+    # Spark sizes these tables by the compressed text that they came from, and would broadcast them.
+    owners = materialize(owned.join(sets.hint("merge"), elements).select("set_id", "owner"))
 
     def of(side: str, table: DataFrame, column: str) -> DataFrame:
-        return table.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}"))
+        return table.select("set_id", column).toDF(side, f"of_{side}").hint("merge")
 
     shared = F.size(F.array_intersect("of_first", "of_second"))
     either = F.size("of_first") + F.size("of_second") - shared
@@ -64,16 +65,33 @@ def banding(min_similarity: float) -> tuple[int, int]:
 
 
 def _candidates(sets: DataFrame, elements: str, min_similarity: float) -> DataFrame:
-    """Pairs of sets that agree on all minimum hashes of some band."""
+    """Pairs of sets that agree on all minimum hashes of some band, and may be similar enough.
+
+    Chance meetings grow with the square of the input, so they are ruled out before any shuffle.
+    Each element sets one of 128 bits, and a bit that only one of two sets has stands for an element
+    that they do not share (Sandes et al. 2020). That loses no pair.
+    """
     bands, hashes = banding(min_similarity)
     minima = [F.min(F.xxhash64("element", F.col("band") * hashes + i)) for i in range(hashes)]
+    words = [
+        F.expr(f"bit_or(shiftleft(bigint(element {half}), int(element & 63)))").alias(name)
+        for name, half in (("low", "< 0"), ("high", ">= 0"))
+    ]
+    sketch = F.struct("set_id", F.count("*").alias("size"), *words)
     buckets = (
         spread(sets, "set_id")
         .select("set_id", F.explode(elements).alias("element"))
         .withColumn("element", F.xxhash64("element"))
         .withColumn("band", F.explode(F.lit(list(range(bands)))))
         .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "set_id")
+        .agg(F.xxhash64(*minima).alias("bucket"), sketch.alias("sketch"))
+        .select("bucket", "sketch")
+    )
+    sizes = F.col("first.size") + F.col("second.size")
+    unshared = F.expr("bit_count(first.low ^ second.low) + bit_count(first.high ^ second.high)")
+    return (
+        pairs_within(materialize(buckets), ["bucket"], "sketch")
+        .where(reaches_share(sizes - unshared, sizes + unshared, min_similarity))
+        .selectExpr("first.set_id AS first", "second.set_id AS second")
+        .distinct()
     )
-    return pairs_within(materialize(buckets), ["bucket"], "set_id").drop("bucket").distinct()
