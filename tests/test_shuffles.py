@@ -1,7 +1,12 @@
 """What jobs shuffle and broadcast. All rows are made up for the tests."""
 
+import random
+
+import pytest
+
 from tests.support import final_plan, frame, product_row, rows_of, write_tables
-from tillhouse.operators import minhash
+from tillhouse.analytics.products import with_same_buyers
+from tillhouse.operators import minhash, overlap
 from tillhouse.quality.queries import near_duplicate_product_names
 
 
@@ -17,3 +22,28 @@ def test_sets_that_only_half_agree_are_dropped_before_they_are_joined(spark):
     rows = [(n, [*range(20), *range(100 * n, 100 * n + 9)]) for n in range(1, 300)]
     sets = frame(spark, rows, "set_id long, of array<long>")
     assert minhash._candidates(sets, "of", 0.8).count() < 30
+
+
+@pytest.fixture
+def undecided(monkeypatch):
+    """How many pairs each overlap search goes on to join and look up."""
+    counts, with_prospects = [], overlap._with_prospects
+
+    def counted(met, profiles):
+        counts.append(met.count())
+        return with_prospects(met, profiles)
+
+    monkeypatch.setattr(overlap, "_with_prospects", counted)
+    return counts
+
+
+def chance_purchases(spark):
+    """600 products with 30 of 900 customers each. Most of their 179,700 pairs share a buyer."""
+    rng = random.Random(1)
+    rows = [(id_, buyer) for id_ in range(600) for buyer in rng.sample(range(900), 30)]
+    return frame(spark, rows, "product_id long, customer_id long")
+
+
+def test_products_that_share_buyers_by_chance_are_not_looked_up(spark, undecided):
+    assert with_same_buyers(chance_purchases(spark)).isEmpty()
+    assert undecided[0] < 100

@@ -9,6 +9,10 @@ only, and the held-back ones are then looked up for the few pairs that they coul
 The smaller set of a pair needs more shared elements still, so its first shared one is among its
 very rarest, its leading elements (Xiao et al. 2008). Two owners that do not lead with an element
 are never paired through it.
+
+A set that held back all it could would leave every chance meeting undecided, at the price of a
+lookup for each held element. So it goes that far only for huge elements, and otherwise stops at
+half. Nearly all pairs are then ruled out by their count alone, before they are joined to anything.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +20,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_ratio, reaches_share
 from tillhouse.operators.lookup import broadcast_if_small, lookup
-from tillhouse.operators.pairs import pairs_within
-from tillhouse.session import materialize
+from tillhouse.operators.pairs import BLOCK_SIZE, pairs_within
+from tillhouse.session import materialize, spread
 
 # An element with at most this many owners is cheaper to pair up than to look up.
 RARE = 16
+# One with more than this many is held back whenever that loses no pair.
+HUGE = BLOCK_SIZE
+PAIRS_PER_TASK = 1_000_000
 
 _NOTHING_HELD = 2**62
 
@@ -53,6 +60,7 @@ def overlapping_sets(
             "owner",
             "element",
             "reach",
+            F.struct("owner", "size", "trailing", "held").alias("profile"),
             (F.col("reach") < F.col("trailing_from")).alias("is_leading"),
             (F.col("reach") >= F.col("held_from")).alias("is_held"),
         )
@@ -62,9 +70,8 @@ def overlapping_sets(
         either = F.col("first_size") + F.col("second_size") - shared
         return (shared >= min_shared) & reaches_share(shared, either, min_similarity)
 
-    offered = members.where(~F.col("is_held"))
-    met = pairs_within(offered, ["element"], "owner", active=F.col("is_leading"))
-    prospects = _with_prospects(met.groupBy("first", "second").count(), profiles)
+    met = _met_often_enough(members.where(~F.col("is_held")), min_shared, min_similarity)
+    prospects = _with_prospects(met, profiles)
     candidates = materialize(prospects.where(qualifies(F.col("count") + F.col("possible"))))
     pair = ["first", "second", "first_size", "second_size"]
     return (
@@ -84,6 +91,34 @@ def _fewest_shared(size: Column, min_similarity: float, min_size: Column | int)
     return F.ceil(F.greatest(with_a_subset, with_the_smallest_set))
 
 
+def _met_often_enough(offered: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """The ``count`` of meetings of the pairs that their other elements could make qualify."""
+    first, second = F.col("first"), F.col("second")
+    needed = _fewest_shared(first["size"], min_similarity, second["size"])
+    uncounted = F.least(
+        F.greatest(first["trailing"], second["held"]), F.greatest(first["held"], second["trailing"])
+    )
+    meetings = (
+        pairs_within(offered, ["element"], "profile", active=F.col("is_leading"))
+        .where(needed <= F.least(first["size"], second["size"]))
+        .select(
+            first["owner"].alias("first"),
+            second["owner"].alias("second"),
+            (F.greatest(needed, F.lit(min_shared)) - uncounted).alias("fewest"),
+        )
+    )
+    leading = F.count_if("is_leading")
+    made = offered.groupBy("element").agg((leading * (F.count("*") - leading / 2)).alias("pairs"))
+    tasks = int(made.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_PER_TASK
+    # A pair seldom meets twice in one task, so counting before the shuffle would only spill.
+    return (
+        spread(meetings, "first", "second", at_least=tasks)
+        .groupBy("first", "second", "fewest")
+        .count()
+        .where("count >= fewest")
+    )
+
+
 def _shared_but_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Each candidate pair once for every shared element through which it was not paired."""
     undecided = broadcast_if_small(candidates.where(F.col("possible") > 0))
@@ -103,7 +138,8 @@ def _profiles(members: DataFrame, needed: Column, needed_as_smaller: Column) ->
     count, reach = F.col("count"), F.col("reach")
 
     def too_few_for(shared: Column, name: str) -> list[Column]:
-        chosen = (reach > 0) & (F.col("at_least_as_common") < shared)
+        limit = F.when(reach > HUGE, shared).otherwise(shared / 2)
+        chosen = (reach > 0) & (F.col("at_least_as_common") < limit)
         return [
             F.sum(F.when(chosen, count).otherwise(0)).alias(name),
             F.min(F.when(chosen, reach).otherwise(_NOTHING_HELD)).alias(f"{name}_from"),
