@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import final_plan, frame, product_row, rows_of, write_tables
 from tillhouse.analytics.products import with_same_buyers
+from tillhouse.models.recommendations import Recommender
 from tillhouse.operators import minhash, overlap
 from tillhouse.quality.queries import near_duplicate_product_names
 
@@ -47,3 +48,8 @@ def chance_purchases(spark):
 def test_products_that_share_buyers_by_chance_are_not_looked_up(spark, undecided):
     assert with_same_buyers(chance_purchases(spark)).isEmpty()
     assert undecided[0] < 100
+
+
+def test_recommender_looks_up_few_of_the_pairs_that_share_a_buyer(spark, undecided):
+    assert Recommender(chance_purchases(spark)).suggestions().count() == 900 * 5
+    assert undecided[0] < 10_000
