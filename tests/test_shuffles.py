@@ -1,14 +1,19 @@
 """What jobs shuffle and broadcast. All rows are made up for the tests."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import final_plan, frame, product_row, rows_of, write_tables
+from tests.support import fact_row, feed_row, final_plan, frame, product_row, rows_of, write_tables
 from tillhouse.analytics.products import with_same_buyers
 from tillhouse.models.recommendations import Recommender
 from tillhouse.operators import minhash, overlap
+from tillhouse.plans import queries as plans
 from tillhouse.quality.queries import near_duplicate_product_names
+from tillhouse.sources.tables import YearlyTable
 
 
 def test_trigram_sets_are_never_broadcast(spark, tmp_path):
@@ -53,3 +58,49 @@ def test_products_that_share_buyers_by_chance_are_not_looked_up(spark, undecided
 def test_recommender_looks_up_few_of_the_pairs_that_share_a_buyer(spark, undecided):
     assert Recommender(chance_purchases(spark)).suggestions().count() == 900 * 5
     assert undecided[0] < 10_000
+
+
+def shuffles_of(rows):
+    """The columns that each shuffle of a plan carries, and how it deals them."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    found = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan.getvalue())
+    return [(set(re.findall(r"(\w+)#", columns)), dealt) for columns, dealt in found]
+
+
+@pytest.fixture
+def fact_shuffles(monkeypatch):
+    """The columns of each shuffle that leads up to an append of facts."""
+    found, append = [], YearlyTable.append
+
+    def recorded(table, rows):
+        found.extend(columns for columns, _ in shuffles_of(rows))
+        append(table, rows)
+
+    monkeypatch.setattr(YearlyTable, "append", recorded)
+    return found
+
+
+@pytest.fixture
+def shop_dir(tmp_path):
+    """A stored sale that is sent again, two new ones, an unknown product and an oversized return."""
+    sales = [(1, 1, 2), (2, 1, 1), (3, 9, 1), (4, 2, -(2**31)), (5, 2, 1)]
+    return write_tables(
+        tmp_path / "shop",
+        transaction_feed=[feed_row(n, *sale) for n, sale in enumerate(sales)],
+        product_master=[product_row(1), product_row(2, "9999999999.99")],
+        customer_master=[(1, "Ada", "F")],
+        stored_facts=[fact_row(1, 1)],
+    )
+
+
+def carries_product_text(shuffles):
+    assert shuffles
+    return any({"order_id", "product_name"} <= columns for columns in shuffles)
+
+
+def test_merge_shuffles_no_new_sale_with_its_product_text(scattered, shop_dir, fact_shuffles):
+    merged = plans.fact_correction_merge(scattered, shop_dir)
+    outcomes = [(1, "updated"), (2, "inserted"), (5, "inserted")]
+    assert rows_of(merged, "order_id", "outcome") == outcomes
+    assert not carries_product_text(fact_shuffles)

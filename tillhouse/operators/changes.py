@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import split_by_ranges
+from tillhouse.operators.lookup import is_known_small
+
 
 def with_outcome(
     after: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
     """The rows of ``after`` with an ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
 
-    Only the ``compared`` columns count, and nulls equal each other.
+    Only the ``compared`` columns count, and nulls equal each other. Both tables may be read several
+    times, so that only the rows whose key could be an old one are shuffled.
     """
     values = F.struct(*compared)
     outcome = (
@@ -19,6 +23,13 @@ def with_outcome(
         .when(F.col("_before") != values, "updated")
         .otherwise("unchanged")
     )
-    return after.join(before.select(*key, values.alias("_before")), list(key), "left").select(
-        *after.columns, outcome.alias("outcome")
-    )
+    earlier = before.select(*key, values.alias("_before"))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        joined = rows.join(earlier, list(key), "left")
+        return joined.select(*after.columns, outcome.alias("outcome"))
+
+    if is_known_small(earlier):
+        return judged(after)
+    maybe_old, new = split_by_ranges(after, before, key[0])
+    return judged(maybe_old).union(new.select("*", F.lit("inserted")))

@@ -7,9 +7,15 @@ that fails leaves every row in place and can simply be run again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import as_stored, total_sale
+from tillhouse.functions.money import as_stored, is_storable, total_sale
 from tillhouse.operators.dedup import absent_from, last_per_key, possible_matches
-from tillhouse.operators.enrich import first_arrivals, is_complete, with_customers, with_products
+from tillhouse.operators.enrich import (
+    AMOUNT_TOO_LARGE,
+    enrich,
+    first_arrivals,
+    is_complete,
+    unloadable,
+)
 from tillhouse.operators.lookup import broadcast_if_small
 from tillhouse.operators.periods import in_year
 from tillhouse.session import materialize
@@ -41,12 +47,14 @@ def merge_corrections(
     """
     facts, key = warehouse.facts, list(warehouse.key)
     complete = feed.where(is_complete()).drop("time_id", "received_at")
-    latest = materialize(last_per_key(complete, key, "arrival_no"))
-    stored = possible_matches(facts.read_for_update(), latest, "order_id")
-
     values = F.struct(*CORRECTED_COLUMNS)
+    stored = possible_matches(facts.read_for_update(), complete, "order_id")
+    stored = stored.select(*key, "product_price", values.alias("old"))
+    # One shuffle by key both drops the resends and finds the stored facts.
+    latest = materialize(last_per_key(complete, key, "arrival_no").join(stored, key, "left"))
+
     changed = materialize(
-        latest.join(stored.select(*key, "product_price", values.alias("old")), key)
+        latest.where(F.col("old").isNotNull())
         .withColumn("total_sale", as_stored(total_sale()))
         .where(values != F.col("old"))
     )
@@ -55,9 +63,8 @@ def merge_corrections(
     current = facts.read_years(years).join(broadcast_if_small(corrections.drop("old")), key, "left")
     facts.replace_years(years, _take_new(current, CORRECTED_COLUMNS))
 
-    stored = possible_matches(facts.read(), latest, "order_id")
-    sales = with_products(absent_from(latest, stored, key), products)
-    facts.append(with_customers(warehouse.storable(materialize(sales)), customers))
+    new = latest.where(F.col("old").isNull()).select(*complete.columns)
+    facts.append(_storable_facts(warehouse, new, products, customers))
 
 
 def restate_year(
@@ -72,8 +79,17 @@ def restate_year(
     facts.recover()
     others = facts.read_other_years([year])
     transactions = absent_from(in_year(first_arrivals(feed, facts.key), year), others, facts.key)
-    sales = warehouse.storable(materialize(with_products(transactions, products)))
-    facts.replace_years([year], with_customers(sales, customers))
+    transactions = materialize(transactions.drop("received_at"))
+    facts.replace_years([year], _storable_facts(warehouse, transactions, products, customers))
+
+
+def _storable_facts(
+    warehouse: Warehouse, transactions: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Enrich transactions that are cheap to read again, and quarantine the oversized ones."""
+    oversized = unloadable(transactions, products).where(F.col("reason") == AMOUNT_TOO_LARGE)
+    warehouse.storable(oversized)
+    return enrich(transactions, products, customers).where(is_storable())
 
 
 def _take_new(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
