@@ -10,10 +10,10 @@ import pytest
 from tests.support import fact_row, feed_row, final_plan, frame, product_row, rows_of, write_tables
 from tillhouse.analytics.products import with_same_buyers
 from tillhouse.models.recommendations import Recommender
-from tillhouse.operators import minhash, overlap
+from tillhouse.operators import dedup, minhash, overlap
 from tillhouse.plans import queries as plans
 from tillhouse.quality.queries import near_duplicate_product_names
-from tillhouse.sources.tables import YearlyTable
+from tillhouse.sources.tables import Table, YearlyTable
 
 
 def test_trigram_sets_are_never_broadcast(spark, tmp_path):
@@ -104,3 +104,19 @@ def test_merge_shuffles_no_new_sale_with_its_product_text(scattered, shop_dir, f
     outcomes = [(1, "updated"), (2, "inserted"), (5, "inserted")]
     assert rows_of(merged, "order_id", "outcome") == outcomes
     assert not carries_product_text(fact_shuffles)
+
+
+def test_only_keys_in_stored_ranges_are_checked_for_duplicates(scattered, tmp_path, monkeypatch):
+    checked, absent_from = [], dedup.absent_from
+
+    def counted(rows, *others):
+        checked.append(rows.count())
+        return absent_from(rows, *others)
+
+    stored = frame(scattered, [(n,) for n in range(1000)], "id long")
+    table = Table(scattered, str(tmp_path / "table"), stored.schema, ["id"])
+    table.append(stored)
+    monkeypatch.setattr(dedup, "absent_from", counted)
+    table.insert_absent(frame(scattered, [(n,) for n in (None, *range(990, 2000))], "id long"))
+    assert rows_of(table.read()) == [(n,) for n in (None, *range(2000))]
+    assert checked == [10]

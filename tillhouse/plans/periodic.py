@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.operators.dedup import not_yet_stored
 from tillhouse.operators.enrich import first_arrivals, is_complete, with_products
 from tillhouse.plans.fact_load import load_transactions
 from tillhouse.plans.master_data import add_new_customers, add_new_products
 from tillhouse.plans.views import publish_view
 from tillhouse.schemas import ADMITTED, INT, LONG, columns, joined
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -60,9 +61,13 @@ def run_period(warehouse: Warehouse, period: int, intake: Intake) -> None:
     (last,) = completed.read().where(F.col("period") < period).agg(F.max("period")).first()
     staged = staging.read() if last is None else staging.read().where(F.col("period") > last)
     products = warehouse.products.read()
-    unloaded = staged.unionByName(warehouse.unmatched.read_for_update(), allowMissingColumns=True)
-    due = with_products(unloaded, products).select(*warehouse.key, stamp).distinct()
-    _load_record(warehouse).insert_absent(due)
+
+    def due(rows: DataFrame) -> DataFrame:
+        return with_products(rows, products).select(*warehouse.key, stamp)
+
+    released = materialize(due(warehouse.unmatched.read_for_update()))
+    fresh = due(not_yet_stored(staged, released, warehouse.key))
+    _load_record(warehouse).insert_absent(released.union(fresh))
     load_transactions(warehouse, staged, products, warehouse.customers.read())
     publish_view(warehouse)
     completed.insert_absent(spark.range(1, numPartitions=1).select(stamp))
