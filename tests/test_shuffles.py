@@ -14,6 +14,7 @@ from tillhouse.operators import dedup, minhash, overlap
 from tillhouse.plans import queries as plans
 from tillhouse.quality.queries import near_duplicate_product_names
 from tillhouse.sources.tables import Table, YearlyTable
+from tillhouse.sources.warehouse import Warehouse
 
 
 def test_trigram_sets_are_never_broadcast(spark, tmp_path):
@@ -120,3 +121,12 @@ def test_only_keys_in_stored_ranges_are_checked_for_duplicates(scattered, tmp_pa
     table.insert_absent(frame(scattered, [(n,) for n in (None, *range(990, 2000))], "id long"))
     assert rows_of(table.read()) == [(n,) for n in (None, *range(2000))]
     assert checked == [10]
+
+
+def test_load_shuffles_no_sale_with_its_product_text(scattered, shop_dir, tmp_path, fact_shuffles):
+    warehouse = Warehouse(scattered, str(tmp_path / "warehouse"))
+    facts = plans.fact_load(scattered, shop_dir, warehouse.folder)
+    assert rows_of(facts, "order_id") == [(1,), (2,), (5,)]
+    assert rows_of(warehouse.unmatched.read(), "order_id") == [(3,)]
+    assert rows_of(warehouse.oversized.read(), "order_id") == [(4,)]
+    assert not carries_product_text(fact_shuffles)

@@ -51,7 +51,8 @@ def merge_corrections(
     stored = possible_matches(facts.read_for_update(), complete, "order_id")
     stored = stored.select(*key, "product_price", values.alias("old"))
     # One shuffle by key both drops the resends and finds the stored facts.
-    latest = materialize(last_per_key(complete, key, "arrival_no").join(stored, key, "left"))
+    latest = last_per_key(complete, key, "arrival_no", whole=True)
+    latest = materialize(latest.join(stored, key, "left"))
 
     changed = materialize(
         latest.where(F.col("old").isNotNull())

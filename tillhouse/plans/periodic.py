@@ -47,7 +47,7 @@ def run_period(warehouse: Warehouse, period: int, intake: Intake) -> None:
     """
     spark, stamp = warehouse.spark, F.lit(period).alias("period")
     staging = warehouse.table("staged_feed", joined(ADMITTED, PERIOD), *warehouse.key)
-    transactions = first_arrivals(intake.feed, warehouse.key).select("*", stamp)
+    transactions = first_arrivals(intake.feed, warehouse.key, whole=True).select("*", stamp)
     run_together(
         spark,
         lambda: staging.insert_absent(transactions),
