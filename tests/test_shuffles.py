@@ -13,6 +13,7 @@ from tillhouse.models.recommendations import Recommender
 from tillhouse.operators import dedup, minhash, overlap
 from tillhouse.plans import queries as plans
 from tillhouse.quality.queries import near_duplicate_product_names
+from tillhouse.sources.history import History
 from tillhouse.sources.tables import Table, YearlyTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -130,3 +131,13 @@ def test_load_shuffles_no_sale_with_its_product_text(scattered, shop_dir, tmp_pa
     assert rows_of(warehouse.unmatched.read(), "order_id") == [(3,)]
     assert rows_of(warehouse.oversized.read(), "order_id") == [(4,)]
     assert not carries_product_text(fact_shuffles)
+
+
+def test_a_few_large_segments_are_not_read_whole_for_the_next(scattered, tmp_path):
+    def orders(*bounds):
+        return frame(scattered, [(n,) for n in range(*bounds)], "order_id long")
+
+    history = History(scattered, str(tmp_path / "history"), orders(1).schema, ["order_id"])
+    history.write(0, orders(0, 500))
+    history.write(1, orders(500, 1000))
+    assert rows_of(history.around(orders(998, 1500), before=2)) == [(998,), (999,)]

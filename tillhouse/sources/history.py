@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import among, covering_ranges, overlaps
+from tillhouse.operators.lookup import is_known_small
 from tillhouse.schemas import INSTANT
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.files import Files
@@ -41,8 +42,8 @@ class History(BatchLog):
 
     def around(self, incoming: DataFrame, before: int) -> DataFrame:
         """At least those earlier rows that share the key's first column with ``incoming``."""
-        if before <= MERGED_AT_ONCE // 2:
-            return self.read(before)
+        if before <= MERGED_AT_ONCE // 2 and is_known_small(earlier := self.read(before)):
+            return earlier
         column = self.key[0]
         ranges = covering_ranges(incoming, column)
         return among(self.within(column, ranges, before), incoming, column)

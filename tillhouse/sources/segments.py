@@ -14,6 +14,7 @@ from tillhouse.session import task_slots
 from tillhouse.sources.csv_input import with_origin
 from tillhouse.sources.files import Files
 from tillhouse.sources.swap import Swap
+from tillhouse.sources.tables import COMPRESSION
 
 MIN_SEGMENTS = 3
 ROWS_PER_FILE = 4_000_000
@@ -50,7 +51,8 @@ class Replay:
             ranges = rows.repartitionByRange(_file_count(rows.count(), spark, min_segments), order)
             segment = F.format_string("%010d", F.floor(F.spark_partition_id() / task_slots(spark)))
             with Swap(spark, self._waiting).whole() as staged:
-                ranges.withColumn("segment", segment).write.partitionBy("segment").parquet(staged)
+                writer = ranges.withColumn("segment", segment).write.partitionBy("segment")
+                writer.parquet(staged, compression=COMPRESSION)
         self._files.make_folder(self._landing.folder)
 
     def stream(self) -> DataFrame:

@@ -91,7 +91,8 @@ class FeedJob(SegmentJob):
     def admit(self, segment: DataFrame, batch: int) -> DataFrame:
         """Record and return the segment's transactions that no earlier segment had."""
         key, known = self.admitted.key, self.admitted.around(segment, before=batch)
-        return self.admitted.write(batch, absent_from(first_arrivals(segment, key), known, key))
+        arrived = first_arrivals(segment, key, whole=True)
+        return self.admitted.write(batch, absent_from(arrived, known, key))
 
 
 class Tick(NamedTuple):
