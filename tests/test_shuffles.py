@@ -16,6 +16,7 @@ from tillhouse.quality.queries import near_duplicate_product_names
 from tillhouse.sources.history import History
 from tillhouse.sources.tables import Table, YearlyTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.queries import stream_enrich
 
 
 def test_trigram_sets_are_never_broadcast(spark, tmp_path):
@@ -141,3 +142,10 @@ def test_a_few_large_segments_are_not_read_whole_for_the_next(scattered, tmp_pat
     history.write(0, orders(0, 500))
     history.write(1, orders(500, 1000))
     assert rows_of(history.around(orders(998, 1500), before=2)) == [(998,), (999,)]
+
+
+def test_enriched_stream_is_compressed_like_the_other_tables(scattered, shop_dir, tmp_path):
+    enriched = stream_enrich(scattered, shop_dir, str(tmp_path / "warehouse"))
+    assert rows_of(enriched, "order_id") == [(1,), (2,), (4,), (5,)]
+    files = list((tmp_path / "warehouse").rglob("*.parquet"))
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)

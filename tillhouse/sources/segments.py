@@ -91,7 +91,8 @@ def land_in_any_order(rows: DataFrame, folder: str, min_segments: int = MIN_SEGM
         count = rows.count()
         rows_per_file = math.ceil(count / _file_count(count, spark, min_segments))
         with Swap(spark, folder).whole() as staged:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged)
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(staged, compression=COMPRESSION)
     return Landing(spark, folder, rows.schema, task_slots(spark))
 
 

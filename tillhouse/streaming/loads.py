@@ -13,6 +13,7 @@ from tillhouse.schemas import LONG, TEXT, columns
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import Mark
 from tillhouse.sources.csv_input import HEADER_LINE_NO, TRANSACTIONS, number_lines
+from tillhouse.sources.tables import COMPRESSION
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import FeedJob, SegmentJob
 from tillhouse.streaming.waiting import Master, MasterWatch
@@ -28,7 +29,7 @@ def enriched_stream(
     """
     rows = enrich(feed.where(is_complete()), products, customers, keep=["arrival_no"])
     return rows.writeStream.format("parquet").options(
-        path=folder, checkpointLocation=f"{folder}/_checkpoint"
+        path=folder, checkpointLocation=f"{folder}/_checkpoint", compression=COMPRESSION
     )
 
 
