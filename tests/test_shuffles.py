@@ -10,7 +10,7 @@ import pytest
 from tests.support import fact_row, feed_row, final_plan, frame, product_row, rows_of, write_tables
 from tillhouse.analytics.products import with_same_buyers
 from tillhouse.models.recommendations import Recommender
-from tillhouse.operators import dedup, minhash, overlap
+from tillhouse.operators import centrality, dedup, minhash, overlap
 from tillhouse.plans import queries as plans
 from tillhouse.quality.queries import near_duplicate_product_names
 from tillhouse.sources.history import History
@@ -149,3 +149,20 @@ def test_enriched_stream_is_compressed_like_the_other_tables(scattered, shop_dir
     assert rows_of(enriched, "order_id") == [(1,), (2,), (4,), (5,)]
     files = list((tmp_path / "warehouse").rglob("*.parquet"))
     assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+
+
+def test_page_rank_leaves_its_arcs_in_place(spark, monkeypatch):
+    session, shuffles, materialize = spark.newSession(), [], centrality.materialize
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+
+    def recorded(rows):
+        if "score" in rows.columns:
+            shuffles.extend(shuffles_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(centrality, "materialize", recorded)
+    ring = frame(session, [(n, (n + k) % 9) for n in range(9) for k in (0, 1)], "of long, id long")
+    scores = rows_of(centrality.page_rank(ring, "of", "id", 3, 0.85), "score")
+    assert scores == [(pytest.approx(1 / 9),)] * 9
+    implied = [columns for columns, dealt in shuffles if "ENSURE_REQUIREMENTS" in dealt]
+    assert implied and not any("neighbour" in columns for columns in implied)
