@@ -166,3 +166,9 @@ def test_page_rank_leaves_its_arcs_in_place(spark, monkeypatch):
     assert scores == [(pytest.approx(1 / 9),)] * 9
     implied = [columns for columns, dealt in shuffles if "ENSURE_REQUIREMENTS" in dealt]
     assert implied and not any("neighbour" in columns for columns in implied)
+
+
+def test_insert_shuffles_no_sale_with_its_product_text(scattered, shop_dir, fact_shuffles):
+    facts = plans.fact_insert_if_absent(scattered, shop_dir)
+    assert rows_of(facts, "order_id", "quantity") == [(1, 1), (2, 1), (5, 1)]
+    assert not carries_product_text(fact_shuffles)
