@@ -14,6 +14,7 @@ from tillhouse.models.recommendations import Recommender
 from tillhouse.operators import centrality, dedup, minhash, overlap
 from tillhouse.plans import queries as plans
 from tillhouse.quality.queries import near_duplicate_product_names
+from tillhouse.reports.queries import daily_revenue_spikes
 from tillhouse.sources import dataset
 from tillhouse.sources.history import History
 from tillhouse.sources.tables import Table, YearlyTable
@@ -22,7 +23,7 @@ from tillhouse.streaming.queries import stream_enrich
 
 
 def test_trigram_sets_are_never_broadcast(spark, tmp_path):
-    names = ["Quiet Folding Desk Lamp", "quiet folding desk lamp", "Quiet Folding Desk Lamps", "Fan"]
+    names = ["Quiet Folding Lamp", "quiet folding lamp", "Quiet Folding Lamps", "Fan"]
     products = [product_row(id_, name=name) for id_, name in enumerate(names)]
     pairs = near_duplicate_product_names(spark, write_tables(tmp_path, product_master=products))
     assert "Broadcast" not in final_plan(pairs)
@@ -88,7 +89,7 @@ def fact_shuffles(monkeypatch):
 
 @pytest.fixture
 def shop_dir(tmp_path):
-    """A stored sale that is sent again, two new ones, an unknown product and an oversized return."""
+    """A stored sale sent again, two new ones, an unknown product and an oversized return."""
     sales = [(1, 1, 2), (2, 1, 1), (3, 9, 1), (4, 2, -(2**31)), (5, 2, 1)]
     return write_tables(
         tmp_path / "shop",
@@ -191,3 +192,9 @@ def test_task_sizes_give_way_to_those_of_the_user(spark, tmp_path):
     dataset.Dataset(session, str(tmp_path))
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_named_product_days_are_shuffled_once(scattered, shop_dir, monkeypatch):
+    monkeypatch.setattr(dataset, "FEED_ROWS_PER_TASK", 2)
+    shuffles = shuffles_of(daily_revenue_spikes(scattered, shop_dir))
+    assert sum({"product_name", "order_date"} <= columns for columns, _ in shuffles) == 1

@@ -61,7 +61,9 @@ def half_year_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily revenue, flagged where it is above twice the average."""
-    return standard.revenue_spikes(Dataset(spark, data_dir).sales_by(F.col("order_date")))
+    data = Dataset(spark, data_dir)
+    # A product has one row per day at most, and its days and their average need only one shuffle.
+    return standard.revenue_spikes(data.dealt_by(data.sales_by(F.col("order_date")), "product_id"))
 
 
 def store_quarterly_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
