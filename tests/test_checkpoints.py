@@ -1,9 +1,15 @@
 """What jobs copy to the shared folder. All rows are made up for the tests."""
 
+import csv
+from datetime import date
+from decimal import Decimal
+from itertools import product
+
 import pytest
 
 from tests.support import assert_matches_sql, fact_row, feed_row, product_row, rows_of, write_tables
 from tillhouse.plans import queries
+from tillhouse.sources import dataset
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sql import statement
 
@@ -36,3 +42,29 @@ def test_insert_makes_no_copy_of_the_feed(scattered, tmp_path, checkpointed):
         assert_matches_sql(facts, folder, statement("plans", "fact_insert_if_absent"))
         assert rows_of(warehouse.unmatched.read(), "order_id", "product_id") == [(7, 9)]
     assert sum(checkpointed) < 10
+
+
+def test_ledger_is_sorted_without_a_copy_of_the_sales(scattered, tmp_path, checkpointed):
+    names = [None, "", "North", "North ", "Northern Outlet", "north", "Ａ", "\U0001f3ec"]
+    products = [(*product_row(id_)[:-1], name) for id_, name in enumerate(names)]
+    days = [date(1901, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 31)]
+    sales = enumerate(product(days, (-2, 0, 3, 3), range(len(names))))
+    feed = [feed_row(n, -n, id_, units, day=day) for n, (day, units, id_) in sales]
+    folder = write_tables(tmp_path, transaction_feed=feed, product_master=products)
+    ledger = queries.sorted_fact_export(scattered, folder)
+    assert_matches_sql(ledger, folder, statement("plans", "sorted_fact_export"))
+    assert sum(checkpointed) < 10
+
+
+def test_ledger_files_grow_in_number_and_hold_amounts_in_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dataset, "FEED_ROWS_PER_TASK", 2)
+    price, units = Decimal("9999999999.99"), [sign * 7**n for n in range(12) for sign in (1, -1)]
+    feed = [feed_row(n, n, 1, quantity) for n, quantity in enumerate(units)]
+    folder = write_tables(tmp_path, transaction_feed=feed, product_master=[product_row(1, price)])
+    queries.sorted_fact_export(spark, folder, str(tmp_path / "warehouse"))
+    files = sorted((tmp_path / "warehouse/exports/ledger").glob("*.csv"))
+    lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
+    amounts = sorted((quantity * price for quantity in units), reverse=True)
+    assert [line["total_sale"] for line in lines] == [str(amount) for amount in amounts]
+    assert [int(line["place"]) for line in lines] == list(range(1, 25))
+    assert len(files) == 12

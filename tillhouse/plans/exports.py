@@ -1,11 +1,14 @@
 """Handing the warehouse's data to other systems: CSV exports and a star schema."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes, date_key
 from tillhouse.functions.money import as_stored, total_sale
 from tillhouse.operators.enrich import is_usable
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.pairs import every_combination
 from tillhouse.session import materialize, run_together
@@ -14,6 +17,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 UNKNOWN_CUSTOMER_KEY = 0
 
+_LARGEST_STORED = Decimal("9999999999999999.99")
+
 
 def export_customer_products(warehouse: Warehouse) -> DataFrame:
     """Export every staged customer with every staged product, and return the export.
@@ -25,15 +30,41 @@ def export_customer_products(warehouse: Warehouse) -> DataFrame:
     return write_csv(combinations, warehouse.path("exports/customer_products"))
 
 
-def export_ledger(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+def export_ledger(
+    warehouse: Warehouse,
+    sales: DataFrame,
+    stores: DataFrame | None = None,
+    files: int | None = None,
+) -> DataFrame:
     """Export all sales as one numbered ledger, sorted within and across files, and return it.
 
     The files hold every amount in full, even one that is too large for the returned column.
+    ``stores`` may be a smaller table with every ``store_name`` of the sales, such as the products.
+
+    Text and wide decimals are slow to compare, so the sort goes by numbers in the same order.
     """
-    entries = sales.select("store_name", "order_date", "total_sale", "order_id", "product_id")
-    order = ["store_name", "order_date", F.desc("total_sale"), "order_id", "product_id"]
-    ledger = write_csv(numbered(entries, order, "place"), warehouse.path("exports/ledger"))
-    return ledger.withColumn("total_sale", as_stored(F.col("total_sale")))
+    names = (sales if stores is None else stores).select("store_name").dropna().distinct()
+    ranks = lookup(numbered(names, ["store_name"], "store_rank"))
+    day = F.coalesce(F.unix_date("order_date").cast("long") + 2**31 + 1, F.lit(0))
+    amount, stored = F.col("total_sale"), F.col("stored")
+    limit = F.when(amount < 0, -_LARGEST_STORED).when(amount > 0, _LARGEST_STORED)
+    entries = (
+        sales.join(ranks, "store_name", "left")
+        .withColumn("stored", F.coalesce(as_stored(amount), limit))
+        .select(
+            (F.shiftleft(F.coalesce("store_rank", F.lit(0)), 33) + day).alias("store_day"),
+            "stored",
+            F.when(F.abs(stored) == _LARGEST_STORED, amount).alias("oversized"),
+            *("store_name", "order_date", "order_id", "product_id"),
+        )
+    )
+    order = ["store_day", F.desc("stored"), F.desc("oversized"), "order_id", "product_id"]
+    in_full = F.coalesce("oversized", "stored").alias("total_sale")
+    lines = numbered(entries, order, "place", files).select(
+        "place", "store_name", "order_date", in_full, "order_id", "product_id"
+    )
+    ledger = write_csv(lines, warehouse.path("exports/ledger"))
+    return ledger.withColumn("total_sale", as_stored(amount))
 
 
 def publish_star(

@@ -20,7 +20,7 @@ from tillhouse.plans.full_run import run_warehouse
 from tillhouse.plans.ingest import ingest, quarantine
 from tillhouse.plans.summary import QuarterlySummary
 from tillhouse.schemas import LINE_KEY, ORDER_KEY, UNMATCHED
-from tillhouse.session import materialize, work_folder
+from tillhouse.session import materialize, task_slots, work_folder
 from tillhouse.sources.csv_input import (
     CUSTOMERS,
     LAYOUTS,
@@ -273,7 +273,10 @@ def sorted_fact_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export all facts as one totally ordered, numbered CSV ledger."""
-    return exports.export_ledger(Warehouse(spark, output_dir), Dataset(spark, data_dir).sales())
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    tasks = data.feed_tasks()
+    files = tasks if tasks > task_slots(spark) else None
+    return exports.export_ledger(warehouse, data.sales(), data.products(), files)
 
 
 def star_schema_build(
