@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import customer_profiles
 from tillhouse.models import anomalies, forecast, recommendations, repeat_purchase, segments
 from tillhouse.models.storage import report_quality
-from tillhouse.session import materialize
+from tillhouse.session import pinned
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ def product_recommendations(
     """Suggest five products to each customer that they have not bought yet."""
     warehouse = Warehouse(spark, output_dir)
     sales = Dataset(spark, data_dir).sales().select("customer_id", "product_id", "order_date")
-    sales, is_history = materialize(sales), F.col("order_date") < cutoff
+    sales, is_history = pinned(sales), F.col("order_date") < cutoff
     recommender = recommendations.Recommender(sales.where(is_history))
     suggested = warehouse.publish("models/recommendations/suggestions", recommender.suggestions())
     hits = recommendations.hits(suggested, recommender.popular, sales.where(~is_history))

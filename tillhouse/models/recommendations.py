@@ -8,7 +8,7 @@ catalogue, without ever scoring each customer against each product.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import absent_from
@@ -16,7 +16,7 @@ from tillhouse.operators.graph import both_ways
 from tillhouse.operators.lookup import broadcast_if_small, lookup
 from tillhouse.operators.ordered import numbered, top_per_group
 from tillhouse.operators.overlap import overlapping_sets
-from tillhouse.session import materialize
+from tillhouse.session import materialize, spread
 
 CUTOFF = date(2020, 7, 1)
 SUGGESTIONS = 5
@@ -28,7 +28,12 @@ MIN_SIMILARITY = 0.1
 PRIOR_BUYERS = 10
 POPULARITY_WEIGHT = 0.25
 
+ROWS_PER_TASK = 1_000_000
+# The products of a customer who owns more than this many are scored in several parts.
+PRODUCTS_PER_PART = 1024
+
 _PURCHASE = ["customer_id", "product_id"]
+_CONFIDENCE = "decimal(7,6)"
 
 
 class Recommender:
@@ -42,24 +47,43 @@ class Recommender:
         )
         buyers = self.owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
         self.chart = lookup(numbered(buyers, [F.desc("buyers"), "product_id"], "rank"))
+        self.large_accounts = lookup(self.customers.where(_parts() > 1))
         self.popular = materialize(self._most_popular_new())
 
     def suggestions(self) -> DataFrame:
-        """Each customer's best new products, with ``place`` and ``score``."""
+        """Each customer's best new products, with ``place`` and ``score``.
+
+        The evidence is shuffled once, to its customer, and carries all that a score needs. The
+        customer's own products travel with it, as rows without ``buyers``.
+        """
+        rules = lookup(self._rules())
+        related = self.owned.withColumnRenamed("product_id", "given").join(rules, "given")
         evidence = (
-            self.owned.withColumnRenamed("product_id", "given")
-            .join(lookup(self._rules()), "given")
-            .select(*_PURCHASE, "confidence")
-            .unionByName(self.popular.withColumn("confidence", F.lit(0)))
-            .groupBy(*_PURCHASE)
-            .agg(F.sum("confidence").cast("double").alias("confidence"))
+            related.select(*_PURCHASE, "buyers", "confidence")
+            .unionByName(self.popular.withColumn("confidence", F.lit(0).cast(_CONFIDENCE)))
+            .unionByName(self.owned, allowMissingColumns=True)
+            .join(self.large_accounts, "customer_id", "left")
+            .withColumn("part", F.pmod(F.xxhash64("product_id"), F.coalesce(_parts(), F.lit(1))))
+            .drop("products_owned")
         )
-        popularity = F.col("buyers") / max(self.customers.count(), 1)
+        customers = self.customers.count()
+        # Each rule has a mirror image, so their buyers add up to the number of times they apply.
+        applied = rules.agg(F.sum("buyers")).first()[0] or 0
+        tasks = (applied + self.owned.count() + customers * self.count) // ROWS_PER_TASK
+        part = ["customer_id", "part"]
+        accounts = self.customers.withColumn("part", F.explode(F.sequence(F.lit(0), _parts() - 1)))
+        popularity = F.col("buyers") / max(customers, 1)
         score = F.col("confidence") / F.col("products_owned") + POPULARITY_WEIGHT * popularity
         scored = (
-            absent_from(evidence, self.owned, _PURCHASE)
-            .join(self.chart, "product_id")
-            .join(broadcast_if_small(self.customers), "customer_id")
+            spread(evidence, *part, at_least=tasks)
+            .groupBy(*part, "product_id")
+            .agg(
+                F.sum("confidence").cast("double").alias("confidence"),
+                F.max("buyers").alias("buyers"),
+                F.bool_or(F.col("buyers").isNull()).alias("is_owned"),
+            )
+            .where(~F.col("is_owned"))
+            .join(spread(accounts, *part, at_least=tasks).hint("shuffle_hash"), part)
             .select(*_PURCHASE, score.alias("score"))
         )
         best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], self.count)
@@ -73,10 +97,11 @@ class Recommender:
         is_first = F.col("node") < F.col("neighbour")
         buyers = F.when(is_first, F.col("first_size")).otherwise(F.col("second_size"))
         # As decimals, confidences add up to the same score in any order.
-        confidence = (F.col("shared") / (buyers + PRIOR_BUYERS)).cast("decimal(7,6)")
+        confidence = (F.col("shared") / (buyers + PRIOR_BUYERS)).cast(_CONFIDENCE)
         return both_ways(related, "shared", "first_size", "second_size").select(
             F.col("node").alias("given"),
             F.col("neighbour").alias("product_id"),
+            (F.col("first_size") + F.col("second_size") - buyers).alias("buyers"),
             confidence.alias("confidence"),
         )
 
@@ -84,10 +109,15 @@ class Recommender:
         """Each customer's most popular products among those that they have not bought.
 
         These are the first gaps in the chart positions that the customer owns. Each lies within
-        ``count`` places after the top of the chart or after an owned position.
+        ``count`` places after the top of the chart or after an owned position. Only a large account
+        can get beyond the head of the chart, so only its purchases are joined to the rest.
         """
-        owned_ranks = (
-            self.owned.join(self.chart, "product_id")
+        in_head = F.col("rank") <= PRODUCTS_PER_PART + self.count
+        head, rest = F.broadcast(self.chart.where(in_head)), self.chart.where(~in_head)
+        of_large_accounts = self.owned.join(self.large_accounts, "customer_id", "left_semi")
+        owned_ranks = materialize(
+            self.owned.join(head, "product_id")
+            .unionByName(of_large_accounts.join(rest, "product_id"))
             .join(broadcast_if_small(self.customers), "customer_id")
             .where(F.col("rank") <= F.col("products_owned") + self.count)
             .select("customer_id", "rank")
@@ -100,7 +130,11 @@ class Recommender:
         )
         gaps = absent_from(tried, owned_ranks, ["customer_id", "rank"])
         first_gaps = top_per_group(gaps, ["customer_id"], ["rank"], self.count)
-        return first_gaps.join(self.chart, "rank").select(*_PURCHASE)
+        return first_gaps.join(self.chart, "rank").select(*_PURCHASE, "buyers")
+
+
+def _parts() -> Column:
+    return F.ceil(F.col("products_owned") / PRODUCTS_PER_PART)
 
 
 def hits(suggested: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:

@@ -13,15 +13,20 @@ are never paired through it.
 A set that held back all it could would leave every chance meeting undecided, at the price of a
 lookup for each held element. So it goes that far only for huge elements, and otherwise stops at
 half. Nearly all pairs are then ruled out by their count alone, before they are joined to anything.
+
+Meetings far outnumber the input rows. They are shuffled as lists of ids, to the smaller set of each
+pair, and become rows only in the task that counts them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from tillhouse.functions.money import as_ratio, reaches_share
 from tillhouse.operators.lookup import broadcast_if_small, lookup
-from tillhouse.operators.pairs import BLOCK_SIZE, pairs_within
-from tillhouse.session import materialize, spread
+from tillhouse.operators.pairs import BLOCK_SIZE, pairs_within, partners_within
+from tillhouse.schemas import INT, LONG
+from tillhouse.session import materialize, pinned, spread
 
 # An element with at most this many owners is cheaper to pair up than to look up.
 RARE = 16
@@ -30,6 +35,7 @@ HUGE = BLOCK_SIZE
 PAIRS_PER_TASK = 1_000_000
 
 _NOTHING_HELD = 2**62
+_MAX_BYTE = 127
 
 
 def overlapping_sets(
@@ -49,7 +55,7 @@ def overlapping_sets(
     members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
     reaches = members.groupBy("element").agg(F.count("*").alias("reach"))
     common = lookup(reaches.where(F.col("reach") > RARE))
-    members = members.join(common, "element", "left").fillna({"reach": 0})
+    members = pinned(members.join(common, "element", "left").fillna({"reach": 0}))
 
     needed = F.greatest(F.lit(min_shared), _fewest_shared(F.col("size"), min_similarity, min_size))
     as_smaller = _fewest_shared(F.col("size"), min_similarity, F.col("size"))
@@ -60,7 +66,7 @@ def overlapping_sets(
             "owner",
             "element",
             "reach",
-            F.struct("owner", "size", "trailing", "held").alias("profile"),
+            F.struct("size", "owner", "trailing", "held").alias("profile"),
             (F.col("reach") < F.col("trailing_from")).alias("is_leading"),
             (F.col("reach") >= F.col("held_from")).alias("is_held"),
         )
@@ -70,7 +76,8 @@ def overlapping_sets(
         either = F.col("first_size") + F.col("second_size") - shared
         return (shared >= min_shared) & reaches_share(shared, either, min_similarity)
 
-    met = _met_often_enough(members.where(~F.col("is_held")), min_shared, min_similarity)
+    offered = members.where(~F.col("is_held"))
+    met = _met_often_enough(offered, min_shared, min_similarity, _narrowest_id(profiles))
     prospects = _with_prospects(met, profiles)
     candidates = materialize(prospects.where(qualifies(F.col("count") + F.col("possible"))))
     pair = ["first", "second", "first_size", "second_size"]
@@ -91,34 +98,72 @@ def _fewest_shared(size: Column, min_similarity: float, min_size: Column | int)
     return F.ceil(F.greatest(with_a_subset, with_the_smallest_set))
 
 
-def _met_often_enough(offered: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+def _narrowest_id(profiles: DataFrame) -> DataType:
+    """The type in which owners travel: half as wide as their own, if that holds them all."""
+    own = profiles.schema["owner"].dataType
+    fits = own == LONG and profiles.where(F.col("owner").try_cast(INT).isNull()).isEmpty()
+    return INT if fits else own
+
+
+def _met_often_enough(
+    offered: DataFrame, min_shared: int, min_similarity: float, id_type: DataType
+) -> DataFrame:
     """The ``count`` of meetings of the pairs that their other elements could make qualify."""
-    first, second = F.col("first"), F.col("second")
-    needed = _fewest_shared(first["size"], min_similarity, second["size"])
-    uncounted = F.least(
-        F.greatest(first["trailing"], second["held"]), F.greatest(first["held"], second["trailing"])
-    )
-    meetings = (
-        pairs_within(offered, ["element"], "profile", active=F.col("is_leading"))
-        .where(needed <= F.least(first["size"], second["size"]))
-        .select(
-            first["owner"].alias("first"),
-            second["owner"].alias("second"),
-            (F.greatest(needed, F.lit(min_shared)) - uncounted).alias("fewest"),
+
+    def fewest_meetings(smaller: Column, larger: Column) -> Column:
+        needed = _fewest_shared(smaller["size"], min_similarity, larger["size"])
+        uncounted = F.least(
+            F.greatest(smaller["trailing"], larger["held"]),
+            F.greatest(smaller["held"], larger["trailing"]),
         )
-    )
-    leading = F.count_if("is_leading")
-    made = offered.groupBy("element").agg((leading * (F.count("*") - leading / 2)).alias("pairs"))
-    tasks = int(made.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_PER_TASK
+        fewest = F.greatest(needed, F.lit(min_shared)) - uncounted
+        # Asking for too few meetings only passes a pair on to the exact check.
+        return F.least(F.greatest(fewest, F.lit(1)), F.lit(_MAX_BYTE)).cast("byte")
+
+    def as_list(smaller: Column, partners: Column) -> Column:
+        def packed(near: Column) -> Column:
+            return F.struct(
+                smaller["owner"].alias("owner"),
+                near["owner"].cast(ArrayType(id_type)).alias("partner"),
+                F.transform(near, lambda larger: fewest_meetings(smaller, larger)).alias("fewest"),
+            )
+
+        near_in_size = F.filter(
+            partners, lambda larger: reaches_share(smaller["size"], larger["size"], min_similarity)
+        )
+        # Passed as an array of one, the partners are filtered once and not for each use.
+        return F.transform(F.array(near_in_size), packed)[0]
+
+    is_huge, leads = F.col("reach") > HUGE, F.col("is_leading")
+    tasks = _most_meetings(offered) // PAIRS_PER_TASK
+    listed = partners_within(offered.where(~is_huge), ["element"], "profile", as_list, leads, tasks)
+    tiled = pairs_within(offered.where(is_huge), ["element"], "profile", active=leads)
+    singly = tiled.select(F.inline(F.array(as_list(F.col("first"), F.array("second")))))
+    meetings = listed.union(singly).where(F.size("partner") > 0)
     # A pair seldom meets twice in one task, so counting before the shuffle would only spill.
     return (
-        spread(meetings, "first", "second", at_least=tasks)
-        .groupBy("first", "second", "fewest")
+        spread(meetings, "owner", at_least=tasks)
+        .select("owner", F.inline(F.arrays_zip("partner", "fewest")))
+        .groupBy("owner", "partner", "fewest")
         .count()
         .where("count >= fewest")
+        .select(
+            F.least("owner", "partner").alias("first"),
+            F.greatest("owner", "partner").alias("second"),
+            "count",
+        )
     )
 
 
+def _most_meetings(offered: DataFrame) -> int:
+    """A bound on the meetings. Those of huge elements, which are mostly held back, are counted."""
+    reach, leading = F.col("reach"), F.count_if("is_leading")
+    huge = offered.where(reach > HUGE).groupBy("element")
+    counted = huge.agg((leading * (F.count("*") - leading / 2)).alias("pairs")).select("pairs")
+    bounded = offered.where(reach <= HUGE).select(F.greatest(reach, F.lit(RARE)) / 2)
+    return int(counted.union(bounded).agg(F.sum("pairs")).first()[0] or 0)
+
+
 def _shared_but_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Each candidate pair once for every shared element through which it was not paired."""
     undecided = broadcast_if_small(candidates.where(F.col("possible") > 0))
