@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Hashable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,22 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").replace("İ", "i").lower())
 
 
+def shared_words(texts: Iterable[tuple[int, str | None]], size: int) -> dict[int, bytearray]:
+    """For each word of each document, whether it is in a run of ``size`` that another one has."""
+    split = {doc_id: tuple(words_of(text)) for doc_id, text in texts}
+
+    def windows(words):
+        return (hash(words[start : start + size]) for start in range(len(words) - size + 1))
+
+    holders = Counter(window for words in split.values() for window in set(windows(words)))
+    covered = {doc_id: bytearray(len(words)) for doc_id, words in split.items()}
+    for doc_id, words in split.items():
+        for start, window in enumerate(windows(words)):
+            if holders[window] > 1:
+                covered[doc_id][start : start + size] = b"\1" * size
+    return covered
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts numbered from 0, over several partitions and beside columns with clashing names."""
     rows = frame(spark, enumerate(texts), "doc_id long, text string").repartition(3)

@@ -48,6 +48,16 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of the ``width`` values from each position on, as far as there are that many."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])

@@ -12,6 +12,7 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import classify_quality
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import shard_manifest, shard_of
+from tillhouse.llm.shared_passages import shared_passages
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.top_k import quantized, top_k
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, label_by_content
@@ -57,14 +58,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too,
+    whether or not they have enough bytes to be removed.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    shared = shared_passages(documents).select("doc_id", "n_shared_words")
+    removed = remove_repeats(documents).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return removed.join(shared, "doc_id", "left").fillna(0, "n_shared_words")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.arrays import GOLDEN_RATIO, run_offsets, to_lists
+from tillhouse.llm.arrays import GOLDEN_RATIO, run_offsets, to_lists, window_minima
 from tillhouse.llm.frames import (
     Batches,
     id_and_text,
@@ -90,7 +90,7 @@ def remove_repeats(
     pieces = _shared_pieces(texts, min_length, bucket_suffixes)
     covered = _located(pieces, _scan(pieces, partial(_covers, min_length=min_length), _COVER))
     return map_batches(
-        texts.join(notes(settle(_merged_spans(covered))), "doc_id", "left"),
+        texts.join(notes(settle(merged_spans(covered))), "doc_id", "left"),
         _cut_out,
         "doc_id long, n_bytes long, n_removed long, n_spans long,"
         " span_starts array<int>, span_ends array<int>, kept binary",
@@ -151,11 +151,7 @@ def _pieces(data: bytes, offsets: np.ndarray, length: int, width: int) -> _Piece
     # The low half holds the place, so that ties go to the leftmost.
     lowest &= np.uint64(0xFFFFFFFF00000000)
     lowest |= np.arange(places, dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        covered += step
+    lowest = window_minima(lowest, width)
 
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     cuts = np.unique(np.concatenate([run_offsets(lowest), offsets, window_ends]))
@@ -297,13 +293,13 @@ def _joined_up(parts: DataFrame) -> DataFrame:
     span = F.inline(F.arrays_zip("starts", "ends")).alias("start", "end")
     name = F.expr("concat_ws(':', first_doc, start - shift, end - shift)").alias("repeat_id")
     return (
-        _merged_spans(placed, "layout", "shift", "first_doc", "occurrences")
+        merged_spans(placed, "layout", "shift", "first_doc", "occurrences")
         .select("*", span)
         .select(name, "occurrences", "doc_id", "start", "end")
     )
 
 
-def _merged_spans(spans: DataFrame, *within: str) -> DataFrame:
+def merged_spans(spans: DataFrame, *within: str) -> DataFrame:
     """Per document and any further columns, the maximal runs that the spans cover."""
     key = ["doc_id", *within]
     in_order = Window.partitionBy(*key).orderBy("start")
