@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ MAX_RANGES = 16
 _MAX_CELLS = 4096
 
 
+class Extent(NamedTuple):
+    """How many rows there are, and the closed ranges that hold their values of a column."""
+
+    rows: int
+    ranges: list[tuple]
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: str, whole: bool = False
 ) -> DataFrame:
@@ -45,54 +53,74 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """:func:`absent_from` for rows that are cheap to read again.
 
-    Of both tables, only the rows in the ranges that they have in common are shuffled.
+    Of both tables, only the rows in the ranges that they have in common are shuffled. A few rows
+    are all joined, which costs less than another scan of ``stored`` to tell them apart.
     """
     stored = stored.select(*key)
     if is_known_small(stored):
         return absent_from(rows, stored, key)
-    rivals = possible_matches(stored, rows, key[0])
-    contested, new = split_by_ranges(rows, rivals, key[0])
+    extent = extent_of(rows, key[0])
+    rivals = possible_matches(stored, rows, key[0], extent)
+    if fits_broadcast(rows.sparkSession, extent.rows * BYTES_PER_VALUE):
+        return absent_from(rows, rivals, key)
+    contested, new = split_by_ranges(rows, rivals, key[0], within=extent.ranges)
     return new.union(absent_from(contested, rivals, key))
 
 
-def split_by_ranges(rows: DataFrame, stored: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that lie in the ranges of ``stored``, and the others, which no join can match."""
-    inside = overlaps(F.col(column), F.col(column), covering_ranges(stored, column))
+def split_by_ranges(
+    rows: DataFrame, stored: DataFrame, column: str, within: Sequence[tuple] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that lie in the ranges of ``stored``, and the others, which no join can match.
+
+    If ``stored`` is known to lie ``within`` some ranges, their width gives the grid without a scan.
+    """
+    cell_bits = None
+    if within is not None and _is_integral(stored, column):
+        cell_bits = (sum(high - low + 1 for low, high in within) // _MAX_CELLS).bit_length()
+    inside = overlaps(F.col(column), F.col(column), covering_ranges(stored, column, cell_bits))
     return rows.where(inside), rows.where(~F.coalesce(inside, F.lit(False)))
 
 
-def possible_matches(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+def possible_matches(
+    stored: DataFrame, incoming: DataFrame, column: str, extent: Extent | None = None
+) -> DataFrame:
     """The stored rows that could collide with ``incoming``, going by one column of their key.
 
     Order ids rise over time, so the ranges that a load touches let the Parquet scan skip most of
-    the history, however late a few of its orders are.
+    the history, however late a few of its orders are. Pass the incoming ``extent`` if it is known.
     """
     if is_known_small(stored):
         return stored
-    ranges = covering_ranges(incoming, column)
-    return among(stored.where(overlaps(F.col(column), F.col(column), ranges)), incoming, column)
+    count, ranges = extent or extent_of(incoming, column)
+    in_ranges = stored.where(overlaps(F.col(column), F.col(column), ranges))
+    return among(in_ranges, incoming, column, count)
 
 
-def among(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """Cut ``stored`` down to the incoming values before it is shuffled, if those are few enough."""
-    if fits_broadcast(stored.sparkSession, incoming.count() * BYTES_PER_VALUE):
+def among(stored: DataFrame, incoming: DataFrame, column: str, count: int) -> DataFrame:
+    """Cut ``stored`` down to the ``count`` incoming values before it is shuffled, if few enough."""
+    if fits_broadcast(stored.sparkSession, count * BYTES_PER_VALUE):
         return stored.join(F.broadcast(incoming.select(column)), column, "left_semi")
     return stored
 
 
-def covering_ranges(rows: DataFrame, column: str) -> list[tuple]:
+def extent_of(rows: DataFrame, column: str) -> Extent:
+    """Count the rows in the course of finding their :func:`covering_ranges`."""
+    count, cell_bits = _count_and_cell_bits(rows, column)
+    return Extent(count, covering_ranges(rows, column, cell_bits) if count else [])
+
+
+def covering_ranges(rows: DataFrame, column: str, cell_bits: int | None = None) -> list[tuple]:
     """At most ``MAX_RANGES`` closed ranges that hold all of a column's values.
 
-    Integers are gathered in the finest grid that has few enough cells in use, and the widest gaps
-    between those cells are left out. Other values get one range.
+    Integers are gathered in cells of ``2 ** cell_bits`` values, by default the finest of which few
+    enough are in use, and the widest gaps between cells are left out. Other values get one range.
     """
     present = rows.where(F.col(column).isNotNull())
-    if not isinstance(rows.schema[column].dataType, IntegralType):
+    if not _is_integral(rows, column):
         return [tuple(present.agg(F.min(column), F.max(column)).first())]
-    grids = [F.shiftright(column, bits) for bits in range(0, 64, 8)]
-    in_use = present.agg(*(F.approx_count_distinct(grid, 0.2) for grid in grids)).first()
-    grid = next(grid for grid, count in zip(grids, in_use, strict=True) if count <= _MAX_CELLS)
-    bounds = present.groupBy(grid).agg(F.min(column), F.max(column))
+    if cell_bits is None:
+        _, cell_bits = _count_and_cell_bits(present, column)
+    bounds = present.groupBy(F.shiftright(column, cell_bits)).agg(F.min(column), F.max(column))
     cells = sorted((low, high) for _, low, high in bounds.collect())
     by_gap = sorted(range(1, len(cells)), key=lambda cell: cells[cell - 1][1] - cells[cell][0])
     cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(cells)})
@@ -104,6 +132,19 @@ def overlaps(low: Column, high: Column, ranges: Sequence[tuple]) -> Column:
     return reduce(or_, ((high >= first) & (low <= last) for first, last in ranges), F.lit(False))
 
 
+def _count_and_cell_bits(rows: DataFrame, column: str) -> tuple[int, int | None]:
+    """The number of rows and, for integers, the finest grid that has few enough cells in use."""
+    grids = range(0, 64, 8) if _is_integral(rows, column) else ()
+    cells = (F.approx_count_distinct(F.shiftright(column, bits), 0.2) for bits in grids)
+    count, *in_use = rows.agg(F.count("*"), *cells).first()
+    fitting = (bits for bits, used in zip(grids, in_use, strict=True) if used <= _MAX_CELLS)
+    return count, next(fitting, None)
+
+
+def _is_integral(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, IntegralType)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[str, str], Column]
 ) -> DataFrame:

warehouse_periodic_runs: scan each table fewer times per period

Symptom: Every period read the whole feed twice and went over its staged, recorded and stored keys again and again.
Evidence: 5 million feed rows took 135.3 million rows read. 39.9 million came from a year filter that Parquet cannot push down, and most of the rest from the five probes ahead of each check for stored keys.
Fix: Filter on timestamp bounds, count rows while finding their ranges, reuse those ranges for the stored side, record waiting and staged sales apart, and join released sales once. All loads share the cheaper key check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2555 -> 2445 s, shuffle 8.52 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 6.38 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 10081 -> 9390 s, shuffle 70.24 -> 68.74 GB, spill 0.01 -> 0.01 GB, read 74.88 -> 42.43 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 2449 -> 2059 s, shuffle 7.79 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 6.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.dedup import not_yet_stored
 from tillhouse.operators.enrich import first_arrivals, is_complete, with_products
 from tillhouse.plans.fact_load import load_transactions
 from tillhouse.plans.master_data import add_new_customers, add_new_products
 from tillhouse.plans.views import publish_view
 from tillhouse.schemas import ADMITTED, INT, LONG, columns, joined
-from tillhouse.session import materialize, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,7 +35,7 @@ class Intake(NamedTuple):
         return sorted(year for (year,) in years.distinct().collect())
 
     def of_year(self, year: int) -> "Intake":
-        return Intake(*(rows.where(_year_received() == year) for rows in self))
+        return Intake(*(rows.where(_received_in(year)) for rows in self))
 
 
 def run_period(warehouse: Warehouse, period: int, intake: Intake) -> None:
@@ -61,13 +60,11 @@ def run_period(warehouse: Warehouse, period: int, intake: Intake) -> None:
     (last,) = completed.read().where(F.col("period") < period).agg(F.max("period")).first()
     staged = staging.read() if last is None else staging.read().where(F.col("period") > last)
     products = warehouse.products.read()
-
-    def due(rows: DataFrame) -> DataFrame:
-        return with_products(rows, products).select(*warehouse.key, stamp)
-
-    released = materialize(due(warehouse.unmatched.read_for_update()))
-    fresh = due(not_yet_stored(staged, released, warehouse.key))
-    _load_record(warehouse).insert_absent(released.union(fresh))
+    # Waiting sales are few but of any age, and staged ones many but recent. Taken together they
+    # would be compared with the whole record.
+    for sales in (warehouse.unmatched.read_for_update(), staged):
+        due = with_products(sales, products).select(*warehouse.key, stamp)
+        _load_record(warehouse).insert_absent(due)
     load_transactions(warehouse, staged, products, warehouse.customers.read())
     publish_view(warehouse)
     completed.insert_absent(spark.range(1, numPartitions=1).select(stamp))
@@ -85,3 +82,10 @@ def _load_record(warehouse: Warehouse) -> Table:
 
 def _year_received() -> Column:
     return F.year(utc_date("received_at"))
+
+
+def _received_in(year: int) -> Column:
+    """Bounds on the stamp itself, by which a Parquet scan can skip the other years."""
+    midnight = [F.lit(part) for part in (1, 1, 0, 0, 0, "UTC")]
+    start, end = (F.make_timestamp(F.lit(year) + later, *midnight) for later in (0, 1))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)

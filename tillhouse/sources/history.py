@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import among, covering_ranges, overlaps
+from tillhouse.operators.dedup import among, extent_of, overlaps
 from tillhouse.operators.lookup import is_known_small
 from tillhouse.schemas import INSTANT
 from tillhouse.sources.batch_log import BatchLog
@@ -45,8 +45,8 @@ class History(BatchLog):
         if before <= MERGED_AT_ONCE // 2 and is_known_small(earlier := self.read(before)):
             return earlier
         column = self.key[0]
-        ranges = covering_ranges(incoming, column)
-        return among(self.within(column, ranges, before), incoming, column)
+        count, ranges = extent_of(incoming, column)
+        return among(self.within(column, ranges, before), incoming, column, count)
 
     def within(self, column: str, ranges: Sequence[tuple[int, int]], before: int) -> DataFrame:
         """The earlier rows in closed ranges of the key's first column or of microseconds."""
