@@ -98,6 +98,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows a plan without shuffles takes from its one source, before Spark's filters."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

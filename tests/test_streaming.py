@@ -19,6 +19,7 @@ from tests.support import (
     frame,
     product_row,
     rows_of,
+    rows_scanned,
     write_tables,
 )
 from tillhouse.schemas import CUSTOMER, FEED, PRODUCT, PRODUCT_UPDATE
@@ -29,6 +30,7 @@ from tillhouse.sources.segments import Landing, Replay, csv_stream, play
 from tillhouse.sql import statement
 from tillhouse.streaming import queries
 from tillhouse.streaming.alerts import SpikeAlerts
+from tillhouse.streaming.job import FeedJob
 from tillhouse.streaming.loads import FactLoad, FileIngest, enriched_stream
 from tillhouse.streaming.orders import OrderAssembly
 from tillhouse.streaming.product_changes import MasterRefresh, PendingMatch, feed_with_deliveries
@@ -360,6 +362,45 @@ def test_held_sales_are_written_once(spark, feed, deliveries, products, tmp_path
     assert 300 < written < 310
 
 
+def test_lookup_of_held_sales_skips_settled_segments(
+    spark, feed, deliveries, products, folder, monkeypatch
+):
+    between, scanned = MasterRefresh._admitted_between, []
+
+    def recorded(*arguments):
+        scanned.append(rows_scanned(between(*arguments)))
+        return between(*arguments)
+
+    monkeypatch.setattr(MasterRefresh, "_admitted_between", recorded)
+    job = MasterRefresh(spark, folder, products)
+    feed.drop(*(feed_row(n, n, 1, minutes=n) for n in range(50)))
+    deliveries.drop(delivery(1, 1, "11.00", minutes=50))
+    feed.drop(feed_row(50, 50, 1, minutes=50))
+    job.catch_up(feed_with_deliveries(feed.stream(), deliveries.stream()))
+    job.finish()
+
+    assert sum(scanned) == 1
+    assert rows_of(job.result(), "product_price") == [(10,)] * 50 + [(11,)]
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_held_sales_are_found_however_their_stamps_are_stored(
+    spark, feed, deliveries, products, folder, monkeypatch
+):
+    job = MasterRefresh(spark, folder, products)
+    both = feed_with_deliveries(feed.stream(), deliveries.stream())
+    feed.drop(*[feed_row(1, 1, 1)] * 2, feed_row(2, 2, None), feed_row(3, 3, 1, minutes=5))
+    deliveries.drop(delivery(1, 1, "11.00", minutes=0))
+    with monkeypatch.context() as patch:
+        patch.setattr(MasterRefresh, "admit", FeedJob.admit)
+        job.catch_up(both)
+    feed.drop(feed_row(4, 1, 1, minutes=5), feed_row(5, 4, 1, minutes=5))
+    deliveries.drop(delivery(2, 1, "12.00", minutes=5), delivery(3, None, "1.00", minutes=5))
+    job.catch_up(both)
+    job.finish()
+    assert rows_of(job.result(), "order_id", "product_price") == [(1, 11), (3, 12), (4, 12)]
+
+
 def test_segment_reads_no_more_as_the_history_grows(spark, feed, products, warehouse, monkeypatch):
     segments, orders = 34, 50
     for segment in range(segments):

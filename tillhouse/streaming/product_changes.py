@@ -29,7 +29,15 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.streaming.job import END_OF_TIME, ClockedJob, HoldingJob, Tick, micros, stamps
+from tillhouse.streaming.job import (
+    END_OF_TIME,
+    START_OF_TIME,
+    ClockedJob,
+    HoldingJob,
+    Tick,
+    micros,
+    stamps,
+)
 from tillhouse.streaming.waiting import Master
 
 HOLD_TIME = timedelta(days=30)
@@ -111,6 +119,12 @@ class MasterRefresh(_DeliveryJob):
     def unmatched(self) -> BatchLog:
         return self.table("unmatched", ADMITTED)
 
+    def admit(self, segment: DataFrame, batch: int) -> DataFrame:
+        # Parquet keeps no bounds for Spark's default INT96 stamps, so a lookup by time could skip
+        # nothing. A stream has a session of its own, which leaves the caller's setting alone.
+        segment.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        return super().admit(segment, batch)
+
     def advance(self, new: DataFrame, tick: Tick) -> dict[BatchLog, DataFrame]:
         due = new.where(F.unix_micros("received_at") < tick.after)
         if tick.after > tick.before:
@@ -143,7 +157,13 @@ class MasterRefresh(_DeliveryJob):
         return self.standing(self.facts)
 
     def _admitted_between(self, start: int, end: int, tick: Tick) -> DataFrame:
-        return self.admitted.within("received_at", [(start, end - 1)], before=tick.batch)
+        sales = self.admitted.within("received_at", [(start, end - 1)], before=tick.batch)
+        # Only bounds on the stamp itself let the scan skip what is settled or not yet due.
+        if START_OF_TIME < start < END_OF_TIME:
+            sales = sales.where(F.col("received_at") >= F.timestamp_micros(F.lit(start)))
+        if START_OF_TIME < end < END_OF_TIME:
+            sales = sales.where(F.col("received_at") < F.timestamp_micros(F.lit(end)))
+        return sales
 
     def _reopened(self, tick: Tick) -> DataFrame:
         """The settled sales that a delivery behind the horizon may have been in force for."""
