@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, feed_row, final_plan, frame, product_row, rows_of, write_tables
 from tillhouse.operators.dedup import absent_from, not_yet_stored
+from tillhouse.operators.enrich import unloadable
 from tillhouse.plans import periodic
 from tillhouse.plans.fact_load import load_feed, release_matched
 from tillhouse.schemas import CUSTOMER, CUSTOMER_UPDATE, FEED, LINE_KEY, PRODUCT, PRODUCT_UPDATE
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import loads
+from tillhouse.streaming.queries import stream_warehouse_load
 
 
 def counting(rows):
@@ -89,3 +93,46 @@ def test_sale_both_staged_and_waiting_is_recorded_once(spark, warehouse, monkeyp
 
     facts = periodic.facts_by_period(warehouse)
     assert rows_of(facts, *LINE_KEY, "period") == [(1, 1, 1), (1, 2, 2), (2, 1, 2)]
+
+
+def test_stream_load_reads_new_sales_twice_and_rejected_rows_once(scattered, tmp_path, monkeypatch):
+    admit, new_reads, rejected_reads = loads.FactLoad.admit, [], []
+
+    def counted_admit(job, segment, batch):
+        rows, read = counting(admit(job, segment, batch))
+        new_reads.append(read)
+        return rows
+
+    def counted_absent_from(rows, stored, key):
+        rows = absent_from(rows, stored, key)
+        if "arrival_no" in key:
+            rows, read = counting(rows)
+            rejected_reads.append(read)
+        return rows
+
+    monkeypatch.setattr(loads.FactLoad, "admit", counted_admit)
+    monkeypatch.setattr(loads, "absent_from", counted_absent_from)
+    sales = [(1, 1, 1), (1, 1, -(2**31)), (2, 9, 1), (3, None, 1), (4, 1, -(2**31))]
+    feed = [feed_row(n, *sale) for n, sale in enumerate(sales)]
+    products = [product_row(1, "9999999999.99")]
+    data_dir = write_tables(tmp_path / "shop", transaction_feed=feed, product_master=products)
+    warehouse = Warehouse(scattered, str(tmp_path / "warehouse"))
+
+    facts = stream_warehouse_load(scattered, data_dir, warehouse.folder)
+
+    assert rows_of(facts, "order_id", "quantity") == [(1, 1)]
+    assert rows_of(warehouse.unmatched.read(), "order_id") == [(2,)]
+    assert rows_of(warehouse.oversized.read(), "order_id") == [(4,)]
+    assert rows_of(warehouse.rejected_feed.read()) == [feed[3]]
+    assert sum(read.value for read in new_reads) == 2 * 3
+    assert sum(read.value for read in rejected_reads) == 1
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_rows_beside_the_transactions_change_no_reason(scattered, count):
+    sales = [(1, 1, 1), (2, 2, 1), (3, 9, 1), (1, 1, 2**31 - 1), (4, 8, 1), (5, None, None)]
+    feed = [feed_row(n, *sale) for n, sale in enumerate(sales)]
+    products = frame(scattered, [product_row(1, "9999999999.99"), product_row(2, None)], PRODUCT)
+    transactions, segment = (frame(scattered, rows, FEED) for rows in (feed[:count], feed))
+    judged = rows_of(unloadable(transactions, products, segment), "order_id", "reason")
+    assert judged == [(2, "incomplete_product"), (3, "unknown_product")][:count]

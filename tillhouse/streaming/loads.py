@@ -9,7 +9,7 @@ from tillhouse.operators.enrich import enrich, is_complete
 from tillhouse.operators.lookup import is_known_small
 from tillhouse.plans.fact_load import release_matched, settled_keys, store_new
 from tillhouse.plans.ingest import ingest
-from tillhouse.schemas import LONG, TEXT, columns
+from tillhouse.schemas import FEED, LONG, TEXT, columns
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.batch_log import Mark
 from tillhouse.sources.csv_input import HEADER_LINE_NO, TRANSACTIONS, number_lines
@@ -47,7 +47,7 @@ class FactLoad(FeedJob):
         self.products = products
         self.customers = customers
         self._watch = MasterWatch()
-        self._quarantined = self.history("quarantined", columns(arrival_no=LONG), "arrival_no")
+        self._quarantined = self.history("quarantined", FEED, "arrival_no")
         self._settled = self._rejected = None
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -61,25 +61,33 @@ class FactLoad(FeedJob):
     def process(self, segment: DataFrame, batch: int) -> None:
         incomplete = segment.where(~is_complete())
         known = possible_matches(self._rejected, incomplete, "arrival_no")
-        known = known.select("arrival_no").union(self._quarantined.around(incomplete, batch))
+        earlier = self._quarantined.around(incomplete, batch)
+        known = known.select("arrival_no").union(earlier.select("arrival_no"))
         rejected = absent_from(incomplete, known, ["arrival_no"])
         run_together(
             self.spark,
-            lambda: self._load(self.admit(segment, batch), batch),
-            lambda: self._quarantined.write(batch, rejected),
-            lambda: self.warehouse.rejected_feed.append(rejected),
+            lambda: self._load(segment, batch),
+            lambda: self.warehouse.rejected_feed.append(self._quarantined.write(batch, rejected)),
         )
 
     def result(self) -> DataFrame:
         return self.warehouse.facts.read()
 
-    def _load(self, new: DataFrame, batch: int) -> None:
+    def _load(self, segment: DataFrame, batch: int) -> None:
+        new = self.admit(segment, batch)
         warehouse, products, customers = self.warehouse, self.products(), self.customers()
         if self._watch.may_have_changed(products, batch):
             release_matched(warehouse, products, customers)
         settled = possible_matches(self._settled, new, "order_id")
         unsettled = absent_from(new, settled, warehouse.key)
-        store_new(warehouse, unsettled, products, customers, is_known_small(self._settled))
+        store_new(
+            warehouse,
+            unsettled,
+            products,
+            customers,
+            cheap_to_reread=is_known_small(self._settled),
+            drawn_from=segment.where(is_complete()),
+        )
 
 
 class FileIngest(SegmentJob):
